@@ -8,39 +8,44 @@ from watchtide.schema import EVENT_FIELDS, EVENTS, TEXT_FIELDS, ddl
 MALFORMED_JSON = "malformed_json"
 BAD_TIMESTAMP = "bad_timestamp"
 
-# The duration is read as a variant, which keeps 42 apart from "42" and 42.0.
-_WIRE_FIELDS = ddl(EVENT_FIELDS | {"timestamp": "string", "duration_seconds": "variant"})
+_BLANK = r" \t\r\n"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_faulty')"""
+_WIRE_FIELDS = ddl(EVENT_FIELDS | {"timestamp": "string", "_end": "string", "_faulty": "string"})
 
-# Spark's JSON reader ignores whatever follows the first value. In `[message, mark]` it has to read on, and
-# finds the mark in second place only if the message is exactly one value. The mark is the message's own
+# Spark's JSON reader ignores whatever follows the first value. So a mark is put in before the message's last
+# brace, where the reader finds it only if that brace closes the first value. The mark is the message's own
 # hash, so that the message cannot imitate it.
 _END_MARK = "CAST(xxhash64(msg_value) AS STRING)"
-_ITEMS = f"""from_json(
-    concat('[', msg_value, ',{{"event_id":"', {_END_MARK}, '"}}]'),
-    'array<struct<{_WIRE_FIELDS}>>',
-    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-_WIRE = "get(_items, 0)"
-_DURATION = f"{_WIRE}.duration_seconds"
-_WELL_FORMED = f"""
-    size(_items) = 2 AND {_WIRE} IS NOT NULL AND get(_items, 1).event_id = {_END_MARK}
-    AND ({_DURATION} IS NULL OR is_variant_null({_DURATION})
-         OR (schema_of_variant({_DURATION}) = 'BIGINT' AND try_cast({_DURATION} AS INT) IS NOT NULL))"""
+_AFTER_LAST_BRACE = "substring_index(msg_value, '}', -1)"
+_HEAD = "substr(CAST(msg_value AS BINARY), 1, octet_length(msg_value) - octet_length(_tail) - 1)"
+_MARKED = f"""concat(CAST({_HEAD} AS STRING), ',"_end":"', _mark, '"}}')"""
+
+# The reader also faults a bad duration that a later key of the same name overrides. A second reading of the
+# few faulty messages, which takes any value for the duration, finds those.
+_FAULT_IS_OVERRIDDEN = f"""exists(
+    array(from_json(_faulty, 'duration_seconds variant, _faulty string', {_STRICT_JSON})),
+    again -> again._faulty IS NULL AND CASE coalesce(schema_of_variant(again.duration_seconds), 'VOID')
+        WHEN 'VOID' THEN true WHEN 'BIGINT' THEN try_cast(again.duration_seconds AS INT) IS NOT NULL END)"""
+_WELL_FORMED = f"_end = _mark AND btrim(_tail, '{_BLANK}') = '' AND (_faulty IS NULL OR {_FAULT_IS_OVERRIDDEN})"
 
 # Spark's cast also takes texts such as '2024', so the shape of a time is checked first.
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})?\z"
-_TIME = f"{_WIRE}.timestamp"
-_LOCAL_TIME = f"try_cast(left({_TIME}, 19) AS TIMESTAMP_NTZ)"
+_LOCAL_TIME = "try_cast(left(timestamp, 19) AS TIMESTAMP_NTZ)"
 _UTC_TIME = f"""CASE
-    WHEN {_TIME} NOT RLIKE r'{_ISO_TIME}' THEN NULL
-    WHEN substr({_TIME}, -6, 1) IN ('+', '-')
-        THEN {_LOCAL_TIME} - try_cast(right({_TIME}, 6) AS INTERVAL HOUR TO MINUTE)
+    WHEN timestamp NOT RLIKE r'{_ISO_TIME}' THEN NULL
+    WHEN substr(timestamp, -6, 1) IN ('+', '-')
+        THEN {_LOCAL_TIME} - try_cast(right(timestamp, 6) AS INTERVAL HOUR TO MINUTE)
     ELSE {_LOCAL_TIME} END"""
 
+# An empty object has no field for the mark to follow, but all that it lacks is a time.
+_EMPTY_OBJECT = rf"\A[{_BLANK}]*\{{[{_BLANK}]*\}}[{_BLANK}]*\z"
 _REJECT_REASON = f"""CASE
-    WHEN _well_formed IS NOT TRUE THEN '{MALFORMED_JSON}'
-    WHEN timestamp BETWEEN TIMESTAMP_NTZ '0001-01-01' AND TIMESTAMP_NTZ '9999-12-31 23:59:59' THEN NULL
-    ELSE '{BAD_TIMESTAMP}' END"""
+    WHEN _well_formed AND timestamp BETWEEN TIMESTAMP_NTZ '0001-01-01' AND TIMESTAMP_NTZ '9999-12-31 23:59:59'
+        THEN NULL
+    WHEN _well_formed OR msg_value RLIKE r'{_EMPTY_OBJECT}' THEN '{BAD_TIMESTAMP}'
+    ELSE '{MALFORMED_JSON}' END"""
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -60,16 +65,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     seconds; otherwise it is ``bad_timestamp``. Missing texts become '' and unknown keys are ignored.
     """
     carried = [f"`{name}`" for name in messages.columns]
-    fields = [
-        *(f"coalesce({_WIRE}.{name}, '') AS {name}" for name in TEXT_FIELDS),
-        f"{_UTC_TIME} AS timestamp",
-        f"try_cast({_DURATION} AS INT) AS duration_seconds",
-        f"{_WELL_FORMED} AS _well_formed",
-    ]
-    # Generators of one row keep later filters from being pushed into a second evaluation of the parser.
+    texts = [f"coalesce({name}, '') AS {name}" for name in TEXT_FIELDS]
+    # Generators of one row keep later filters from being pushed into a second evaluation of the parsers.
     return (
-        messages.selectExpr("*", f"explode(array({_ITEMS})) AS _items")
-        .selectExpr(*carried, f"inline(array(struct({', '.join(fields)})))")
+        messages.selectExpr("*", f"{_END_MARK} AS _mark", f"{_AFTER_LAST_BRACE} AS _tail")
+        .selectExpr("*", f"inline(array(from_json({_MARKED}, '{_WIRE_FIELDS}', {_STRICT_JSON})))")
+        .selectExpr(*carried, *texts, "timestamp", "duration_seconds", f"{_WELL_FORMED} AS _well_formed")
+        .selectExpr("* EXCEPT (timestamp)", f"explode(array({_UTC_TIME})) AS timestamp")
         .selectExpr(
             *carried,
             *EVENT_FIELDS,

@@ -1,6 +1,7 @@
 """The analytics store: the event table, its rollups and the quarantine, under one location."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +100,7 @@ class Store:
             return
         location = self.folder.uri()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(location)}")
-        found = Folder(self.spark, self.spark.catalog.getDatabase(self.namespace).locationUri).uri()
+        found = Folder(self.spark, unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)).uri()
         if found != location:
             raise ValueError(f"the namespace {self.namespace} belongs to the store at {found}")
         for name, table in self.main_tables.items():
