@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import event, frame, messages_frame, plan_of, tuples
+from tests.support import bag, event, frame, messages_frame, plan_of, tuples
 from watchtide.functions.times import as_utc
 from watchtide.operators import codec
+from watchtide.plans import storage
 from watchtide.schema import EVENT_FIELDS, TEXT_FIELDS
-from watchtide.sources.dataset import event_messages
+from watchtide.sources.dataset import event_messages, user_events
 
 TIME = '"timestamp": "2024-01-30T10:00:00"'
 GOOD = f"{{{TIME}}}"
@@ -144,6 +145,12 @@ def test_parsing_undoes_encoding(spark, rows):
     assert tuples(parsed.select(*EVENT_FIELDS)) == expected
 
 
+def test_the_exported_history_parses_back_to_the_stored_events(spark, odd_dir):
+    parsed = codec.parse_events(storage.encode_events(spark, odd_dir))
+    stored = user_events(spark, odd_dir)
+    assert bag(parsed.select("msg_key", *EVENT_FIELDS)) == bag(stored.select("user_id", *EVENT_FIELDS))
+
+
 def test_filters_do_not_make_messages_be_parsed_again(spark, medium_dir):
     views = codec.parse_events(event_messages(spark, medium_dir)).where("action = 'view' AND user_id != ''")
     assert plan_of(views).count("from_json(StructField(event_id") == 1

@@ -93,11 +93,20 @@ def test_compaction_rewrites_finished_days_only(fragmented):
 
 
 def test_a_large_day_of_identical_rows_is_spread_over_its_files(spark, store):
-    for _ in range(6):
-        store.events.append(frame(spark, ROWS[:1] * 200))
-    compact_days(store.events, LAST_DAY, target_bytes=store.events.usage("2024-01-30").size // 4 + 1)
-    assert 1 < store.events.usage("2024-01-30").files <= 4
-    assert bag(store.events.read()) == bag(ROWS[:1] * 1200)
+    table = store.events
+    table.replace(table.read(), frame(spark, ROWS[:1] * 1200).repartition(12), spread=False)
+    compact_days(table, LAST_DAY, target_bytes=sum(table.files("2024-01-30").values()) // 4 + 1)
+    assert 1 < len(table.files("2024-01-30")) <= 4
+    assert bag(table.read()) == bag(ROWS[:1] * 1200)
+
+
+def test_compaction_leaves_files_that_are_large_enough(spark, fragmented):
+    fragmented.append(frame(spark, [event(n, f"u{n}") for n in range(5000)]))
+    size, large = max((size, file) for file, size in fragmented.files("2024-01-30").items())
+    compact_days(fragmented, LAST_DAY, target_bytes=size)
+    assert large in fragmented.files("2024-01-30")
+    assert len(fragmented.files("2024-01-30")) == 2
+    assert fragmented.read().count() == len(ROWS) + 5000
 
 
 @pytest.mark.parametrize(("target", "after"), [("*/_pending/*", 0), ("*/event_date=*", 1), ("*/_retired/*", 4)])
@@ -106,7 +115,7 @@ def test_an_interrupted_compaction_loses_and_repeats_nothing(fragmented, target,
         compact_days(fragmented, LAST_DAY)
     compact_days(fragmented, LAST_DAY)
     assert bag(fragmented.read()) == bag(ROWS)
-    assert [fragmented.usage(day).files for day in fragmented.partitions()] == [1, 1, 3]
+    assert [len(fragmented.files(day)) for day in fragmented.partitions()] == [1, 1, 3]
 
 
 @pytest.mark.parametrize(

@@ -1,48 +1,23 @@
 """Every plan that has SQL beside it must agree with that SQL, on ordinary and awkward rows and on none."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from tests.odd_data import write_dataset
 from tests.support import assert_matches_sql
-from watchtide.plans import (
-    audits,
-    audits_sql,
-    estimates,
-    predictions,
-    reports,
-    reports_sql,
-    rollups,
-    rollups_sql,
-    storage,
-    storage_sql,
-    streams,
-    streams_sql,
-    users,
-    users_sql,
-    videos,
-    videos_sql,
-)
+from watchtide.plans import predictions, reports, streams, videos
+from watchtide.plans.catalog import all_plans
 
-SQL_MODULES = {
-    reports: reports_sql,
-    storage: storage_sql,
-    rollups: rollups_sql,
-    streams: streams_sql,
-    audits: audits_sql,
-    users: users_sql,
-    videos: videos_sql,
-    estimates: None,
-    predictions: None,
-}
-SQL_OF_PLAN = {
-    plan: getattr(sql_module, name.upper(), None)
-    for module, sql_module in SQL_MODULES.items()
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def sql_of(plan) -> str | None:
+    sql_module = f"{plan.__module__}_sql"
+    return getattr(import_module(sql_module), plan.__name__.upper(), None) if find_spec(sql_module) else None
+
+
+SQL_OF_PLAN = {plan: sql_of(plan) for plan in all_plans().values()}
 ORDERED = {plan for plan in SQL_OF_PLAN if plan.__module__ == reports.__name__} - {reports.dashboard_refresh}
 ORDERED |= {streams.publish_ingest_report, videos.confident_like_rate_ranking}
 

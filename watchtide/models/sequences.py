@@ -1,8 +1,10 @@
 """Which videos users come to one after another."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchtide.operators.ordered import grouped_by
+
 
 def nearby_videos(visits: DataFrame, reach: int) -> DataFrame:
     """For each ``content_id`` and ``neighbour``, the ``count`` of times they were at most ``reach`` steps apart.
@@ -10,7 +12,7 @@ def nearby_videos(visits: DataFrame, reach: int) -> DataFrame:
     ``visits`` has at most one row per user, ``event_date`` and video, with its ``timestamp``. Each row is paired
     with a fixed number of later ones of its user and day, so the work grows in line with the input.
     """
-    in_order = Window.partitionBy("user_id", "event_date").orderBy("timestamp", "content_id")
+    in_order = grouped_by("user_id", "event_date").orderBy("timestamp", "content_id")
     following = F.array(*(F.lead("content_id", step).over(in_order) for step in range(1, reach + 1)))
     return (
         visits.select(F.col("content_id").alias("earlier"), following.alias("following"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from watchtide.functions.measures import is_interaction, is_view, known
 from watchtide.functions.times import HOUR, epoch_seconds, from_epoch_seconds, seconds_between
-from watchtide.operators.ordered import slot_of, with_previous
+from watchtide.operators.ordered import grouped_by, slot_of, with_previous
 from watchtide.operators.sessions import SESSION_GAP_SECS
 from watchtide.schema import ACTIONS, EVENTS, VIEW
+from watchtide.sources.scratch import materialize
 
 USER_AND_VIDEO = ("user_id", "content_id")
 FUNNEL_STEPS = dict(zip(ACTIONS, ("viewers", "likers", "sharers", "commenters"), strict=True))
@@ -65,17 +66,20 @@ def action_transitions(events: DataFrame, max_gap_secs: int = SESSION_GAP_SECS)
 def burst_users(events: DataFrame, span_secs: int = 60, min_events: int = 20) -> DataFrame:
     """The users and days with at least ``min_events`` distinct events within ``span_secs``, and their peak.
 
-    A user's time is cut into slots that are scanned apart. The seconds at the start of a slot are lent to the
-    one before, whose last bursts reach into them.
+    A burst lies within two fixed periods of its length, so a narrow first pass rules out every user who never
+    has half of ``min_events`` in one. The time of the others is cut into slots that are scanned apart. The
+    seconds at the start of a slot are lent to the one before, whose last bursts reach into them.
     """
+    periods = events.where(known("user_id")).groupBy("user_id", slot_of(epoch_seconds("timestamp"), span_secs))
+    suspects = materialize(periods.count().where(F.col("count") * 2 >= min_events).select("user_id").distinct())
     slot_secs = max(HOUR, span_secs)
     own_slot = slot_of("second", slot_secs)
     slots = F.sequence(slot_of(F.col("second") - (span_secs - 1), slot_secs), own_slot)
-    ahead = Window.partitionBy("user_id", "slot").orderBy("second").rangeBetween(0, span_secs - 1)
+    ahead = grouped_by("user_id", "slot").orderBy("second").rangeBetween(0, span_secs - 1)
     in_burst = F.col("burst") >= min_events
     peak = F.max(F.when(in_burst, F.struct("burst", -F.col("second"), "second")))
     return (
-        events.where(known("user_id"))
+        events.join(suspects, "user_id", "semi")
         .dropDuplicates(list(EVENTS))
         .groupBy("user_id", "event_date", epoch_seconds("timestamp").alias("second"))
         .count()
@@ -111,7 +115,7 @@ def interaction_attribution(events: DataFrame, lookback_secs: int = SESSION_GAP_
     slot_secs = max(HOUR, 4 * lookback_secs)
     viewed, own_slot = F.isnotnull("view_event_id"), slot_of("second", slot_secs)
     last_slot = F.when(viewed, slot_of(F.col("second") + lookback_secs, slot_secs)).otherwise(own_slot)
-    so_far = Window.partitionBy(*USER_AND_VIDEO, "slot").orderBy("timestamp")
+    so_far = grouped_by(*USER_AND_VIDEO, "slot").orderBy("timestamp")
     latest_view = F.last(F.when(viewed, F.struct("second", "view_event_id")), ignorenulls=True).over(so_far)
     matches = (
         moments.withColumn("slot", F.explode(F.sequence(own_slot, last_slot)))

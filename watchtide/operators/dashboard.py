@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from watchtide.functions.times import as_utc, moment
 from watchtide.operators import reports
+from watchtide.schema import Columns
 from watchtide.session import concurrently
 from watchtide.sources.store import Store
 from watchtide.sources.table import Layout, ParquetTable
@@ -19,21 +20,24 @@ LONGEST_LOOKBACK = timedelta(hours=24)
 
 @dataclass(frozen=True)
 class Panel:
-    """A report, the column by which it descends, and the column that a summary shows."""
+    """A report, the column by which it descends, and the label and measure that a summary shows of it."""
 
     report: Callable[[DataFrame, datetime], DataFrame]
     ranked_by: str
-    measure: str
+    shown: Columns
 
 
 PANELS = {
-    "action_mix": Panel(reports.action_mix, "total_events", "percentage"),
-    "top_content": Panel(reports.top_content, "views", "like_rate_pct"),
-    "hourly_active_users": Panel(reports.hourly_active_users, "hour", "events_per_user"),
-    "region_engagement": Panel(reports.region_engagement, "engagement_rate_pct", "engagement_rate_pct"),
-    "minute_throughput": Panel(reports.minute_throughput, "minute", "events_per_minute"),
-    "platform_breakdown": Panel(reports.platform_breakdown, "total_events", "share_pct"),
-    "user_engagement_depth": Panel(reports.user_engagement_depth, "total_actions", "avg_view_duration_secs"),
+    panel.report.__name__: panel
+    for panel in (
+        Panel(reports.action_mix, "total_events", {"action": "string", "percentage": "double"}),
+        Panel(reports.top_content, "views", {"content_id": "string", "like_rate_pct": "double"}),
+        Panel(reports.hourly_active_users, "hour", {"hour": "timestamp_ntz", "events_per_user": "double"}),
+        Panel(reports.region_engagement, "engagement_rate_pct", {"region": "string", "engagement_rate_pct": "double"}),
+        Panel(reports.minute_throughput, "minute", {"minute": "timestamp_ntz", "events_per_minute": "bigint"}),
+        Panel(reports.platform_breakdown, "total_events", {"platform": "string", "share_pct": "double"}),
+        Panel(reports.user_engagement_depth, "total_actions", {"user_id": "string", "avg_view_duration_secs": "double"}),
+    )
 }
 
 
@@ -44,12 +48,17 @@ def refresh_dashboard(store: Store, as_of: datetime, events: DataFrame | None =
     made with, so all reports see the same rows even while ingest goes on.
     """
     if events is None:
-        events = store.events.covering_since((as_utc(as_of) - LONGEST_LOOKBACK).date().isoformat())
+        events = recent_events(store, as_of)
     clock = store.spark.range(0, 1, numPartitions=1).select(moment(as_of).alias("as_of"))
     writes = [partial(_publish_panel, store, name, events, as_of) for name in PANELS]
     concurrently(store.spark, *writes, partial(clock_table(store).overwrite, clock))
 
 
+def recent_events(store: Store, as_of: datetime) -> DataFrame:
+    """The days of the event table that any report can reach. The files of older days are not even listed."""
+    return store.events.covering_since((as_utc(as_of) - LONGEST_LOOKBACK).date().isoformat())
+
+
 def clock_table(store: Store) -> ParquetTable:
     """The table whose one row is the ``as_of`` of the last refresh."""
     return store.table("dashboard/clock", Layout({"as_of": "timestamp_ntz"}))
@@ -57,8 +66,7 @@ def clock_table(store: Store) -> ParquetTable:
 
 def dashboard_summary(store: Store) -> DataFrame:
     """Every row of the published reports as ``report``, ``position``, ``label`` and ``measure``."""
-    summaries = concurrently(store.spark, *(partial(_panel_summary, store, name) for name in PANELS))
-    return reduce(DataFrame.unionByName, summaries)
+    return reduce(DataFrame.unionByName, (_panel_summary(store, name) for name in PANELS))
 
 
 def _publish_panel(store: Store, name: str, events: DataFrame, as_of: datetime) -> None:
@@ -70,10 +78,8 @@ def _publish_panel(store: Store, name: str, events: DataFrame, as_of: datetime)
 
 
 def _panel_summary(store: Store, name: str) -> DataFrame:
-    rows = store.spark.read.parquet(store.folder.path(f"dashboard/{name}"))
+    label, measure = shown = PANELS[name].shown
+    rows = store.table(f"dashboard/{name}", Layout({"position": "int", **shown})).read()
     return rows.selectExpr(
-        f"'{name}' AS report",
-        "position",
-        f"CAST({rows.columns[0]} AS STRING) AS label",
-        f"CAST({PANELS[name].measure} AS DOUBLE) AS measure",
+        f"'{name}' AS report", "position", f"CAST({label} AS STRING) AS label", f"CAST({measure} AS DOUBLE) AS measure"
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.functions.measures import sums
+from watchtide.session import cached
 from watchtide.sources.scratch import materialize, materialize_measured
 
 
@@ -30,10 +31,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         base = (1 - total_received) / max(1, graph["nodes"])
         return rows.join(received, "node", "left").withColumn("score", F.coalesce("received", F.lit(0.0)) + base)
 
-    for _ in range(iterations):
-        passed = with_score(shares).selectExpr("target AS node", "share * score AS received")
-        received, flow = materialize_measured(passed.groupBy("node").agg(*sums("received")), total=F.sum("received"))
-        total_received = flow["total"] or 0.0
+    # The edges stay partitioned by their source, so each step shuffles only scores.
+    with cached(shares.repartition("node")) as outgoing:
+        for _ in range(iterations):
+            passed = with_score(outgoing).selectExpr("target AS node", "share * score AS received")
+            summed = passed.groupBy("node").agg(*sums("received"))
+            received, flow = materialize_measured(summed, total=F.sum("received"))
+            total_received = flow["total"] or 0.0
     return with_score(weights).select("node", "score", "in_weight", "out_weight")
 
 

@@ -4,15 +4,16 @@ A ``change_id`` names a load. Loading again under the same id completes what an
 and repeats nothing.
 """
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchtide.operators import codec
 from watchtide.operators.matching import compare_with_stored, events_per_day
-from watchtide.operators.rollups import first_seen_increments, merge_hourly
+from watchtide.operators.rollups import engagement_kpis, first_seen_increments, hourly_engagement, merge_hourly
 from watchtide.schema import EVENT_FIELDS
-from watchtide.session import cached, concurrently
+from watchtide.session import cached
 from watchtide.sources.json_lines import read_json_lines
 from watchtide.sources.store import Store
 
@@ -54,12 +55,22 @@ def load_decoded(
 ) -> None:
     """Like ``load_messages``, for messages that are decoded already. They are read more than once."""
     insert = insert_new_events if only_new else insert_events
-    events = codec.accepted(decoded).drop("event_date")
-    concurrently(
-        store.spark,
-        partial(insert, store, events, change_id),
-        partial(store.quarantine.append, codec.rejected(decoded), change_id),
-    )
+    insert(store, codec.accepted(decoded).drop("event_date"), change_id)
+    store.quarantine.append(codec.rejected(decoded), change_id)
+
+
+def rebuild_rollups(store: Store, since: date) -> None:
+    """Compute the hourly rollup and the KPIs anew from the stored events, from one day on.
+
+    Choose a day whose raw events have not expired: the rollups of all earlier days stay as they are.
+    """
+    first_day = since.isoformat()
+    store.events.recover()
+    events = store.events.covering_since(first_day).where(F.col("timestamp").cast("date") >= since)
+    for table, rollup in ((store.hourly, hourly_engagement), (store.kpis, engagement_kpis)):
+        table.recover()
+        table.replace(table.read(day for day in table.partitions() if day >= first_day), rollup(events))
+    store.sync_catalog()
 
 
 def _upsert_hourly(store: Store, events: DataFrame, change_id: str | None) -> None:

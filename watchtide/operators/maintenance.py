@@ -12,6 +12,7 @@ from watchtide.operators.reports import control_totals
 from watchtide.operators.rollups import hourly_engagement
 from watchtide.schema import EVENTS
 from watchtide.sources.files import fresh_name
+from watchtide.sources.scratch import materialize
 from watchtide.sources.table import ParquetTable
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -21,29 +22,34 @@ def dedup_events(events: DataFrame) -> DataFrame:
     """One row for each distinct event, with its number of ``copies``.
 
     Ids are not unique, so rows are copies only if all columns agree. ``id_shared`` marks the events whose id
-    also belongs to a different event.
+    also belongs to a different event. A pass over the ids alone finds the few rows that need comparing.
     """
-    distinct = events.groupBy(*EVENTS).agg(F.count("*").alias("copies"))
-    shared_ids = (
-        distinct.where(known("event_id"))
-        .groupBy("event_id")
-        .agg((F.count("*") > 1).alias("id_shared"))
-        .where("id_shared")
+    repeated_ids = materialize(events.groupBy("event_id").count().where("count > 1"))
+    singles = events.join(repeated_ids, "event_id", "anti").selectExpr(*EVENTS, "1L AS copies", "false AS id_shared")
+    others = (
+        events.join(repeated_ids, "event_id")
+        .groupBy(*EVENTS, "count")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("id_shared", known("event_id") & (F.col("copies") < F.col("count")))
     )
-    return distinct.join(shared_ids, "event_id", "left").fillna({"id_shared": False})
+    return singles.unionByName(others.drop("count"))
 
 
 def compact_days(table: ParquetTable, before: date, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Rewrite the days before a date as few, sorted files, and return the days rewritten.
+    """Merge the small files of the days before a date into few sorted ones, and return the days changed.
 
-    Days that are compact already are not read. A large day is spread over as many tasks as it gets files.
+    Files of half the target size or more stay as they are, so a few late events do not cause a whole day to be
+    written again. A large day is spread over as many tasks as it gets files.
     """
     table.recover()
-    usage = {day: table.usage(day) for day in table.partitions() if day < before.isoformat()}
-    needed = {day: max(1, math.ceil(held.size / target_bytes)) for day, held in usage.items()}
-    wanted = {day: files for day, files in needed.items() if files < usage[day].files}
+    small_files, wanted = [], {}
+    for day in (day for day in table.partitions() if day < before.isoformat()):
+        small = {file: size for file, size in table.files(day).items() if size < target_bytes / 2}
+        if len(small) > 1:
+            small_files += small
+            wanted[day] = math.ceil(sum(small.values()) / target_bytes)
     if wanted:
-        stored = table.read(wanted)
+        stored = table.read_files(small_files)
         day = F.expr(table.layout.partitioning.expression)
         # A row's place in its old file spreads even identical rows, and stays the same if a task is retried.
         file_number = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), _per_day(wanted)[day])
@@ -54,9 +60,9 @@ def compact_days(table: ParquetTable, before: date, target_bytes: int = TARGET_F
 def compaction_report(table: ParquetTable, before: date, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the days before a date, and return every day's control totals and its files before and after."""
     table.recover()
-    files_before = {day: table.usage(day).files for day in table.partitions()}
+    files_before = {day: len(table.files(day)) for day in table.partitions()}
     rewritten = compact_days(table, before, target_bytes)
-    files_after = files_before | {day: table.usage(day).files for day in rewritten}
+    files_after = files_before | {day: len(table.files(day)) for day in rewritten}
     day, totals = F.col("event_date"), control_totals(table.read(), "event_date")
     return totals.select(
         day,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SLOT_SECS = 600
@@ -13,6 +13,15 @@ def slot_of(position: Column | str, width: int) -> Column:
     return F.floor((F.col(position) if isinstance(position, str) else position) / width)
 
 
+def grouped_by(*keys: Column | str) -> WindowSpec:
+    """A window over the rows that share these keys.
+
+    Ids have long common beginnings, which defeat the prefix comparison of Spark's sort. A hash in front of them
+    changes no group and makes the sort much faster.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position`` from 1.
 
@@ -29,8 +38,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()
     is sorted in slots of ten minutes; only the first and last row of each slot meet those of the other slots.
     """
     order = ["second", *ties]
-    in_slot = Window.partitionBy(*keys, slot_of("second", SLOT_SECS)).orderBy(*order)
-    across_slots = Window.partitionBy(*keys).orderBy(*order)
+    in_slot = grouped_by(*keys, slot_of("second", SLOT_SECS)).orderBy(*order)
+    across_slots = grouped_by(*keys).orderBy(*order)
     previous = F.lag(F.struct(*order))
     marked = rows.withColumns({"previous": previous.over(in_slot), "_next": F.lead("second").over(in_slot)})
     opens_slot = F.isnull("previous")

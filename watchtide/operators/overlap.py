@@ -130,8 +130,8 @@ def _add_shared_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
 
 def _scan_tiles(memberships: DataFrame, rows: int, min_shared: int, chooser: Chooser) -> DataFrame:
     """Hash the items into blocks, and scan each two blocks that some group connects in a task of their own."""
-    tasks = memberships.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(rows / MEMBERSHIPS_PER_BLOCK, math.sqrt(2 * tasks)))
+    cores = memberships.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(rows / MEMBERSHIPS_PER_BLOCK, math.sqrt(2 * cores)))
     blocked = memberships.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
     reached = blocked.selectExpr("group", "block AS other_block").distinct()
     tiles = blocked.join(reached, "group").selectExpr(
@@ -141,9 +141,11 @@ def _scan_tiles(memberships: DataFrame, rows: int, min_shared: int, chooser: Cho
         "stack(2, true, block, other_block, false, other_block, block) AS (is_probe, probes, partners)",
     )
     # A tile is little data but much work, so the number of tasks is not left to adaptive execution.
+    tasks = min(blocks**2, 16 * cores)
     return (
-        tiles.repartition(min(blocks**2, 16 * tasks), "probes", "partners")
-        .groupBy("probes", "partners")
+        tiles.withColumn("task", ((F.col("probes") * blocks + F.col("partners")) % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "probes", "partners")
         .applyInArrow(tile_scanner(chooser, min_shared), "a string, b string, shared bigint")
     )
 

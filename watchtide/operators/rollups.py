@@ -8,8 +8,6 @@ from watchtide.functions.times import HOUR, MINUTE, period_start
 from watchtide.operators.matching import compare_with_stored
 from watchtide.schema import ENGAGEMENT_COUNTS, HOURLY_KEY
 
-CUBE_DIMENSIONS = ("event_date", "region", "platform", "action")
-
 
 def with_hour(events: DataFrame) -> DataFrame:
     """Events with the ``hour`` in which they happened."""
@@ -83,22 +81,3 @@ def daily_engagement_history(increments: DataFrame, events: DataFrame) -> DataFr
         )
         .withColumn("engagement_rate_pct", percentage(F.col("interactions"), F.col("views")))
     )
-
-
-def engagement_cube(events: DataFrame) -> DataFrame:
-    """Exact counts for every subset of day, region, platform and action.
-
-    A dimension that is left out is null, and adds 8, 4, 2 or 1 to ``level``, in that order.
-    """
-    is_user = F.col("is_user")
-    finest = members(events, *CUBE_DIMENSIONS).groupBy(*CUBE_DIMENSIONS, "is_user", "member").count()
-    return (
-        finest.cube(*CUBE_DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            sum_if(is_user, "count").alias("event_count"),
-            F.count_distinct(F.when(is_user, F.col("member"))).alias("unique_users"),
-            F.count_distinct(F.when(~is_user, F.col("member"))).alias("unique_content"),
-        )
-        .select("level", *CUBE_DIMENSIONS, *ENGAGEMENT_COUNTS)
-    )

@@ -69,9 +69,8 @@ def tile_scanner(chooser: Chooser, min_shared: int) -> Callable[[pa.Table], pa.T
         choose = chooser(len(names))
         found = [np.empty((3, 0), np.int64)]
         for probe, groups in _values_by_key(item[is_probe], group[is_probe], min_shared).items():
-            partners, shared = np.unique(np.concatenate([members[key] for key in groups]), return_counts=True)
-            enough = (shared >= min_shared) & (partners != probe)
-            partners, shared = partners[enough], shared[enough]
+            partners, shared = _frequent(np.concatenate([members[key] for key in groups]), len(names), min_shared)
+            partners, shared = partners[partners != probe], shared[partners != probe]
             kept = choose(partners, shared, shared / (size[probe] + size[partners] - shared))
             found.append(np.stack([np.full(len(kept), probe), partners[kept], shared[kept]]))
         probes, partners, shared = np.concatenate(found, axis=1)
@@ -81,6 +80,16 @@ def tile_scanner(chooser: Chooser, min_shared: int) -> Callable[[pa.Table], pa.T
     return scan
 
 
+def _frequent(values: np.ndarray, limit: int, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values, all below ``limit``, that occur at least so often, in ascending order, and their counts."""
+    if len(values) * 16 < limit:
+        distinct, counts = np.unique(values, return_counts=True)
+        return distinct[counts >= at_least], counts[counts >= at_least]
+    counts = np.bincount(values)
+    distinct = np.flatnonzero(counts >= at_least)
+    return distinct, counts[distinct]
+
+
 def _values_by_key(keys: np.ndarray, values: np.ndarray, at_least: int) -> dict[int, np.ndarray]:
     """The values of each key that has at least so many."""
     order = np.argsort(keys, kind="stable")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtide.operators import rollups
+from watchtide.operators import cube, rollups
 from watchtide.operators.loading import insert_events, load_messages
 from watchtide.schema import HOURLY_ENGAGEMENT, HOURLY_KEY
 from watchtide.sources.dataset import event_messages, hourly_increments, user_events
@@ -55,4 +55,4 @@ def daily_engagement_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, users and videos for every combination of day, region, platform and action."""
-    return rollups.engagement_cube(user_events(spark, data_dir))
+    return cube.engagement_cube(user_events(spark, data_dir))

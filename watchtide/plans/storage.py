@@ -14,7 +14,12 @@ from watchtide.schema import EVENTS, POSITION
 from watchtide.session import concurrently
 from watchtide.sources.dataset import event_messages, hourly_increments, user_events
 from watchtide.sources.scratch import new_workspace
-from watchtide.sources.store import DEFAULT_NAMESPACE, HOURLY_LAYOUT, EventTable, Store
+from watchtide.sources.store import DEFAULT_NAMESPACE, EventTable, Store
+
+
+def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events as JSON messages keyed by user, for exporting or replaying a history."""
+    return codec.encode_events(user_events(spark, data_dir))
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,15 +85,14 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """In copies of both tables, move raw days past retention into the rollup, and count what each day keeps."""
     store = Store(spark, new_workspace(spark, "store"))
-    increments = store.table("hourly_increments", HOURLY_LAYOUT)
     concurrently(
         spark,
         lambda: store.events.append(user_events(spark, data_dir)),
-        lambda: increments.append(hourly_increments(spark, data_dir)),
+        lambda: store.increments.append(hourly_increments(spark, data_dir)),
     )
-    maintenance.expire_days(store.events, increments, before=FIRST_RETAINED_DAY)
+    maintenance.expire_days(store.events, store.increments, before=FIRST_RETAINED_DAY)
     raw = store.events.read().selectExpr("event_date", "1L AS raw_rows", "0L AS rollup_rows", "0L AS rollup_events")
-    rolled_up = increments.read().selectExpr("CAST(hour AS DATE)", "0L", "1L", "event_count")
+    rolled_up = store.increments.read().selectExpr("CAST(hour AS DATE)", "0L", "1L", "event_count")
     return raw.union(rolled_up).groupBy("event_date").agg(*sums("raw_rows", "rollup_rows", "rollup_events"))
 
 

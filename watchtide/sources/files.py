@@ -1,6 +1,5 @@
 """Folder operations on whichever Hadoop file system holds a location."""
 
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,21 +23,12 @@ def is_own(path: str) -> bool:
     return path.rpartition("/")[2].startswith(own_name(""))
 
 
-class Usage(NamedTuple):
-    """What a folder holds."""
-
-    files: int
-    size: int
-
-
 class Folder:
     """A folder on local disk, HDFS or an object store. Methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
-        self._hadoop_path = self._hadoop.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, relative: str = "") -> str:
@@ -63,16 +53,11 @@ class Folder:
 
     def names(self, relative: str = "") -> list[str]:
         """The entries of a folder, without those that Spark's readers hide. A missing folder has none."""
-        if not self.exists(relative):
-            return []
-        paths = self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._resolve(relative)))
-        names = (path.getName() for path in paths)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._entries(relative))
 
-    def usage(self, relative: str = "") -> Usage:
-        """The number and the total size of the files under a folder."""
-        summary = self._fs.getContentSummary(self._resolve(relative))
-        return Usage(summary.getFileCount(), summary.getLength())
+    def sizes(self, relative: str = "") -> dict[str, int]:
+        """The same entries with their sizes in bytes."""
+        return {name: status.getLen() for name, status in self._entries(relative).items()}
 
     def move(self, source: str, target: str) -> None:
         """Rename an entry to a path that is free. Repeating a move that has been made does nothing."""
@@ -110,6 +95,12 @@ class Folder:
         """Have an entry that this process made removed when the application ends."""
         self._fs.deleteOnExit(self._resolve_own(relative))
 
+    def _entries(self, relative: str) -> dict:
+        folder = self._resolve(relative)
+        listing = self._fs.listStatus(folder) if self._fs.exists(folder) else []
+        named = ((status.getPath().getName(), status) for status in listing)
+        return {name: status for name, status in named if not name.startswith(("_", "."))}
+
     def _resolve(self, relative: str):
         return self._hadoop_path(self.path(relative))
 

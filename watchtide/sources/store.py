@@ -77,6 +77,7 @@ class Store:
         self.events = EventTable(spark, self.folder.path("user_events"), extra_columns)
         self.kpis = self.table("engagement_kpis", KPI_LAYOUT)
         self.hourly = self.table("hourly_engagement", HOURLY_LAYOUT)
+        self.increments = self.table("hourly_increments", HOURLY_LAYOUT)
         self.quarantine = self.table("rejected_events", QUARANTINE_LAYOUT)
 
     @property

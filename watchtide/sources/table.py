@@ -10,6 +10,7 @@ Superseded files are deleted only if the running process wrote them. All others
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from watchtide.schema import Columns, ddl
 from watchtide.session import cached
-from watchtide.sources.files import Folder, Usage, fresh_name, is_own, own_name
+from watchtide.sources.files import Folder, fresh_name, is_own, own_name
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -65,22 +68,28 @@ class ParquetTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows stored now, in all or some partitions. Files that arrive later are not seen."""
-        columns = self.layout.columns
         folders = [""] if partitions is None else sorted({self._folder_of(value) for value in partitions})
-        paths = [self.folder.path(name) for name in folders if self.folder.exists(name)]
-        if not paths:
+        return self.read_files([name for name in folders if self.folder.exists(name)])
+
+    def read_files(self, entries: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        columns = self.layout.columns
+        if not entries:
             nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder.location)
-        return reader.parquet(*paths).select(*columns)
+        reader = self.spark.read.schema(ddl(columns))
+        if self.layout.partitioning:
+            reader = reader.option("basePath", self.folder.location)
+        return reader.parquet(*map(self.folder.path, entries)).select(*columns)
 
     def partitions(self) -> list[str]:
         """The partitions that have a folder."""
         return [name.partition("=")[2] for name in self.folder.names()]
 
-    def usage(self, partition: str) -> Usage:
-        """The number and the total size of a partition's data files."""
-        return self.folder.usage(self._folder_of(partition))
+    def files(self, partition: str) -> dict[str, int]:
+        """A partition's data files, relative to the table, with their sizes in bytes."""
+        folder = self._folder_of(partition)
+        return {f"{folder}/{name}": size for name, size in self.folder.sizes(folder).items()}
 
     def row_counts(self, rows: DataFrame) -> dict[str, int]:
         """How many of the given rows belong in each partition."""
@@ -142,6 +151,7 @@ class ParquetTable:
     def recover(self) -> None:
         """Complete the changes that were interrupted while their files were being moved."""
         for change_id in self.folder.names("_pending"):
+            log.warning("completing the interrupted change %s to %s", change_id, self.folder.location)
             self._publish(change_id, **json.loads(self.folder.read_text(f"_pending/{change_id}")))
 
     def _folder_of(self, partition: str) -> str:

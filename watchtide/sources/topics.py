@@ -99,14 +99,17 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, *, from_beginning: bool = False) -> Topic:
     """The topic at ``kafka://host:port/name`` or in a folder.
 
-    Options for Spark's source follow a question mark, as in ``?maxOffsetsPerTrigger=1000000``.
+    Options for Spark's source follow a question mark, as in ``?maxOffsetsPerTrigger=1000000``. A new job reads
+    a folder from its beginning, and Kafka from its end unless ``from_beginning`` is set.
     """
     location, _, query = address.partition("?")
     options = dict(parse_qsl(query))
     parts = urlsplit(location)
     if parts.scheme == "kafka":
+        if from_beginning:
+            options.setdefault("startingOffsets", "earliest")
         return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), **options)
     return FolderTopic(spark, location, **options)

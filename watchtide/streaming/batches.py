@@ -1,6 +1,7 @@
 """Running a stream as a series of named micro-batches."""
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchtide.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -34,6 +37,7 @@ def for_each_batch(stream: DataFrame, run: Run, handle: BatchHandler) -> Streami
     def handle_batch(batch: DataFrame, number: int) -> None:
         query_id = json.loads(progress.read_text("metadata"))["id"]
         handle(batch, f"{query_id}-{number}")
+        log.info("applied batch %d of %s", number, run.progress)
 
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", run.progress)
