@@ -47,7 +47,8 @@ def write_dataset(target: Path, **tables: list) -> str:
 def odd_rows(seed: int) -> dict[str, list]:
     """Awkward rows by table."""
     rng = random.Random(seed)
-    stored = _events(rng, 700, ANCHORS) + [event(second // 2 - 3620, "burst", event_id=f"b{second}") for second in range(90)]
+    stored = _events(rng, 700, ANCHORS)
+    stored += [event(second // 2 - 3620, "burst", event_id=f"b{second}") for second in range(90)]
     for row in rng.sample(stored, 60):
         row["event_date"] = rng.choice([date(2024, 1, 30), date(2024, 1, 2), date(2023, 12, 31)])
     stored += rng.choices(stored, k=100)

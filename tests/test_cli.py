@@ -48,7 +48,8 @@ def test_a_store_is_filled_queried_and_maintained(printed_rows, store, data_dir,
     printed_rows("rebuild", *in_store, "--since", "2024-01-01")
     assert len(store.events.read().inputFiles()) == 1
     assert bag(store.kpis.read()) == bag(engagement_kpis(store.events.read()))
-    statement = "SELECT sum(event_count), (SELECT count(*) FROM by_command.user_events) FROM by_command.hourly_engagement"
+    statement = """SELECT sum(event_count), (SELECT count(*) FROM by_command.user_events)
+        FROM by_command.hourly_engagement"""
     assert printed_rows("sql", *in_store, "--namespace", "by_command", statement) == [["5", "4"]]
 
 

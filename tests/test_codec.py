@@ -40,7 +40,8 @@ MALFORMED = [
     "\ufeff" + GOOD,
 ]
 BADLY_TIMED = [
-    *("{}", " {\n} ", '{"timestamp": null}', '{"timestamp": 1706608800}', GOOD.replace("times", "Times"), f'{{"a": {GOOD}}}'),
+    *("{}", " {\n} ", '{"timestamp": null}', '{"timestamp": 1706608800}'),
+    *(GOOD.replace("times", "Times"), f'{{"a": {GOOD}}}'),
     *map(timed, ("", "2024", "2024-01-30", "2024-01-30T10:00", "2024-1-30T10:00:00", "30/01/2024 10:00")),
     *map(timed, ("2024-02-30T10:00:00", "2023-02-29T10:00:00", "2024-01-30T24:00:00", "2024-01-30T10:00:60")),
     *map(timed, ("0000-01-01T00:00:00", "0001-01-01T00:00:00+01:00", " 2024-01-30T10:00:00", "２０２４-01-30T10:00:00")),
@@ -109,7 +110,8 @@ def test_fields_default_and_keep_their_text(spark):
 
 def test_randomly_damaged_messages_are_judged_as_python_judges_them(spark):
     rng = random.Random(3)
-    whole = '{"user_id":"u","x":[1,{"y":null}],"action":7,"timestamp":"2024-02-29T23:59:09.5+01:30","duration_seconds":42}'
+    whole = '{"user_id":"u","x":[1,{"y":null}],"action":7,'
+    whole += '"timestamp":"2024-02-29T23:59:09.5+01:30","duration_seconds":42}'
 
     def damaged() -> str:
         text = whole

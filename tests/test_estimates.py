@@ -17,6 +17,9 @@ EXACT_COUNTS = {
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM user_events) GROUP BY ALL""",
     streams.approx_stream_daily_reach: f"""
         SELECT event_date, action, {ENGAGEMENT_COUNTS} FROM ({STREAMED_EVENTS}) GROUP BY ALL""",
+    streams.approx_stream_hourly_engagement: f"""
+        SELECT date_trunc('hour', timestamp), action, region, {ENGAGEMENT_COUNTS}
+        FROM ({STREAMED_EVENTS}) GROUP BY ALL""",
 }
 
 
@@ -90,7 +93,6 @@ def test_heavy_hitters_stand_out_among_more_keys_than_a_sketch_holds(spark):
     events = spark.range(1_000_000).selectExpr(
         "CASE WHEN id % 100 = 0 THEN '' WHEN id % 210 = 1 THEN 'light' ELSE CAST(id AS STRING) END AS user_id",
         "if(id % 3 = 0, 'hit', CAST(id % 50000 AS STRING)) AS content_id",
-        "date_from_unix_date(CAST(id % 37 AS INT)) AS event_date",
     )
     found = {row.value: row.estimated_events for row in heavy_hitters(events).collect()}
     assert found == {"": pytest.approx(10_000, abs=1250), "hit": pytest.approx(333_334, abs=1250)}

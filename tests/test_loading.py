@@ -11,7 +11,7 @@ from watchtide.operators import matching
 from watchtide.operators.loading import insert_events, load_event_files, load_messages
 from watchtide.operators.maintenance import compact_days, compaction_report, dedup_events, expire_days
 from watchtide.operators.rollups import hourly_engagement, merge_hourly
-from watchtide.sources.store import HOURLY_LAYOUT
+from watchtide.sources.store import HOURLY_LAYOUT, HourlyRollup, Store
 
 LAST_DAY = date(2024, 2, 1)
 BATCHES = [[event(day * DAY + n, f"u{n % 2}", f"c{n}", duration_seconds=n) for day in range(3)] for n in range(3)]
@@ -31,15 +31,29 @@ def fragmented(spark, store, monkeypatch):
     return store.events
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, matching.MAX_BROADCAST_HASHES])
-def test_the_rollup_of_several_inserts_counts_each_user_once(spark, store, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(matching, "MAX_BROADCAST_HASHES", broadcast_limit)
+@pytest.mark.parametrize("filter_words", [1, matching.FILTER_WORDS])
+def test_the_rollup_of_several_inserts_counts_each_user_once(spark, store, monkeypatch, filter_words):
+    monkeypatch.setattr(matching, "FILTER_WORDS", filter_words)
     for batch in BATCHES:
         insert_events(store, frame(spark, batch))
     assert bag(store.hourly.read()) == bag(hourly_engagement(frame(spark, ROWS)))
     assert tuples(store.hourly.read(["2024-01-30"])) == [(NOON, "view", "North", 3, 2, 3)]
 
 
+def test_the_summing_rollup_counts_a_user_in_every_insert(spark, tmp_path):
+    store = Store(spark, str(tmp_path), hourly_rollup=HourlyRollup.SUMMING)
+    for batch in BATCHES:
+        insert_events(store, frame(spark, batch))
+    assert tuples(merge_hourly(store.hourly.read(["2024-01-30"]))) == [(NOON, "view", "North", 3, 3, 3, 3)]
+
+
+def test_the_filter_keeps_every_match_and_few_other_rows(spark):
+    passed = matching.possible_matches(spark.range(1_000_000), spark.range(0, 1_000_000, 10), ["id"])
+    counts = dict(passed.selectExpr("id % 10 = 0 AS matches").groupBy("matches").count().collect())
+    assert counts[True] == 100_000
+    assert counts.get(False, 0) < 100
+
+
 def test_a_load_leaves_stored_rows_and_other_days_of_the_rollup_untouched(spark, store):
     insert_events(store, frame(spark, ROWS))
     kept = files_of(store.events, "") | files_of(store.hourly, "day=2024-01-31")

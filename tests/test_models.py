@@ -44,7 +44,8 @@ def area_under_roc(outcome: pd.Series, score: pd.Series) -> float:
 
 def test_returning_users_are_told_from_the_rest(spark, medium_dir):
     rows = table(predictions.predict_user_return(spark, medium_dir))
-    sql = f"SELECT user_id, bool_or({LAST_WEEK}) FROM user_events WHERE user_id <> '' GROUP BY 1 HAVING bool_or({EARLIER})"
+    sql = f"""SELECT user_id, bool_or({LAST_WEEK}) FROM user_events
+        WHERE user_id <> '' GROUP BY 1 HAVING bool_or({EARLIER})"""
     assert_outcomes(rows, sql, medium_dir)
     assert area_under_roc(rows.returned, rows.probability) >= 0.78
     assert rows.probability.mean() == pytest.approx(rows.returned.mean(), abs=0.1)
@@ -187,7 +188,8 @@ def test_embeddings_tell_which_video_is_watched_next_in_a_later_week(spark, medi
         FROM user_events WHERE {NAMED} AND {LAST_WEEK} AND action = 'view' ORDER BY ALL"""
     moves = [(a, b) for a, b in duck(medium_dir).sql(sql).fetchall() if a != b and a in vectors and b in vectors]
     others = random.Random(1).sample([b for _, b in moves], len(moves))
-    wins = [vectors[a] @ vectors[b] > vectors[a] @ vectors[c] for (a, b), c in zip(moves, others, strict=True) if c not in (a, b)]
+    trials = zip(moves, others, strict=True)
+    wins = [vectors[a] @ vectors[b] > vectors[a] @ vectors[c] for (a, b), c in trials if c not in (a, b)]
     assert np.mean(wins) >= 0.7
 
 

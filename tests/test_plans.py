@@ -20,23 +20,31 @@ def sql_of(plan) -> str | None:
 SQL_OF_PLAN = {plan: sql_of(plan) for plan in all_plans().values()}
 ORDERED = {plan for plan in SQL_OF_PLAN if plan.__module__ == reports.__name__} - {reports.dashboard_refresh}
 ORDERED |= {streams.publish_ingest_report, videos.confident_like_rate_ranking}
+CASES = [(plan, "odd") for plan, sql in SQL_OF_PLAN.items() if sql] + [(plan, "empty") for plan in SQL_OF_PLAN]
 
 
-@pytest.mark.parametrize("plan", [plan for plan, sql in SQL_OF_PLAN.items() if sql])
-def test_plan_agrees_with_its_sql(spark, odd_dir, plan):
-    assert_matches_sql(plan(spark, odd_dir), SQL_OF_PLAN[plan], odd_dir, ordered=plan in ORDERED)
+@pytest.fixture(scope="module")
+def datasets(odd_dir, tmp_path_factory) -> dict[str, str]:
+    return {"odd": odd_dir, "empty": write_dataset(tmp_path_factory.mktemp("empty"))}
 
 
-def test_every_plan_copes_with_empty_tables(spark, tmp_path):
-    empty_dir = write_dataset(tmp_path)
+@pytest.fixture(scope="module")
+def checks(request, spark, datasets):
+    """The selected cases, started side by side, since one plan alone leaves most cores idle on so few rows."""
 
-    def check(plan):
-        result = plan(spark, empty_dir)
-        if SQL_OF_PLAN[plan]:
-            assert_matches_sql(result, SQL_OF_PLAN[plan], empty_dir)
+    def check(plan, dataset: str) -> None:
+        result = plan(spark, datasets[dataset])
+        if sql := SQL_OF_PLAN[plan]:
+            assert_matches_sql(result, sql, datasets[dataset], ordered=plan in ORDERED)
         else:
             assert len(result.collect()) == (672 if plan is predictions.forecast_hourly_events else 0)
 
-    with ThreadPoolExecutor(4) as pool:
-        checks = {plan.__name__: pool.submit(check, plan) for plan in SQL_OF_PLAN}
-    assert {name: repr(done.exception()) for name, done in checks.items() if done.exception()} == {}
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("plan", "dataset"), CASES)
+def test_plan(request, checks, plan, dataset):
+    checks[request.node.name].result()

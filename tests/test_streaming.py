@@ -1,6 +1,7 @@
 """Streaming jobs, fed batch by batch. The broken messages in this module are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import UTC, datetime
 from itertools import count
 
@@ -159,8 +160,9 @@ def test_a_group_starts_at_its_latest_commit_and_records_where_it_got(spark, sto
 def test_published_messages_decode_to_the_waiting_events(spark, odd_dir):
     published = streams.publish_events(spark, odd_dir).collect()
     bodies = [json.loads(row.msg_value) for row in published]
-    waiting = [dict(zip(EVENT_FIELDS, row, strict=True)) for row in duck(odd_dir).sql("FROM outbound_events").fetchall()]
-    assert bag(bodies) == bag([row | {"timestamp": row["timestamp"] and row["timestamp"].isoformat()} for row in waiting])
+    waiting = duck(odd_dir).sql("FROM outbound_events").fetchall()
+    assert all(list(body) == list(EVENT_FIELDS) for body in bodies)
+    assert bag(bodies) == Counter((*texts, time and time.isoformat(), duration) for *texts, time, duration in waiting)
     for row, body in zip(published, bodies, strict=True):
         assert "\n" not in row.msg_value
         assert (row.msg_key, row.event_id, row.wire_timestamp) == (body["user_id"], body["event_id"], body["timestamp"])
@@ -183,7 +185,8 @@ def test_a_stream_is_published_with_rising_offsets_and_one_partition_per_user(sp
 
 def test_kafka_records_map_to_messages_and_back(spark):
     record = ("é".encode(), b"{}", 3, 2**40, datetime(2024, 3, 10, 2, 30, 0, 5000, tzinfo=UTC))
-    records = spark.createDataFrame([record], "key binary, value binary, partition int, offset long, timestamp timestamp")
+    columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    records = spark.createDataFrame([record], columns)
     messages = from_kafka_records(records)
     assert messages.dtypes == list(MESSAGES.items())
     assert tuples(messages) == [(3, 2**40, at("2024-03-10 02:30:00.005"), "é", "{}")]

@@ -21,7 +21,8 @@ LATER_ROWS = [event(day * DAY, "later") for day in range(1, 5)]
 def test_events_are_stored_by_day_in_order_of_user_and_time(spark, store):
     store.events.append(frame(spark, ROWS))
     files = data_files(store.events.folder.location)
-    assert sorted(file.parent.name[len("event_date=") :] for file in files) == ["2024-01-30", "2024-01-31", "2024-02-01"]
+    days = ("2024-01-30", "2024-01-31", "2024-02-01")
+    assert sorted(file.parent.name for file in files) == [f"event_date={day}" for day in days]
     for file in files:
         keys = [(row["user_id"], row["timestamp"]) for row in pq.ParquetFile(file).read().to_pylist()]
         assert keys == sorted(keys)

@@ -15,7 +15,7 @@ from watchtide.operators import loading, maintenance, reports
 from watchtide.operators.dashboard import PANELS, dashboard_summary, recent_events, refresh_dashboard
 from watchtide.plans.catalog import all_plans
 from watchtide.session import open_session
-from watchtide.sources.store import DEFAULT_NAMESPACE, Store
+from watchtide.sources.store import DEFAULT_NAMESPACE, HourlyRollup, Store
 from watchtide.sources.topics import open_topic
 from watchtide.streaming import totals
 from watchtide.streaming.batches import Run
@@ -39,6 +39,7 @@ STREAMING_JOBS = {
     "last-seen": totals.USER_LAST_SEEN.start,
     "health": totals.INGEST_HEALTH.start,
     "reach": totals.DAILY_REACH.start,
+    "summaries": totals.HOURLY_SUMMARIES.start,
 }
 CLOCKED_REPORTS = {name: panel.report for name, panel in PANELS.items()} | {
     "top_content_by_like_rate": reports.top_content_by_like_rate,
@@ -53,7 +54,7 @@ def setup(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Insert events from a Parquet table, from JSON-lines files or from all that a topic holds now."""
-    store = Store(spark, args.store)
+    store = Store(spark, args.store, hourly_rollup=args.rollup)
     if args.events:
         insert = loading.insert_new_events if args.only_new else loading.insert_events
         insert(store, spark.read.parquet(args.events), args.id)
@@ -72,15 +73,16 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job from a topic into the store."""
-    store = Store(spark, args.store)
+    store = Store(spark, args.store, hourly_rollup=args.rollup)
     # The kinds of ingest fill the same table, so changing between them must not start the topic over.
     progress = args.progress or store.progress("ingest" if args.job.startswith("ingest") else args.job)
-    STREAMING_JOBS[args.job](open_topic(spark, args.topic).stream(), store, Run(progress, args.every)).awaitTermination()
+    messages = open_topic(spark, args.topic).stream()
+    STREAMING_JOBS[args.job](messages, store, Run(progress, args.every)).awaitTermination()
 
 
 def take_over(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest a topic from where a consumer group's commits say that it got."""
-    store = Store(spark, args.store)
+    store = Store(spark, args.store, hourly_rollup=args.rollup)
     messages = open_topic(spark, args.topic, from_beginning=True).stream()
     commits = spark.read.schema(schema.ddl(schema.OFFSET_COMMITS)).parquet(args.commits)
     run = Run(args.progress or store.progress("ingest"), args.every)
@@ -134,9 +136,10 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def build_parser() -> ArgumentParser:
     """The commands and their arguments."""
-    store, namespace, streaming, clock, result = (ArgumentParser(add_help=False) for _ in range(5))
+    store, namespace, rollup, streaming, clock, result = (ArgumentParser(add_help=False) for _ in range(6))
     store.add_argument("--store", required=True, help="the store's location")
     namespace.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="its name in Spark's catalog")
+    rollup.add_argument("--rollup", type=HourlyRollup, default="exact", help="the hourly one: exact, summing or off")
     streaming.add_argument("--topic", required=True, help="a folder, or kafka://host:port/name")
     streaming.add_argument("--progress", help="the folder in which the job records how far it got")
     streaming.add_argument("--every", help="keep running, and look for input this often, such as '10 seconds'")
@@ -154,7 +157,7 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(setup, store, namespace)
-    loader = command(load, store)
+    loader = command(load, store, rollup)
     source = loader.add_mutually_exclusive_group(required=True)
     source.add_argument("--events", help="a Parquet table of events")
     source.add_argument("--json-lines", help="a folder of files with one message per line")
@@ -162,8 +165,8 @@ def build_parser() -> ArgumentParser:
     loader.add_argument("--only-new", action="store_true", help="leave out events that are stored already")
     loader.add_argument("--id", help="a name for this load, which makes it safe to repeat")
     command(publish, streaming).add_argument("--events", required=True)
-    command(stream, store, streaming).add_argument("job", choices=STREAMING_JOBS)
-    successor = command(take_over, store, streaming, result)
+    command(stream, store, rollup, streaming).add_argument("job", choices=STREAMING_JOBS)
+    successor = command(take_over, store, rollup, streaming, result)
     successor.add_argument("--commits", required=True, help="a Parquet table of offset commits")
     successor.add_argument("--group", required=True)
     successor.add_argument("--start-time", type=datetime.fromisoformat, required=True, help="where there is no commit")

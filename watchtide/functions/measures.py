@@ -51,15 +51,6 @@ def distinct_count(name: str, exact: bool = True) -> Column:
     return F.count_distinct(name) if exact else F.hll_sketch_estimate(distinct_sketch(name))
 
 
-def engagement_counts(exact: bool = True) -> list[Column]:
-    """The three aggregates of every rollup: events, distinct users and distinct videos."""
-    return [
-        F.count("*").alias("event_count"),
-        distinct_count("user_id", exact).alias("unique_users"),
-        distinct_count("content_id", exact).alias("unique_content"),
-    ]
-
-
 def round_even(value: Column, places: int = 2) -> Column:
     """Scale a double, round it half to even and scale it back.
 

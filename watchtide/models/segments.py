@@ -1,6 +1,7 @@
 """Segments of users by how much of their activity is liking, sharing and commenting."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from watchtide.functions.measures import known
 from watchtide.models.parameters import load_parameters, save_parameters
 from watchtide.schema import INTERACTIONS
+from watchtide.session import concurrently
 from watchtide.sources.scratch import materialize
 
 SHARES = tuple(f"{action}_share" for action in INTERACTIONS)
@@ -29,15 +31,20 @@ class SegmentModel:
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, shares: DataFrame, segments: int = 4, seed: int = 1) -> Self:
-        """Cluster ``interaction_shares``. Users with equal shares are folded into one weighted point first."""
+    def fit(cls, shares: DataFrame, segments: int = 4, starts: int = 4) -> Self:
+        """Cluster ``interaction_shares`` from several starts, as one alone may settle on a few outliers.
+
+        Users with equal shares are folded into one weighted point first.
+        """
         points = materialize(shares.groupBy(*SHARES).count())
         some_points = [tuple(row) for row in points.select(*SHARES).orderBy(*SHARES).take(segments + 1)]
         learned = []
         if len(some_points) > segments:
-            clustering = KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=5e-4)
-            model = clustering.fit(points.withColumn("features", array_to_vector(F.array(*SHARES))))
-            learned = [tuple(centre.tolist()) for centre in model.clusterCenters()]
+            vectors = points.withColumn("features", array_to_vector(F.array(*SHARES)))
+            tries = [KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=5e-4) for seed in range(starts)]
+            models = concurrently(shares.sparkSession, *(partial(clustering.fit, vectors) for clustering in tries))
+            tightest = min(models, key=lambda model: model.summary.trainingCost)
+            learned = [tuple(centre.tolist()) for centre in tightest.clusterCenters()]
         # With very few points k-means finds too few centres, and points stand in for the rest.
         centres = list(dict.fromkeys(learned + some_points))[:segments]
         return cls(sorted(map(list, centres), key=sum))

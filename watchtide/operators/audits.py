@@ -58,11 +58,10 @@ def reconcile_topic(messages: DataFrame, events: DataFrame) -> DataFrame:
         .withColumn("append_hour", period_start("appended_at", HOUR))
         .groupBy(*keys, F.when(codec.is_accepted(), event).alias("event"))
         .agg(F.count("*").alias("copies"), F.min("log_offset").alias("log_offset")),
-        rows=F.count("*"),
         days=F.collect_set(F.col("event.timestamp").cast("date")),
     )
     same_days = events.where(F.col("timestamp").cast("date").isin(extent["days"])).select(event.alias("event"))
-    stored = possible_matches(same_days, sent, ["event"], extent["rows"]).distinct()
+    stored = possible_matches(same_days, sent, ["event"]).distinct()
     missing = F.isnotnull("event") & F.isnull("found")
     return (
         sent.join(stored.withColumn("found", F.lit(True)), "event", "left")

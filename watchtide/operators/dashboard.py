@@ -36,7 +36,9 @@ PANELS = {
         Panel(reports.region_engagement, "engagement_rate_pct", {"region": "string", "engagement_rate_pct": "double"}),
         Panel(reports.minute_throughput, "minute", {"minute": "timestamp_ntz", "events_per_minute": "bigint"}),
         Panel(reports.platform_breakdown, "total_events", {"platform": "string", "share_pct": "double"}),
-        Panel(reports.user_engagement_depth, "total_actions", {"user_id": "string", "avg_view_duration_secs": "double"}),
+        Panel(
+            reports.user_engagement_depth, "total_actions", {"user_id": "string", "avg_view_duration_secs": "double"}
+        ),
     )
 }
 

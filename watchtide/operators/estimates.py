@@ -5,10 +5,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtide.functions.measures import distinct_count, is_view, known
+from watchtide.functions.measures import is_view, known
 from watchtide.functions.sketches import distinct_sketch
 from watchtide.functions.times import week_start
-from watchtide.operators.rollups import with_hour
+from watchtide.operators.rollups import engagement_counts, with_hour
 from watchtide.schema import HOURLY_KEY
 from watchtide.sources.table import Layout, by_day
 
@@ -59,15 +59,7 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
 
 def hourly_reach(events: DataFrame) -> DataFrame:
     """Every hour's exact number of events and estimated numbers of users and videos."""
-    return (
-        with_hour(events)
-        .groupBy("hour")
-        .agg(
-            F.count("*").alias("total_events"),
-            distinct_count("user_id", exact=False).alias("unique_users"),
-            distinct_count("content_id", exact=False).alias("unique_content"),
-        )
-    )
+    return engagement_counts(with_hour(events), "hour", exact=False).withColumnRenamed("event_count", "total_events")
 
 
 def view_duration_quantiles(events: DataFrame, rank_error: float = 0.0005) -> DataFrame:
@@ -92,7 +84,7 @@ def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
     """
     tracked, reported = math.ceil(24 / share), math.ceil(2 / share)
     return (
-        events.withColumn("shard", F.pmod(F.xxhash64("event_date"), F.lit(MERGE_FAN_IN)))
+        events.withColumn("shard", F.spark_partition_id() % MERGE_FAN_IN)
         .unpivot("shard", ["user_id", "content_id"], "dimension", "value")
         .groupBy("dimension", "shard")
         .agg(F.count("*").alias("events"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"))

@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.operators import codec
-from watchtide.operators.matching import compare_with_stored, events_per_day
+from watchtide.operators.matching import compare_with_stored, days_of
 from watchtide.operators.rollups import engagement_kpis, first_seen_increments, hourly_engagement, merge_hourly
 from watchtide.schema import EVENT_FIELDS
 from watchtide.session import cached
 from watchtide.sources.json_lines import read_json_lines
-from watchtide.sources.store import Store
+from watchtide.sources.store import HourlyRollup, Store
 
 
 def insert_events(store: Store, events: DataFrame, change_id: str | None = None) -> None:
     """Append events, repeats included, and keep the store's hourly rollup in step."""
     # The rollup goes first, because it compares the new events with those stored before them.
-    if store.hourly_rollup:
+    if store.hourly_rollup is HourlyRollup.EXACT:
         _upsert_hourly(store, events, change_id)
+    elif store.hourly_rollup is HourlyRollup.SUMMING:
+        store.hourly.append(hourly_engagement(events), change_id)
     store.events.append(events, change_id)
     store.sync_catalog()
 
@@ -31,8 +33,7 @@ def insert_new_events(store: Store, events: DataFrame, change_id: str | None = N
     """Insert, once each, the events that equal no stored row in all nine fields."""
     if store.events.has_applied(change_id):
         return
-    days = events_per_day(events)
-    compared = compare_with_stored(events.select(*EVENT_FIELDS), store.events.covering(days), sum(days.values()))
+    compared = compare_with_stored(events.select(*EVENT_FIELDS), store.events.covering(days_of(events)))
     with cached(compared.where("unseen").select(*EVENT_FIELDS)) as unseen:
         insert_events(store, unseen, change_id)
 
@@ -78,7 +79,6 @@ def _upsert_hourly(store: Store, events: DataFrame, change_id: str | None) -> No
     if store.hourly.has_applied(change_id):
         return
     store.events.recover()
-    if days := events_per_day(events):
-        increments = first_seen_increments(events, store.events.covering(days), sum(days.values()))
-        stored = store.hourly.read(days)
+    if days := days_of(events):
+        stored, increments = store.hourly.read(days), first_seen_increments(events, store.events.covering(days))
         store.hourly.replace(stored, merge_hourly(stored.unionByName(increments)), change_id)

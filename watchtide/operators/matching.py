@@ -5,40 +5,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Eight-byte hashes of this many rows make a hash table of about 100 MB.
-MAX_BROADCAST_HASHES = 2_000_000
+# The most rows that the broadcast filter can have, whatever the batch: 32 MB of data. It lets about 2% of
+# unrelated rows pass for a batch of ten million, and almost none for a small one.
+FILTER_WORDS = 2**21
 
+# The low bits of a hash choose a 64-bit word, and three groups of its high bits each choose a bit in it.
+_MASK = " | ".join(f"shiftleft(1L, CAST(shiftright(_hash, {shift}) & 63 AS INT))" for shift in (46, 52, 58))
 
-def events_per_day(events: DataFrame, margin_secs: int = 0) -> dict[str, int]:
-    """For each date, how many of the events happened on it or within a margin of it."""
-    time, margin = F.col("timestamp"), F.expr(f"INTERVAL {margin_secs} SECONDS")
-    days = F.sequence(F.unix_date((time - margin).cast("date")), F.unix_date((time + margin).cast("date")))
-    counts = events.select(F.explode(days).alias("day")).groupBy("day").count()
-    return dict(counts.selectExpr("CAST(date_from_unix_date(day) AS STRING)", "count").collect())
 
+def days_of(events: DataFrame, margin_secs: int = 0) -> list[str]:
+    """The dates on which the events happened, and those within a margin of one."""
+    first, last = (f"unix_date(CAST(timestamp {sign} INTERVAL {margin_secs} SECONDS AS DATE))" for sign in "-+")
+    days = events.selectExpr(f"explode(sequence({first}, {last})) AS day").distinct()
+    return [day for (day,) in days.selectExpr("CAST(date_from_unix_date(day) AS STRING)").collect()]
 
-def possible_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
-    """Stored rows that include all those which agree on ``keys`` with a row of the batch.
 
-    ``batch_rows`` is an upper bound on the size of the batch. The hashes of a small batch are broadcast, which
-    discards nearly all other rows during the scan. For a large batch nothing is discarded.
+def possible_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that agree on ``keys`` with a row of the batch, and few others.
+
+    The batch is reduced to a blocked Bloom filter, held as a table with one row for each word that is in use.
+    It is broadcast and discards the other stored rows while they are scanned.
     """
-    if batch_rows > MAX_BROADCAST_HASHES:
-        return stored
-    hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
-    return stored.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hashes), "_hash", "semi").drop("_hash")
+
+    def probed(rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+        return hashed.selectExpr("*", f"pmod(_hash, {FILTER_WORDS}) AS _word", f"{_MASK} AS _mask")
+
+    words = probed(batch).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
+    return probed(stored).join(F.broadcast(words), "_word").where("(_bits & _mask) = _mask").select(*stored.columns)
 
 
-def compare_with_stored(batch: DataFrame, stored: DataFrame, batch_rows: int) -> DataFrame:
+def compare_with_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows of a batch, with their ``copies`` in it and whether they are ``unseen`` in ``stored``.
 
     Null equals null. This is a grouping and not a join, so copies are folded before they are shuffled.
     """
     keys = batch.columns
-    candidates = possible_matches(stored.select(*keys), batch, keys, batch_rows)
     return (
         batch.withColumn("_in_batch", F.lit(True))
-        .unionByName(candidates.withColumn("_in_batch", F.lit(False)))
+        .unionByName(possible_matches(stored.select(*keys), batch, keys).withColumn("_in_batch", F.lit(False)))
         .groupBy(*keys)
         .agg(F.count_if("_in_batch").alias("copies"), F.bool_and("_in_batch").alias("unseen"))
         .where("copies > 0")

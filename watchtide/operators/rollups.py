@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtide.functions.measures import engagement_counts, is_interaction, is_view, percentage, sum_if, sums
+from watchtide.functions.measures import distinct_count, is_interaction, is_view, percentage, sum_if, sums
 from watchtide.functions.times import HOUR, MINUTE, period_start
 from watchtide.operators.matching import compare_with_stored
-from watchtide.schema import ENGAGEMENT_COUNTS, HOURLY_KEY
+from watchtide.schema import ENGAGEMENT_COUNTS, HOURLY_KEY, KPI_KEY
 
 
 def with_hour(events: DataFrame) -> DataFrame:
@@ -29,15 +29,34 @@ def members(events: DataFrame, *keys: str) -> DataFrame:
     return events.selectExpr(*keys, "stack(2, true, user_id, false, content_id) AS (is_user, member)")
 
 
+def count_members(counted: DataFrame, *keys: str) -> DataFrame:
+    """From the ``count`` of each distinct row of ``members``: events, distinct users and videos per key."""
+    return counted.groupBy(*keys).agg(
+        F.expr("sum(if(is_user, count, 0)) AS event_count"),
+        F.expr("count_if(is_user) AS unique_users"),
+        F.expr("count_if(NOT is_user) AS unique_content"),
+    )
+
+
+def engagement_counts(events: DataFrame, *keys: str, exact: bool = True) -> DataFrame:
+    """Events, distinct users and distinct videos per key. Estimating the last two saves the larger shuffle."""
+    if exact:
+        return count_members(members(events, *keys).groupBy(*keys, "is_user", "member").count(), *keys)
+    return events.groupBy(*keys).agg(
+        F.count("*").alias("event_count"),
+        distinct_count("user_id", exact=False).alias("unique_users"),
+        distinct_count("content_id", exact=False).alias("unique_content"),
+    )
+
+
 def hourly_engagement(events: DataFrame, exact: bool = True) -> DataFrame:
     """Events, distinct users and distinct videos per hour, action and region."""
-    return with_hour(events).groupBy(*HOURLY_KEY).agg(*engagement_counts(exact))
+    return engagement_counts(with_hour(events), *HOURLY_KEY, exact=exact)
 
 
 def engagement_kpis(events: DataFrame, window_secs: int = MINUTE, exact: bool = True) -> DataFrame:
     """Events, distinct users and distinct videos per tumbling window, action and region."""
-    windowed = with_window(events, window_secs)
-    return windowed.groupBy("window_start", "window_end", "action", "region").agg(*engagement_counts(exact))
+    return engagement_counts(with_window(events, window_secs), *KPI_KEY, exact=exact)
 
 
 def merge_hourly(increments: DataFrame) -> DataFrame:
@@ -49,15 +68,15 @@ def merge_hourly(increments: DataFrame) -> DataFrame:
     return increments.groupBy(*HOURLY_KEY).agg(*sums(*ENGAGEMENT_COUNTS), F.count("*").alias("merged_rows"))
 
 
-def first_seen_increments(events: DataFrame, stored: DataFrame, event_rows: int) -> DataFrame:
-    """What ``event_rows`` new events add to the hourly rollup of the stored ones.
+def first_seen_increments(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """What new events add to the hourly rollup of the stored ones.
 
     Every event counts, but a user or video only if no stored event of that hour, action and region has it.
     """
     arriving, known = (members(with_hour(rows), *HOURLY_KEY) for rows in (events, stored))
     is_user, unseen = F.col("is_user"), F.col("unseen")
     return (
-        compare_with_stored(arriving, known, 2 * event_rows)
+        compare_with_stored(arriving, known)
         .groupBy(*HOURLY_KEY)
         .agg(
             sum_if(is_user, "copies").alias("event_count"),

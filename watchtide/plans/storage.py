@@ -14,7 +14,7 @@ from watchtide.schema import EVENTS, POSITION
 from watchtide.session import concurrently
 from watchtide.sources.dataset import event_messages, hourly_increments, user_events
 from watchtide.sources.scratch import new_workspace
-from watchtide.sources.store import DEFAULT_NAMESPACE, EventTable, Store
+from watchtide.sources.store import DEFAULT_NAMESPACE, EventTable, HourlyRollup, Store
 
 
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def expire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _copy_of_events(spark: SparkSession, data_dir: str) -> Store:
-    store = Store(spark, new_workspace(spark, "store"), hourly_rollup=False)
+    store = Store(spark, new_workspace(spark, "store"), hourly_rollup=HourlyRollup.OFF)
     insert_events(store, user_events(spark, data_dir))
     return store
 

@@ -18,7 +18,7 @@ from watchtide.plans.timeline import HANDOVER_AT, INGEST_GROUP
 from watchtide.schema import EVENT_FIELDS, POSITION
 from watchtide.sources.dataset import event_messages, event_topic, offset_commits, outbound_events, user_events
 from watchtide.sources.scratch import new_workspace
-from watchtide.sources.store import Store
+from watchtide.sources.store import HourlyRollup, Store
 from watchtide.sources.topics import FolderTopic
 from watchtide.streaming import publish
 from watchtide.streaming.batches import Run
@@ -28,7 +28,7 @@ from watchtide.streaming.kpis import lateness_report, start_kpis
 from watchtide.streaming.pairs import pair_table, start_pairs
 from watchtide.streaming.replay import Replay, even_cuts
 from watchtide.streaming.sessions import session_table, start_sessions
-from watchtide.streaming.totals import CONTENT_COUNTERS, DAILY_REACH, INGEST_HEALTH, USER_LAST_SEEN
+from watchtide.streaming.totals import CONTENT_COUNTERS, DAILY_REACH, HOURLY_SUMMARIES, INGEST_HEALTH, USER_LAST_SEEN
 from watchtide.streaming.trending import chart_table, start_trending_chart
 
 DELIVERIES = 3
@@ -48,7 +48,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way: set up the tables, publish the waiting events, ingest them and count them by action."""
-    store, topic = _new_store(spark, hourly_rollup=True), FolderTopic(spark, new_workspace(spark, "topic"))
+    store, topic = _new_store(spark, HourlyRollup.EXACT), FolderTopic(spark, new_workspace(spark, "topic"))
     store.create()
     publish.publish_events(outbound_events(spark, data_dir), topic)
     start_ingest(topic.stream(), store, Run(store.progress("ingest"))).awaitTermination()
@@ -113,7 +113,7 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic while keeping the hourly rollup current, and return the rollup."""
-    return _replay(data_dir, _new_store(spark, hourly_rollup=True), start_ingest).hourly.read()
+    return _replay(data_dir, _new_store(spark, HourlyRollup.EXACT), start_ingest).hourly.read()
 
 
 def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +163,13 @@ def approx_stream_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_estimates(DAILY_REACH.table(_replay(data_dir, _new_store(spark), DAILY_REACH.start)).read())
 
 
-def _new_store(spark: SparkSession, *, hourly_rollup: bool = False, keep_positions: bool = False) -> Store:
-    return Store(spark, new_workspace(spark, "store"), hourly_rollup=hourly_rollup, keep_positions=keep_positions)
+def approx_stream_hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live hourly rollup with estimated distinct counts, at a cost that depends only on the batch."""
+    return with_estimates(HOURLY_SUMMARIES.table(_replay(data_dir, _new_store(spark), HOURLY_SUMMARIES.start)).read())
+
+
+def _new_store(spark: SparkSession, rollup: HourlyRollup = HourlyRollup.OFF, *, keep_positions: bool = False) -> Store:
+    return Store(spark, new_workspace(spark, "store"), hourly_rollup=rollup, keep_positions=keep_positions)
 
 
 def _replay(data_dir: str, store: Store, start: Callable[..., StreamingQuery], **options) -> Store:

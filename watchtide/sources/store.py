@@ -1,6 +1,7 @@
 """The analytics store: the event table, its rollups and the quarantine, under one location."""
 
 from collections.abc import Iterable
+from enum import Enum
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,19 @@ KPI_LAYOUT = Layout(schema.ENGAGEMENT_KPIS, ("window_start", "action", "region")
 QUARANTINE_LAYOUT = Layout(schema.REJECTED_MESSAGES, tuple(schema.POSITION), by_day("appended_at"))
 
 
+class HourlyRollup(Enum):
+    """What an insert of events does to ``hourly_engagement``.
+
+    ``EXACT`` keeps one row per key with true distinct counts, for which it scans the days that an insert touches.
+    ``SUMMING`` reads nothing and appends each insert's own counts, which ``merge_hourly`` adds up; a user then
+    counts again in every insert.
+    """
+
+    EXACT = "exact"
+    SUMMING = "summing"
+    OFF = "off"
+
+
 class EventTable(ParquetTable):
     """Events in one folder per ``event_date``, each file ordered by user and time.
 
@@ -56,8 +70,7 @@ class Store:
     """The tables under one location.
 
     With a ``namespace``, the three main tables can be made known to Spark's catalog and queried in SQL. With
-    ``hourly_rollup``, every insert of events also feeds ``hourly_engagement``. With ``keep_positions``, each
-    event keeps the topic partition and offset of its message.
+    ``keep_positions``, each event keeps the topic partition and offset of its message.
     """
 
     def __init__(
@@ -66,7 +79,7 @@ class Store:
         location: str,
         namespace: str | None = None,
         *,
-        hourly_rollup: bool = True,
+        hourly_rollup: HourlyRollup = HourlyRollup.EXACT,
         keep_positions: bool = False,
     ):
         self.spark = spark

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchtide.functions.measures import sum_if, sums
+from watchtide.functions.measures import sums
 from watchtide.functions.times import MINUTE, epoch_seconds
 from watchtide.operators.codec import parse_events
-from watchtide.operators.rollups import members, with_window
-from watchtide.schema import ENGAGEMENT_KPIS, KPI_KEY
+from watchtide.operators.rollups import count_members, members, with_window
+from watchtide.schema import KPI_KEY
 from watchtide.sources.store import Store
 from watchtide.streaming.batches import Run, for_each_batch
 
@@ -32,19 +32,9 @@ def windowed_kpis(events: DataFrame, window_secs: int = MINUTE, delay_secs: int
     first aggregation keeps one small state row per window and user or video, and a second counts those rows
     as the watermark releases them.
     """
-    is_user = F.col("is_user")
-    return (
-        members(with_watermark(with_window(events, window_secs), delay_secs), "event_time", *KPI_KEY)
-        .groupBy(F.window("event_time", f"{window_secs} seconds"), *KPI_KEY, "is_user", "member")
-        .count()
-        .groupBy("window", *KPI_KEY)
-        .agg(
-            sum_if(is_user, "count").alias("event_count"),
-            F.count_if(is_user).alias("unique_users"),
-            F.count_if(~is_user).alias("unique_content"),
-        )
-        .select(*ENGAGEMENT_KPIS)
-    )
+    timed = members(with_watermark(with_window(events, window_secs), delay_secs), "event_time", *KPI_KEY)
+    counted = timed.groupBy(F.window("event_time", f"{window_secs} seconds"), *KPI_KEY, "is_user", "member").count()
+    return count_members(counted, "window", *KPI_KEY).drop("window")
 
 
 def start_kpis(

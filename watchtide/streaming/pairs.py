@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from watchtide.functions.measures import is_interaction, is_view, known
 from watchtide.operators.behaviour import USER_AND_VIDEO, view_interaction_pairs
 from watchtide.operators.codec import parse_events
-from watchtide.operators.matching import events_per_day, possible_matches
+from watchtide.operators.matching import days_of, possible_matches
 from watchtide.session import cached
 from watchtide.sources.store import Store
 from watchtide.sources.table import Layout, ParquetTable, by_day
@@ -49,8 +49,8 @@ def start_pairs(messages: DataFrame, store: Store, run: Run, within_secs: int =
         if history.has_applied(change_id):
             return
         with cached(events):
-            if days := events_per_day(events, margin_secs=within_secs):
-                earlier = possible_matches(history.read(days), events, USER_AND_VIDEO, sum(days.values()))
+            if days := days_of(events, margin_secs=within_secs):
+                earlier = possible_matches(history.read(days), events, USER_AND_VIDEO)
                 # Pairs go first, so that a replay never finds its own events in the history.
                 pairs.append(view_interaction_pairs(events, earlier, within_secs), change_id)
                 history.append(events, change_id)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtide.operators.codec import parse_events
-from watchtide.operators.matching import events_per_day
+from watchtide.operators.matching import days_of
 from watchtide.operators.sessions import SESSION_GAP_SECS, SPAN_COUNTS, activity_spans, merge_spans
 from watchtide.session import cached
 from watchtide.sources.store import Store
@@ -40,7 +40,7 @@ def start_sessions(
         if table.has_applied(change_id):
             return
         with cached(events):
-            if days := events_per_day(events, margin_secs=gap_secs):
+            if days := days_of(events, margin_secs=gap_secs):
                 stored = table.read(span for span in table.partitions() if any(_holds(span, day) for day in days))
                 spans = stored.unionByName(activity_spans(events, gap_secs))
                 table.replace(stored, merge_spans(spans, gap_secs), change_id)

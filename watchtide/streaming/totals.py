@@ -15,7 +15,7 @@ from watchtide.functions.measures import known, per_action_counts, sums
 from watchtide.functions.times import HOUR, period_start
 from watchtide.operators import codec, estimates
 from watchtide.operators.reports import like_rate_pct
-from watchtide.schema import POSITION
+from watchtide.schema import HOURLY_KEY, POSITION
 from watchtide.sources.store import Store
 from watchtide.sources.table import Layout, ParquetTable, by_day, by_hash
 from watchtide.streaming.batches import Run, for_each_batch
@@ -157,3 +157,12 @@ DAILY_REACH = RunningTotals(
     lambda events: events.groupBy(*_REACH_KEY).agg(*estimates.summarise()),
     lambda summaries: estimates.merge_summaries(summaries, *_REACH_KEY),
 )
+
+# The hourly rollup as sketches. Unlike the exact one, it never has to look at earlier events.
+HOURLY_SUMMARIES = RunningTotals(
+    "hourly_summaries",
+    estimates.HOURLY_SUMMARY_LAYOUT,
+    codec.parse_events,
+    estimates.hourly_summaries,
+    lambda summaries: estimates.merge_summaries(summaries, *HOURLY_KEY),
+)
