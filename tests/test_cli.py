@@ -1,9 +1,10 @@
 """The command line, from an empty store to its maintenance."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.odd_data import write_dataset
-from tests.support import bag, event, message, tuples
+from tests.support import bag, event, frame, message, tuples
 from watchtide.cli import main
 from watchtide.functions.times import DAY
 from watchtide.operators.rollups import engagement_kpis
@@ -67,6 +68,20 @@ def test_a_plan_writes_its_result(spark, data_dir, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [("view", 2)]
 
 
+def test_a_plan_runs_over_a_store_at_a_given_time(spark, printed_rows, store):
+    store.events.append(frame(spark, OLD + NEW))
+    rows = printed_rows("run", "platform_breakdown", "--data", store.folder.location, "--as-of", "2023-12-21T18:00")
+    assert rows == [["web", "1", "1", "100.0"]]
+
+
+def test_a_mistyped_location_is_an_error(printed_rows, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        printed_rows("report", "top_content", "--store", tmp_path / "missing")
+    for command in (["load"], ["stream", "ingest"]):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            printed_rows(*command, "--store", tmp_path / "store", "--topic", tmp_path / "missing")
+
+
 def test_every_plan_is_listed_with_its_purpose(capsys):
     main(["plans"])
     assert list(dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())) == list(all_plans())

@@ -20,9 +20,10 @@ from watchtide.models.returning import ReturnModel
 from watchtide.models.segments import SHARES, SegmentModel, interaction_shares
 from watchtide.models.view_outcomes import LIKED, ViewOutcomeModel
 from watchtide.plans import predictions
-from watchtide.plans.timeline import HELD_OUT_FROM, TODAY
+from watchtide.plans.timeline import AS_OF, HELD_OUT_DAYS, first_of_last
 from watchtide.sources.dataset import user_events
 
+HELD_OUT_FROM, TODAY = first_of_last(HELD_OUT_DAYS), AS_OF.date()
 LAST_WEEK = f"event_date BETWEEN DATE '{HELD_OUT_FROM}' AND DATE '{TODAY}'"
 EARLIER = f"event_date < DATE '{HELD_OUT_FROM}'"
 NAMED = "user_id <> '' AND content_id <> ''"

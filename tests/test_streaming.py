@@ -88,6 +88,13 @@ def test_closed_windows_drop_late_events_and_the_event_table_keeps_them(store, d
     assert store.events.read().count() == 9
 
 
+def test_a_limit_on_fast_clocks_keeps_windows_open(store, deliver):
+    deliver(start_kpis, [event(0), event("2038-01-19")], max_lead_secs=HOUR)
+    deliver(start_kpis, [event(1), event(65)], max_lead_secs=HOUR)
+    assert tuples(store.kpis.read().select("window_start", "event_count")) == [(at(0), 2)]
+    assert len(store.kpis.read().inputFiles()) == 1
+
+
 def test_counters_survive_a_replayed_batch_and_a_repeated_start(spark, store, deliver):
     CONTENT_COUNTERS.add(store, frame(spark, [event(), event()]), "history")
     with crash_on_move("*/content_counters/_applied/*"):

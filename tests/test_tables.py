@@ -78,6 +78,27 @@ def test_a_replacement_spares_rows_added_since_the_read(spark, store):
     assert bag(store.events.read()) == bag([row for row in ROWS if row["user_id"] == "b"] + LATER_ROWS)
 
 
+def test_replacing_files_that_another_writer_has_replaced_fails(spark, store):
+    store.events.append(frame(spark, ROWS))
+    stale = store.events.read()
+    store.events.overwrite(frame(spark, LATER_ROWS))
+    with pytest.raises(RuntimeError, match="another writer"):
+        store.events.replace(stale, frame(spark, ROWS))
+    assert bag(store.events.read()) == bag(LATER_ROWS)
+
+
+@pytest.mark.parametrize("change_id", ["", "_hidden", "../outside"])
+def test_an_id_that_cannot_name_a_note_is_refused(spark, store, change_id):
+    with pytest.raises(ValueError, match="change id"):
+        store.events.append(frame(spark, ROWS), change_id)
+
+
+def test_rows_are_stored_with_the_declared_types(spark, store):
+    rows = [event(duration_seconds=7)]
+    store.events.append(frame(spark, rows, EVENTS | {"duration_seconds": "bigint"}))
+    assert bag(store.events.read()) == bag(rows)
+
+
 def test_files_of_earlier_runs_are_set_aside_and_never_deleted(spark, store, monkeypatch):
     store.events.append(frame(spark, ROWS))
     earlier = {file.name for file in data_files(store.events.folder.location)}

@@ -14,6 +14,7 @@ from watchtide.functions.times import utc_now
 from watchtide.operators import loading, maintenance, reports
 from watchtide.operators.dashboard import PANELS, dashboard_summary, recent_events, refresh_dashboard
 from watchtide.plans.catalog import all_plans
+from watchtide.plans.timeline import AS_OF
 from watchtide.session import open_session
 from watchtide.sources.store import DEFAULT_NAMESPACE, HourlyRollup, Store
 from watchtide.sources.topics import open_topic
@@ -92,7 +93,7 @@ def take_over(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute one report from the store."""
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args.store)
     if args.name in CLOCKED_REPORTS:
         return CLOCKED_REPORTS[args.name](recent_events(store, args.as_of), args.as_of)
     return reports.action_counts(store.events.read())
@@ -100,38 +101,50 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the seven report tables in the store's dashboard folder."""
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args.store)
     refresh_dashboard(store, args.as_of)
     return dashboard_summary(store).orderBy("report", "position")
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the store's namespace."""
-    Store(spark, args.store, args.namespace).create()
+    _existing_store(spark, args.store, args.namespace).create()
     return spark.sql(args.statement)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Compute the hourly rollup and the one-minute KPIs anew from the stored events."""
-    loading.rebuild_rollups(Store(spark, args.store), args.since)
+    loading.rebuild_rollups(_existing_store(spark, args.store), args.since)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of finished days."""
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args.store)
     for table in (store.events, store.kpis, store.quarantine):
         maintenance.compact_days(table, args.before)
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Move old days out of the event table, keeping their hourly counts."""
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args.store)
     maintenance.expire_days(store.events, store.increments, args.before)
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run one of the complete jobs over a dataset folder."""
-    return all_plans()[args.plan](spark, args.data)
+    """Run one of the complete jobs over a dataset folder or a store."""
+    plan = all_plans()[args.plan]
+    if args.as_of is None:
+        return plan(spark, args.data)
+    if "as_of" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"watchtide: {args.plan} takes no --as-of")
+    return plan(spark, args.data, as_of=args.as_of)
+
+
+def _existing_store(spark: SparkSession, location: str, namespace: str | None = None) -> Store:
+    store = Store(spark, location, namespace)
+    if not store.events.folder.exists():
+        raise SystemExit(f"watchtide: there is no store at {location}")
+    return store
 
 
 def build_parser() -> ArgumentParser:
@@ -179,6 +192,7 @@ def build_parser() -> ArgumentParser:
     runner = command(run, result)
     runner.add_argument("plan", choices=all_plans(), metavar="plan", help="see the command 'plans'")
     runner.add_argument("--data", required=True, help="the folder with user_events.parquet and the other tables")
+    runner.add_argument("--as-of", type=datetime.fromisoformat, help=f"the clock, if it has one; default: {AS_OF}")
     commands.add_parser("plans", help="List the complete jobs.").set_defaults(action=None)
     return parser
 

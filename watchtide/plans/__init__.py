@@ -1,6 +1,6 @@
 """Complete jobs over a dataset folder. Each takes ``(spark, data_dir)`` and returns its result.
 
 A plan reads the dataset's tables and never changes them. Whatever it writes goes to a new folder under
-``spark.checkpoint.dir``. The dates that plans work with are in ``timeline``. Each ``*_sql`` module states the
+``spark.checkpoint.dir``. The default dates are in ``timeline``. Each ``*_sql`` module states the
 results of the module beside it a second time, in plain DuckDB SQL, and the tests hold the two against each other.
 """

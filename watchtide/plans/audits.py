@@ -1,9 +1,12 @@
 """Health checks over a dataset's events, topic and consumer groups."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from watchtide.functions.times import as_utc
 from watchtide.operators import audits, offsets, traffic
-from watchtide.plans.timeline import FIRST_RETAINED_DAY, TODAY
+from watchtide.plans.timeline import AS_OF, RETENTION_DAYS, first_of_last
 from watchtide.sources.dataset import event_messages, offset_commits, user_events
 
 
@@ -42,6 +45,7 @@ def peak_concurrent_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.peak_concurrent_views(user_events(spark, data_dir))
 
 
-def throughput_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def throughput_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The hours of the last 30 days in which a region's traffic spiked or dropped."""
-    return traffic.throughput_anomalies(user_events(spark, data_dir), FIRST_RETAINED_DAY, TODAY)
+    first_day, last_day = first_of_last(RETENTION_DAYS, as_of), as_utc(as_of).date()
+    return traffic.throughput_anomalies(user_events(spark, data_dir), first_day, last_day)

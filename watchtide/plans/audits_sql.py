@@ -1,7 +1,7 @@
 """The results of ``plans.audits`` in DuckDB SQL."""
 
 from watchtide.plans.common_sql import DECODED_MESSAGES, ENGAGEMENT_COUNTS, FIELDS, STREAMED_EVENTS
-from watchtide.plans.timeline import FIRST_RETAINED_DAY, TODAY
+from watchtide.plans.timeline import AS_OF, RETENTION_DAYS, first_of_last
 from watchtide.schema import EVENT_FIELDS
 
 EVENT_QUALITY_AUDIT = f"""
@@ -81,10 +81,12 @@ SELECT region, event_date, count(*) AS views, max(playing) AS peak_concurrent,
     first(timestamp ORDER BY playing DESC, timestamp) AS peak_at
 FROM loads WHERE change = 1 GROUP BY ALL"""
 
+_FIRST_DAY = first_of_last(RETENTION_DAYS)
+
 THROUGHPUT_ANOMALIES = f"""
 WITH calendar AS (
-    SELECT region, unnest(range(TIMESTAMP '{FIRST_RETAINED_DAY}' - INTERVAL 7 DAY,
-                                TIMESTAMP '{TODAY}' + INTERVAL 1 DAY, INTERVAL 1 HOUR)) AS hour
+    SELECT region, unnest(range(TIMESTAMP '{_FIRST_DAY}' - INTERVAL 7 DAY,
+                                TIMESTAMP '{AS_OF.date()}' + INTERVAL 1 DAY, INTERVAL 1 HOUR)) AS hour
     FROM (SELECT DISTINCT region FROM user_events)),
 counts AS (
     SELECT region, hour, count(timestamp) AS events
@@ -95,4 +97,4 @@ judged AS (
         PARTITION BY region, hour(hour) ORDER BY hour ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline
     FROM counts)
 SELECT *, CASE WHEN events > 3 * baseline THEN 'spike' WHEN baseline > 3 * events THEN 'drop' END AS kind
-FROM judged WHERE hour >= DATE '{FIRST_RETAINED_DAY}' AND kind IS NOT NULL AND abs(events - baseline) >= 10"""
+FROM judged WHERE hour >= DATE '{_FIRST_DAY}' AND kind IS NOT NULL AND abs(events - baseline) >= 10"""

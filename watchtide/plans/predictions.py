@@ -11,14 +11,14 @@ from watchtide.models.recommender import Recommender, first_visits
 from watchtide.models.returning import ReturnModel, with_returned
 from watchtide.models.segments import SegmentModel, interaction_shares
 from watchtide.models.view_outcomes import LIKED, SECONDS_WATCHED, Outcome, ViewOutcomeModel
-from watchtide.plans.timeline import HELD_OUT_FROM
+from watchtide.plans.timeline import AS_OF, HELD_OUT_DAYS, first_of_last
 from watchtide.sources.dataset import user_events
 from watchtide.sources.scratch import materialize, new_workspace
 
 
-def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_content(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Ten unseen videos for every user, learned from the time before the last week."""
-    history = first_visits(before(user_events(spark, data_dir), HELD_OUT_FROM))
+    history = first_visits(before(user_events(spark, data_dir), first_of_last(HELD_OUT_DAYS, as_of)))
     model = Recommender.fit(history)
     model.save(new_workspace(spark, "recommender"))
     return model.recommend(history)
@@ -32,30 +32,30 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(shares)
 
 
-def predict_user_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_user_return(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each known user's predicted chance of being active in the last week, beside whether they were."""
-    events = user_events(spark, data_dir)
-    model = ReturnModel.fit(events, HELD_OUT_FROM)
+    events, cutoff = user_events(spark, data_dir), first_of_last(HELD_OUT_DAYS, as_of)
+    model = ReturnModel.fit(events, cutoff)
     model.save(new_workspace(spark, "return-model"))
-    compared = with_returned(model.predict(events, HELD_OUT_FROM), events, HELD_OUT_FROM)
+    compared = with_returned(model.predict(events, cutoff), events, cutoff)
     return compared.select("user_id", "returned", "probability")
 
 
-def predict_view_like(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_view_like(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """For each user and video viewed in the last week, the predicted chance of a like, beside the outcome."""
-    scored = _score_last_week(spark, data_dir, LIKED)
+    scored = _score_last_week(user_events(spark, data_dir), LIKED, as_of)
     return scored.selectExpr("user_id", "content_id", "label = 1 AS liked", "prediction AS probability")
 
 
-def predict_view_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_view_duration(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """For each user and video viewed in the last week, the predicted viewing time, beside the true one."""
-    scored = _score_last_week(spark, data_dir, SECONDS_WATCHED)
+    scored = _score_last_week(user_events(spark, data_dir), SECONDS_WATCHED, as_of)
     return scored.selectExpr("user_id", "content_id", "label AS actual_secs", "prediction AS predicted_secs")
 
 
-def forecast_hourly_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_hourly_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The forecast number of events per action for every hour of the last week, beside the true one."""
-    events, start = user_events(spark, data_dir), datetime.combine(HELD_OUT_FROM, time())
+    events, start = user_events(spark, data_dir), datetime.combine(first_of_last(HELD_OUT_DAYS, as_of), time())
     model = forecast.TrafficModel.fit(events, start)
     predicted = model.predict(forecast.action_hours(spark, start, start + WEEK))
     compared = forecast.with_counts(predicted, forecast.hourly_counts(events, start, start + WEEK))
@@ -77,8 +77,8 @@ def content_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-def _score_last_week(spark: SparkSession, data_dir: str, outcome: Outcome) -> DataFrame:
-    events = user_events(spark, data_dir)
-    model = ViewOutcomeModel.fit(before(events, HELD_OUT_FROM), outcome)
+def _score_last_week(events: DataFrame, outcome: Outcome, as_of: datetime) -> DataFrame:
+    cutoff = first_of_last(HELD_OUT_DAYS, as_of)
+    model = ViewOutcomeModel.fit(before(events, cutoff), outcome)
     model.save(new_workspace(spark, "view-model"))
-    return model.predict(outcome.observe(week_from(events, HELD_OUT_FROM)))
+    return model.predict(outcome.observe(week_from(events, cutoff)))

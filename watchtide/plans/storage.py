@@ -1,5 +1,6 @@
 """Decoding, loading and maintaining a dataset's events in a store of their own."""
 
+from datetime import datetime
 from functools import reduce
 from uuid import uuid4
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from watchtide.functions.measures import sums
 from watchtide.operators import codec, maintenance
 from watchtide.operators.loading import insert_events, load_messages
-from watchtide.plans.timeline import FIRST_RETAINED_DAY
+from watchtide.plans.timeline import AS_OF, RETENTION_DAYS, first_of_last
 from watchtide.schema import EVENTS, POSITION
 from watchtide.session import concurrently
 from watchtide.sources.dataset import event_messages, hourly_increments, user_events
@@ -82,7 +83,7 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def expire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def expire_old_days(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """In copies of both tables, move raw days past retention into the rollup, and count what each day keeps."""
     store = Store(spark, new_workspace(spark, "store"))
     concurrently(
@@ -90,7 +91,7 @@ def expire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: store.events.append(user_events(spark, data_dir)),
         lambda: store.increments.append(hourly_increments(spark, data_dir)),
     )
-    maintenance.expire_days(store.events, store.increments, before=FIRST_RETAINED_DAY)
+    maintenance.expire_days(store.events, store.increments, before=first_of_last(RETENTION_DAYS, as_of))
     raw = store.events.read().selectExpr("event_date", "1L AS raw_rows", "0L AS rollup_rows", "0L AS rollup_events")
     rolled_up = store.increments.read().selectExpr("CAST(hour AS DATE)", "0L", "1L", "event_count")
     return raw.union(rolled_up).groupBy("event_date").agg(*sums("raw_rows", "rollup_rows", "rollup_events"))

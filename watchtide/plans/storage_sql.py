@@ -1,7 +1,9 @@
 """The results of ``plans.storage`` in DuckDB SQL."""
 
 from watchtide.plans.common_sql import DECODED_MESSAGES, FIELDS, STREAMED_EVENTS, total
-from watchtide.plans.timeline import FIRST_RETAINED_DAY
+from watchtide.plans.timeline import RETENTION_DAYS, first_of_last
+
+_FIRST_DAY = first_of_last(RETENTION_DAYS)
 
 PARSE_EVENTS = f"SELECT topic_partition, log_offset, {FIELDS}, event_date FROM ({STREAMED_EVENTS})"
 
@@ -48,9 +50,9 @@ WITH increments AS (
     SELECT hour, event_count FROM hourly_increments
     UNION ALL
     SELECT date_trunc('hour', timestamp), count(*) FROM user_events
-    WHERE event_date < DATE '{FIRST_RETAINED_DAY}' GROUP BY 1, action, region)
+    WHERE event_date < DATE '{_FIRST_DAY}' GROUP BY 1, action, region)
 SELECT event_date, count(*) - count(event_count) AS raw_rows, count(event_count) AS rollup_rows,
     {total("event_count")} AS rollup_events
 FROM (SELECT CAST(hour AS DATE) AS event_date, event_count FROM increments
-      UNION ALL SELECT event_date, NULL FROM user_events WHERE event_date >= DATE '{FIRST_RETAINED_DAY}')
+      UNION ALL SELECT event_date, NULL FROM user_events WHERE event_date >= DATE '{_FIRST_DAY}')
 GROUP BY event_date"""

@@ -5,6 +5,7 @@ scheduled deployment would be.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -86,12 +87,14 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.events.read().select(*POSITION, "event_id", "user_id", "action", "timestamp")
 
 
-def stream_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_resume_from_commits(
+    spark: SparkSession, data_dir: str, group: str = INGEST_GROUP, start_time: datetime = HANDOVER_AT
+) -> DataFrame:
     """Take ingest over at a consumer group's committed offsets, and report its progress per partition."""
     store, commits = _new_store(spark), offset_commits(spark, data_dir)
     messages, run = event_topic(spark, data_dir).stream(), Run(store.progress("ingest"))
-    start_group_ingest(messages, store, run, commits, INGEST_GROUP, HANDOVER_AT).awaitTermination()
-    return group_progress(store, INGEST_GROUP)
+    start_group_ingest(messages, store, run, commits, group, start_time).awaitTermination()
+    return group_progress(store, group)
 
 
 def stream_engagement_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,23 @@
-"""The dates at which the plans look at a dataset. Operators take all of these as parameters."""
+"""The dates at which the plans look at a dataset, unless they are given others."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-# The reports' clock, and its day.
+from watchtide.functions.times import as_utc
+
+# The clock of reports, retention and models.
 AS_OF = datetime(2024, 1, 30, 23, 59, 59)
-TODAY = AS_OF.date()
 
-# The first of the 30 days for which raw events are kept, and which the traffic monitor judges.
-FIRST_RETAINED_DAY = TODAY - timedelta(days=29)
+# The days for which raw events are kept, and which the traffic monitor judges.
+RETENTION_DAYS = 30
 
-# The first day of the last week, which models predict without having seen it.
-HELD_OUT_FROM = TODAY - timedelta(days=6)
+# The days that models predict without having seen them.
+HELD_OUT_DAYS = 7
 
 # When streaming jobs are stopped or handed over, and the consumer group that ingest takes over from.
 HANDOVER_AT = datetime(2024, 2, 2)
 INGEST_GROUP = "table_loader"
+
+
+def first_of_last(days: int, as_of: datetime = AS_OF) -> date:
+    """The first of so many days that end with the day of ``as_of``."""
+    return as_utc(as_of).date() - timedelta(days=days - 1)

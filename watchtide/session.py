@@ -24,12 +24,18 @@ RECOMMENDED_SETTINGS = {
 def open_session(app_name: str = "watchtide") -> SparkSession:
     """A session with the recommended settings, wherever the deployment has not chosen its own."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (RECOMMENDED_SETTINGS | (one_per_core if is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. They keep their lineage, so lost blocks are recomputed."""

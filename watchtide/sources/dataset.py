@@ -1,8 +1,12 @@
-"""Readers for a dataset: a folder with one Parquet file or folder, ``<table>.parquet``, for each table."""
+"""Readers for a dataset: a folder that has each table as Parquet, under ``<table>.parquet`` or ``<table>``.
+
+A store is therefore a dataset too, as far as its tables go.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtide import schema
+from watchtide.sources.files import Folder
 from watchtide.sources.topics import FolderTopic
 
 
@@ -23,7 +27,7 @@ def event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The same messages as a topic that can be streamed where it lies."""
-    return FolderTopic(spark, f"{data_dir}/event_messages.parquet")
+    return FolderTopic(spark, _location(spark, data_dir, "event_messages"))
 
 
 def offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +41,9 @@ def hourly_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, columns: schema.Columns) -> DataFrame:
-    return spark.read.schema(schema.ddl(columns)).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(schema.ddl(columns)).parquet(_location(spark, data_dir, table))
+
+
+def _location(spark: SparkSession, data_dir: str, table: str) -> str:
+    folder = Folder(spark, data_dir)
+    return folder.path(table if folder.exists(table) else f"{table}.parquet")

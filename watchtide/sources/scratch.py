@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from watchtide.session import is_local
 from watchtide.sources.files import Folder, fresh_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -14,7 +15,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     location = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not location:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         location = tempfile.mkdtemp(prefix="watchtide-")
     if not context.getCheckpointDir():

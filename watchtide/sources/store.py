@@ -43,8 +43,8 @@ class EventTable(ParquetTable):
         layout = Layout(columns, ("user_id", "timestamp"), by_day("event_date", "event_date"))
         super().__init__(spark, location, layout)
 
-    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
-        super().append(self._dated(rows), change_id)
+    def append(self, rows: DataFrame, change_id: str | None = None, *, spread: bool = True) -> None:
+        super().append(self._dated(rows), change_id, spread=spread)
 
     def overwrite(self, rows: DataFrame) -> None:
         super().overwrite(self._dated(rows))
@@ -125,7 +125,8 @@ class Store:
         """Show the catalog the days and files that have been written since it last looked."""
         if self.namespace is None:
             return
-        self.spark.catalog.recoverPartitions(f"`{self.namespace}`.user_events")
+        if days := " ".join(f"PARTITION (event_date = '{day}')" for day in self.events.partitions()):
+            self.spark.sql(f"ALTER TABLE `{self.namespace}`.user_events ADD IF NOT EXISTS {days}")
         for name in self.main_tables:
             self.spark.catalog.refreshTable(f"`{self.namespace}`.{name}")
 

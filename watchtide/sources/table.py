@@ -2,19 +2,20 @@
 
 Spark writes each change to a hidden staging folder. A note then records which files it adds and which it
 supersedes, and the files are moved. A change that stops before its note is written leaves the table as it
-was; one that stops later is completed by the next writer. Notes are kept, so a change that carries the id of
-an earlier one, such as a replayed micro-batch, does nothing. Readers need none of this: any engine can read
-the folder as ordinary Parquet.
+was; one that stops later is completed by the next writer. The note of a change that has an id is kept, so
+a repetition, such as a replayed micro-batch, does nothing. Readers need none of this: any engine can read the
+folder as ordinary Parquet.
 
 Superseded files are deleted only if the running process wrote them. All others are kept under ``_retired``.
 """
 
 import json
 import logging
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from watchtide.schema import Columns, ddl
@@ -23,6 +24,9 @@ from watchtide.sources.files import Folder, fresh_name, is_own, own_name
 
 log = logging.getLogger(__name__)
 
+# An id becomes the name of a note, which must be neither a path nor hidden.
+_CHANGE_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -96,10 +100,13 @@ class ParquetTable:
         partition = F.expr(self.layout.partitioning.expression).cast("string")
         return dict(rows.groupBy(partition).count().collect())
 
-    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Add rows, leaving the stored files untouched."""
+    def append(self, rows: DataFrame, change_id: str | None = None, *, spread: bool = True) -> None:
+        """Add rows, leaving the stored files untouched.
+
+        Without ``spread``, the rows are not shuffled and each task writes a file for each partition that it holds.
+        """
         if not self.has_applied(change_id):
-            self._apply(self._spread(rows), [], change_id)
+            self._apply(self._arranged(rows, spread), [], change_id)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make these the table's only rows."""
@@ -109,12 +116,9 @@ class ParquetTable:
     def replace(
         self, stored: DataFrame, rows: DataFrame, change_id: str | None = None, *, spread: bool = True
     ) -> None:
-        """Put ``rows`` in the place of ``stored``, a result of ``read``. Files added since then stay.
-
-        Without ``spread``, each task of ``rows`` writes one file for each partition that it holds.
-        """
+        """Put ``rows`` in the place of ``stored``, a result of ``read``. Files added since then stay."""
         if not self.has_applied(change_id):
-            self._apply(self._spread(rows) if spread else rows, self.files_behind(stored), change_id)
+            self._apply(self._arranged(rows, spread), self.files_behind(stored), change_id)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None
@@ -145,6 +149,8 @@ class ParquetTable:
 
     def has_applied(self, change_id: str | None) -> bool:
         """Whether a change is in the table, once interrupted ones have been completed."""
+        if change_id is not None and not _CHANGE_ID.fullmatch(change_id):
+            raise ValueError(f"a change id must match {_CHANGE_ID.pattern}, which {change_id!r} does not")
         self.recover()
         return change_id is not None and self.folder.exists(f"_applied/{change_id}")
 
@@ -157,32 +163,32 @@ class ParquetTable:
     def _folder_of(self, partition: str) -> str:
         return f"{self.layout.partitioning.name}={partition}"
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, spread: bool) -> DataFrameWriter:
+        """A writer for rows in the table's layout."""
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.layout.columns.items()))
         partitioning = self.layout.partitioning
-        if partitioning is None or partitioning.name in rows.columns:
-            return rows
-        return rows.withColumn(partitioning.name, F.expr(partitioning.expression))
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Gather small partitions into one file each, and let adaptive execution split the large ones."""
-        rows = self._with_partition(rows.select(*self.layout.columns))
-        return rows.hint("rebalance", self.layout.partitioning.name) if self.layout.partitioning else rows
-
-    def _apply(self, rows: DataFrame, superseded: list[str], change_id: str | None) -> None:
-        attempt = fresh_name("change")
-        note = {"staging": f"_staging/{attempt}", "superseded": superseded}
-        self._stage(rows, note["staging"])
-        self.folder.write_text(f"_pending/{change_id or attempt}", json.dumps(note))
-        self._publish(change_id or attempt, **note)
-        self.folder.remove_own(note["staging"])
-
-    def _stage(self, rows: DataFrame, staging: str) -> None:
-        folders = [self.layout.partitioning.name] if self.layout.partitioning else []
-        rows = self._with_partition(rows)
+        folders = [partitioning.name] if partitioning else []
+        if partitioning:
+            rows = rows.withColumn(partitioning.name, F.expr(partitioning.expression))
+        if partitioning and spread:
+            # Small partitions are gathered into one file each, and adaptive execution splits the large ones.
+            rows = rows.hint("rebalance", *folders)
         if self.layout.order:
             rows = rows.sortWithinPartitions(*folders, *self.layout.order)
-        writer = rows.write.option("mapreduce.output.basename", own_name("part"))
-        writer.partitionBy(*folders).parquet(self.folder.path(staging))
+        return rows.write.partitionBy(*folders).option("mapreduce.output.basename", own_name("part"))
+
+    def _apply(self, writer: DataFrameWriter, superseded: list[str], change_id: str | None) -> None:
+        attempt = fresh_name("change")
+        staging, change_id = f"_staging/{attempt}", change_id or attempt
+        writer.parquet(self.folder.path(staging))
+        if not all(map(self.folder.exists, superseded)):
+            self.folder.remove_own(staging)
+            raise RuntimeError(f"another writer has replaced the same files of {self.folder.location}")
+        self.folder.write_text(f"_pending/{change_id}", json.dumps({"staging": staging, "superseded": superseded}))
+        self._publish(change_id, staging, superseded)
+        self.folder.remove_own(staging)
+        if change_id == attempt:
+            self.folder.remove_own(f"_applied/{attempt}")
 
     def _publish(self, change_id: str, staging: str, superseded: list[str]) -> None:
         for entry in self.folder.names(staging):

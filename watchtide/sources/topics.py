@@ -37,7 +37,7 @@ class FolderTopic:
         self.stream_options = stream_options
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.spark.read.schema(ddl(MESSAGES)).parquet(self.table.folder.location)
 
     def stream(self) -> DataFrame:
         folder = self.table.folder
@@ -46,12 +46,11 @@ class FolderTopic:
             # The file source takes folders and patterns, so a single file is named by a pattern.
             parent, slash, name = folder.location.rpartition("/")
             return reader.parquet(f"{parent}{slash}{{{name}}}")
-        folder.create()
         return reader.parquet(folder.location)
 
     def send(self, messages: DataFrame, change_id: str | None = None) -> None:
         # Offsets may have gaps, so every task numbers its own messages and nothing is shuffled.
-        first_offset = self.read().agg(F.coalesce(F.max("log_offset") + 1, F.lit(0))).first()[0]
+        first_offset = self.table.read().agg(F.coalesce(F.max("log_offset") + 1, F.lit(0))).first()[0]
         positions = {
             "topic_partition": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
             "log_offset": F.monotonically_increasing_id() + first_offset,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtide.functions.measures import sums
-from watchtide.functions.times import MINUTE, epoch_seconds
+from watchtide.functions.times import MINUTE, epoch_seconds, seconds_between
 from watchtide.operators.codec import parse_events
 from watchtide.operators.rollups import count_members, members, with_window
 from watchtide.schema import KPI_KEY
@@ -38,18 +38,31 @@ def windowed_kpis(events: DataFrame, window_secs: int = MINUTE, delay_secs: int
 
 
 def start_kpis(
-    messages: DataFrame, store: Store, run: Run, window_secs: int = MINUTE, delay_secs: int = DISORDER_SECS
+    messages: DataFrame,
+    store: Store,
+    run: Run,
+    window_secs: int = MINUTE,
+    delay_secs: int = DISORDER_SECS,
+    max_lead_secs: int | None = None,
 ) -> StreamingQuery:
-    """Append each closed window to the store's KPI table once. Events that come after that are dropped."""
+    """Append each closed window to the store's KPI table once. Events that come after that are dropped.
+
+    One clock that is years ahead would close all windows up to then. With ``max_lead_secs``, events whose time is
+    further ahead of their arrival are left out.
+    """
+    events = parse_events(messages)
+    if max_lead_secs is not None:
+        events = events.where(seconds_between(F.col("appended_at"), F.col("timestamp")) <= max_lead_secs)
 
     def append_windows(closed: DataFrame, change_id: str) -> None:
         if store.kpis.has_applied(change_id):
             # A replayed batch still has to run, or Spark would lack its version of the open windows.
             closed.write.format("noop").mode("append").save()
         else:
-            store.kpis.append(closed, change_id)
+            # A stateful query runs without adaptive execution, so each day's few rows are gathered here.
+            store.kpis.append(closed.repartition(F.col("window_start").cast("date")), change_id, spread=False)
 
-    return for_each_batch(windowed_kpis(parse_events(messages), window_secs, delay_secs), run, append_windows)
+    return for_each_batch(windowed_kpis(events, window_secs, delay_secs), run, append_windows)
 
 
 def lateness_report(

@@ -21,6 +21,7 @@ class Replay:
         spark = messages.sparkSession
         self._folder = Folder(spark, new_workspace(spark, "replay"))
         self._deliveries = len(cuts) + 1
+        self._folder.create("topic")
         self.topic = FolderTopic(spark, self._folder.path("topic"), recursiveFileLookup="true")
         delivery = sum(((F.col("appended_at") >= moment(cut)).cast("int") for cut in cuts), F.lit(0))
         waiting = messages.select(*MESSAGES, delivery.alias("delivery"))
