@@ -1,5 +1,6 @@
 """Every plan that has SQL beside it must agree with that SQL, on ordinary and awkward rows and on none."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
@@ -7,7 +8,7 @@ from importlib.util import find_spec
 import pytest
 
 from tests.odd_data import write_dataset
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from watchtide.plans import predictions, reports, streams, videos
 from watchtide.plans.catalog import all_plans
 
@@ -34,6 +35,7 @@ def checks(request, spark, datasets):
 
     def check(plan, dataset: str) -> None:
         result = plan(spark, datasets[dataset])
+        assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
         if sql := SQL_OF_PLAN[plan]:
             assert_matches_sql(result, sql, datasets[dataset], ordered=plan in ORDERED)
         else:

@@ -64,7 +64,8 @@ def test_components_follow_long_chains(spark):
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 7])
-def test_pagerank_equals_the_matrix_iteration(spark, iterations):
+def test_pagerank_equals_the_matrix_iteration(spark, monkeypatch, iterations):
+    monkeypatch.setattr("watchtide.operators.graph.EDGES_PER_PART", 1)
     weights = np.array([[0, 3, 1, 0, 0], [0, 0, 2, 1, 0], [5, 0, 0, 0, 0], [0] * 5, [0] * 5])
     passing = np.where(weights.any(axis=1, keepdims=True), weights, 1)
     scores = np.full(5, 0.2)

@@ -9,6 +9,7 @@ from watchtide.functions.measures import is_interaction, is_view, known
 from watchtide.functions.times import HOUR, epoch_seconds, from_epoch_seconds, seconds_between
 from watchtide.operators.ordered import grouped_by, slot_of, with_previous
 from watchtide.operators.sessions import SESSION_GAP_SECS
+from watchtide.operators.skew import count_copies
 from watchtide.schema import ACTIONS, EVENTS, VIEW
 from watchtide.sources.scratch import materialize
 
@@ -79,8 +80,7 @@ def burst_users(events: DataFrame, span_secs: int = 60, min_events: int = 20) ->
     in_burst = F.col("burst") >= min_events
     peak = F.max(F.when(in_burst, F.struct("burst", -F.col("second"), "second")))
     return (
-        events.join(suspects, "user_id", "semi")
-        .dropDuplicates(list(EVENTS))
+        count_copies(events.join(suspects, "user_id", "semi"), list(EVENTS))
         .groupBy("user_id", "event_date", epoch_seconds("timestamp").alias("second"))
         .count()
         .withColumn("slot", F.explode(slots))

@@ -1,12 +1,16 @@
 """Iterative graph jobs. Each step is a join and a grouping whose result is written to the shared folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.functions.measures import sums
+from watchtide.operators.skew import as_lookup
 from watchtide.session import cached
 from watchtide.sources.scratch import materialize, materialize_measured
 
+# The outgoing edges of a node are split into parts of about this many.
+EDGES_PER_PART = 10_000
+
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its ``score``, ``in_weight`` and ``out_weight`` over ``source``, ``target``, ``weight``.
@@ -15,30 +19,32 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     edges plus a base that is the same everywhere, and the base follows from the scores adding up to 1.
     """
     edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, in_weight, out_weight)")
-    unlinked = nodes.selectExpr("node", "0L AS in_weight", "0L AS out_weight")
-    weights, graph = materialize_measured(
-        ends.unionByName(unlinked).groupBy("node").agg(*sums("in_weight", "out_weight")), nodes=F.count("*")
-    )
-    shares = materialize(
-        edges.withColumnRenamed("source", "node")
-        .join(weights, "node")
-        .select("node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share"))
+    nodes, graph = materialize_measured(_describe_nodes(nodes, edges), size=F.count("*"))
+    shares = (
+        edges.join(nodes.selectExpr("node AS source", "out_weight", "parts"), "source")
+        .join(nodes.selectExpr("node AS target", "parts AS target_parts"), "target")
+        .selectExpr(
+            "source AS node",
+            "pmod(xxhash64(target), parts) AS part",
+            "target",
+            "target_parts",
+            f"{damping}D * weight / out_weight AS share",
+        )
     )
-    received, total_received = weights.selectExpr("node", "0D AS received").limit(0), 0.0
+    received, total_received = nodes.selectExpr("node", "parts", "0D AS received").limit(0), 0.0
 
-    def with_score(rows: DataFrame) -> DataFrame:
-        base = (1 - total_received) / max(1, graph["nodes"])
-        return rows.join(received, "node", "left").withColumn("score", F.coalesce("received", F.lit(0.0)) + base)
+    def score() -> Column:
+        return F.coalesce("received", F.lit(0.0)) + (1 - total_received) / max(1, graph["size"])
 
-    # The edges stay partitioned by their source, so each step shuffles only scores.
-    with cached(shares.repartition("node")) as outgoing:
+    # The edges stay where they are, so each step shuffles only scores: one for each part of a node.
+    with cached(shares.repartition("node", "part")) as outgoing:
         for _ in range(iterations):
-            passed = with_score(outgoing).selectExpr("target AS node", "share * score AS received")
-            summed = passed.groupBy("node").agg(*sums("received"))
+            sent = received.selectExpr("node", "explode(sequence(0, parts - 1)) AS part", "received")
+            arriving = outgoing.join(sent, ["node", "part"], "left").groupBy("target", "target_parts")
+            summed = arriving.agg(F.sum(F.col("share") * score())).toDF(*received.columns)
             received, flow = materialize_measured(summed, total=F.sum("received"))
             total_received = flow["total"] or 0.0
-    return with_score(weights).select("node", "score", "in_weight", "out_weight")
+    return nodes.join(received, "node", "left").select("node", score().alias("score"), "in_weight", "out_weight")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -55,15 +61,25 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
 
 
+def _describe_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each distinct node with its summed edge weights and the number of ``parts`` for its outgoing edges."""
+    return (
+        nodes.selectExpr("node", "0L AS in_weight", "0L AS out_weight")
+        .union(edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L)"))
+        .groupBy("node")
+        .agg(*sums("in_weight", "out_weight"), F.expr(f"1 + count_if(out_weight > 0) DIV {EDGES_PER_PART} AS parts"))
+    )
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lesser end of each link on to that end's own least neighbour."""
-    least = links.groupBy("b").agg(F.min("a")).toDF("a", "least")
+    least = as_lookup(links.groupBy("b").agg(F.min("a")).toDF("a", "least"))
     return links.join(least, "a", "left").selectExpr("coalesce(least, a) AS a", "b", "least IS NOT NULL AS moved")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lesser neighbours, with the least of those."""
-    least = links.groupBy("b").agg(F.min("a").alias("least"))
+    least = as_lookup(links.groupBy("b").agg(F.min("a").alias("least")))
     return (
         links.join(least, "b")
         .selectExpr("least AS a", "if(a = least, b, a) AS b", "moved OR a != least AS moved")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from watchtide.functions.measures import known
 from watchtide.operators.reports import control_totals
 from watchtide.operators.rollups import hourly_engagement
+from watchtide.operators.skew import count_copies
 from watchtide.schema import EVENTS
 from watchtide.sources.files import fresh_name
 from watchtide.sources.scratch import materialize
@@ -26,13 +27,9 @@ def dedup_events(events: DataFrame) -> DataFrame:
     """
     repeated_ids = materialize(events.groupBy("event_id").count().where("count > 1"))
     singles = events.join(repeated_ids, "event_id", "anti").selectExpr(*EVENTS, "1L AS copies", "false AS id_shared")
-    others = (
-        events.join(repeated_ids, "event_id")
-        .groupBy(*EVENTS, "count")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("id_shared", known("event_id") & (F.col("copies") < F.col("count")))
-    )
-    return singles.unionByName(others.drop("count"))
+    others = count_copies(events.join(repeated_ids, "event_id"), [*EVENTS, "count"])
+    id_shared = known("event_id") & (F.col("copies") < F.col("count"))
+    return singles.unionByName(others.select(*EVENTS, "copies", id_shared.alias("id_shared")))
 
 
 def compact_days(table: ParquetTable, before: date, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from watchtide.functions.measures import jaccard, sums
 from watchtide.operators.ordered import cumulative_histogram
+from watchtide.operators.skew import as_lookup
 from watchtide.operators.tile_scan import Chooser, tile_scanner
 from watchtide.sources.scratch import materialize, materialize_measured
 
@@ -23,9 +24,9 @@ MEMBERSHIPS_PER_BLOCK = 200_000
 UNPROBED_SHARE = 0.7
 
 
-def item_sizes(memberships: DataFrame) -> DataFrame:
-    """Each item's number of groups."""
-    return memberships.groupBy("item").agg(F.count("*").alias("size"))
+def item_sizes(memberships: DataFrame, at_least: int = 1) -> DataFrame:
+    """The items that are in at least so many groups, with their ``size``."""
+    return materialize(memberships.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= at_least))
 
 
 def pairs_in(baskets: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def overlapping_pairs(
     pairs that meet in large groups only, which may be nearly all pairs there are, ``chooser`` keeps those that
     can matter to the caller.
     """
-    sizes = item_sizes(memberships)
+    sizes = item_sizes(memberships, min_shared)
     too_large = memberships.groupBy("group").count().where(F.col("count") > largest_paired)
     large_groups, large = materialize_measured(
         too_large.withColumn("number", F.monotonically_increasing_id()), groups=F.count("*"), rows=F.sum("count")
@@ -72,8 +73,8 @@ def similar_pairs(memberships: DataFrame, min_similarity: float, min_size: int =
     only, and those that meet there often enough are counted in full.
     """
     memberships = materialize(memberships)
-    sized = memberships.join(item_sizes(memberships).where(F.col("size") >= min_size), "item")
-    rows = materialize(sized.join(memberships.groupBy("group").agg(F.count("*").alias("breadth")), "group"))
+    breadths = as_lookup(memberships.groupBy("group").agg(F.count("*").alias("breadth")))
+    rows = materialize(memberships.join(item_sizes(memberships, min_size), "item").join(breadths, "group"))
     # `rest` is the number of an item's groups that are at least as large as this one.
     places = cumulative_histogram(rows, ["item"], "breadth").selectExpr(
         "item", "breadth", "total - at_or_below + count AS rest"

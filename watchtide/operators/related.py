@@ -20,6 +20,7 @@ from watchtide.operators.overlap import (
     similar_pairs,
 )
 from watchtide.operators.sessions import SESSION_KEY, session_views
+from watchtide.operators.skew import as_lookup
 from watchtide.sources.scratch import materialize
 
 
@@ -48,7 +49,7 @@ def content_clusters(
     videos = memberships.selectExpr("item AS node").distinct()
     links = pairs.where(F.col("similarity") >= min_similarity)
     clustered = connected_components(videos, links).toDF("content_id", "cluster_id")
-    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    sizes = as_lookup(clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
     return clustered.join(sizes, "cluster_id").select("content_id", "cluster_id", "cluster_size")
 
 
@@ -70,7 +71,7 @@ def frequent_content_sets(events: DataFrame, min_support: float = 0.001, min_ses
     all_sessions = memberships.select("group").distinct().count()
     needed = max(min_sessions, math.ceil(Fraction(str(min_support)) * all_sessions))
     baskets = materialize(
-        memberships.join(item_sizes(memberships).where(F.col("size") >= needed), "item", "semi")
+        memberships.join(item_sizes(memberships, needed), "item", "semi")
         .groupBy("group")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where("size(items) > 1")

@@ -80,5 +80,5 @@ def content_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _score_last_week(events: DataFrame, outcome: Outcome, as_of: datetime) -> DataFrame:
     cutoff = first_of_last(HELD_OUT_DAYS, as_of)
     model = ViewOutcomeModel.fit(before(events, cutoff), outcome)
-    model.save(new_workspace(spark, "view-model"))
+    model.save(new_workspace(events.sparkSession, "view-model"))
     return model.predict(outcome.observe(week_from(events, cutoff)))
