@@ -174,10 +174,12 @@ def test_embeddings_put_videos_of_one_genre_together(spark):
         for step in range(8)
     ]
     learned = table(content_embeddings(frame(spark, rows))).set_index("content_id")
-    assert not any(learned.embedding["alone"])
     vectors = np.array(learned.embedding.drop("alone").tolist())
     genres = learned.index.drop("alone").str[0].to_numpy()
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-5)
+    assert learned.contexts["alone"] == 0
+    centre = vectors.mean(axis=0)
+    assert learned.embedding["alone"] == pytest.approx(centre / np.linalg.norm(centre), abs=1e-5)
     nearest = (vectors @ vectors.T - 2 * np.eye(len(vectors))).argmax(axis=1)
     assert (genres[nearest] == genres).mean() >= 0.95
 

@@ -7,6 +7,7 @@ import pytest
 from tests.support import NOON, at, bag, event, frame, plan_of, tuples
 from watchtide.operators import reports
 from watchtide.operators.dashboard import PANELS, clock_table, dashboard_summary, refresh_dashboard
+from watchtide.plans import reports as plans
 
 ROWS = [
     event(time, user, video, action, platform=platform, region=region, duration_seconds=duration)
@@ -84,6 +85,13 @@ def test_top_content_reads_one_day_and_two_columns_and_does_not_sort_all(spark,
     assert plan.count("Exchange") == 1
 
 
+def test_a_trailing_report_over_a_store_skips_older_days(spark, store):
+    store.events.append(frame(spark, [*ROWS, event("2024-01-28 23:59:59")]))
+    result = plans.action_mix(spark, store.folder.location, NOON)
+    assert len(result.inputFiles()) == 2
+    assert tuples(result) == EXPECTED[reports.action_mix]
+
+
 def test_a_refresh_replaces_the_dashboard(spark, store):
     store.events.append(frame(spark, ROWS))
     refresh_dashboard(store, NOON - timedelta(days=1))

@@ -21,6 +21,7 @@ SMALL_LIMITS = {
 @pytest.fixture
 def events(spark):
     """Events of which a third share their id, user, video, time and day."""
+    usual = {key: spark.conf.get(key) for key in SMALL_LIMITS}
     for key, value in SMALL_LIMITS.items():
         spark.conf.set(key, value)
     numbered = spark.range(0, ROWS, numPartitions=12).selectExpr("id", "if(id % 3 = 0, 0, id) AS n")
@@ -33,8 +34,8 @@ def events(spark):
         "TIMESTAMP_NTZ '2024-01-01' + n * INTERVAL 10 SECONDS AS timestamp",
         "5 AS duration_seconds",
     ).withColumn("event_date", F.col("timestamp").cast("date"))
-    for key in SMALL_LIMITS:
-        spark.conf.unset(key)
+    for key, value in usual.items():
+        spark.conf.set(key, value)
 
 
 def with_video_counts(events):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchtide import schema
 from watchtide.functions.times import utc_now
 from watchtide.operators import loading, maintenance, reports
-from watchtide.operators.dashboard import PANELS, dashboard_summary, recent_events, refresh_dashboard
+from watchtide.operators.dashboard import PANELS, dashboard_summary, refresh_dashboard
 from watchtide.plans.catalog import all_plans
 from watchtide.plans.timeline import AS_OF
 from watchtide.session import open_session
@@ -95,7 +95,8 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute one report from the store."""
     store = _existing_store(spark, args.store)
     if args.name in CLOCKED_REPORTS:
-        return CLOCKED_REPORTS[args.name](recent_events(store, args.as_of), args.as_of)
+        recent = store.events.covering_since(reports.first_day_in_reach(args.as_of))
+        return CLOCKED_REPORTS[args.name](recent, args.as_of)
     return reports.action_counts(store.events.read())
 
 

@@ -1,7 +1,7 @@
 """A vector for every video, such that videos which are watched in the same company lie close together."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.functions.measures import known, sums
@@ -20,7 +20,7 @@ def content_embeddings(
 
     Like skip-gram models, this factorizes the mutual information between videos that are watched within a few
     steps of each other (Levy and Goldberg, 2014). It does so by alternating least squares, which keeps the
-    vectors spread over the cluster. A video that was never watched beside another has the zero vector.
+    vectors spread over the cluster. A video that was never watched beside another gets the mean direction.
     """
     visits = content_views(events).where(known("user_id")).groupBy("user_id", "event_date", "content_id")
     pairs = materialize(nearby_videos(visits.agg(F.min("timestamp").alias("timestamp")), reach))
@@ -29,9 +29,9 @@ def content_embeddings(
     videos, corpus = materialize_measured(
         with_overall_rank(materialize(contexts), "contexts", "content_id"), contexts=F.sum("contexts")
     )
-    zero = F.array_repeat(F.lit(0.0).cast("float"), dimensions)
     if not corpus["contexts"]:
-        return videos.select("content_id", zero.alias("embedding"), "contexts")
+        diagonal = F.array_repeat(F.lit(dimensions**-0.5).cast("float"), dimensions)
+        return videos.select("content_id", diagonal.alias("embedding"), "contexts")
 
     lift = F.col("count") / F.col("contexts") * corpus["contexts"] / F.col("other_contexts")
     ratings = (
@@ -41,11 +41,16 @@ def content_embeddings(
     )
     tasks = events.sparkSession.sparkContext.defaultParallelism
     blocks = min(tasks, 1 + corpus["contexts"] // _PAIRS_PER_BLOCK)
-    factorization = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, regParam=0.05, seed=seed)
+    factorization = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, regParam=0.3, seed=seed)
     factors = factorization.setNumBlocks(blocks).fit(materialize(ratings)).itemFactors
-    vectors = factors.selectExpr(
-        "id AS rank", "features", "sqrt(aggregate(features, 0D, (total, x) -> total + x * x)) AS length"
-    ).where("length > 0")
-    unit = F.expr("transform(features, x -> CAST(x / length AS FLOAT))")
-    embedded = videos.join(vectors, "rank", "left")
-    return embedded.select("content_id", F.coalesce(unit, zero).alias("embedding"), "contexts")
+    vectors = materialize(factors.select(F.col("id").alias("rank"), _unit_length("features").alias("embedding")))
+    centre = vectors.agg(F.array(*(F.avg(F.col("embedding")[axis]) for axis in range(dimensions))).alias("mean"))
+    embedding = F.coalesce("embedding", centre.select(_unit_length("mean")).scalar())
+    return videos.join(vectors, "rank", "left").select("content_id", embedding.alias("embedding"), "contexts")
+
+
+def _unit_length(vector: str) -> Column:
+    def scaled(squares: Column) -> Column:
+        return F.transform(vector, lambda value: F.when(squares > 0, value / F.sqrt(squares)).otherwise(0))
+
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value, scaled).cast("array<float>")

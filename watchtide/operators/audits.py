@@ -52,15 +52,15 @@ def reconcile_topic(messages: DataFrame, events: DataFrame) -> DataFrame:
     A message is stored if some row of ``events`` equals its event in all nine fields.
     """
     keys = ["topic_partition", "append_hour"]
-    event = F.struct(*schema.EVENT_FIELDS)
+    event, day = F.struct(*schema.EVENT_FIELDS), F.unix_date(F.col("event.timestamp").cast("date"))
     sent, extent = materialize_measured(
         codec.decode_messages(messages)
         .withColumn("append_hour", period_start("appended_at", HOUR))
         .groupBy(*keys, F.when(codec.is_accepted(), event).alias("event"))
         .agg(F.count("*").alias("copies"), F.min("log_offset").alias("log_offset")),
-        days=F.collect_set(F.col("event.timestamp").cast("date")),
+        days=F.collect_set(day),
     )
-    same_days = events.where(F.col("timestamp").cast("date").isin(extent["days"])).select(event.alias("event"))
+    same_days = events.select(event.alias("event")).where(day.isin(extent["days"]))
     stored = possible_matches(same_days, sent, ["event"]).distinct()
     missing = F.isnotnull("event") & F.isnull("found")
     return (

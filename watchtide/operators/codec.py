@@ -15,7 +15,7 @@ _WIRE_FIELDS = ddl(EVENT_FIELDS | {"timestamp": "string", "_end": "string", "_fa
 
 # Spark's JSON reader ignores whatever follows the first value. So a mark is put in before the message's last
 # brace, where the reader finds it only if that brace closes the first value. The mark is the message's own
-# hash, so that the message cannot imitate it.
+# hash, which the message will not happen to hold itself.
 _END_MARK = "CAST(xxhash64(msg_value) AS STRING)"
 _AFTER_LAST_BRACE = "substring_index(msg_value, '}', -1)"
 _HEAD = "substr(CAST(msg_value AS BINARY), 1, octet_length(msg_value) - octet_length(_tail) - 1)"
@@ -108,5 +108,5 @@ def parse_events(messages: DataFrame) -> DataFrame:
 
 def _iso_text(time: str) -> Column:
     """A time as ISO text, with six digits of fraction unless they are all zero."""
-    text = F.translate(F.col(time).cast("string"), " ", "T")
+    text = F.replace(F.col(time).cast("string"), F.lit(" "), F.lit("T"))
     return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)

@@ -2,21 +2,19 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtide.functions.times import as_utc, moment
+from watchtide.functions.times import moment
 from watchtide.operators import reports
 from watchtide.schema import Columns
 from watchtide.session import concurrently
 from watchtide.sources.store import Store
 from watchtide.sources.table import Layout, ParquetTable
 
-LONGEST_LOOKBACK = timedelta(hours=24)
-
 
 @dataclass(frozen=True)
 class Panel:
@@ -50,17 +48,12 @@ def refresh_dashboard(store: Store, as_of: datetime, events: DataFrame | None =
     made with, so all reports see the same rows even while ingest goes on.
     """
     if events is None:
-        events = recent_events(store, as_of)
+        events = store.events.covering_since(reports.first_day_in_reach(as_of))
     clock = store.spark.range(0, 1, numPartitions=1).select(moment(as_of).alias("as_of"))
     writes = [partial(_publish_panel, store, name, events, as_of) for name in PANELS]
     concurrently(store.spark, *writes, partial(clock_table(store).overwrite, clock))
 
 
-def recent_events(store: Store, as_of: datetime) -> DataFrame:
-    """The days of the event table that any report can reach. The files of older days are not even listed."""
-    return store.events.covering_since((as_utc(as_of) - LONGEST_LOOKBACK).date().isoformat())
-
-
 def clock_table(store: Store) -> ParquetTable:
     """The table whose one row is the ``as_of`` of the last refresh."""
     return store.table("dashboard/clock", Layout({"as_of": "timestamp_ntz"}))

@@ -65,12 +65,11 @@ def rebuild_rollups(store: Store, since: date) -> None:
 
     Choose a day whose raw events have not expired: the rollups of all earlier days stay as they are.
     """
-    first_day = since.isoformat()
     store.events.recover()
-    events = store.events.covering_since(first_day).where(F.col("timestamp").cast("date") >= since)
+    events = store.events.covering_since(since).where(F.col("timestamp").cast("date") >= since)
     for table, rollup in ((store.hourly, hourly_engagement), (store.kpis, engagement_kpis)):
         table.recover()
-        table.replace(table.read(day for day in table.partitions() if day >= first_day), rollup(events))
+        table.replace(table.read(day for day in table.partitions() if day >= since.isoformat()), rollup(events))
     store.sync_catalog()
 
 

@@ -4,7 +4,7 @@
 are compared exactly, ties are broken by the grouping key, and ``exact=False`` estimates distinct counts.
 """
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,15 @@ from watchtide.functions.measures import (
     round_even,
     share_of_total,
 )
-from watchtide.functions.times import HOUR, MINUTE, on_day, period_start, within_last
+from watchtide.functions.times import HOUR, MINUTE, as_utc, on_day, period_start, within_last
 from watchtide.schema import LIKE, SHARE, VIEW
 
 
+def first_day_in_reach(as_of: datetime, hours: int = 24) -> date:
+    """The earliest day that a report looks back to. Older days of a store need not be read."""
+    return (as_utc(as_of) - timedelta(hours=hours)).date()
+
+
 def like_rate_pct() -> Column:
     """Likes per hundred views, null without views. It exceeds 100 where likes outnumber views."""
     return percentage(F.col("likes"), F.col("views"))

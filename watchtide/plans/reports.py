@@ -7,54 +7,54 @@ from pyspark.sql import DataFrame, SparkSession
 from watchtide.operators import reports
 from watchtide.operators.dashboard import dashboard_summary, refresh_dashboard
 from watchtide.plans.timeline import AS_OF
-from watchtide.sources.dataset import user_events
+from watchtide.sources.dataset import user_events, user_events_since
 from watchtide.sources.scratch import new_workspace
 from watchtide.sources.store import Store
 
 
 def action_mix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Events per action in the last 24 hours, with each action's percentage."""
-    return reports.action_mix(user_events(spark, data_dir), as_of)
+    return reports.action_mix(_recent(spark, data_dir, as_of), as_of)
 
 
 def top_content(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's ten most viewed videos, with their likes, shares, comments and like rate."""
-    return reports.top_content(user_events(spark, data_dir), as_of)
+    return reports.top_content(_recent(spark, data_dir, as_of), as_of)
 
 
 def hourly_active_users(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Users, events and events per user in each of the last 12 hours."""
-    return reports.hourly_active_users(user_events(spark, data_dir), as_of)
+    return reports.hourly_active_users(_recent(spark, data_dir, as_of), as_of)
 
 
 def region_engagement(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's events, users and engagement rate per region."""
-    return reports.region_engagement(user_events(spark, data_dir), as_of)
+    return reports.region_engagement(_recent(spark, data_dir, as_of), as_of)
 
 
 def minute_throughput(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Events and users per minute in the last hour."""
-    return reports.minute_throughput(user_events(spark, data_dir), as_of)
+    return reports.minute_throughput(_recent(spark, data_dir, as_of), as_of)
 
 
 def platform_breakdown(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's events, users and share of traffic per platform."""
-    return reports.platform_breakdown(user_events(spark, data_dir), as_of)
+    return reports.platform_breakdown(_recent(spark, data_dir, as_of), as_of)
 
 
 def user_engagement_depth(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's 20 heaviest viewers, with their breadth of content and mean viewing time."""
-    return reports.user_engagement_depth(user_events(spark, data_dir), as_of)
+    return reports.user_engagement_depth(_recent(spark, data_dir, as_of), as_of)
 
 
 def top_content_by_like_rate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's ten videos with the most likes per view."""
-    return reports.top_content_by_like_rate(user_events(spark, data_dir), as_of)
+    return reports.top_content_by_like_rate(_recent(spark, data_dir, as_of), as_of)
 
 
 def hourly_unique_users(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Distinct users in each of the last 12 hours."""
-    return reports.hourly_unique_users(user_events(spark, data_dir), as_of)
+    return reports.hourly_unique_users(_recent(spark, data_dir, as_of), as_of)
 
 
 def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +65,9 @@ def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the seven dashboard reports as tables, and summarise what was written."""
     store = Store(spark, new_workspace(spark, "store"))
-    refresh_dashboard(store, as_of, user_events(spark, data_dir))
+    refresh_dashboard(store, as_of, _recent(spark, data_dir, as_of))
     return dashboard_summary(store)
+
+
+def _recent(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    return user_events_since(spark, data_dir, reports.first_day_in_reach(as_of))

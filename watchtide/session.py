@@ -20,12 +20,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine inputs are small, and Spark's usual sizes would leave most cores without a task.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def open_session(app_name: str = "watchtide") -> SparkSession:
     """A session with the recommended settings, wherever the deployment has not chosen its own."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for key, value in (RECOMMENDED_SETTINGS | (one_per_core if is_local(spark) else {})).items():
+    local = LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (RECOMMENDED_SETTINGS | (local if is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -3,10 +3,13 @@
 A store is therefore a dataset too, as far as its tables go.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtide import schema
 from watchtide.sources.files import Folder
+from watchtide.sources.store import EventTable
 from watchtide.sources.topics import FolderTopic
 
 
@@ -15,6 +18,16 @@ def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "user_events", schema.EVENTS)
 
 
+def user_events_since(spark: SparkSession, data_dir: str, first_day: date) -> DataFrame:
+    """At least the events that happened on, or are stored under, a day from ``first_day`` on.
+
+    A store knows which of its days can hold them and the others are skipped. Of any other table it is not known
+    that a row's day follows its time, so all of it is returned.
+    """
+    table = EventTable(spark, f"{data_dir}/user_events")
+    return table.covering_since(first_day) if table.has_history() else user_events(spark, data_dir)
+
+
 def outbound_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that wait to be published."""
     return _read(spark, data_dir, "outbound_events", schema.EVENT_FIELDS)

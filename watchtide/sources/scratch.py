@@ -28,16 +28,23 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return shared_folder(spark).path(fresh_name(label))
 
 
+def temporary_workspace(spark: SparkSession, label: str) -> str:
+    """Like ``new_workspace``, but whatever is written there is removed when the application ends."""
+    folder, name = shared_folder(spark), fresh_name(label)
+    folder.create(name)
+    folder.remove_own_at_exit(name)
+    return folder.path(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and read them from there, until the application ends.
 
     This cuts the lineage in a way that outlives any executor, and tells the optimizer the true size of the
     rows, so it broadcasts them only if they are small.
     """
-    folder, name = shared_folder(rows.sparkSession), fresh_name("rows")
-    rows.write.parquet(folder.path(name))
-    folder.remove_own_at_exit(name)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path(name))
+    location = temporary_workspace(rows.sparkSession, "rows")
+    rows.write.mode("append").parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -1,6 +1,7 @@
 """The analytics store: the event table, its rollups and the quarantine, under one location."""
 
 from collections.abc import Iterable
+from datetime import date
 from enum import Enum
 from urllib.parse import unquote
 
@@ -53,9 +54,9 @@ class EventTable(ParquetTable):
         """The rows of every folder that can hold an event that happened on, or is stored under, these days."""
         return self.read([*days, *self.folder.names("_other_dates")])
 
-    def covering_since(self, first_day: str) -> DataFrame:
+    def covering_since(self, first_day: date) -> DataFrame:
         """Like ``covering``, for one day and all that follow it."""
-        return self.covering(day for day in self.partitions() if day >= first_day)
+        return self.covering(day for day in self.partitions() if day >= first_day.isoformat())
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         default_date = F.col("timestamp").cast("date")

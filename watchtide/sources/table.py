@@ -147,6 +147,10 @@ class ParquetTable:
             else:
                 self.folder.move(file, f"_retired/{file}")
 
+    def has_history(self) -> bool:
+        """Whether the table has been written through this class, as opposed to by another tool or not at all."""
+        return self.folder.exists("_applied")
+
     def has_applied(self, change_id: str | None) -> bool:
         """Whether a change is in the table, once interrupted ones have been completed."""
         if change_id is not None and not _CHANGE_ID.fullmatch(change_id):
@@ -191,6 +195,8 @@ class ParquetTable:
             self.folder.remove_own(f"_applied/{attempt}")
 
     def _publish(self, change_id: str, staging: str, superseded: list[str]) -> None:
+        if not self.folder.exists(staging):
+            raise FileNotFoundError(f"the rows of change {change_id} are no longer in {self.folder.path(staging)}")
         for entry in self.folder.names(staging):
             if self.layout.partitioning and self.folder.exists(entry):
                 for file in self.folder.names(f"{staging}/{entry}"):

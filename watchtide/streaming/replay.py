@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from watchtide.functions.times import moment
 from watchtide.schema import MESSAGES
 from watchtide.sources.files import Folder
-from watchtide.sources.scratch import new_workspace
+from watchtide.sources.scratch import temporary_workspace
 from watchtide.sources.topics import FolderTopic
 
 
@@ -19,7 +19,7 @@ class Replay:
 
     def __init__(self, messages: DataFrame, cuts: Sequence[datetime]):
         spark = messages.sparkSession
-        self._folder = Folder(spark, new_workspace(spark, "replay"))
+        self._folder = Folder(spark, temporary_workspace(spark, "replay"))
         self._deliveries = len(cuts) + 1
         self._folder.create("topic")
         self.topic = FolderTopic(spark, self._folder.path("topic"), recursiveFileLookup="true")
