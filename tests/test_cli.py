@@ -52,6 +52,8 @@ def test_a_store_is_filled_queried_and_maintained(printed_rows, store, data_dir,
     statement = """SELECT sum(event_count), (SELECT count(*) FROM by_command.user_events)
         FROM by_command.hourly_engagement"""
     assert printed_rows("sql", *in_store, "--namespace", "by_command", statement) == [["5", "4"]]
+    most = printed_rows("sql", *in_store, "--namespace", "by_command", "SELECT max(events) FROM action_counts")
+    assert most == [["3"]]
 
 
 def test_ingest_carries_on_where_a_take_over_stopped(printed_rows, store, data_dir):

@@ -61,11 +61,13 @@ def test_platform_overlap(spark, odd_dir):
         assert is_near(both, len(users[a] & users[b]), scale=exact[2])
 
 
-def test_duration_quantiles_are_within_half_a_percent_in_rank(spark, medium_dir):
+@pytest.mark.parametrize("dataset", ["odd_dir", "medium_dir"])
+def test_duration_quantiles_are_within_half_a_percent_in_rank(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
     sql = """SELECT region, platform, list(duration_seconds) FROM user_events
         WHERE action = 'view' AND duration_seconds >= 0 GROUP BY ALL"""
-    exact = by_key(duck(medium_dir).sql(sql).fetchall(), 1)
-    found = by_key(tuples(estimates.approx_view_duration_quantiles(spark, medium_dir)), 4)
+    exact = by_key(duck(data_dir).sql(sql).fetchall(), 1)
+    found = by_key(tuples(estimates.approx_view_duration_quantiles(spark, data_dir)), 4)
     assert found.keys() == exact.keys()
     for key, (views, *quantiles) in found.items():
         (durations,) = exact[key]

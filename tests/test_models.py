@@ -1,7 +1,7 @@
 """Models on a week that they have not seen, and on small inputs with a planted answer."""
 
 import random
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_data import write_dataset
-from tests.support import assert_same_rows, duck, event, frame, tuples
+from tests.support import NOON, assert_same_rows, at, duck, event, frame, tuples
 from watchtide.functions.times import DAY
 from watchtide.models.automation import AutomationModel, account_signals
 from watchtide.models.embeddings import content_embeddings
@@ -18,9 +18,10 @@ from watchtide.models.periods import WEEK
 from watchtide.models.recommender import Recommender, first_visits
 from watchtide.models.returning import ReturnModel
 from watchtide.models.segments import SHARES, SegmentModel, interaction_shares
-from watchtide.models.view_outcomes import LIKED, ViewOutcomeModel
+from watchtide.models.view_outcomes import LIKED, SECONDS_WATCHED, ViewOutcomeModel
 from watchtide.plans import predictions
 from watchtide.plans.timeline import AS_OF, HELD_OUT_DAYS, first_of_last
+from watchtide.schema import ACTIONS
 from watchtide.sources.dataset import user_events
 
 HELD_OUT_FROM, TODAY = first_of_last(HELD_OUT_DAYS), AS_OF.date()
@@ -82,6 +83,41 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
     assert error <= 0.9 * naive_error
 
 
+def test_the_forecast_carries_on_a_planted_rhythm_and_growth(spark):
+    def planted(action: str, hour: datetime) -> float:
+        rhythm = (3 if hour.hour >= 18 else 1) * (2 if hour.weekday() == 5 else 1) * (4 if action == "view" else 1)
+        return 10 * rhythm * 1.2 ** ((hour - NOON) / WEEK)
+
+    past = [(action, NOON - timedelta(hours=back)) for action in ACTIONS for back in range(1, 3 * 168)]
+    rows = [(action, hour, round(planted(action, hour))) for action, hour in past] + [("view", at("1970-01-01"), 900)]
+    counts = frame(spark, rows, {"action": "string", "timestamp": "timestamp_ntz", "n": "int"})
+    model = TrafficModel.fit(counts.selectExpr("*", "explode(sequence(1, n))"), NOON)
+    for action, hour, predicted in tuples(model.predict(action_hours(spark, NOON, NOON + WEEK))):
+        assert predicted == pytest.approx(planted(action, hour), rel=0.03)
+
+
+def test_planted_effects_of_videos_and_users_carry_over_to_new_pairs(spark):
+    def planted(user: int, video: int) -> int:
+        return (1 + user % 2) * (20 + 30 * (video % 3))
+
+    seen = [(user, video) for user in range(40) for video in range(40) if user != video]
+    rows = [event(0, f"u{user}", f"v{video}", duration_seconds=planted(user, video)) for user, video in seen]
+    rows += [event(0, "u0", "v0", duration_seconds=odd) for odd in (None, -1, 2**31 - 1)]
+    model = ViewOutcomeModel.fit(frame(spark, rows), SECONDS_WATCHED)
+    new_pairs = frame(spark, [event(0, f"u{n}", f"v{n}") for n in (*range(6), 99)]).select("user_id", "content_id")
+    expected = {f"u{n}": planted(n, n) for n in range(6)} | {"u99": model.average}
+    assert dict(tuples(model.predict(new_pairs).drop("content_id"))) == pytest.approx(expected, rel=0.1)
+
+
+def test_regulars_are_expected_back_and_those_who_left_are_not(spark):
+    rows = [event(-day * DAY, f"regular{n}") for n in range(30) for day in range(1 + n % 2, 28, 2)]
+    rows += [event(-day * DAY, f"gone{n}") for n in range(30) for day in range(14 + n % 5, 28)]
+    events = frame(spark, [*rows, event("1970-01-01", "gone0"), event("1970-01-01", "regular0"), event(-DAY, "")])
+    chances = dict(tuples(ReturnModel.fit(events, TODAY).predict(events, TODAY)))
+    assert len(chances) == 60
+    assert all((chance > 0.5) == user.startswith("regular") for user, chance in chances.items())
+
+
 def test_recommendations_are_unseen_and_beat_popularity(spark, medium_dir):
     def videos_by_user(period: str) -> dict[str, set]:
         sql = f"SELECT user_id, list(content_id) FROM user_events WHERE {NAMED} AND {period} GROUP BY 1"

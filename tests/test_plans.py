@@ -1,5 +1,6 @@
-"""Every plan that has SQL beside it must agree with that SQL, on ordinary and awkward rows and on none."""
+"""Every plan, on ordinary and awkward rows and on none. One that has SQL beside it must agree with that SQL."""
 
+import math
 import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -21,7 +22,7 @@ def sql_of(plan) -> str | None:
 SQL_OF_PLAN = {plan: sql_of(plan) for plan in all_plans().values()}
 ORDERED = {plan for plan in SQL_OF_PLAN if plan.__module__ == reports.__name__} - {reports.dashboard_refresh}
 ORDERED |= {streams.publish_ingest_report, videos.confident_like_rate_ranking}
-CASES = [(plan, "odd") for plan, sql in SQL_OF_PLAN.items() if sql] + [(plan, "empty") for plan in SQL_OF_PLAN]
+MAY_BE_NULL = ("wire_timestamp", "strongest_signal")
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +39,10 @@ def checks(request, spark, datasets):
         assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
         if sql := SQL_OF_PLAN[plan]:
             assert_matches_sql(result, sql, datasets[dataset], ordered=plan in ORDERED)
+        elif dataset == "odd":
+            rows = result.drop(*MAY_BE_NULL).collect()
+            assert rows
+            assert all(math.isfinite(v) if isinstance(v, float) else v is not None for row in rows for v in row)
         else:
             assert len(result.collect()) == (672 if plan is predictions.forecast_hourly_events else 0)
 
@@ -47,6 +52,7 @@ def checks(request, spark, datasets):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("plan", "dataset"), CASES)
+@pytest.mark.parametrize("dataset", ["odd", "empty"])
+@pytest.mark.parametrize("plan", SQL_OF_PLAN)
 def test_plan(request, checks, plan, dataset):
     checks[request.node.name].result()

@@ -37,7 +37,7 @@ def test_the_day_defaults_to_the_date_of_the_event(spark, store):
 
 def test_reads_by_event_time_find_rows_stored_under_another_day(spark, store):
     store.events.append(frame(spark, [*ROWS, event(2 * DAY, "moved", event_date=date(2020, 1, 1))]))
-    for rows in (store.events.covering(["2024-02-01"]), store.events.covering_since("2024-02-01")):
+    for rows in (store.events.covering(["2024-02-01"]), store.events.covering_since(date(2024, 2, 1))):
         assert {str(row.event_date) for row in rows.collect()} == {"2020-01-01", "2024-02-01"}
 
 
@@ -109,6 +109,15 @@ def test_files_of_earlier_runs_are_set_aside_and_never_deleted(spark, store, mon
     assert {file.name for file in data_files(store.events.folder.path("_retired"))} == earlier
 
 
+def test_many_files_are_swapped_in_one_change(spark, store, monkeypatch):
+    many = frame(spark, [event(second) for second in range(400)]).repartition(70)
+    store.events.append(many, spread=False)
+    become_another_process(monkeypatch)
+    store.events.replace(store.events.read(), many, spread=False)
+    assert len(data_files(store.events.folder.location)) == len(data_files(store.events.folder.path("_retired"))) == 70
+    assert bag(store.events.read()) == bag(many)
+
+
 def test_removing_what_this_run_did_not_make_is_refused(spark, tmp_path):
     (tmp_path / "precious").mkdir()
     with pytest.raises(ValueError, match="not made by this run"):

@@ -22,7 +22,7 @@ from watchtide.streaming import totals
 from watchtide.streaming.batches import Run
 from watchtide.streaming.consumer_groups import group_progress, start_group_ingest
 from watchtide.streaming.ingest import start_ingest, start_live_dashboard
-from watchtide.streaming.kpis import start_kpis
+from watchtide.streaming.kpis import DISORDER_SECS, start_kpis
 from watchtide.streaming.pairs import start_pairs
 from watchtide.streaming.publish import publish_events
 from watchtide.streaming.sessions import start_sessions
@@ -46,6 +46,7 @@ CLOCKED_REPORTS = {name: panel.report for name, panel in PANELS.items()} | {
     "top_content_by_like_rate": reports.top_content_by_like_rate,
     "hourly_unique_users": reports.hourly_unique_users,
 }
+REPORTS = [*CLOCKED_REPORTS, "action_counts"]
 
 
 def setup(spark: SparkSession, args: Namespace) -> None:
@@ -67,6 +68,8 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send the events in a Parquet folder to a topic. With --progress, only files that are new since last time."""
+    if args.every and not args.progress:
+        raise SystemExit("watchtide: publishing with --every needs --progress")
     reader = spark.readStream if args.progress else spark.read
     events = reader.schema(schema.ddl(schema.EVENT_FIELDS)).parquet(args.events)
     publish_events(events, open_topic(spark, args.topic), args.progress and Run(args.progress, args.every))
@@ -77,8 +80,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     store = Store(spark, args.store, hourly_rollup=args.rollup)
     # The kinds of ingest fill the same table, so changing between them must not start the topic over.
     progress = args.progress or store.progress("ingest" if args.job.startswith("ingest") else args.job)
-    messages = open_topic(spark, args.topic).stream()
-    STREAMING_JOBS[args.job](messages, store, Run(progress, args.every)).awaitTermination()
+    start = STREAMING_JOBS[args.job]
+    if start is start_kpis:
+        start = partial(start_kpis, delay_secs=args.disorder, max_lead_secs=args.max_clock_lead)
+    start(open_topic(spark, args.topic).stream(), store, Run(progress, args.every)).awaitTermination()
 
 
 def take_over(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -93,11 +98,7 @@ def take_over(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute one report from the store."""
-    store = _existing_store(spark, args.store)
-    if args.name in CLOCKED_REPORTS:
-        recent = store.events.covering_since(reports.first_day_in_reach(args.as_of))
-        return CLOCKED_REPORTS[args.name](recent, args.as_of)
-    return reports.action_counts(store.events.read())
+    return _report(_existing_store(spark, args.store), args.name, args.as_of)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -108,9 +109,17 @@ def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run Spark SQL over the store's namespace."""
-    _existing_store(spark, args.store, args.namespace).create()
-    return spark.sql(args.statement)
+    """Run Spark SQL over the store's namespace. Each report can be used as a view of its name."""
+    store = _existing_store(spark, args.store, args.namespace)
+    store.create()
+    named = [name for name in REPORTS if name in args.statement.lower()]
+    for name in named:
+        _report(store, name, args.as_of).createTempView(name)
+    try:
+        return spark.sql(args.statement)
+    finally:
+        for name in named:
+            spark.catalog.dropTempView(name)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -141,6 +150,12 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     return plan(spark, args.data, as_of=args.as_of)
 
 
+def _report(store: Store, name: str, as_of: datetime) -> DataFrame:
+    if name in CLOCKED_REPORTS:
+        return CLOCKED_REPORTS[name](store.events.covering_since(reports.first_day_in_reach(as_of)), as_of)
+    return reports.action_counts(store.events.read())
+
+
 def _existing_store(spark: SparkSession, location: str, namespace: str | None = None) -> Store:
     store = Store(spark, location, namespace)
     if not store.events.folder.exists():
@@ -179,14 +194,17 @@ def build_parser() -> ArgumentParser:
     loader.add_argument("--only-new", action="store_true", help="leave out events that are stored already")
     loader.add_argument("--id", help="a name for this load, which makes it safe to repeat")
     command(publish, streaming).add_argument("--events", required=True)
-    command(stream, store, rollup, streaming).add_argument("job", choices=STREAMING_JOBS)
+    streamer = command(stream, store, rollup, streaming)
+    streamer.add_argument("job", choices=STREAMING_JOBS)
+    streamer.add_argument("--disorder", type=int, default=DISORDER_SECS, help="kpis: the seconds that a window waits")
+    streamer.add_argument("--max-clock-lead", type=int, help="kpis: ignore events so many seconds ahead of arrival")
     successor = command(take_over, store, rollup, streaming, result)
     successor.add_argument("--commits", required=True, help="a Parquet table of offset commits")
     successor.add_argument("--group", required=True)
     successor.add_argument("--start-time", type=datetime.fromisoformat, required=True, help="where there is no commit")
-    command(report, store, clock, result).add_argument("name", choices=[*CLOCKED_REPORTS, "action_counts"])
+    command(report, store, clock, result).add_argument("name", choices=REPORTS)
     command(dashboard, store, clock, result)
-    command(sql, store, namespace, result).add_argument("statement")
+    command(sql, store, namespace, clock, result).add_argument("statement")
     command(rebuild, store).add_argument("--since", type=date.fromisoformat, required=True, help="the first day")
     command(compact, store).add_argument("--before", type=date.fromisoformat, default=utc_now().date())
     command(expire, store).add_argument("--before", type=date.fromisoformat, required=True, help="the first day kept")

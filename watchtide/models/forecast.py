@@ -16,6 +16,9 @@ from watchtide.sources.scratch import materialize_measured
 
 HISTORY = timedelta(weeks=4)
 
+# In a shorter history, growth cannot be told from the weekly rhythm.
+LEAST_HISTORY_FOR_TREND = timedelta(weeks=2)
+
 # Each factor is an expression and its values, all but the first of which get an indicator.
 _FACTORS = {
     "action": [f"'{action}'" for action in ACTIONS],
@@ -39,8 +42,9 @@ class TrafficModel:
     def fit(cls, events: DataFrame, now: datetime, history: timedelta = HISTORY) -> Self:
         """Learn from the events of the period before ``now``, a full hour, from the first of them on."""
         counts, seen = materialize_measured(hourly_counts(events, now - history, now), first=F.min("hour"))
-        hours = action_hours(events.sparkSession, seen["first"] or now, now)
-        examples = _with_features(with_counts(hours, counts), now).withColumnRenamed("events", "label")
+        first = seen["first"] or now
+        hours = with_counts(action_hours(events.sparkSession, first, now), counts).withColumnRenamed("events", "label")
+        examples = _with_features(hours, now, trend=now - first >= LEAST_HISTORY_FOR_TREND)
         return cls(now, fit_linear(examples, len(_INDICATORS) + 1, "poisson", (0, 1)))
 
     def predict(self, hours: DataFrame) -> DataFrame:
@@ -79,6 +83,6 @@ def with_counts(hours: DataFrame, counts: DataFrame) -> DataFrame:
     return hours.join(counts, ["action", "hour"], "left").fillna({"events": 0})
 
 
-def _with_features(hours: DataFrame, origin: datetime) -> DataFrame:
-    weeks = seconds_between(moment(origin), F.col("hour")) / (7 * DAY)
+def _with_features(hours: DataFrame, origin: datetime, trend: bool = True) -> DataFrame:
+    weeks = seconds_between(moment(origin), F.col("hour")) / (7 * DAY) if trend else F.lit(0.0)
     return hours.withColumn("features", F.array(weeks, *map(F.expr, _INDICATORS)))

@@ -10,19 +10,21 @@ from watchtide.sources.scratch import materialize
 LinearModel = GeneralizedLinearRegressionModel
 
 RIDGE_PENALTY = 1e-4
+PRIOR_WEIGHT = 0.01
 
 
 def fit_linear(examples: DataFrame, width: int, family: str, prior_labels: tuple[float, float]) -> LinearModel:
     """Fit ``label`` from ``width`` features.
 
-    The two prior labels enter as examples whose features are all 0. They keep the model defined where the
-    history is empty or shows a single outcome, and have no weight to speak of otherwise.
+    The two prior labels enter as examples of very little weight whose features are all 0. They keep the model
+    defined where the history is empty or shows a single outcome.
     """
+    labels = F.lit([float(label) for label in prior_labels])
     prior = examples.sparkSession.range(0, 1, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), width), F.explode(F.lit([float(label) for label in prior_labels]))
+        F.array_repeat(F.lit(0.0), width), F.explode(labels), F.lit(PRIOR_WEIGHT)
     )
-    rows = materialize(examples.selectExpr("features", "CAST(label AS DOUBLE) AS label").union(prior))
-    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=1e-3, maxIter=25)
+    rows = materialize(examples.selectExpr("features", "CAST(label AS DOUBLE) AS label", "1D AS weight").union(prior))
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-3)
     return regression.fit(_vectorized(rows))
 
 

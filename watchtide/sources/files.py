@@ -1,9 +1,16 @@
 """Folder operations on whichever Hadoop file system holds a location."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+_MOST_THREADS, _PATHS_PER_THREAD = 16, 32
+
 # Starts the name of everything that this process makes and may later remove.
 _RUN_ID = uuid4().hex[:12]
 
@@ -23,6 +30,15 @@ def is_own(path: str) -> bool:
     return path.rpartition("/")[2].startswith(own_name(""))
 
 
+def map_paths(operation: Callable[[str], T], paths: Sequence[str]) -> list[T]:
+    """Apply a file operation to each path, in several threads if there are many, as each call mostly waits."""
+    threads = min(_MOST_THREADS, len(paths) // _PATHS_PER_THREAD)
+    if threads < 2:
+        return list(map(operation, paths))
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(operation, paths))
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Methods take paths relative to it."""
 

@@ -62,7 +62,7 @@ class EventTable(ParquetTable):
         default_date = F.col("timestamp").cast("date")
         if "event_date" not in rows.columns:
             return rows.withColumn("event_date", default_date)
-        for day in self.row_counts(rows.where(F.col("event_date") != default_date)):
+        for day in self.partitions_of(rows.where(F.col("event_date") != default_date)):
             self.folder.create(f"_other_dates/{day}")
         return rows
 

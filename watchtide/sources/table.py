@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from watchtide.schema import Columns, ddl
 from watchtide.session import cached
-from watchtide.sources.files import Folder, fresh_name, is_own, own_name
+from watchtide.sources.files import Folder, fresh_name, is_own, map_paths, own_name
 
 log = logging.getLogger(__name__)
 
@@ -95,10 +95,10 @@ class ParquetTable:
         folder = self._folder_of(partition)
         return {f"{folder}/{name}": size for name, size in self.folder.sizes(folder).items()}
 
-    def row_counts(self, rows: DataFrame) -> dict[str, int]:
-        """How many of the given rows belong in each partition."""
-        partition = F.expr(self.layout.partitioning.expression).cast("string")
-        return dict(rows.groupBy(partition).count().collect())
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which the given rows belong."""
+        partition = F.expr(self.layout.partitioning.expression).alias("value")
+        return [value for (value,) in rows.select(partition).distinct().selectExpr("CAST(value AS STRING)").collect()]
 
     def append(self, rows: DataFrame, change_id: str | None = None, *, spread: bool = True) -> None:
         """Add rows, leaving the stored files untouched.
@@ -113,16 +113,12 @@ class ParquetTable:
         self.recover()
         self.replace(self.read(), rows)
 
-    def replace(
-        self, stored: DataFrame, rows: DataFrame, change_id: str | None = None, *, spread: bool = True
-    ) -> None:
+    def replace(self, stored: DataFrame, rows: DataFrame, change_id: str | None = None, *, spread: bool = True) -> None:
         """Put ``rows`` in the place of ``stored``, a result of ``read``. Files added since then stay."""
         if not self.has_applied(change_id):
             self._apply(self._arranged(rows, spread), self.files_behind(stored), change_id)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
         """Upsert: rewrite the partitions that ``rows`` fall in as ``combine`` of their old and new rows.
 
         The new rows may lack the columns that ``combine`` derives.
@@ -130,7 +126,7 @@ class ParquetTable:
         if self.has_applied(change_id):
             return
         with cached(rows):
-            if touched := self.row_counts(rows):
+            if touched := self.partitions_of(rows):
                 stored = self.read(touched)
                 self.replace(stored, combine(stored.unionByName(rows, allowMissingColumns=True)), change_id)
 
@@ -139,13 +135,10 @@ class ParquetTable:
         depth = 2 if self.layout.partitioning else 1
         return sorted("/".join(uri.split("/")[-depth:]) for uri in stored.inputFiles())
 
-    def retire(self, files: Iterable[str]) -> None:
+    def retire(self, files: Sequence[str]) -> None:
         """Take files out of the table."""
-        for file in files:
-            if is_own(file):
-                self.folder.remove_own(file)
-            else:
-                self.folder.move(file, f"_retired/{file}")
+        map_paths(self.folder.remove_own, [file for file in files if is_own(file)])
+        map_paths(lambda file: self.folder.move(file, f"_retired/{file}"), [file for file in files if not is_own(file)])
 
     def has_history(self) -> bool:
         """Whether the table has been written through this class, as opposed to by another tool or not at all."""
@@ -185,7 +178,7 @@ class ParquetTable:
         attempt = fresh_name("change")
         staging, change_id = f"_staging/{attempt}", change_id or attempt
         writer.parquet(self.folder.path(staging))
-        if not all(map(self.folder.exists, superseded)):
+        if not all(map_paths(self.folder.exists, superseded)):
             self.folder.remove_own(staging)
             raise RuntimeError(f"another writer has replaced the same files of {self.folder.location}")
         self.folder.write_text(f"_pending/{change_id}", json.dumps({"staging": staging, "superseded": superseded}))
@@ -197,11 +190,11 @@ class ParquetTable:
     def _publish(self, change_id: str, staging: str, superseded: list[str]) -> None:
         if not self.folder.exists(staging):
             raise FileNotFoundError(f"the rows of change {change_id} are no longer in {self.folder.path(staging)}")
+        staged = []
         for entry in self.folder.names(staging):
-            if self.layout.partitioning and self.folder.exists(entry):
-                for file in self.folder.names(f"{staging}/{entry}"):
-                    self.folder.move(f"{staging}/{entry}/{file}", f"{entry}/{file}")
-            else:
-                self.folder.move(f"{staging}/{entry}", entry)
+            # A new partition is moved in as a whole, and one that exists gets the files.
+            by_file = self.layout.partitioning and self.folder.exists(entry)
+            staged += [f"{entry}/{file}" for file in self.folder.names(f"{staging}/{entry}")] if by_file else [entry]
+        map_paths(lambda entry: self.folder.move(f"{staging}/{entry}", entry), staged)
         self.retire(superseded)
         self.folder.move(f"_pending/{change_id}", f"_applied/{change_id}")

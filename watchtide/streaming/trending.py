@@ -43,7 +43,7 @@ def start_trending_chart(messages: DataFrame, store: Store, run: Run, k: int = 1
         with cached(_add_views(views)) as counts:
             steps.merge(counts, _add_views, change_id)
             starts = F.explode(F.array(F.col("step") - overlap, "step")).alias("window_start")
-            days = list(chart.row_counts(counts.select(starts)))
+            days = chart.partitions_of(counts.select(starts))
         if days:
             windows = _window_views(steps.read([*days, *map(_day_after, days)]))
             changed = windows.where(F.col("window_start").cast("date").cast("string").isin(days))
