@@ -95,7 +95,6 @@ def plan_of(result: DataFrame) -> str:
 def duck(data_dir: str):
     """A DuckDB connection that has a dataset's tables as views."""
     connection = duckdb.connect()
-    connection.sql("SET TimeZone = 'UTC'")
     for table in TABLES:
         connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
     return connection

@@ -8,7 +8,7 @@ from tests.failures import become_another_process, crash_on_move
 from tests.support import NOON, bag, data_files, event, frame, messages_frame, tuples, wire_text
 from watchtide.functions.times import DAY
 from watchtide.operators import matching
-from watchtide.operators.loading import insert_events, load_event_files, load_messages
+from watchtide.operators.loading import conform_events, insert_events, load_event_files, load_messages
 from watchtide.operators.maintenance import compact_days, compaction_report, dedup_events, expire_days
 from watchtide.operators.rollups import hourly_engagement, merge_hourly
 from watchtide.sources.store import HOURLY_LAYOUT, HourlyRollup, Store
@@ -83,6 +83,14 @@ def test_bad_lines_of_files_are_quarantined_with_their_file(store, tmp_path):
     assert sorted(tuples(rejected)) == [("day.jsonl", "", "malformed_json"), ("day.jsonl", "{}", "bad_timestamp")]
 
 
+def test_events_of_other_tables_are_conformed_or_refused(spark):
+    times = ["2024-03-10 02:30:00", "1969-12-31 23:59:59"]
+    rows = [event(f"{time}.999999", region=None) for time in times]
+    assert bag(conform_events(frame(spark, rows))) == bag([event(time, region="") for time in times])
+    with pytest.raises(Exception, match="no timestamp"):
+        conform_events(frame(spark, [event(timestamp=None)])).collect()
+
+
 def test_folding_increments_in_steps_gives_the_same_sums(spark):
     first, second, third = (hourly_engagement(frame(spark, batch)) for batch in BATCHES)
     in_steps = merge_hourly(merge_hourly(first.union(second)).drop("merged_rows").union(third))
@@ -145,3 +153,11 @@ def test_an_interrupted_expiry_counts_every_event_once(spark, store, fragmented,
         expire_days(fragmented, increments, LAST_DAY)
         assert files_of(fragmented, "") == kept
         assert sum(row.event_count for row in increments.read().collect()) == 7
+
+
+def test_compacting_after_an_interrupted_expiry_counts_nothing_twice(store, fragmented):
+    with crash_on_move("*/_retired/*"):
+        expire_days(fragmented, store.increments, LAST_DAY)
+    compact_days(fragmented, LAST_DAY)
+    expire_days(fragmented, store.increments, LAST_DAY)
+    assert sum(row.event_count for row in store.increments.read().collect()) + fragmented.read().count() == len(ROWS)

@@ -96,6 +96,17 @@ def test_the_forecast_carries_on_a_planted_rhythm_and_growth(spark):
         assert predicted == pytest.approx(planted(action, hour), rel=0.03)
 
 
+def test_one_flooded_hour_hardly_moves_the_forecast(spark, medium_dir):
+    events, start = user_events(spark, medium_dir), datetime.combine(HELD_OUT_FROM, time())
+    copy = frame(spark, [event(start - timedelta(minutes=5), action="share")])
+    flood = copy.selectExpr("*", "explode(sequence(1, 1000000)) AS number").drop("number")
+    usual, flooded = (
+        table(TrafficModel.fit(rows, start).predict(action_hours(spark, start, start + WEEK))).prediction.sum()
+        for rows in (events, events.union(flood))
+    )
+    assert flooded == pytest.approx(usual, rel=0.02)
+
+
 def test_planted_effects_of_videos_and_users_carry_over_to_new_pairs(spark):
     def planted(user: int, video: int) -> int:
         return (1 + user % 2) * (20 + 30 * (video % 3))

@@ -59,7 +59,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     store = Store(spark, args.store, hourly_rollup=args.rollup)
     if args.events:
         insert = loading.insert_new_events if args.only_new else loading.insert_events
-        insert(store, spark.read.parquet(args.events), args.id)
+        insert(store, loading.conform_events(spark.read.parquet(args.events)), args.id)
     elif args.json_lines:
         loading.load_event_files(store, args.json_lines, args.id, only_new=args.only_new)
     else:
@@ -124,7 +124,7 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Compute the hourly rollup and the one-minute KPIs anew from the stored events."""
-    loading.rebuild_rollups(_existing_store(spark, args.store), args.since)
+    loading.rebuild_rollups(_existing_store(spark, args.store), args.since, args.before)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -205,8 +205,10 @@ def build_parser() -> ArgumentParser:
     command(report, store, clock, result).add_argument("name", choices=REPORTS)
     command(dashboard, store, clock, result)
     command(sql, store, namespace, clock, result).add_argument("statement")
-    command(rebuild, store).add_argument("--since", type=date.fromisoformat, required=True, help="the first day")
-    command(compact, store).add_argument("--before", type=date.fromisoformat, default=utc_now().date())
+    rebuilder = command(rebuild, store)
+    rebuilder.add_argument("--since", type=date.fromisoformat, required=True, help="the first day")
+    for finished_days in (rebuilder, command(compact, store)):
+        finished_days.add_argument("--before", type=date.fromisoformat, default=utc_now().date(), help="default: today")
     command(expire, store).add_argument("--before", type=date.fromisoformat, required=True, help="the first day kept")
     runner = command(run, result)
     runner.add_argument("plan", choices=all_plans(), metavar="plan", help="see the command 'plans'")

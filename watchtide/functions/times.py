@@ -46,6 +46,11 @@ def period_start(time: str, seconds: int) -> Column:
     return F.window(time, f"{seconds} seconds").getField("start")
 
 
+def cut_to_seconds(time: Column) -> Column:
+    """A time without its fraction of a second."""
+    return time - F.make_dt_interval(secs=F.extract(F.lit("second"), time) % 1)
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchtide.functions.times import DAY, moment, seconds_between
@@ -15,6 +15,7 @@ from watchtide.schema import ACTIONS
 from watchtide.sources.scratch import materialize_measured
 
 HISTORY = timedelta(weeks=4)
+SPIKE_FACTOR = 5
 
 # In a shorter history, growth cannot be told from the weekly rhythm.
 LEAST_HISTORY_FOR_TREND = timedelta(weeks=2)
@@ -43,8 +44,9 @@ class TrafficModel:
         """Learn from the events of the period before ``now``, a full hour, from the first of them on."""
         counts, seen = materialize_measured(hourly_counts(events, now - history, now), first=F.min("hour"))
         first = seen["first"] or now
-        hours = with_counts(action_hours(events.sparkSession, first, now), counts).withColumnRenamed("events", "label")
-        examples = _with_features(hours, now, trend=now - first >= LEAST_HISTORY_FOR_TREND)
+        hours = with_counts(action_hours(events.sparkSession, first, now), counts)
+        labelled = hours.withColumn("label", _without_spikes())
+        examples = _with_features(labelled, now, trend=now - first >= LEAST_HISTORY_FOR_TREND)
         return cls(now, fit_linear(examples, len(_INDICATORS) + 1, "poisson", (0, 1)))
 
     def predict(self, hours: DataFrame) -> DataFrame:
@@ -83,6 +85,12 @@ def with_counts(hours: DataFrame, counts: DataFrame) -> DataFrame:
     return hours.join(counts, ["action", "hour"], "left").fillna({"events": 0})
 
 
+def _without_spikes() -> Column:
+    """Each hour's events, held down to a multiple of what is usual then, so that an incident is not learned."""
+    usual = F.median("events").over(Window.partitionBy("action", F.hour("hour")))
+    return F.least("events", SPIKE_FACTOR * (usual + 1))
+
+
 def _with_features(hours: DataFrame, origin: datetime, trend: bool = True) -> DataFrame:
     weeks = seconds_between(moment(origin), F.col("hour")) / (7 * DAY) if trend else F.lit(0.0)
     return hours.withColumn("features", F.array(weeks, *map(F.expr, _INDICATORS)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchtide import schema
 from watchtide.functions.measures import is_view, known, sum_if
-from watchtide.functions.times import HOUR, MINUTE, epoch_seconds, period_start, seconds_between
+from watchtide.functions.times import HOUR, MINUTE, cut_to_seconds, epoch_seconds, period_start, seconds_between
 from watchtide.operators import codec
 from watchtide.operators.matching import possible_matches
 from watchtide.operators.ordered import (
@@ -104,7 +104,7 @@ def arrival_delay_percentiles(messages: DataFrame) -> DataFrame:
     delays = codec.parse_events(messages).select(
         F.col("appended_at").cast("date").alias("append_date"),
         "platform",
-        seconds_between(F.col("timestamp"), period_start("appended_at", 1)).alias("delay"),
+        seconds_between(F.col("timestamp"), cut_to_seconds(F.col("appended_at"))).alias("delay"),
     )
     return (
         cumulative_histogram(delays, keys, "delay")

@@ -9,15 +9,28 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchtide.functions.times import cut_to_seconds, from_instant
 from watchtide.operators import codec
 from watchtide.operators.matching import compare_with_stored, days_of
 from watchtide.operators.rollups import engagement_kpis, first_seen_increments, hourly_engagement, merge_hourly
-from watchtide.schema import EVENT_FIELDS
+from watchtide.schema import EVENT_FIELDS, TEXT_FIELDS
 from watchtide.session import cached
 from watchtide.sources.json_lines import read_json_lines
 from watchtide.sources.store import HourlyRollup, Store
 
 
+def conform_events(events: DataFrame) -> DataFrame:
+    """Events from another table in the form in which decoding leaves them: no null texts, and whole seconds.
+
+    An event without a time has no day to be stored under, and fails the job.
+    """
+    time = F.col("timestamp")
+    if dict(events.dtypes)["timestamp"] == "timestamp":
+        time = from_instant(time)
+    present = F.coalesce(cut_to_seconds(time), F.raise_error("an event has no timestamp"))
+    return events.fillna("", list(TEXT_FIELDS)).withColumn("timestamp", present)
+
+
 def insert_events(store: Store, events: DataFrame, change_id: str | None = None) -> None:
     """Append events, repeats included, and keep the store's hourly rollup in step."""
     # The rollup goes first, because it compares the new events with those stored before them.
@@ -38,9 +51,7 @@ def insert_new_events(store: Store, events: DataFrame, change_id: str | None = N
         insert_events(store, unseen, change_id)
 
 
-def load_messages(
-    store: Store, messages: DataFrame, change_id: str | None = None, *, only_new: bool = False
-) -> None:
+def load_messages(store: Store, messages: DataFrame, change_id: str | None = None, *, only_new: bool = False) -> None:
     """Validate a batch of messages, insert their events and quarantine the rest."""
     with cached(codec.without_accepted_text(codec.decode_messages(messages))) as decoded:
         load_decoded(store, decoded, change_id, only_new=only_new)
@@ -51,25 +62,26 @@ def load_event_files(store: Store, folder: str, change_id: str | None = None, *,
     load_messages(store, read_json_lines(store.spark, folder), change_id, only_new=only_new)
 
 
-def load_decoded(
-    store: Store, decoded: DataFrame, change_id: str | None = None, *, only_new: bool = False
-) -> None:
+def load_decoded(store: Store, decoded: DataFrame, change_id: str | None = None, *, only_new: bool = False) -> None:
     """Like ``load_messages``, for messages that are decoded already. They are read more than once."""
     insert = insert_new_events if only_new else insert_events
     insert(store, codec.accepted(decoded).drop("event_date"), change_id)
     store.quarantine.append(codec.rejected(decoded), change_id)
 
 
-def rebuild_rollups(store: Store, since: date) -> None:
-    """Compute the hourly rollup and the KPIs anew from the stored events, from one day on.
+def rebuild_rollups(store: Store, since: date, before: date) -> None:
+    """Compute the hourly rollup and the KPIs anew from the stored events, for the days from one to before another.
 
-    Choose a day whose raw events have not expired: the rollups of all earlier days stay as they are.
+    Choose days whose raw events have not expired and whose windows the KPI stream has closed. All other days stay
+    as they are.
     """
     store.events.recover()
-    events = store.events.covering_since(since).where(F.col("timestamp").cast("date") >= since)
+    happened = F.col("timestamp").cast("date")
+    events = store.events.covering_since(since).where((happened >= since) & (happened < before))
     for table, rollup in ((store.hourly, hourly_engagement), (store.kpis, engagement_kpis)):
         table.recover()
-        table.replace(table.read(day for day in table.partitions() if day >= since.isoformat()), rollup(events))
+        stored = table.read(day for day in table.partitions() if since.isoformat() <= day < before.isoformat())
+        table.replace(stored, rollup(events))
     store.sync_catalog()
 
 

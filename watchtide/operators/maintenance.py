@@ -39,9 +39,12 @@ def compact_days(table: ParquetTable, before: date, target_bytes: int = TARGET_F
     written again. A large day is spread over as many tasks as it gets files.
     """
     table.recover()
+    # The rows of an interrupted expiry may be in the rollup already, and must stay in the files that it noted.
+    expiring = {file for files in _open_expiries(table).values() for file in files}
     small_files, wanted = [], {}
     for day in (day for day in table.partitions() if day < before.isoformat()):
-        small = {file: size for file, size in table.files(day).items() if size < target_bytes / 2}
+        sizes = table.files(day)
+        small = {file: size for file, size in sizes.items() if size < target_bytes / 2 and file not in expiring}
         if len(small) > 1:
             small_files += small
             wanted[day] = math.ceil(sum(small.values()) / target_bytes)
@@ -92,10 +95,15 @@ def _per_day(numbers: dict[str, int]) -> Column:
     return F.expr(f"CAST(map({entries}) AS MAP<DATE, BIGINT>)")
 
 
+def _open_expiries(events: ParquetTable) -> dict[str, list[str]]:
+    """The files that each unfinished expiry has noted, by its change id."""
+    notes = events.folder.names("_expiring")
+    return {change_id: json.loads(events.folder.read_text(f"_expiring/{change_id}")) for change_id in notes}
+
+
 def _finish_expiries(events: ParquetTable, increments: ParquetTable) -> None:
     """Retire the noted files whose counts have reached the rollup. Other notes are void."""
-    for change_id in events.folder.names("_expiring"):
-        note = f"_expiring/{change_id}"
+    for change_id, files in _open_expiries(events).items():
         if increments.has_applied(change_id):
-            events.retire(json.loads(events.folder.read_text(note)))
-        events.folder.move(note, f"_applied/{change_id}")
+            events.retire(files)
+        events.folder.move(f"_expiring/{change_id}", f"_applied/{change_id}")

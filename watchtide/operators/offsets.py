@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.functions.measures import sum_if
-from watchtide.sources.scratch import materialize
+from watchtide.operators.skew import as_lookup, broadcast_if_few
+from watchtide.sources.scratch import materialize_measured
 
 
 def committed_offsets(commits: DataFrame) -> DataFrame:
@@ -19,10 +20,10 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     Offsets have gaps, so the messages are counted. That is done once for all groups, in the stretches into
     which their committed offsets cut a partition.
     """
-    committed = materialize(committed_offsets(commits))
-    cuts = materialize(committed.groupBy("topic_partition").agg(F.collect_set("committed_offset").alias("cuts")))
+    committed, size = materialize_measured(committed_offsets(commits), rows=F.count("*"))
+    cuts = as_lookup(committed.groupBy("topic_partition").agg(F.collect_set("committed_offset").alias("cuts")))
     stretches = (
-        messages.join(cuts, "topic_partition", "left")
+        messages.join(broadcast_if_few(cuts, size["rows"]), "topic_partition", "left")
         .groupBy("topic_partition", F.expr("array_max(filter(cuts, cut -> cut <= log_offset))").alias("cut"))
         .agg(
             F.count("*").alias("messages"),

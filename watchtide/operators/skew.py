@@ -1,7 +1,7 @@
-"""Shaping joins so that adaptive execution can split a hot key over many tasks.
+"""Shaping joins so that a hot key does not end up in one task.
 
-It does so only if both sides come straight from a shuffle, and only if no later step relies on the join's
-partitioning. Plain code often breaks one of these conditions without showing it.
+Adaptive execution splits such a key only if both sides come straight from a shuffle, and only if no later step
+relies on the join's partitioning. Plain code often breaks one of these conditions without showing it.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Narrow rows, marked for broadcast if their ``count`` allows it. Otherwise a join shuffles them as usual."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
 
 def as_lookup(grouped: DataFrame) -> DataFrame:
     """A grouped result that is to be joined, on its grouping key, to rows among which that key may be hot."""

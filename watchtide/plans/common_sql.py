@@ -9,6 +9,7 @@ ENGAGEMENT_COUNTS = """count(*) AS event_count,
 
 _TEXTS = ", ".join(f"coalesce(body ->> '{name}', '') AS {name}" for name in TEXT_FIELDS)
 _TIME_SHAPE = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?"
+_ZONED_TIME = r"regexp_replace(body ->> 'timestamp', '([T ][0-9:.]+)$', '\1Z')"
 
 DECODED_MESSAGES = f"""
 SELECT *, CAST(timestamp AS DATE) AS event_date,
@@ -18,7 +19,7 @@ SELECT *, CAST(timestamp AS DATE) AS event_date,
 FROM (
     SELECT *, {_TEXTS},
         CASE WHEN regexp_full_match(body ->> 'timestamp', '{_TIME_SHAPE}')
-             THEN date_trunc('second', try_cast(body ->> 'timestamp' AS TIMESTAMPTZ) AT TIME ZONE 'UTC')
+             THEN date_trunc('second', try_cast({_ZONED_TIME} AS TIMESTAMPTZ) AT TIME ZONE 'UTC')
         END AS timestamp,
         CASE WHEN json_type(body, '$.duration_seconds') IN ('BIGINT', 'UBIGINT')
              THEN try_cast(body ->> 'duration_seconds' AS INTEGER) END AS duration_seconds

@@ -11,9 +11,10 @@ from watchtide.functions.times import moment, utc_now
 from watchtide.operators import codec
 from watchtide.operators.loading import load_decoded
 from watchtide.operators.offsets import committed_offsets
+from watchtide.operators.skew import broadcast_if_few
 from watchtide.schema import OFFSET_COMMITS
 from watchtide.session import cached
-from watchtide.sources.scratch import materialize
+from watchtide.sources.scratch import materialize_measured
 from watchtide.sources.store import Store
 from watchtide.sources.table import Layout, ParquetTable, by_day
 from watchtide.streaming.batches import Run, for_each_batch
@@ -30,7 +31,9 @@ def start_group_ingest(
     In a partition without a commit the group starts at the end, that is with the messages that arrive from
     ``start_time`` on. After each batch its new offsets are recorded in the store; see ``recorded_commits``.
     """
-    starting = materialize(committed_offsets(commits.where(F.col("group_id") == group)).drop("group_id"))
+    offsets = committed_offsets(commits.where(F.col("group_id") == group)).drop("group_id")
+    offsets, size = materialize_measured(offsets, rows=F.count("*"))
+    starting = broadcast_if_few(offsets, size["rows"])
     is_due = F.coalesce(
         F.col("log_offset") >= F.col("committed_offset"), F.col("appended_at") >= moment(start_time)
     )

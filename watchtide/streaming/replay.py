@@ -13,6 +13,9 @@ from watchtide.sources.files import Folder
 from watchtide.sources.scratch import temporary_workspace
 from watchtide.sources.topics import FolderTopic
 
+# Messages compress well but are costly to parse. Small row groups let all cores share a delivery of few files.
+_ROWS_PER_GROUP = 50_000
+
 
 class Replay:
     """A topic of its own that receives archived messages in deliveries, which are cut at arrival times."""
@@ -25,7 +28,8 @@ class Replay:
         self.topic = FolderTopic(spark, self._folder.path("topic"), recursiveFileLookup="true")
         delivery = sum(((F.col("appended_at") >= moment(cut)).cast("int") for cut in cuts), F.lit(0))
         waiting = messages.select(*MESSAGES, delivery.alias("delivery"))
-        waiting.write.partitionBy("delivery").parquet(self._folder.path("waiting"))
+        writer = waiting.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP)
+        writer.partitionBy("delivery").parquet(self._folder.path("waiting"))
 
     def deliveries(self) -> Iterator[int]:
         """Make one more delivery visible in the topic at each step."""
