@@ -1,7 +1,5 @@
 """A live chart of the most viewed videos over a sliding window, which late views still correct."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +8,7 @@ from watchtide.functions.measures import sums
 from watchtide.functions.times import HOUR, MINUTE, period_start
 from watchtide.operators.codec import parse_events
 from watchtide.operators.content import content_views
+from watchtide.operators.matching import days_of, possible_matches
 from watchtide.operators.ordered import top_per_group
 from watchtide.session import cached
 from watchtide.sources.store import Store
@@ -18,8 +17,9 @@ from watchtide.streaming.batches import Run, for_each_batch
 
 WINDOW_SECS, STEP_SECS = HOUR, 15 * MINUTE
 
+_ENTRY = ("window_start", "window_end", "content_id")
 _VIEWS = {"content_id": "string", "views": "bigint"}
-_STEP_LAYOUT = Layout({"step": "timestamp_ntz", **_VIEWS}, ("step",), by_day("step"))
+_STEP_LAYOUT = Layout({"timestamp": "timestamp_ntz", **_VIEWS}, partitioning=by_day("timestamp"))
 _CHART_LAYOUT = Layout(
     {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "position": "int", **_VIEWS},
     ("window_start", "position"),
@@ -33,40 +33,33 @@ def chart_table(store: Store) -> ParquetTable:
 
 
 def start_trending_chart(messages: DataFrame, store: Store, run: Run, k: int = 10) -> StreamingQuery:
-    """Keep the chart current. Views are counted once per quarter hour, not once for each window they lie in."""
+    """Keep the chart current.
+
+    Each batch appends its views per quarter hour and video. Counts only rise, so a window's new top videos are
+    among its old ones and those that the batch has viewed, and only the latter are counted up again.
+    """
     steps, chart = store.table("trending_views", _STEP_LAYOUT), chart_table(store)
-    overlap = F.expr(f"INTERVAL {WINDOW_SECS - STEP_SECS} SECONDS")
+
+    def keep_top(candidates: DataFrame) -> DataFrame:
+        latest = candidates.groupBy(*_ENTRY).agg(F.max("views").alias("views"))
+        return top_per_group(latest, ["window_start"], [F.desc("views"), "content_id"], k)
 
     def update(views: DataFrame, change_id: str) -> None:
         if chart.has_applied(change_id):
             return
-        with cached(_add_views(views)) as counts:
-            steps.merge(counts, _add_views, change_id)
-            starts = F.explode(F.array(F.col("step") - overlap, "step")).alias("window_start")
-            days = chart.partitions_of(counts.select(starts))
-        if days:
-            windows = _window_views(steps.read([*days, *map(_day_after, days)]))
-            changed = windows.where(F.col("window_start").cast("date").cast("string").isin(days))
-            top = top_per_group(changed, ["window_start"], [F.desc("views"), "content_id"], k)
-            chart.replace(chart.read(days), top, change_id)
-
-    views = content_views(parse_events(messages)).select(
-        period_start("timestamp", STEP_SECS).alias("step"), "content_id", F.lit(1).alias("views")
-    )
-    return for_each_batch(views, run, update)
-
-
-def _add_views(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("step", "content_id").agg(*sums("views"))
-
-
-def _window_views(counts: DataFrame) -> DataFrame:
-    return (
-        counts.groupBy(F.window("step", f"{WINDOW_SECS} seconds", f"{STEP_SECS} seconds"), "content_id")
-        .agg(*sums("views"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "content_id", "views")
-    )
-
-
-def _day_after(day: str) -> str:
-    return day if day == date.max.isoformat() else (date.fromisoformat(day) + timedelta(days=1)).isoformat()
+        with cached(views.groupBy("timestamp", "content_id").agg(F.count("*").alias("views"))) as counts:
+            steps.append(counts, change_id)
+            nearby, changed = steps.read(days_of(counts, margin_secs=WINDOW_SECS - STEP_SECS)), _in_windows(counts)
+            # A stray match may lack views from days that were not read. It is then too low to change the chart.
+            recounted = possible_matches(_in_windows(nearby), changed, _ENTRY).groupBy(*_ENTRY).agg(*sums("views"))
+            chart.merge(recounted, keep_top, change_id)
+
+    views = content_views(parse_events(messages))
+    steps_viewed = views.select(period_start("timestamp", STEP_SECS).alias("timestamp"), "content_id")
+    return for_each_batch(steps_viewed, run, update)
+
+
+def _in_windows(counts: DataFrame) -> DataFrame:
+    """Each quarter hour's counts, once for every window that holds it."""
+    windowed = counts.select(F.window("timestamp", f"{WINDOW_SECS} seconds", f"{STEP_SECS} seconds"), *_VIEWS)
+    return windowed.selectExpr("window.start AS window_start", "window.end AS window_end", *_VIEWS)
