@@ -7,7 +7,7 @@ Distinct counts are then sums of marks, and only the small table of cells is cub
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.operators.rollups import members
@@ -41,14 +41,13 @@ def engagement_cube(events: DataFrame) -> DataFrame:
         .groupBy(*DIMENSIONS, "is_user")
         .agg(F.sum("count").alias("count"), *(F.expr(f"count_if(first_{level}) AS n_{level}") for level in LEVELS))
     )
-    distinct = "array({})".format(", ".join(f"sum(if({{kind}}, n_{level}, 0))" for level in LEVELS))
     return (
         cells.cube(*DIMENSIONS)
         .agg(
             F.grouping_id().cast("int").alias("level"),
             F.expr("sum(if(is_user, count, 0)) AS event_count"),
-            F.expr(distinct.format(kind="is_user")).alias("users"),
-            F.expr(distinct.format(kind="NOT is_user")).alias("videos"),
+            _marks_by_level("is_user").alias("users"),
+            _marks_by_level("NOT is_user").alias("videos"),
         )
         .selectExpr(
             "level", *DIMENSIONS, "event_count", "users[level] AS unique_users", "videos[level] AS unique_content"
@@ -56,6 +55,11 @@ def engagement_cube(events: DataFrame) -> DataFrame:
     )
 
 
+def _marks_by_level(condition: str) -> Column:
+    """The aggregate array of each level's marks, over the cells that meet a SQL condition."""
+    return F.array(*(F.expr(f"sum(if({condition}, n_{level}, 0))") for level in LEVELS))
+
+
 def _level(kept: Sequence[str]) -> int:
     return sum(2**bit for bit, dimension in enumerate(reversed(DIMENSIONS)) if dimension not in kept)
 

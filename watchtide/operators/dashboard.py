@@ -73,7 +73,8 @@ def _publish_panel(store: Store, name: str, events: DataFrame, as_of: datetime)
 
 
 def _panel_summary(store: Store, name: str) -> DataFrame:
-    label, measure = shown = PANELS[name].shown
+    shown = PANELS[name].shown
+    label, measure = shown
     rows = store.table(f"dashboard/{name}", Layout({"position": "int", **shown})).read()
     return rows.selectExpr(
         f"'{name}' AS report", "position", f"CAST({label} AS STRING) AS label", f"CAST({measure} AS DOUBLE) AS measure"

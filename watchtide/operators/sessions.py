@@ -44,12 +44,11 @@ def session_engagement_depth(events: DataFrame) -> DataFrame:
 
 def inactivity_sessions(events: DataFrame, gap_secs: int = SESSION_GAP_SECS) -> DataFrame:
     """Each user's sessions, numbered from 1, where a pause of more than ``gap_secs`` starts a new one."""
-    per_video = (
-        _in_slots(events, gap_secs)
-        .groupBy("user_id", "slot", "content_id")
-        .agg(*_span_of_events(), watch_seconds().alias("watch_seconds"))
+    slotted = _in_slots(events, gap_secs)
+    per_video = slotted.groupBy("user_id", "slot", "content_id").agg(
+        *_span_of_events(), watch_seconds().alias("watch_seconds")
     )
-    slots = _in_slots(events, gap_secs).groupBy("user_id", "slot").agg(*_span_of_events())
+    slots = slotted.groupBy("user_id", "slot").agg(*_span_of_events())
     numbers = _number_sessions(slots, gap_secs).select("user_id", "slot", "session_number")
     return (
         per_video.join(numbers, ["user_id", "slot"])

@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from watchtide.session import is_local
 from watchtide.sources.files import Folder, fresh_name
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,7 +28,9 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def new_workspace(spark: SparkSession, label: str) -> str:
     """An unused location in the shared folder, for the tables or the model of one run."""
-    return shared_folder(spark).path(fresh_name(label))
+    location = shared_folder(spark).path(fresh_name(label))
+    log.info("writing %s to %s", label, location)
+    return location
 
 
 def temporary_workspace(spark: SparkSession, label: str) -> str:

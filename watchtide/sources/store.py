@@ -135,9 +135,7 @@ class Store:
 def _create_table_statement(name: str, table: ParquetTable) -> str:
     columns, folder_column = table.layout.columns, table.layout.partitioning.name
     # The day folders of a rollup are derived from its times and are not a column of the table.
-    folders = (
-        f"PARTITIONED BY ({folder_column})" if folder_column in columns else "OPTIONS (recursiveFileLookup true)"
-    )
+    folders = f"PARTITIONED BY ({folder_column})" if folder_column in columns else "OPTIONS (recursiveFileLookup true)"
     location = _quoted(table.folder.uri())
     return f"CREATE TABLE IF NOT EXISTS {name} ({schema.ddl(columns)}) USING parquet {folders} LOCATION {location}"
 

@@ -41,8 +41,13 @@ class Replay:
         """After each delivery, start the jobs on the topic's stream and wait until they have caught up."""
         stream = self.topic.stream()
         for _ in self.deliveries():
-            for query in [start(stream) for start in jobs]:
-                query.awaitTermination()
+            queries = [start(stream) for start in jobs]
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
 
 
 def even_cuts(messages: DataFrame, deliveries: int) -> list[datetime]:

@@ -30,9 +30,7 @@ def session_table(store: Store) -> ParquetTable:
     return store.table("user_sessions", _LAYOUT)
 
 
-def start_sessions(
-    messages: DataFrame, store: Store, run: Run, gap_secs: int = SESSION_GAP_SECS
-) -> StreamingQuery:
+def start_sessions(messages: DataFrame, store: Store, run: Run, gap_secs: int = SESSION_GAP_SECS) -> StreamingQuery:
     """Keep the session table current, rewriting only the days that a batch comes within one gap of."""
     table = session_table(store)
 
