@@ -1,6 +1,6 @@
 """The reports on a few events whose answers were worked out by hand."""
 
-from datetime import timedelta, timezone
+from datetime import date, timedelta, timezone
 
 import pytest
 
@@ -92,6 +92,14 @@ def test_a_trailing_report_over_a_store_skips_older_days(spark, store):
     assert tuples(result) == EXPECTED[reports.action_mix]
 
 
+def test_a_trailing_report_prunes_another_table_without_losing_rows_stored_under_old_days(spark, tmp_path):
+    moved = [ROWS[0] | {"event_date": date(2020, 1, 1)}, *ROWS[1:]]
+    frame(spark, moved).write.partitionBy("event_date").parquet(str(tmp_path / "user_events.parquet"))
+    result = plans.action_mix(spark, str(tmp_path), NOON)
+    assert ">= 2024-01-29" in plan_of(result).partition("PartitionFilters")[2]
+    assert tuples(result) == EXPECTED[reports.action_mix]
+
+
 def test_a_refresh_replaces_the_dashboard(spark, store):
     store.events.append(frame(spark, ROWS))
     refresh_dashboard(store, NOON - timedelta(days=1))

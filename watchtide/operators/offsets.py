@@ -20,10 +20,12 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     Offsets have gaps, so the messages are counted. That is done once for all groups, in the stretches into
     which their committed offsets cut a partition.
     """
-    committed, size = materialize_measured(committed_offsets(commits), rows=F.count("*"))
+    committed, found = materialize_measured(
+        committed_offsets(commits), rows=F.count("*"), groups=F.collect_set("group_id")
+    )
     cuts = as_lookup(committed.groupBy("topic_partition").agg(F.collect_set("committed_offset").alias("cuts")))
     stretches = (
-        messages.join(broadcast_if_few(cuts, size["rows"]), "topic_partition", "left")
+        messages.join(broadcast_if_few(cuts, found["rows"]), "topic_partition", "left")
         .groupBy("topic_partition", F.expr("array_max(filter(cuts, cut -> cut <= log_offset))").alias("cut"))
         .agg(
             F.count("*").alias("messages"),
@@ -31,11 +33,9 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
             F.min("appended_at").alias("oldest"),
         )
     )
-    groups = committed.agg(F.collect_set("group_id")).scalar()
     waiting = F.isnull("committed_offset") | (F.col("cut") >= F.col("committed_offset"))
     return (
-        stretches.withColumn("groups", groups)
-        .withColumn("group_id", F.explode("groups"))
+        stretches.withColumn("group_id", F.explode(F.lit(list(found["groups"])).cast("array<string>")))
         .join(committed, ["group_id", "topic_partition"], "left")
         .groupBy("group_id", "topic_partition", "committed_offset")
         .agg(

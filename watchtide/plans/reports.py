@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchtide.functions.times import as_utc
 from watchtide.operators import reports
 from watchtide.operators.dashboard import dashboard_summary, refresh_dashboard
 from watchtide.plans.timeline import AS_OF
-from watchtide.sources.dataset import user_events, user_events_since
+from watchtide.sources.dataset import user_events, user_events_on, user_events_since
 from watchtide.sources.scratch import new_workspace
 from watchtide.sources.store import Store
 
@@ -19,7 +20,7 @@ def action_mix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> D
 
 def top_content(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's ten most viewed videos, with their likes, shares, comments and like rate."""
-    return reports.top_content(_recent(spark, data_dir, as_of), as_of)
+    return reports.top_content(_today(spark, data_dir, as_of), as_of)
 
 
 def hourly_active_users(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -29,7 +30,7 @@ def hourly_active_users(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def region_engagement(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's events, users and engagement rate per region."""
-    return reports.region_engagement(_recent(spark, data_dir, as_of), as_of)
+    return reports.region_engagement(_today(spark, data_dir, as_of), as_of)
 
 
 def minute_throughput(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -39,17 +40,17 @@ def minute_throughput(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def platform_breakdown(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's events, users and share of traffic per platform."""
-    return reports.platform_breakdown(_recent(spark, data_dir, as_of), as_of)
+    return reports.platform_breakdown(_today(spark, data_dir, as_of), as_of)
 
 
 def user_engagement_depth(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's 20 heaviest viewers, with their breadth of content and mean viewing time."""
-    return reports.user_engagement_depth(_recent(spark, data_dir, as_of), as_of)
+    return reports.user_engagement_depth(_today(spark, data_dir, as_of), as_of)
 
 
 def top_content_by_like_rate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's ten videos with the most likes per view."""
-    return reports.top_content_by_like_rate(_recent(spark, data_dir, as_of), as_of)
+    return reports.top_content_by_like_rate(_today(spark, data_dir, as_of), as_of)
 
 
 def hourly_unique_users(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -69,5 +70,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return dashboard_summary(store)
 
 
+def _today(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    return user_events_on(spark, data_dir, as_utc(as_of).date())
+
+
 def _recent(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     return user_events_since(spark, data_dir, reports.first_day_in_reach(as_of))

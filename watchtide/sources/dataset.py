@@ -6,6 +6,7 @@ A store is therefore a dataset too, as far as its tables go.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchtide import schema
 from watchtide.sources.files import Folder
@@ -18,14 +19,30 @@ def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "user_events", schema.EVENTS)
 
 
+def user_events_on(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    """The events stored under one day. Of a store, the other days are not even listed."""
+    table = EventTable(spark, f"{data_dir}/user_events")
+    if table.has_history():
+        return table.read([day.isoformat()])
+    return user_events(spark, data_dir).where(F.col("event_date") == day)
+
+
 def user_events_since(spark: SparkSession, data_dir: str, first_day: date) -> DataFrame:
     """At least the events that happened on, or are stored under, a day from ``first_day`` on.
 
-    A store knows which of its days can hold them and the others are skipped. Of any other table it is not known
-    that a row's day follows its time, so all of it is returned.
+    Spark cannot skip files by a time without a zone, so days have to be named, and a row's day need not be the
+    date of its time. A store knows the days that hold such rows. In any other table they are found from the time
+    column alone, unless it is a single file and as quickly read whole.
     """
-    table = EventTable(spark, f"{data_dir}/user_events")
-    return table.covering_since(first_day) if table.has_history() else user_events(spark, data_dir)
+    table = EventTable(spark, _location(spark, data_dir, "user_events"))
+    if table.folder.is_file():
+        return user_events(spark, data_dir)
+    if table.has_history():
+        return table.covering_since(first_day)
+    events, stored_since = user_events(spark, data_dir), F.col("event_date") >= first_day
+    stored_earlier = events.where(~stored_since & (F.col("timestamp").cast("date") >= first_day))
+    earlier_days = [F.lit(day).cast("date") for day in table.partitions_of(stored_earlier)]
+    return events.where(stored_since | F.col("event_date").isin(earlier_days))
 
 
 def outbound_events(spark: SparkSession, data_dir: str) -> DataFrame:
