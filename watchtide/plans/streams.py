@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from watchtide.operators.dashboard import dashboard_summary
 from watchtide.operators.estimates import with_estimates
 from watchtide.operators.reports import action_counts
+from watchtide.operators.rollups import merge_hourly
 from watchtide.plans.timeline import HANDOVER_AT, INGEST_GROUP
 from watchtide.schema import EVENT_FIELDS, POSITION
 from watchtide.sources.dataset import event_messages, event_topic, offset_commits, outbound_events, user_events
@@ -119,6 +120,14 @@ def stream_hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(data_dir, _new_store(spark, HourlyRollup.EXACT), start_ingest).hourly.read()
 
 
+def stream_hourly_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest two deliveries into a summing hourly rollup, which reads no earlier events, and fold its rows."""
+    store = _new_store(spark, HourlyRollup.SUMMING)
+    replay, run = Replay(event_messages(spark, data_dir), [HANDOVER_AT]), Run(store.progress("ingest"))
+    replay.feed(lambda messages: start_ingest(messages, store, run))
+    return merge_hourly(store.hourly.read())
+
+
 def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic while keeping the dashboard current, and summarise its last state."""
     return dashboard_summary(_replay(data_dir, _new_store(spark), start_live_dashboard))

@@ -3,6 +3,7 @@
 from watchtide.plans import audits_sql, reports_sql, rollups_sql, users_sql
 from watchtide.plans.common_sql import (
     DECODED_MESSAGES,
+    ENGAGEMENT_COUNTS,
     FIELDS,
     IS_INTERACTION,
     STREAMED_EVENTS,
@@ -51,6 +52,12 @@ WHERE closed_by <= (SELECT max(timestamp) FROM user_events) GROUP BY ALL"""
 
 STREAM_HOURLY_ENGAGEMENT = f"{_OVER_THE_STREAM} {rollups_sql.HOURLY_ENGAGEMENT}"
 
+STREAM_HOURLY_INCREMENTS = f"""
+WITH hourly_increments AS (
+    SELECT date_trunc('hour', timestamp) AS hour, action, region, {_HANDED_OVER} AS delivery, {ENGAGEMENT_COUNTS}
+    FROM ({STREAMED_EVENTS}) GROUP BY ALL)
+{rollups_sql.HOURLY_ENGAGEMENT_MERGED}"""
+
 _LATEST_ARRIVAL = "(SELECT date_trunc('second', max(appended_at)) FROM event_messages)"
 
 STREAM_LIVE_DASHBOARD = f"""{_OVER_THE_STREAM}
