@@ -10,6 +10,18 @@ from tests.odd_data import write_with_odd_rows
 from watchtide.sources.scratch import SHARED_FOLDER_SETTING
 from watchtide.sources.store import Store
 
+# These only cut the fixed cost of each job, which is nearly all of its time on a few rows.
+SMALL_DATA_SETTINGS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,11 +31,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.sql.leafNodeDefaultParallelism", "2")
-        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SMALL_DATA_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
