@@ -48,7 +48,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``: the least node that chains of links ``a`` < ``b`` connect it with.
+    """Add to each ``node`` its ``component``: the least node that chains of links ``a`` < ``b`` connect it with.
 
     Links are rewired until every component is a star, by alternating large-star and small-star steps (Kiveris
     et al., 2014). That takes a logarithmic number of steps even for long chains, and never adds links.
@@ -58,7 +58,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         rewired, step = materialize_measured(_small_star(_large_star(links)), moved=F.count_if("moved"))
         links, unsettled = rewired.drop("moved"), step["moved"] > 0
     roots = links.selectExpr("b AS node", "a AS root")
-    return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
+    return nodes.join(roots, "node", "left").select(*nodes.columns, F.coalesce("root", "node").alias("component"))
 
 
 def _describe_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:

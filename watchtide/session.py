@@ -1,6 +1,6 @@
 """The Spark session of the command line, and helpers for running several actions in one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -32,12 +32,29 @@ def open_session(app_name: str = "watchtide") -> SparkSession:
     """A session with the recommended settings, wherever the deployment has not chosen its own."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
     local = LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for key, value in (RECOMMENDED_SETTINGS | (local if is_local(spark) else {})).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    set_defaults(spark, RECOMMENDED_SETTINGS | (local if is_local(spark) else {}))
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the deployment has not chosen a value, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_defaults``, for the length of a block."""
+    applied = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

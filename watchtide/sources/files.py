@@ -94,11 +94,15 @@ class Folder:
 
     def write_text(self, relative: str, text: str) -> None:
         """Write a new, small UTF-8 file. It appears whole or not at all."""
+        self.write_bytes(relative, text.encode())
+
+    def write_bytes(self, relative: str, content: bytes) -> None:
+        """Write a new, small file. It appears whole or not at all."""
         parent, slash, _ = relative.rpartition("/")
         draft = f"{parent}{slash}_{fresh_name('draft')}"
         stream = self._fs.create(self._resolve(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, relative)
