@@ -18,6 +18,7 @@ from watchtide.models.periods import WEEK
 from watchtide.models.recommender import Recommender, first_visits
 from watchtide.models.returning import ReturnModel
 from watchtide.models.segments import SHARES, SegmentModel, interaction_shares
+from watchtide.models.sequences import nearby_videos
 from watchtide.models.view_outcomes import LIKED, SECONDS_WATCHED, ViewOutcomeModel
 from watchtide.plans import predictions
 from watchtide.plans.timeline import AS_OF, HELD_OUT_DAYS, first_of_last
@@ -107,6 +108,32 @@ def test_one_flooded_hour_hardly_moves_the_forecast(spark, medium_dir):
     assert flooded == pytest.approx(usual, rel=0.02)
 
 
+def test_the_oldest_days_have_a_say_in_the_forecast(spark):
+    recent, oldest = ([event(-day * DAY - n * 600) for day in days for n in range(144)] for days in (range(7), [50]))
+    short, long = (
+        table(TrafficModel.fit(frame(spark, rows), NOON).predict(action_hours(spark, NOON, NOON + WEEK))).prediction
+        for rows in (recent, recent + oldest * 3)
+    )
+    assert long.sum() < 0.95 * short.sum()
+
+
+def test_nearby_videos_are_found_across_slots_and_midnight(spark):
+    rng = random.Random(2)
+    times = sorted(11 * 3600 + rng.randrange(rng.choice([900, 9000])) for _ in range(80))
+    visits = frame(spark, [event(second, video=f"v{n:02}") for n, second in enumerate(times)])
+    expected = [(f"v{a:02}", f"v{b:02}", 1) for a in range(80) for b in range(80) if 0 < abs(a - b) <= 3]
+    assert sorted(tuples(nearby_videos(visits, 3))) == expected
+
+
+def test_a_machine_stands_out_among_accounts_that_all_have_few_events(spark):
+    rng = random.Random(3)
+    people = [event(rng.randrange(3000), f"u{user}", f"v{rng.randrange(50)}") for user in range(40) for _ in range(6)]
+    signals = account_signals(frame(spark, people + [event(second, "machine") for second in range(15)]))
+    first, second = AutomationModel.fit(signals).predict(signals).orderBy("score", ascending=False).take(2)
+    assert first.user_id == "machine"
+    assert first.score > 3 * second.score
+
+
 def test_planted_effects_of_videos_and_users_carry_over_to_new_pairs(spark):
     def planted(user: int, video: int) -> int:
         return (1 + user % 2) * (20 + 30 * (video % 3))

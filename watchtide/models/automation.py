@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.functions.measures import is_view, known
@@ -67,9 +67,13 @@ class AutomationModel:
 
     @classmethod
     def fit(cls, signals: DataFrame) -> Self:
-        """Learn what is usual from the ``account_signals`` of the accounts with enough events to judge."""
-        quantiles = [F.percentile_approx(name, [0.1, 0.5, 0.9]).alias(name) for name in SIGNALS]
-        deciles = signals.where(F.col("events") >= EVIDENCE_EVENTS).agg(*quantiles).first().asDict()
+        """Learn what is usual from the ``account_signals`` of all accounts, each weighted by its evidence.
+
+        Signals are rounded to thousandths, so each quantile comes from a histogram of a bounded size.
+        """
+        weight = F.ceil(1000 * _evidence() ** 2)
+        quantiles = [F.percentile(F.round(name, 3), [0.1, 0.5, 0.9], weight).alias(name) for name in SIGNALS]
+        deciles = signals.agg(*quantiles).first().asDict()
         spreads = {name: values for name, values in deciles.items() if values}
         return cls(
             {
@@ -87,8 +91,7 @@ class AutomationModel:
             name: F.greatest(F.lit(0.0), (F.col(name) - usual) / spread)
             for name, (usual, spread) in self.norms.items()
         }
-        evidence = F.col("events") / (F.col("events") + EVIDENCE_EVENTS)
-        score = evidence * F.sqrt(sum((value**2 for value in excess.values()), F.lit(0.0)))
+        score = _evidence() * F.sqrt(sum((value**2 for value in excess.values()), F.lit(0.0)))
         ranked = [F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items()]
         strongest = F.array_max(F.array(*ranked))["name"] if ranked else F.lit(None).cast("string")
         return signals.withColumn("score", score).withColumns(
@@ -103,3 +106,7 @@ class AutomationModel:
     def load(cls, location: str) -> Self:
         """Read a saved model."""
         return cls(**load_parameters(location))
+
+
+def _evidence() -> Column:
+    return F.col("events") / (F.col("events") + EVIDENCE_EVENTS)

@@ -12,13 +12,16 @@ from watchtide.models.linear import LinearModel, fit_linear, with_prediction
 from watchtide.models.parameters import load_parameters, save_parameters
 from watchtide.operators.rollups import with_hour
 from watchtide.schema import ACTIONS
-from watchtide.sources.scratch import materialize_measured
+from watchtide.sources.scratch import materialize
 
-HISTORY = timedelta(weeks=4)
+# An hour with more than this many times its usual events is taken for an incident, and weighs less.
 SPIKE_FACTOR = 5
 
-# In a shorter history, growth cannot be told from the weekly rhythm.
-LEAST_HISTORY_FOR_TREND = timedelta(weeks=2)
+# Over this many weeks the trend levels off and examples lose half their weight, so no distant day has a long lever.
+TREND_WEEKS = 26
+
+# The penalty on the trend: every example is also shown as if it were a week later, with this part of its weight.
+TREND_PENALTY = 0.01
 
 # Each factor is an expression and its values, all but the first of which get an indicator.
 _FACTORS = {
@@ -40,14 +43,15 @@ class TrafficModel:
     regression: LinearModel
 
     @classmethod
-    def fit(cls, events: DataFrame, now: datetime, history: timedelta = HISTORY) -> Self:
-        """Learn from the events of the period before ``now``, a full hour, from the first of them on."""
-        counts, seen = materialize_measured(hourly_counts(events, now - history, now), first=F.min("hour"))
-        first = seen["first"] or now
-        hours = with_counts(action_hours(events.sparkSession, first, now), counts)
-        labelled = hours.withColumn("label", _without_spikes())
-        examples = _with_features(labelled, now, trend=now - first >= LEAST_HISTORY_FOR_TREND)
-        return cls(now, fit_linear(examples, len(_INDICATORS) + 1, "poisson", (0, 1)))
+    def fit(cls, events: DataFrame, now: datetime) -> Self:
+        """Learn from all events before ``now``, a full hour. Silent hours count on the days that have any event."""
+        counts = materialize(hourly_counts(events, datetime.min, now))
+        hours = with_counts(_weighted_hours(counts, now), counts)
+        trust = _ordinariness() / (1 + (_weeks_from(now) / TREND_WEEKS) ** 2)
+        weighted = hours.withColumns({"label": F.col("events"), "weight": F.col("weight") * trust})
+        twins = f"stack(2, hour, weight, hour + INTERVAL 7 DAYS, weight * {TREND_PENALTY}D) AS (hour, weight)"
+        examples = _with_features(weighted.selectExpr("action", "label", twins), now)
+        return cls(now, fit_linear(examples, len(_INDICATORS) + 1, "poisson", (0, 1), weight="weight"))
 
     def predict(self, hours: DataFrame) -> DataFrame:
         """Rows of ``action`` and ``hour`` with the ``prediction`` of their number of events."""
@@ -85,12 +89,33 @@ def with_counts(hours: DataFrame, counts: DataFrame) -> DataFrame:
     return hours.join(counts, ["action", "hour"], "left").fillna({"events": 0})
 
 
-def _without_spikes() -> Column:
-    """Each hour's events, held down to a multiple of what is usual then, so that an incident is not learned."""
-    usual = F.median("events").over(Window.partitionBy("action", F.hour("hour")))
-    return F.least("events", SPIKE_FACTOR * (usual + 1))
+def _weighted_hours(counts: DataFrame, now: datetime) -> DataFrame:
+    """Every action with each hour before ``now`` of the days with events, and the ``weight`` of its day.
+
+    A day with a small part of a typical day's events, such as one that only wrong clocks name, weighs next to
+    nothing. After a day without any, the record starts at the first hour that has one.
+    """
+    day, in_order = F.col("hour").cast("date").alias("day"), Window.orderBy("day")
+    days = counts.groupBy(day).agg(F.sum("events").alias("events"), F.count("*").alias("cells"), F.min("hour"))
+    typical = days.select(F.percentile("events", 0.5, F.col("cells"))).scalar()
+    resumes = F.datediff("day", F.lag("day").over(in_order)) == 1
+    first = F.when(resumes, F.col("day").cast("timestamp_ntz")).otherwise(F.col("min(hour)"))
+    days = days.select(first.alias("first"), (F.least(4 * F.col("events") / typical, F.lit(1.0)) ** 4).alias("weight"))
+    hours = days.selectExpr("first", "weight", "explode(sequence(0, 23 - hour(first))) AS later")
+    hours = hours.withColumn("hour", F.col("first") + F.make_dt_interval(hours=F.col("later")))
+    return hours.where(F.col("hour") < moment(now)).withColumn("action", F.explode(F.lit(list(ACTIONS))))
+
+
+def _ordinariness() -> Column:
+    """A weight that is 1 for an ordinary hour and falls quickly for a spike, so that an incident is not learned."""
+    limit = SPIKE_FACTOR * (F.median("events").over(Window.partitionBy("action", F.hour("hour"))) + 1)
+    return (limit / F.greatest("events", limit)) ** 2
+
+
+def _weeks_from(origin: datetime) -> Column:
+    return seconds_between(moment(origin), F.col("hour")) / (7 * DAY)
 
 
-def _with_features(hours: DataFrame, origin: datetime, trend: bool = True) -> DataFrame:
-    weeks = seconds_between(moment(origin), F.col("hour")) / (7 * DAY) if trend else F.lit(0.0)
-    return hours.withColumn("features", F.array(weeks, *map(F.expr, _INDICATORS)))
+def _with_features(hours: DataFrame, origin: datetime) -> DataFrame:
+    trend = F.tanh(_weeks_from(origin) / TREND_WEEKS)
+    return hours.withColumn("features", F.array(trend, *map(F.expr, _INDICATORS)))

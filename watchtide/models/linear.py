@@ -13,8 +13,10 @@ RIDGE_PENALTY = 1e-4
 PRIOR_WEIGHT = 0.01
 
 
-def fit_linear(examples: DataFrame, width: int, family: str, prior_labels: tuple[float, float]) -> LinearModel:
-    """Fit ``label`` from ``width`` features.
+def fit_linear(
+    examples: DataFrame, width: int, family: str, prior_labels: tuple[float, float], weight: str = "1D"
+) -> LinearModel:
+    """Fit ``label`` from ``width`` features, with a SQL expression for the weight of each example.
 
     The two prior labels enter as examples of very little weight whose features are all 0. They keep the model
     defined where the history is empty or shows a single outcome.
@@ -23,7 +25,8 @@ def fit_linear(examples: DataFrame, width: int, family: str, prior_labels: tuple
     prior = examples.sparkSession.range(0, 1, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), width), F.explode(labels), F.lit(PRIOR_WEIGHT)
     )
-    rows = materialize(examples.selectExpr("features", "CAST(label AS DOUBLE) AS label", "1D AS weight").union(prior))
+    examples = examples.selectExpr("features", "CAST(label AS DOUBLE) AS label", f"{weight} AS weight")
+    rows = materialize(examples.union(prior))
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-3)
     return regression.fit(_vectorized(rows))
 

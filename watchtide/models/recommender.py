@@ -3,56 +3,68 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtide.functions.measures import known
 from watchtide.models.sequences import nearby_videos
 from watchtide.operators.ordered import top_per_group, with_overall_rank
+from watchtide.operators.skew import as_lookup
 from watchtide.sources.scratch import materialize
 
-# Added to a video's audience, so that a handful of users cannot make a neighbour look certain.
-AUDIENCE_PRIOR = 5
+# Added to a video's audience and taken off each count, so that a handful of users cannot make a neighbour look certain.
+AUDIENCE_PRIOR, COUNT_DISCOUNT = 30, 0.9
 
+_LEAST_AFFINITY = 2.0**-40
 _RANKS_PER_ROW = 1000
 
 
 def first_visits(events: DataFrame) -> DataFrame:
     """When each user first did anything with each video: the history that the recommender works from."""
     visits = events.where(known("user_id", "content_id")).groupBy("user_id", "content_id")
-    return materialize(visits.agg(*(F.min(name).alias(name) for name in ("event_date", "timestamp"))))
+    return materialize(visits.agg(F.min("timestamp").alias("timestamp")))
 
 
 @dataclass(frozen=True)
 class Recommender:
     """Item-to-item collaborative filtering, with the most popular videos to fall back on.
 
-    A user is scored only against the neighbours of their own videos, never against the whole catalogue.
+    A video's score for a user is its greatest affinity to one of their own videos. All observed affinities count.
     """
 
     neighbours: DataFrame
     popularity: DataFrame
 
     @classmethod
-    def fit(cls, history: DataFrame, neighbours: int = 20, reach: int = 5) -> Self:
-        """Learn each video's closest neighbours: those that most of its users came to just before or after."""
+    def fit(cls, history: DataFrame, reach: int = 5) -> Self:
+        """Learn affinities: the part of a video's users who came to another within ``reach`` steps of it."""
         audiences = history.groupBy("content_id").agg(F.count("*").alias("users"))
         popularity = materialize(with_overall_rank(audiences, "users", "content_id"))
-        order = [F.desc("count"), "neighbour"]
-        closest = top_per_group(nearby_videos(history, reach), ["content_id"], order, neighbours)
-        affinity = (F.col("count") / (F.col("users") + AUDIENCE_PRIOR)).alias("affinity")
-        affinities = closest.join(popularity, "content_id").select("content_id", "neighbour", affinity)
-        return cls(materialize(affinities), popularity)
+        affinity = ((F.col("count") - COUNT_DISCOUNT) / (F.col("users") + AUDIENCE_PRIOR)).alias("affinity")
+        pairs = nearby_videos(history, reach).join(popularity, "content_id")
+        return cls(materialize(pairs.select("content_id", "neighbour", affinity)), popularity)
 
     def recommend(self, history: DataFrame, k: int = 10) -> DataFrame:
-        """For every user in the history, the ``k`` best videos that are not in theirs, or all if fewer."""
+        """For every user in the history, the ``k`` best videos that are not in theirs, or all if fewer.
+
+        A draft from each video's closest neighbours sets a bar for each user. Only the affinities that reach it can
+        change the list, so the many weak neighbours of a popular video are not joined with all its users.
+        """
         keys = ["user_id", "content_id"]
 
         def best_unseen(scored: DataFrame) -> DataFrame:
             return top_per_group(scored.join(history, keys, "anti"), ["user_id"], [F.desc("score"), "content_id"], k)
 
-        related = history.join(self.neighbours, "content_id").groupBy("user_id", "neighbour").agg(F.sum("affinity"))
-        personal = materialize(best_unseen(related.toDF(*keys, "score")).drop("position"))
+        def best_of(related: DataFrame) -> DataFrame:
+            return best_unseen(related.groupBy("user_id", "neighbour").agg(F.max("affinity")).toDF(*keys, "score"))
+
+        closest = top_per_group(self.neighbours, ["content_id"], [F.desc("affinity"), "neighbour"], 2 * k)
+        draft = best_of(history.join(as_lookup(closest), "content_id"))
+        bars = materialize(draft.where(F.col("position") == k).selectExpr("user_id", "score AS bar"))
+        bar = F.coalesce("bar", F.lit(_LEAST_AFFINITY))
+        reaching = history.join(bars, "user_id", "left").withColumn("band", F.explode(F.sequence(F.lit(0), _band(bar))))
+        related = reaching.join(self.neighbours.withColumn("band", _band(F.col("affinity"))), ["content_id", "band"])
+        personal = materialize(best_of(related.where(F.col("affinity") >= bar)).drop("position"))
         scored = personal.unionByName(self._popular_for_short_lists(history, personal, k))
         lists = best_unseen(scored.groupBy(*keys).agg(F.max("score").alias("score")))
         return lists.select("user_id", "position", "content_id", "score")
@@ -84,3 +96,8 @@ class Recommender:
             .join(self.popularity, "rank")
             .selectExpr("user_id", "content_id", "1 / rank - 1 AS score")
         )
+
+
+def _band(affinity: Column) -> Column:
+    """How often 1 can be halved before it falls below an affinity."""
+    return F.floor(-F.log2(affinity))

@@ -11,10 +11,10 @@ from watchtide.functions.measures import known
 from watchtide.models.linear import LinearModel, fit_linear, with_prediction
 from watchtide.models.periods import WEEK, before, week_from
 
-# Recency, tenure, regularity and volume. Ages are capped, so that a wrong clock cannot dominate a user.
+# Recency, tenure, regularity and volume. Ages level off, so that a wrong clock cannot dominate a user.
 _FEATURES = (
-    "ln(least(min(age), 28))",
-    "ln(least(max(age), 21))",
+    "ln(tanh(min(age) / 28))",
+    "ln(tanh(max(age) / 21))",
     "ln(1 + count_if(age <= 3))",
     "ln(1 + count_if(age <= 7))",
     "ln(1 + count_if(age <= 21))",

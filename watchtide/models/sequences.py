@@ -3,21 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtide.operators.ordered import grouped_by
+from watchtide.functions.times import epoch_seconds
+from watchtide.operators.ordered import SLOT_SECS, grouped_by, slot_of
 
 
 def nearby_videos(visits: DataFrame, reach: int) -> DataFrame:
     """For each ``content_id`` and ``neighbour``, the ``count`` of times they were at most ``reach`` steps apart.
 
-    ``visits`` has at most one row per user, ``event_date`` and video, with its ``timestamp``. Each row is paired
-    with a fixed number of later ones of its user and day, so the work grows in line with the input.
+    ``visits`` has distinct rows of ``user_id``, ``content_id`` and ``timestamp``. Each is paired with a fixed number
+    of its user's later ones, so the work grows in line with the input. A user's visits are sorted in slots of ten
+    minutes, and only those near the edges of a slot meet the other slots'.
     """
-    in_order = grouped_by("user_id", "event_date").orderBy("timestamp", "content_id")
-    following = F.array(*(F.lead("content_id", step).over(in_order) for step in range(1, reach + 1)))
+    order, steps = ("timestamp", "content_id"), range(1, reach + 1)
+    in_slot, across_slots = grouped_by("user_id", "slot").orderBy(*order), grouped_by("user_id").orderBy(*order)
+    slotted = visits.withColumn("slot", slot_of(epoch_seconds("timestamp"), SLOT_SECS)).withColumns(
+        {
+            "following": F.array(*(F.lead("content_id", step).over(in_slot) for step in steps)),
+            "at_edge": F.isnull(F.lag("slot", reach).over(in_slot)) | F.isnull(F.lead("slot", reach).over(in_slot)),
+        }
+    )
+    later = [F.lead(F.struct("slot", "content_id"), step).over(across_slots) for step in steps]
+    in_later_slots = F.array(*(F.when(visit["slot"] > F.col("slot"), visit["content_id"]) for visit in later))
     return (
-        visits.select(F.col("content_id").alias("earlier"), following.alias("following"))
-        .select("earlier", F.explode("following").alias("later"))
-        .where(F.isnotnull("later"))
+        slotted.select("content_id", "following")
+        .union(slotted.where("at_edge").select("content_id", in_later_slots))
+        .selectExpr("content_id AS earlier", "explode(following) AS later")
+        .where("later != earlier")
         .selectExpr("stack(2, earlier, later, later, earlier) AS (content_id, neighbour)")
         .groupBy("content_id", "neighbour")
         .count()

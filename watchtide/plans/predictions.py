@@ -12,14 +12,17 @@ from watchtide.models.returning import ReturnModel, with_returned
 from watchtide.models.segments import SegmentModel, interaction_shares
 from watchtide.models.view_outcomes import LIKED, SECONDS_WATCHED, Outcome, ViewOutcomeModel
 from watchtide.plans.timeline import AS_OF, HELD_OUT_DAYS, first_of_last
-from watchtide.sources.dataset import user_events
+from watchtide.sources.dataset import user_events, user_events_since
 from watchtide.sources.scratch import materialize, new_workspace
 
 
-def recommend_content(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Ten unseen videos for every user, learned from the time before the last week."""
+def recommend_content(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, reach: int = 5) -> DataFrame:
+    """Ten unseen videos for every user, learned from the time before the last week.
+
+    Two videos are related when a user comes to them within ``reach`` steps of each other.
+    """
     history = first_visits(before(user_events(spark, data_dir), first_of_last(HELD_OUT_DAYS, as_of)))
-    model = Recommender.fit(history)
+    model = Recommender.fit(history, reach)
     model.save(new_workspace(spark, "recommender"))
     return model.recommend(history)
 
@@ -58,7 +61,8 @@ def forecast_hourly_events(spark: SparkSession, data_dir: str, as_of: datetime =
     events, start = user_events(spark, data_dir), datetime.combine(first_of_last(HELD_OUT_DAYS, as_of), time())
     model = forecast.TrafficModel.fit(events, start)
     predicted = model.predict(forecast.action_hours(spark, start, start + WEEK))
-    compared = forecast.with_counts(predicted, forecast.hourly_counts(events, start, start + WEEK))
+    actual = forecast.hourly_counts(user_events_since(spark, data_dir, start.date()), start, start + WEEK)
+    compared = forecast.with_counts(predicted, actual)
     return compared.selectExpr("action", "hour", "events AS actual_events", "prediction AS predicted_events")
 
 
@@ -70,10 +74,13 @@ def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(signals)
 
 
-def content_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a vector for every video from the order of viewing, and store them as a table."""
+def content_embeddings(spark: SparkSession, data_dir: str, reach: int = 3) -> DataFrame:
+    """Learn a vector for every video from the order of viewing, and store them as a table.
+
+    A video's context is the ``reach`` videos that a user watches before it and after it.
+    """
     location = new_workspace(spark, "embeddings")
-    embeddings.content_embeddings(user_events(spark, data_dir)).write.parquet(location)
+    embeddings.content_embeddings(user_events(spark, data_dir), reach=reach).write.parquet(location)
     return spark.read.parquet(location)
 
 
