@@ -32,6 +32,19 @@ def test_large_sessions_give_the_same_result_without_being_paired_up(spark, tmp_
     assert_matches_sql(related.content_clusters(events, largest_paired=8), videos_sql.CONTENT_CLUSTERS, data_dir)
 
 
+def test_a_crawl_through_thousands_of_frequent_videos_adds_to_the_frequent_sets_only(spark):
+    videos = [f"v{number:04}" for number in range(3000)]
+    events = frame(spark, views_in([videos, videos[:3], *([video] for video in videos)]))
+    found = related.frequent_content_sets(events, min_support=0).select("content_ids", "sessions")
+    assert sorted(tuples(found)) == sorted((list(ids), 2) for size in (2, 3) for ids in combinations(videos[:3], size))
+
+
+def test_crawlers_of_a_large_catalogue_count_as_viewers_but_propose_no_pairs(spark):
+    videos = [f"v{number:05}" for number in range(20_000)]
+    viewers = [videos] * 3 + [videos[:2]] * 4 + [[video] for video in videos[2:]] * 4
+    assert tuples(related.similar_audiences(frame(spark, views_in(viewers)))) == [("v00000", "v00001", 7, 1.0)]
+
+
 def test_two_crawls_of_the_whole_catalogue_relate_every_video(spark):
     videos = [f"v{number:04}" for number in range(3000)]
     events = frame(spark, views_in([videos, videos]))
@@ -48,7 +61,7 @@ def test_prefix_filtering_misses_no_similar_pair(spark, threshold):
     rows = [(group, item) for item, held in groups.items() for group in held]
     overlaps = ((a, b, groups[a] & groups[b], groups[a] | groups[b]) for a, b in combinations(groups, 2))
     expected = [(a, b, len(both), len(both) / len(either)) for a, b, both, either in overlaps]
-    found = similar_pairs(frame(spark, rows, {"group": "bigint", "item": "string"}), threshold)
+    found = similar_pairs(frame(spark, rows, {"group": "bigint", "item": "string"}), threshold, widest_probed=20)
     assert_same_rows(tuples(found), [pair for pair in expected if pair[3] >= threshold])
 
 

@@ -1,8 +1,8 @@
 """What users do in sequence: funnels, next actions, bursts and the views behind interactions."""
 
-from itertools import pairwise
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.functions.measures import is_interaction, is_view, known
@@ -10,7 +10,7 @@ from watchtide.functions.times import HOUR, epoch_seconds, from_epoch_seconds, s
 from watchtide.operators.ordered import grouped_by, slot_of, with_previous
 from watchtide.operators.sessions import SESSION_GAP_SECS
 from watchtide.operators.skew import count_copies
-from watchtide.schema import ACTIONS, EVENTS, VIEW
+from watchtide.schema import ACTIONS, EVENTS
 from watchtide.sources.scratch import materialize
 
 USER_AND_VIDEO = ("user_id", "content_id")
@@ -20,21 +20,20 @@ FUNNEL_STEPS = dict(zip(ACTIONS, ("viewers", "likers", "sharers", "commenters"),
 def engagement_funnel(events: DataFrame) -> DataFrame:
     """Per video, the users who viewed it, then liked it, then shared it, then commented on it.
 
-    A user's views of a video are first reduced to the earliest, and their other actions to one per second.
+    Each step is the earliest time of its action from the step before on, so no user's events are ever sorted.
     """
     time = F.col("timestamp")
-    steps = (
-        events.where(known(*USER_AND_VIDEO) & F.col("action").isin(*ACTIONS))
-        .groupBy(*USER_AND_VIDEO, "action", F.when(~is_view(), time).alias("_time"))
-        .agg(F.min(time).alias("timestamp"))
-    )
-    pair = Window.partitionBy(*USER_AND_VIDEO)
-    steps = steps.withColumn(f"{VIEW}_at", F.min(F.when(is_view(), time)).over(pair))
-    for earlier, action in pairwise(ACTIONS):
-        in_order = (F.col("action") == action) & (time >= F.col(f"{earlier}_at"))
-        steps = steps.withColumn(f"{action}_at", F.min(F.when(in_order, time)).over(pair))
-    reached = [F.count(f"{action}_at").alias(name) for action, name in FUNNEL_STEPS.items()]
-    return steps.where(is_view()).groupBy("content_id").agg(*reached)
+    relevant = events.where(known(*USER_AND_VIDEO) & F.col("action").isin(*ACTIONS))
+    distinct = relevant.groupBy(*USER_AND_VIDEO, "action", F.when(~is_view(), time).alias("_time"))
+    steps = materialize(distinct.agg(F.min(time).alias("timestamp")).drop("_time"))
+    reached = [steps.where(is_view())]
+    for action in ACTIONS[1:]:
+        earlier = reached[-1].select(*USER_AND_VIDEO, time.alias("since"))
+        later = steps.where(F.col("action") == action).join(earlier, list(USER_AND_VIDEO)).where("timestamp >= since")
+        firsts = later.groupBy(F.struct(*USER_AND_VIDEO, "action").alias("key")).agg(F.min(time).alias("timestamp"))
+        reached.append(firsts.select("key.*", "timestamp"))
+    counts = [F.count_if(F.col("action") == action).alias(name) for action, name in FUNNEL_STEPS.items()]
+    return reduce(DataFrame.union, reached).groupBy("content_id").agg(*counts)
 
 
 def action_transitions(events: DataFrame, max_gap_secs: int = SESSION_GAP_SECS) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The input is one row for each distinct ``group`` and ``item``. An item's ``size`` is its number of groups, and
 the result has pairs ``a`` < ``b`` with their ``shared`` groups and Jaccard ``similarity``. A group of n items
-holds n² pairs, so both operators find their result without listing the pairs of a large group.
+holds n² pairs, so a large group is mostly consulted about pairs that small ones have proposed. Its own pairs are
+gone through only where large groups alone could make them qualify.
 """
 
 import math
@@ -34,10 +35,21 @@ def pairs_in(baskets: DataFrame) -> DataFrame:
     return (
         baskets.selectExpr("*", "posexplode(items) AS (_index, a)")
         .selectExpr("*", "explode(slice(items, _index + 2, size(items))) AS b")
-        .drop("_index")
+        .drop("_index", "items")
     )
 
 
+def groups_holding(pairs: DataFrame, memberships: DataFrame, largest_paired: int = LARGEST_PAIRED_GROUP) -> DataFrame:
+    """Each of these pairs ``a``, ``b`` with every ``group`` that holds it. Large groups are looked up, not paired."""
+    pairs = pairs.select("a", "b")
+    memberships = materialize(memberships.join(pairs.selectExpr("stack(2, a, b) AS item"), "item", "semi"))
+    large = materialize(memberships.groupBy("group").count().where(F.col("count") > largest_paired))
+    paired = pairs_in(_baskets(memberships.join(large, "group", "anti"))).join(pairs, ["a", "b"], "semi")
+    in_large = memberships.join(large, "group", "semi")
+    probes = pairs.join(in_large.selectExpr("item AS a", "group"), "a")
+    return paired.unionByName(probes.join(in_large.selectExpr("item AS b", "group"), ["b", "group"], "semi"))
+
+
 def overlapping_pairs(
     memberships: DataFrame, min_shared: int, chooser: Chooser, largest_paired: int = LARGEST_PAIRED_GROUP
 ) -> DataFrame:
@@ -53,8 +65,7 @@ def overlapping_pairs(
         too_large.withColumn("number", F.monotonically_increasing_id()), groups=F.count("*"), rows=F.sum("count")
     )
     in_small = memberships.join(large_groups, "group", "anti") if large["groups"] else memberships
-    baskets = in_small.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    pairs = pairs_in(baskets).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    pairs = pairs_in(_baskets(in_small)).groupBy("a", "b").agg(F.count("*").alias("shared"))
     if large["groups"]:
         in_large = materialize(memberships.join(large_groups, "group").selectExpr("number AS group", "item"))
         pairs = _add_shared_groups(materialize(pairs), in_large)
@@ -65,39 +76,46 @@ def overlapping_pairs(
     return _with_similarity(_with_sizes(pairs.where(F.col("shared") >= min_shared), sizes))
 
 
-def similar_pairs(memberships: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
+def similar_pairs(
+    memberships: DataFrame, min_similarity: float, min_size: int = 1, widest_probed: int = LARGEST_PAIRED_GROUP
+) -> DataFrame:
     """All pairs of items of at least ``min_size`` whose similarity reaches a threshold above 0.
 
     This is prefix filtering (Bayardo et al., 2007; Wang et al., 2012). A pair that needs an overlap of t must
     share t - s groups outside each item's s largest. Candidates are therefore sought in the smaller groups
-    only, and those that meet there often enough are counted in full.
+    only, and those that meet there often enough are counted in full. s covers all of an item's very large groups,
+    such as crawlers, unless they are t or more.
     """
     memberships = materialize(memberships)
     breadths = as_lookup(memberships.groupBy("group").agg(F.count("*").alias("breadth")))
     rows = materialize(memberships.join(item_sizes(memberships, min_size), "item").join(breadths, "group"))
-    # `rest` is the number of an item's groups that are at least as large as this one.
+    # `rest` is the number of an item's groups that are at least as large as this one, `wide` that of its very large.
     places = cumulative_histogram(rows, ["item"], "breadth").selectExpr(
-        "item", "breadth", "total - at_or_below + count AS rest"
+        "item",
+        "breadth",
+        "total - at_or_below + count AS rest",
+        f"sum(if(breadth > {widest_probed}, count, 0)) OVER (PARTITION BY item) AS wide",
     )
 
-    def unprobed(overlap: Column) -> Column:
-        return F.floor(UNPROBED_SHARE * _ceiling(overlap))
+    def unprobed(overlap: Column, wide: Column) -> Column:
+        return F.greatest(F.floor(UNPROBED_SHARE * _ceiling(overlap)), F.least(wide, _ceiling(overlap) - 1))
 
-    size, size_a, size_b = F.col("size"), F.col("size_a"), F.col("size_b")
+    size, size_a, size_b, wide = F.col("size"), F.col("size_a"), F.col("size_b"), F.col("wide")
     overlap_per_member = min_similarity / (1 + min_similarity)
     needed = overlap_per_member * (size_a + size_b)
-    prefixes = rows.join(places, ["item", "breadth"]).where(F.col("rest") > unprobed(min_similarity * size))
-    prefixes = materialize(prefixes.drop("breadth"))
-    smaller = prefixes.where(F.col("rest") > unprobed(2 * overlap_per_member * size))
+    prefixes = rows.join(places, ["item", "breadth"]).where(F.col("rest") > unprobed(min_similarity * size, wide))
+    prefixes = materialize(prefixes.select("group", "item", "size", "rest", "wide"))
+    smaller = prefixes.where(F.col("rest") > unprobed(2 * overlap_per_member * size, wide))
     candidates = (
-        smaller.selectExpr("group", "item AS probe", "size AS size_a", "rest AS rest_a")
-        .join(prefixes.selectExpr("group", "item AS other", "size AS size_b", "rest AS rest_b"), "group")
+        smaller.toDF("group", "probe", "size_a", "rest_a", "wide_a")
+        .join(prefixes.toDF("group", "other", "size_b", "rest_b", "wide_b"), "group")
         .where("size_a < size_b OR (size_a = size_b AND probe < other)")
-        .where((size_a >= _ceiling(needed)) & (F.least("rest_a", "rest_b") > unprobed(needed)))
-        .groupBy("probe", "other", "size_a", "size_b")
+        .withColumn("unprobed", unprobed(needed, F.greatest("wide_a", "wide_b")))
+        .where((size_a >= _ceiling(needed)) & (F.least("rest_a", "rest_b") > F.col("unprobed")))
+        .groupBy("probe", "other", "size_a", "size_b", "unprobed")
         .count()
-        .where(F.col("count") >= _ceiling(needed) - unprobed(needed))
-        .drop("count")
+        .where(F.col("count") >= _ceiling(needed) - F.col("unprobed"))
+        .drop("count", "unprobed")
     )
     counted = _count_shared(candidates, memberships).withColumns(
         {"a": F.least("probe", "other"), "b": F.greatest("probe", "other")}
@@ -105,6 +123,10 @@ def similar_pairs(memberships: DataFrame, min_similarity: float, min_size: int =
     return _with_similarity(counted).where(F.col("similarity") >= min_similarity)
 
 
+def _baskets(memberships: DataFrame) -> DataFrame:
+    return memberships.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
 def _ceiling(value: Column) -> Column:
     """The next whole number, where a rounding error must not push a whole number up."""
     return F.ceil(value - 1e-6)

@@ -14,9 +14,9 @@ from watchtide.operators.graph import connected_components, pagerank
 from watchtide.operators.ordered import top_per_group, with_previous
 from watchtide.operators.overlap import (
     LARGEST_PAIRED_GROUP,
+    groups_holding,
     item_sizes,
     overlapping_pairs,
-    pairs_in,
     similar_pairs,
 )
 from watchtide.operators.sessions import SESSION_KEY, session_views
@@ -63,34 +63,18 @@ def similar_audiences(events: DataFrame, min_similarity: float = 0.3, min_viewer
 def frequent_content_sets(events: DataFrame, min_support: float = 0.001, min_sessions: int = 2) -> DataFrame:
     """The pairs and triples of videos that occur together in at least ``min_support`` of all sessions.
 
-    Sets grow level by level, as in Apriori. Sessions are first cut down to the frequent videos, whose number
-    is at most the mean session size divided by the support, however large the data or any one session. A
-    triple is counted only if its three pairs are frequent.
+    Sets grow level by level, as in Apriori. Only frequent videos are paired, and a triple is counted only where
+    two frequent pairs meet in a session. All rows are narrow, and a large session is never held as one list.
     """
     memberships = _session_videos(events)
     all_sessions = memberships.select("group").distinct().count()
     needed = max(min_sessions, math.ceil(Fraction(str(min_support)) * all_sessions))
-    baskets = materialize(
-        memberships.join(item_sizes(memberships, needed), "item", "semi")
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where("size(items) > 1")
-        .drop("group")
-    )
-
-    def frequent(occurrences: DataFrame, *items: str) -> DataFrame:
-        return occurrences.groupBy(*items).count().where(F.col("count") >= needed)
-
-    pairs = materialize(frequent(pairs_in(baskets), "a", "b"))
-    thirds = materialize(
-        pairs.join(pairs.selectExpr("a AS b", "b AS c"), "b")
-        .join(pairs.selectExpr("a", "b AS c"), ["a", "c"], "semi")
-        .groupBy("a", "b")
-        .agg(F.collect_list("c").alias("thirds"))
-    )
-    extended = pairs_in(baskets.where("size(items) > 2")).join(thirds, ["a", "b"])
-    triples = frequent(extended.withColumn("c", F.explode(F.array_intersect("thirds", "items"))), "a", "b", "c")
-    sets = pairs.selectExpr("array(a, b) AS ids", "count").union(triples.selectExpr("array(a, b, c)", "count"))
+    memberships = materialize(memberships.join(item_sizes(memberships, needed), "item", "semi"))
+    pairs = materialize(overlapping_pairs(memberships, needed, tile_scan.everything()))
+    held = materialize(groups_holding(pairs, memberships))
+    chains = held.join(held.selectExpr("group", "a AS b", "b AS c"), ["group", "b"]).groupBy("a", "b", "c").count()
+    triples = chains.where(F.col("count") >= needed)
+    sets = triples.selectExpr("array(a, b, c) AS ids", "count").union(pairs.selectExpr("array(a, b)", "shared"))
     return sets.selectExpr(
         "ids AS content_ids", "size(ids) AS set_size", "count AS sessions", f"count / {all_sessions} AS support"
     )

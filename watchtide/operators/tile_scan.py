@@ -34,6 +34,11 @@ def most_similar(k: int) -> Chooser:
     return lambda items: choose
 
 
+def everything() -> Chooser:
+    """Keep all partners."""
+    return lambda items: lambda partners, shared, similarity: np.arange(len(partners))
+
+
 def connecting(min_similarity: float) -> Chooser:
     """Of the partners that are similar enough, keep one for each set that earlier probes have connected."""
 
