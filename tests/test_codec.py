@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.support import bag, event, frame, messages_frame, plan_of, tuples
 from watchtide.functions.times import as_utc
 from watchtide.operators import codec
+from watchtide.operators.audits import message_schema_drift
 from watchtide.plans import storage
 from watchtide.schema import EVENT_FIELDS, TEXT_FIELDS
 from watchtide.sources.dataset import event_messages, user_events
@@ -108,6 +109,26 @@ def test_fields_default_and_keep_their_text(spark):
     assert decode(spark, [text]) == [expected]
 
 
+def test_numbers_in_text_fields_stay_as_they_are_written(spark):
+    numbers = ["1.50", "1e3", "12345678.5", "-0", "1e400", "0.1234567890123456789", "-7E-2"]
+    rest = '"content_id": {"user_id": 2}, "region": "\\"action\\": 1.50", "action": "5 stars"'
+    texts = [f'{{{TIME}, "user\\u005Fid" : {number}, {rest}}}' for number in numbers]
+    parsed = codec.parse_events(messages_frame(spark, texts)).select("user_id", "content_id", "region", "action")
+    assert set(tuples(parsed)) == {(number, '{"user_id":2}', '"action": 1.50', "5 stars") for number in numbers}
+
+
+def test_schema_drift_counts_the_last_kind_of_each_top_level_key(spark):
+    kinds = '"a": "7", "b": 1e400, "c": false, "d": null, "e": {"x": 1}, "\\u00e9": ["\\""], "": "null", "a": "{"'
+    texts = [f'{{"user_id": "u", {kinds}, "user_id": 5}}', " { } ", with_duration('"x"'), GOOD, *MALFORMED[:29]]
+    drift = {row[1:3]: row[3:] for row in tuples(message_schema_drift(messages_frame(spark, texts)).drop("first_seen"))}
+    unknown = {"a": "string", "b": "number", "c": "boolean", "d": "null", "e": "object", "é": "array", "": "string"}
+    known = {(field, "absent"): 4 for field in EVENT_FIELDS} | {("timestamp", "absent"): 2, ("timestamp", "string"): 2}
+    known |= {("user_id", "absent"): 3, ("user_id", "number"): 1}
+    known |= {("duration_seconds", "absent"): 3, ("duration_seconds", "string"): 1}
+    expected = {key: (True, n, n / 4) for key, n in known.items()} | dict.fromkeys(unknown.items(), (False, 1, 0.25))
+    assert drift == expected
+
+
 def test_randomly_damaged_messages_are_judged_as_python_judges_them(spark):
     rng = random.Random(3)
     whole = '{"user_id":"u","x":[1,{"y":null}],"action":7,'
@@ -155,4 +176,5 @@ def test_the_exported_history_parses_back_to_the_stored_events(spark, odd_dir):
 
 def test_filters_do_not_make_messages_be_parsed_again(spark, medium_dir):
     views = codec.parse_events(event_messages(spark, medium_dir)).where("action = 'view' AND user_id != ''")
-    assert plan_of(views).count("from_json(StructField(event_id") == 1
+    readings = re.findall(r"(THEN )?from_json\(StructField\(event_id", plan_of(views))
+    assert sorted(readings) == ["", "THEN "]

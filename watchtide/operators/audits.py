@@ -1,6 +1,6 @@
 """Checks on the health of the data: bad rows, lost messages, late arrivals and overcounts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,13 +46,14 @@ def event_quality_audit(events: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_topic(messages: DataFrame, events: DataFrame) -> DataFrame:
+def reconcile_topic(messages: DataFrame, events_covering: Callable[[list[str]], DataFrame]) -> DataFrame:
     """Per topic partition and hour of arrival, the messages that are rejected, stored or missing.
 
-    A message is stored if some row of ``events`` equals its event in all nine fields.
+    A message is stored if some stored event equals its own in all nine fields. ``events_covering`` reads at least
+    the events that happened on the given days, as ``EventTable.covering`` does.
     """
     keys = ["topic_partition", "append_hour"]
-    event, day = F.struct(*schema.EVENT_FIELDS), F.unix_date(F.col("event.timestamp").cast("date"))
+    event, day = F.struct(*schema.EVENT_FIELDS), F.col("event.timestamp").cast("date").cast("string")
     sent, extent = materialize_measured(
         codec.decode_messages(messages)
         .withColumn("append_hour", period_start("appended_at", HOUR))
@@ -60,7 +61,7 @@ def reconcile_topic(messages: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min("log_offset").alias("log_offset")),
         days=F.collect_set(day),
     )
-    same_days = events.select(event.alias("event")).where(day.isin(extent["days"]))
+    same_days = events_covering(extent["days"]).select(event.alias("event")).where(day.isin(extent["days"]))
     stored = possible_matches(same_days, sent, ["event"]).distinct()
     missing = F.isnotnull("event") & F.isnull("found")
     return (
@@ -76,6 +77,27 @@ def reconcile_topic(messages: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def message_schema_drift(messages: DataFrame) -> DataFrame:
+    """Per day of arrival, top-level key and kind of value: the messages that use it, since when, and their share.
+
+    Only messages that are one JSON object count. One that lacks a ``known`` field counts for it as 'absent'.
+    """
+    fields = F.lit(list(schema.EVENT_FIELDS))
+    used = codec.with_field_types(messages).withColumn(
+        "field", F.explode(F.array_union(fields, F.map_keys("field_types")))
+    )
+    kind = F.coalesce(F.col("field_types")[F.col("field")], F.lit("absent"))
+    kinds = used.groupBy(F.col("appended_at").cast("date").alias("append_date"), "field", kind.alias("json_type"))
+    counts = materialize(kinds.agg(F.count("*").alias("messages"), F.min("appended_at").alias("first_seen")))
+    totals = counts.where("field = 'event_id'").groupBy("append_date").agg(F.sum("messages").alias("total"))
+    return counts.join(totals, "append_date").select(
+        *counts.columns[:3],
+        F.array_contains(fields, F.col("field")).alias("known"),
+        *counts.columns[3:],
+        (F.col("messages") / F.col("total")).alias("share"),
+    )
+
+
 def hourly_overcount_audit(messages: DataFrame) -> DataFrame:
     """True distinct counts per hour, action and region, beside the sums of each insert's own counts.
 

@@ -29,6 +29,14 @@ _FAULT_IS_OVERRIDDEN = f"""exists(
         WHEN 'VOID' THEN true WHEN 'BIGINT' THEN try_cast(again.duration_seconds AS INT) IS NOT NULL END)"""
 _WELL_FORMED = f"_end = _mark AND btrim(_tail, '{_BLANK}') = '' AND (_faulty IS NULL OR {_FAULT_IS_OVERRIDDEN})"
 
+# The reader passes a number through a double, which changes its text. So a message with a text that starts like a
+# number is read again with such values in quotes. Each letter of a key may be written as an escape.
+_TEXT_KEY = "|".join("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in TEXT_FIELDS)
+_NUMBER_AS_TEXT = rf'("(?:{_TEXT_KEY})"[{_BLANK}]*:[{_BLANK}]*)(-?\d[-+.\deE]*)'
+_STARTS_LIKE_NUMBER = {name: f"ascii({name}) BETWEEN ascii('\"') AND ascii('9')" for name in TEXT_FIELDS}
+_WITH_QUOTED_NUMBERS = f"""CASE WHEN {" OR ".join(_STARTS_LIKE_NUMBER.values())} THEN from_json(
+    regexp_replace(msg_value, r'{_NUMBER_AS_TEXT}', '$1"$2"'), '{ddl(dict.fromkeys(TEXT_FIELDS, "string"))}') END"""
+
 # Spark's cast also takes texts such as '2024', so the shape of a time is checked first.
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})?\z"
@@ -62,14 +70,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     A message must be exactly one strict JSON object whose duration is absent, null or a 32-bit integer;
     otherwise it is ``malformed_json``. Its time must be a real ISO date-time, which is made UTC and cut to
-    seconds; otherwise it is ``bad_timestamp``. Missing texts become '' and unknown keys are ignored.
+    seconds; otherwise it is ``bad_timestamp``. Missing texts become '', a number in a text field stays as it is
+    written, and unknown keys are ignored.
     """
     carried = [f"`{name}`" for name in messages.columns]
-    texts = [f"coalesce({name}, '') AS {name}" for name in TEXT_FIELDS]
+    texts = [
+        f"coalesce(if({numeric}, _quoted.{name}, {name}), '') AS {name}"
+        for name, numeric in _STARTS_LIKE_NUMBER.items()
+    ]
     # Generators of one row keep later filters from being pushed into a second evaluation of the parsers.
     return (
-        messages.selectExpr("*", f"{_END_MARK} AS _mark", f"{_AFTER_LAST_BRACE} AS _tail")
-        .selectExpr("*", f"inline(array(from_json({_MARKED}, '{_WIRE_FIELDS}', {_STRICT_JSON})))")
+        _with_fields(messages, _WIRE_FIELDS)
+        .selectExpr("*", f"explode(array({_WITH_QUOTED_NUMBERS})) AS _quoted")
         .selectExpr(*carried, *texts, "timestamp", "duration_seconds", f"{_WELL_FORMED} AS _well_formed")
         .selectExpr("* EXCEPT (timestamp)", f"explode(array({_UTC_TIME})) AS timestamp")
         .selectExpr(
@@ -106,6 +118,35 @@ def parse_events(messages: DataFrame) -> DataFrame:
     return accepted(decode_messages(messages))
 
 
+def with_field_types(messages: DataFrame) -> DataFrame:
+    """The messages that are exactly one strict JSON object, with ``field_types``: each key's kind of value.
+
+    The kinds are string, number, boolean, null, object and array. Of a repeated key, the last value counts.
+    """
+    is_object = f"_end = _mark AND btrim(_tail, '{_BLANK}') = '' AND _faulty IS NULL"
+    # The reader gives every value as text. A letter put in front of each string tells those from the other kinds.
+    tagged = r"""regexp_replace(msg_value, r'"((?:[^"\\]++|\\.)*+")', '"s$1')"""
+    kind = """CASE left(coalesce(entry.value, 'n'), 1) WHEN 's' THEN 'string' WHEN 'n' THEN 'null'
+        WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+        ELSE 'number' END"""
+    by_key = f"transform(map_entries(_values), (entry, i) -> (substr(entry.key, 2) AS key, i AS i, {kind} AS kind))"
+    last_of_each_key = "filter(_entries, (entry, i) -> entry.key IS DISTINCT FROM get(_entries, i + 1).key)"
+    return (
+        _with_fields(messages, "_end string, _faulty string")
+        .where(f"({is_object}) OR msg_value RLIKE r'{_EMPTY_OBJECT}'")
+        .withColumn("_values", F.expr(f"from_json({tagged}, 'map<string, string>')"))
+        .withColumn("_entries", F.sort_array(F.expr(by_key)))
+        .withColumn("field_types", F.expr(f"map_from_entries(transform({last_of_each_key}, e -> (e.key, e.kind)))"))
+        .select(*messages.columns, "field_types")
+    )
+
+
+def _with_fields(messages: DataFrame, fields: str) -> DataFrame:
+    """Messages with these fields of their JSON text, and with the ``_mark`` and ``_tail`` that show where it ends."""
+    marked = messages.selectExpr("*", f"{_END_MARK} AS _mark", f"{_AFTER_LAST_BRACE} AS _tail")
+    return marked.selectExpr("*", f"inline(array(from_json({_MARKED}, '{fields}', {_STRICT_JSON})))")
+
+
 def _iso_text(time: str) -> Column:
     """A time as ISO text, with six digits of fraction unless they are all zero."""
     text = F.replace(F.col(time).cast("string"), F.lit(" "), F.lit("T"))

@@ -1,13 +1,20 @@
 """Health checks over a dataset's events, topic and consumer groups."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtide.functions.times import as_utc
 from watchtide.operators import audits, offsets, traffic
 from watchtide.plans.timeline import AS_OF, RETENTION_DAYS, first_of_last
-from watchtide.sources.dataset import event_messages, offset_commits, user_events
+from watchtide.sources.dataset import (
+    event_messages,
+    offset_commits,
+    user_events,
+    user_events_covering,
+    user_events_since,
+)
 
 
 def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +24,12 @@ def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition and hour, the messages that were rejected, are stored, or are missing."""
-    return audits.reconcile_topic(event_messages(spark, data_dir), user_events(spark, data_dir))
+    return audits.reconcile_topic(event_messages(spark, data_dir), partial(user_events_covering, spark, data_dir))
+
+
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the JSON keys and types that senders really use, including those that decoding drops or fills in."""
+    return audits.message_schema_drift(event_messages(spark, data_dir))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +60,5 @@ def peak_concurrent_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def throughput_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The hours of the last 30 days in which a region's traffic spiked or dropped."""
     first_day, last_day = first_of_last(RETENTION_DAYS, as_of), as_utc(as_of).date()
-    return traffic.throughput_anomalies(user_events(spark, data_dir), first_day, last_day)
+    events = user_events_since(spark, data_dir, first_day - timedelta(days=traffic.BASELINE_DAYS))
+    return traffic.throughput_anomalies(events, first_day, last_day)

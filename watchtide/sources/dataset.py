@@ -27,6 +27,12 @@ def user_events_on(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
     return user_events(spark, data_dir).where(F.col("event_date") == day)
 
 
+def user_events_covering(spark: SparkSession, data_dir: str, days: list[str]) -> DataFrame:
+    """At least the events that happened on these days. Of a store, no other days are read."""
+    table = EventTable(spark, f"{data_dir}/user_events")
+    return table.covering(days) if table.has_history() else user_events(spark, data_dir)
+
+
 def user_events_since(spark: SparkSession, data_dir: str, first_day: date) -> DataFrame:
     """At least the events that happened on, or are stored under, a day from ``first_day`` on.
 
