@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.support import duck, tuples
 from watchtide.functions.measures import distinct_count
+from watchtide.operators.dashboard import PANELS
 from watchtide.operators.estimates import heavy_hitters
-from watchtide.plans import estimates, streams
+from watchtide.plans import estimates, reports_sql, streams
 from watchtide.plans.common_sql import ENGAGEMENT_COUNTS, STREAMED_EVENTS
 
 EXACT_COUNTS = {
@@ -98,3 +99,16 @@ def test_heavy_hitters_stand_out_among_more_keys_than_a_sketch_holds(spark):
     )
     found = {row.value: row.estimated_events for row in heavy_hitters(events).collect()}
     assert found == {"": pytest.approx(10_000, abs=1250), "hit": pytest.approx(333_334, abs=1250)}
+
+
+def test_the_approximate_dashboard_estimates_only_the_distinct_counts(spark, medium_dir):
+    expected = {}
+    for name, panel in PANELS.items():
+        report, is_hourly = duck(medium_dir).sql(getattr(reports_sql, name.upper())), name == "hourly_active_users"
+        for position, values in enumerate(report.fetchall(), 1):
+            row = dict(zip(report.columns, values, strict=True))
+            estimate = panel.distinct and pytest.approx(row[panel.distinct], rel=0.05, abs=2)
+            ratio = pytest.approx(row["events_per_user"], rel=0.05) if is_hourly else None
+            measure = row["total_events" if is_hourly else panel.measure]
+            expected[name, position] = (str(values[0]), measure, estimate, ratio)
+    assert {row[:2]: row[2:] for row in tuples(estimates.approx_dashboard_refresh(spark, medium_dir))} == expected

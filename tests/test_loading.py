@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 
 from tests.failures import become_another_process, crash_on_move
-from tests.support import NOON, bag, data_files, event, frame, messages_frame, tuples, wire_text
+from tests.support import NOON, bag, data_files, event, frame, messages_frame, plan_of, tuples, wire_text
 from watchtide.functions.times import DAY
 from watchtide.operators import matching
+from watchtide.operators.corrections import purge_accounts, rebuild_rollups
 from watchtide.operators.loading import conform_events, insert_events, load_event_files, load_messages
 from watchtide.operators.maintenance import compact_days, compaction_report, dedup_events, expire_days
-from watchtide.operators.rollups import hourly_engagement, merge_hourly
+from watchtide.operators.rollups import engagement_kpis, hourly_engagement, merge_hourly
 from watchtide.sources.store import HOURLY_LAYOUT, HourlyRollup, Store
 
 LAST_DAY = date(2024, 2, 1)
@@ -40,6 +41,35 @@ def test_the_rollup_of_several_inserts_counts_each_user_once(spark, store, monke
     assert tuples(store.hourly.read(["2024-01-30"])) == [(NOON, "view", "North", 3, 2, 3)]
 
 
+def test_an_expired_day_keeps_true_counts_through_late_events_and_a_rebuild(spark, store):
+    insert_events(store, frame(spark, [event(0), event(2 * DAY)]))
+    expire_days(store.events, store.increments, before=LAST_DAY)
+    insert_events(store, frame(spark, [event(1)]))
+    assert rebuild_rollups(store, date(1970, 1, 1)) == LAST_DAY
+    assert tuples(store.hourly.read(["2024-01-30"])) == [(NOON, "view", "North", 2, 1, 1)]
+    assert store.kpis.partitions() == [str(LAST_DAY)]
+    members = store.members.read_hours(matching.hours_of(frame(spark, [event(1)])))
+    assert "PushedFilters: [IsNotNull(epoch_hour), EqualTo(epoch_hour" in plan_of(members)
+    assert len(members.inputFiles()) == 1
+
+
+def test_an_interrupted_purge_is_completed_and_spares_other_days(spark, store):
+    purged = [event(5, "gone", action="like"), event(6, "gone"), event(DAY, "gone", event_date=date(2020, 1, 1))]
+    insert_events(store, frame(spark, ROWS + purged))
+    rebuild_rollups(store)
+    spared = {file for file in data_files(store.folder.location) if file.parent.name.endswith(str(LAST_DAY))}
+    with crash_on_move("*/user_events/_pending/*"):
+        purge_accounts(store, frame(spark, purged))
+    purge_accounts(store, frame(spark, purged))
+    files = data_files(store.folder.location)
+    purge_accounts(store, frame(spark, purged))
+    assert spared < files == data_files(store.folder.location)
+    assert bag(store.events.read()) == bag(ROWS)
+    assert bag(store.hourly.read()) == bag(hourly_engagement(frame(spark, ROWS)))
+    assert bag(store.kpis.read()) == bag(engagement_kpis(frame(spark, ROWS)))
+    assert store.members.read().where("member = 'gone'").isEmpty()
+
+
 def test_the_summing_rollup_counts_a_user_in_every_insert(spark, tmp_path):
     store = Store(spark, str(tmp_path), hourly_rollup=HourlyRollup.SUMMING)
     for batch in BATCHES:

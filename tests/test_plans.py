@@ -22,7 +22,7 @@ def sql_of(plan) -> str | None:
 SQL_OF_PLAN = {plan: sql_of(plan) for plan in all_plans().values()}
 ORDERED = {plan for plan in SQL_OF_PLAN if plan.__module__ == reports.__name__} - {reports.dashboard_refresh}
 ORDERED |= {streams.publish_ingest_report, videos.confident_like_rate_ranking}
-MAY_BE_NULL = ("wire_timestamp", "strongest_signal")
+MAY_BE_NULL = ("wire_timestamp", "strongest_signal", "measure", "estimate", "events_per_user")
 
 
 @pytest.fixture(scope="module")

@@ -11,18 +11,19 @@ import pytest
 from tests.failures import crash_on_move
 from tests.support import arrow_table, at, bag, data_files, duck, event, frame, message, tuples
 from watchtide.functions.times import DAY, HOUR
+from watchtide.operators import maintenance
 from watchtide.operators.dashboard import clock_table, dashboard_summary
 from watchtide.operators.offsets import committed_offsets
 from watchtide.plans import streams
 from watchtide.schema import EVENT_FIELDS, EVENTS, MESSAGES, OFFSET_COMMITS, ddl
 from watchtide.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
 from watchtide.streaming.batches import Run
-from watchtide.streaming.consumer_groups import group_progress, recorded_commits, start_group_ingest
+from watchtide.streaming.consumer_groups import group_progress, recorded_commits, start_group_ingest, start_group_member
 from watchtide.streaming.ingest import start_ingest, start_live_dashboard
 from watchtide.streaming.kpis import start_kpis
 from watchtide.streaming.pairs import pair_table, start_pairs
 from watchtide.streaming.publish import publish_events
-from watchtide.streaming.sessions import session_table, start_sessions
+from watchtide.streaming.sessions import USER_SESSIONS
 from watchtide.streaming.totals import CONTENT_COUNTERS, USER_LAST_SEEN
 from watchtide.streaming.trending import chart_table, start_trending_chart
 
@@ -88,6 +89,12 @@ def test_closed_windows_drop_late_events_and_the_event_table_keeps_them(store, d
     assert store.events.read().count() == 9
 
 
+def test_a_window_before_1970_closes_and_state_is_kept_off_the_heap(store, deliver):
+    deliver(start_kpis, [event("1969-07-20 20:17:40"), event("1970-01-01 00:00:30")])
+    assert tuples(store.kpis.read().select("window_start", "event_count")) == [(at("1969-07-20 20:17"), 1)]
+    assert "RocksDB" in store.folder.read_text("progress/start_kpis/offsets/0")
+
+
 def test_a_limit_on_fast_clocks_keeps_windows_open(store, deliver):
     deliver(start_kpis, [event(0), event("2038-01-19")], max_lead_secs=HOUR)
     deliver(start_kpis, [event(1), event(65)], max_lead_secs=HOUR)
@@ -101,27 +108,40 @@ def test_counters_survive_a_replayed_batch_and_a_repeated_start(spark, store, de
         deliver(CONTENT_COUNTERS.start, [event(), event(action="like"), event(video="c2", action="other")])
     CONTENT_COUNTERS.add(store, frame(spark, [event(), event()]), "history")
     deliver(CONTENT_COUNTERS.start)
-    counters = sorted(tuples(CONTENT_COUNTERS.table(store).read()))
+    counters = sorted(tuples(CONTENT_COUNTERS.read(store)))
     assert counters == [("c1", 3, 1, 0, 0, 33.33), ("c2", 0, 0, 0, 0, None)]
 
 
+def test_small_batches_leave_a_large_history_untouched_and_are_folded(spark, store, monkeypatch):
+    monkeypatch.setattr(maintenance, "FILES_PER_FOLD", 2)
+    table = CONTENT_COUNTERS.table(store)
+    CONTENT_COUNTERS.add(store, frame(spark, [event(video=f"v{n}") for n in range(20_000)]), "history")
+    history = data_files(table.folder.location)
+    for batch in range(3):
+        CONTENT_COUNTERS.add(store, frame(spark, [event(video="v7")]), f"batch-{batch}")
+    assert history < data_files(table.folder.location)
+    assert len(data_files(table.folder.location)) == len(history) + 1
+    CONTENT_COUNTERS.fold(store)
+    assert tuples(table.read().where("content_id = 'v7'").select("views")) == [(4,)]
+
+
 def test_a_late_event_does_not_set_the_latest_activity_back(store, deliver):
     deliver(USER_LAST_SEEN.start, [event(50, video="z")])
     deliver(USER_LAST_SEEN.start, [event(50, video=""), event(10, video="late")])
-    seen = USER_LAST_SEEN.table(store).read().select("events", "first_seen", "last_seen", "last_content_id")
+    seen = USER_LAST_SEEN.read(store).select("events", "first_seen", "last_seen", "last_content_id")
     assert tuples(seen) == [(3, at(10), at(50), "")]
 
 
 def test_a_late_event_joins_two_sessions_even_if_one_has_lasted_for_days(store, deliver):
     def sessions():
-        return sorted(tuples(session_table(store).read().select("session_start", "session_end", "events")))
+        return sorted(tuples(USER_SESSIONS.read(store).select("session_start", "session_end", "events")))
 
     marathon = [event(second) for second in range(HOUR, 4 * DAY + 1, 1800)]
-    deliver(start_sessions, [event(-1801), event(0), *marathon])
+    deliver(USER_SESSIONS.start, [event(-1801), event(0), *marathon])
     assert len(sessions()) == 3
     with crash_on_move("*/user_sessions/_applied/*"):
-        deliver(start_sessions, [event(1800)])
-    deliver(start_sessions)
+        deliver(USER_SESSIONS.start, [event(1800)])
+    deliver(USER_SESSIONS.start)
     assert sessions() == [(at(-1801), at(-1801), 1), (at(0), at(4 * DAY), len(marathon) + 2)]
 
 
@@ -153,17 +173,33 @@ def test_the_live_dashboard_follows_each_batch_and_its_clock_never_goes_back(sto
     assert tuples(clock_table(store).read()) == [(at(9),)]
 
 
-def test_a_group_starts_at_its_latest_commit_and_records_where_it_got(spark, store, deliver):
+def test_a_group_starts_at_its_latest_commit_and_records_where_it_got(spark, store, deliver, tmp_path):
+    def take_over(stream, *arguments, **options):
+        return start_group_ingest(FolderTopic(spark, str(tmp_path / "topic")), *arguments, **options)
+
     commits = frame(spark, [("g", 0, 3, at(0)), ("g", 0, 1, at(1)), ("other", 0, 0, at(2))], OFFSET_COMMITS)
     options = {"commits": commits, "group": "g", "start_time": at(DAY)}
-    deliver(start_group_ingest, ["{skipped", event(1), "{cut"], **options)
-    deliver(start_group_ingest, [event(3)], **options)
+    deliver(take_over, ["{skipped", event(1), "{cut"], **options)
+    deliver(take_over, [event(3)], **options)
     assert tuples(group_progress(store, "g")) == [(0, 1, 1, 3, 2, 3)]
     assert tuples(committed_offsets(recorded_commits(store))) == [("g", 0, 4)]
     assert bag(store.events.read()) == bag([event(1), event(3)])
     assert tuples(store.quarantine.read().select("msg_value")) == [("{cut",)]
 
 
+def test_a_fresh_instance_of_a_group_needs_only_its_commits(spark, store, deliver, tmp_path):
+    instances = count()
+
+    def fresh_instance(stream, store, run):
+        topic = FolderTopic(spark, str(tmp_path / "topic"))
+        return start_group_member(topic, store, Run(store.progress(f"instance-{next(instances)}")), "g")
+
+    for batch in ([event(0)], [event(1), "{cut"], [event(2)]):
+        deliver(fresh_instance, batch)
+    assert bag(store.events.read()) == bag([event(1), event(2)])
+    assert tuples(committed_offsets(recorded_commits(store))) == [("g", 0, 4)]
+
+
 def test_published_messages_decode_to_the_waiting_events(spark, odd_dir):
     published = streams.publish_events(spark, odd_dir).collect()
     bodies = [json.loads(row.msg_value) for row in published]
@@ -206,3 +242,4 @@ def test_a_kafka_address_sets_the_connector_options(spark):
     reading = {"subscribe": "events", "startingOffsets": "latest", "maxOffsetsPerTrigger": "5"}
     assert topic.stream_options == servers | reading
     assert topic.send_options == servers | {"topic": "events", "kafka.acks": "all", "kafka.retries": "3"}
+    assert topic.options_from({0: 7, 1: -2})["startingOffsets"] == '{"events": {"0": 7, "1": -2}}'

@@ -66,6 +66,7 @@ def test_an_interrupted_replacement_is_completed_by_its_repetition(spark, store,
 
     with crash_on_move(target, after):
         add_by_rewriting()
+    assert bag(table.read()) == bag(ROWS if "_pending" in target else ROWS + LATER_ROWS)
     add_by_rewriting()
     assert bag(table.read()) == bag(ROWS + LATER_ROWS)
 

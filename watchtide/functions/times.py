@@ -4,7 +4,8 @@ Spark's ``date_trunc`` and ``unix_timestamp`` pass such times through the sessio
 around daylight-saving changes. Nothing here depends on that zone.
 """
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +67,12 @@ def epoch_seconds(time: str) -> Column:
     return seconds_between(moment(EPOCH), F.col(time))
 
 
+def days_of_hours(epoch_hours: Iterable[int]) -> list[str]:
+    """The dates, as text, of hours that are counted from 1970. Those outside the calendar have none."""
+    ordinals = {EPOCH.toordinal() + hour // 24 for hour in epoch_hours}
+    return [date.fromordinal(day).isoformat() for day in sorted(ordinals) if 1 <= day <= date.max.toordinal()]
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """The time that lies so many seconds after the start of 1970."""
     return moment(EPOCH) + seconds.cast("interval second")

@@ -8,50 +8,54 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtide.functions.times import moment
+from watchtide.functions.times import EPOCH, moment, on_day, within_last
 from watchtide.operators import reports
-from watchtide.schema import Columns
-from watchtide.session import concurrently
+from watchtide.session import cached, concurrently
 from watchtide.sources.store import Store
 from watchtide.sources.table import Layout, ParquetTable
 
 
 @dataclass(frozen=True)
 class Panel:
-    """A report, the column by which it descends, and the label and measure that a summary shows of it."""
+    """A report, the column by which it descends, the measure that a summary shows, and its distinct count, if any."""
 
-    report: Callable[[DataFrame, datetime], DataFrame]
+    report: Callable[..., DataFrame]
     ranked_by: str
-    shown: Columns
+    measure: str
+    distinct: str | None = None
+
+    def rows(self, events: DataFrame, as_of: datetime, exact: bool = True) -> DataFrame:
+        """The report, with each row's ``position``."""
+        rows = self.report(events, as_of, exact=exact) if self.distinct else self.report(events, as_of)
+        order = Window.orderBy(F.desc_nulls_last(self.ranked_by), rows.columns[0])
+        return rows.withColumn("position", F.row_number().over(order))
 
 
 PANELS = {
     panel.report.__name__: panel
     for panel in (
-        Panel(reports.action_mix, "total_events", {"action": "string", "percentage": "double"}),
-        Panel(reports.top_content, "views", {"content_id": "string", "like_rate_pct": "double"}),
-        Panel(reports.hourly_active_users, "hour", {"hour": "timestamp_ntz", "events_per_user": "double"}),
-        Panel(reports.region_engagement, "engagement_rate_pct", {"region": "string", "engagement_rate_pct": "double"}),
-        Panel(reports.minute_throughput, "minute", {"minute": "timestamp_ntz", "events_per_minute": "bigint"}),
-        Panel(reports.platform_breakdown, "total_events", {"platform": "string", "share_pct": "double"}),
-        Panel(
-            reports.user_engagement_depth, "total_actions", {"user_id": "string", "avg_view_duration_secs": "double"}
-        ),
+        Panel(reports.action_mix, "total_events", "percentage"),
+        Panel(reports.top_content, "views", "like_rate_pct"),
+        Panel(reports.hourly_active_users, "hour", "events_per_user", "unique_users"),
+        Panel(reports.region_engagement, "engagement_rate_pct", "engagement_rate_pct", "unique_users"),
+        Panel(reports.minute_throughput, "minute", "events_per_minute", "active_users"),
+        Panel(reports.platform_breakdown, "total_events", "share_pct", "unique_users"),
+        Panel(reports.user_engagement_depth, "total_actions", "avg_view_duration_secs", "unique_content_viewed"),
     )
 }
 
 
-def refresh_dashboard(store: Store, as_of: datetime, events: DataFrame | None = None) -> None:
-    """Replace the report tables under ``dashboard/`` and record their clock.
+def refresh_dashboard(store: Store, as_of: datetime, events: DataFrame | None = None, *, exact: bool = True) -> None:
+    """Replace the report tables under ``dashboard/`` and, once all are written, record their clock.
 
-    The events are those of the store unless others are given. A DataFrame keeps the file listing that it was
-    made with, so all reports see the same rows even while ingest goes on.
+    The events are those of the store unless others are given. They are read once, so all reports see the same rows
+    even while ingest goes on. Without ``exact``, distinct counts are estimated from sketches of a bounded size.
     """
     if events is None:
         events = store.events.covering_since(reports.first_day_in_reach(as_of))
-    clock = store.spark.range(0, 1, numPartitions=1).select(moment(as_of).alias("as_of"))
-    writes = [partial(_publish_panel, store, name, events, as_of) for name in PANELS]
-    concurrently(store.spark, *writes, partial(clock_table(store).overwrite, clock))
+    with cached(events.where(within_last(24, as_of) | on_day(as_of)).drop("event_id", "session_id")) as recent:
+        concurrently(store.spark, *(partial(_publish_panel, store, name, recent, as_of, exact) for name in PANELS))
+    clock_table(store).overwrite(store.spark.range(0, 1, numPartitions=1).select(moment(as_of).alias("as_of")))
 
 
 def clock_table(store: Store) -> ParquetTable:
@@ -61,21 +65,27 @@ def clock_table(store: Store) -> ParquetTable:
 
 def dashboard_summary(store: Store) -> DataFrame:
     """Every row of the published reports as ``report``, ``position``, ``label`` and ``measure``."""
-    return reduce(DataFrame.unionByName, (_panel_summary(store, name) for name in PANELS))
+    return reduce(DataFrame.union, (_panel_summary(store, name, panel.measure) for name, panel in PANELS.items()))
+
+
+def estimates_summary(store: Store) -> DataFrame:
+    """A summary whose measures are all exact, with each ``estimate`` and the hourly ``events_per_user`` set apart."""
 
+    def summary(name: str, panel: Panel) -> DataFrame:
+        measure, ratio = ("total_events", panel.measure) if name == "hourly_active_users" else (panel.measure, "NULL")
+        estimate = f"CAST({panel.distinct or 'NULL'} AS BIGINT) AS estimate"
+        return _panel_summary(store, name, measure, estimate, f"CAST({ratio} AS DOUBLE) AS events_per_user")
 
-def _publish_panel(store: Store, name: str, events: DataFrame, as_of: datetime) -> None:
-    panel = PANELS[name]
-    rows = panel.report(events, as_of)
-    order = Window.orderBy(F.desc_nulls_last(panel.ranked_by), rows.columns[0])
-    rows = rows.withColumn("position", F.row_number().over(order))
+    return reduce(DataFrame.union, map(summary, PANELS, PANELS.values()))
+
+
+def _publish_panel(store: Store, name: str, events: DataFrame, as_of: datetime, exact: bool) -> None:
+    rows = PANELS[name].rows(events, as_of, exact)
     store.table(f"dashboard/{name}", Layout(dict(rows.dtypes))).overwrite(rows)
 
 
-def _panel_summary(store: Store, name: str) -> DataFrame:
-    shown = PANELS[name].shown
-    label, measure = shown
-    rows = store.table(f"dashboard/{name}", Layout({"position": "int", **shown})).read()
-    return rows.selectExpr(
-        f"'{name}' AS report", "position", f"CAST({label} AS STRING) AS label", f"CAST({measure} AS DOUBLE) AS measure"
-    )
+def _panel_summary(store: Store, name: str, measure: str, *others: str) -> DataFrame:
+    columns = dict(PANELS[name].rows(store.events.read([]), EPOCH).dtypes)
+    rows = store.table(f"dashboard/{name}", Layout(columns)).read()
+    label, measure = f"CAST({rows.columns[0]} AS STRING) AS label", f"CAST({measure} AS DOUBLE) AS measure"
+    return rows.selectExpr(f"'{name}' AS report", "position", label, measure, *others)

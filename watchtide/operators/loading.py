@@ -4,15 +4,13 @@ A ``change_id`` names a load. Loading again under the same id completes what an
 and repeats nothing.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtide.functions.times import cut_to_seconds, from_instant
+from watchtide.functions.times import cut_to_seconds, days_of_hours, from_instant
 from watchtide.operators import codec
-from watchtide.operators.matching import compare_with_stored, days_of
-from watchtide.operators.rollups import engagement_kpis, first_seen_increments, hourly_engagement, merge_hourly
+from watchtide.operators.matching import compare_with_stored, hours_of
+from watchtide.operators.rollups import first_seen_increments, hourly_engagement, hourly_members, merge_hourly
 from watchtide.schema import EVENT_FIELDS, TEXT_FIELDS
 from watchtide.session import cached
 from watchtide.sources.json_lines import read_json_lines
@@ -33,7 +31,7 @@ def conform_events(events: DataFrame) -> DataFrame:
 
 def insert_events(store: Store, events: DataFrame, change_id: str | None = None) -> None:
     """Append events, repeats included, and keep the store's hourly rollup in step."""
-    # The rollup goes first, because it compares the new events with those stored before them.
+    # The events go last, so that a replay which looks for new ones still finds the same.
     if store.hourly_rollup is HourlyRollup.EXACT:
         _upsert_hourly(store, events, change_id)
     elif store.hourly_rollup is HourlyRollup.SUMMING:
@@ -46,7 +44,7 @@ def insert_new_events(store: Store, events: DataFrame, change_id: str | None = N
     """Insert, once each, the events that equal no stored row in all nine fields."""
     if store.events.has_applied(change_id):
         return
-    compared = compare_with_stored(events.select(*EVENT_FIELDS), store.events.covering(days_of(events)))
+    compared = compare_with_stored(events.select(*EVENT_FIELDS), store.events.covering(days_of_hours(hours_of(events))))
     with cached(compared.where("unseen").select(*EVENT_FIELDS)) as unseen:
         insert_events(store, unseen, change_id)
 
@@ -69,27 +67,14 @@ def load_decoded(store: Store, decoded: DataFrame, change_id: str | None = None,
     store.quarantine.append(codec.rejected(decoded), change_id)
 
 
-def rebuild_rollups(store: Store, since: date, before: date) -> None:
-    """Compute the hourly rollup and the KPIs anew from the stored events, for the days from one to before another.
-
-    Choose days whose raw events have not expired and whose windows the KPI stream has closed. All other days stay
-    as they are.
-    """
-    store.events.recover()
-    happened = F.col("timestamp").cast("date")
-    events = store.events.covering_since(since).where((happened >= since) & (happened < before))
-    for table, rollup in ((store.hourly, hourly_engagement), (store.kpis, engagement_kpis)):
-        table.recover()
-        stored = table.read(day for day in table.partitions() if since.isoformat() <= day < before.isoformat())
-        table.replace(stored, rollup(events))
-    store.sync_catalog()
-
-
 def _upsert_hourly(store: Store, events: DataFrame, change_id: str | None) -> None:
-    """Rewrite the days of the rollup on which the events happened, reading only those days' raw events."""
-    if store.hourly.has_applied(change_id):
+    """Add events to the exact rollup. Only the members of their hours are read, and those outlive the raw events."""
+    if store.members.has_applied(change_id) or not (hours := hours_of(events)):
         return
-    store.events.recover()
-    if days := days_of(events):
-        stored, increments = store.hourly.read(days), first_seen_increments(events, store.events.covering(days))
-        store.hourly.replace(stored, merge_hourly(stored.unionByName(increments)), change_id)
+    if not store.members.has_history() and store.events.partitions():
+        store.members.append(hourly_members(store.events.read()).distinct())
+    store.hourly.recover()
+    with cached(compare_with_stored(hourly_members(events), store.members.read_hours(hours))) as compared:
+        stored = store.hourly.read(days_of_hours(hours))
+        store.hourly.replace(stored, merge_hourly(stored.unionByName(first_seen_increments(compared))), change_id)
+        store.members.append(compared.where("unseen"), change_id)

@@ -2,6 +2,8 @@
 
 import json
 import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,9 @@ from watchtide.sources.table import ParquetTable
 
 TARGET_FILE_BYTES = 256 * 2**20
 
+# Between batches, files of a similar size are folded this many at a time, until they reach the second size.
+FILES_PER_FOLD, FOLDED_FILE_BYTES = 8, 8 * 2**20
+
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row for each distinct event, with its number of ``copies``.
@@ -57,6 +62,21 @@ def compact_days(table: ParquetTable, before: date, target_bytes: int = TARGET_F
     return list(wanted)
 
 
+def fold_small_files(table: ParquetTable, partitions: Iterable[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Combine the partial totals in small files of a similar size, wherever enough of them have piled up.
+
+    A row is therefore written again only a logarithmic number of times, however large the table is.
+    """
+    tiers = defaultdict(list)
+    for partition in partitions:
+        for file, size in table.files(partition).items():
+            if size < FOLDED_FILE_BYTES:
+                tiers[partition, int(math.log(size, FILES_PER_FOLD))].append(file)
+    if due := [file for files in tiers.values() if len(files) >= FILES_PER_FOLD for file in files]:
+        stored = table.read_files(due)
+        table.replace(stored, combine(stored))
+
+
 def compaction_report(table: ParquetTable, before: date, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the days before a date, and return every day's control totals and its files before and after."""
     table.recover()
@@ -81,6 +101,7 @@ def expire_days(events: ParquetTable, increments: ParquetTable, before: date) ->
     """
     events.recover()
     _finish_expiries(events, increments)
+    events.folder.create(f"_expired_before/{before.isoformat()}")
     expired = events.read(day for day in events.partitions() if day < before.isoformat())
     if files := events.files_behind(expired):
         change_id = fresh_name("expiry")
@@ -89,6 +110,11 @@ def expire_days(events: ParquetTable, increments: ParquetTable, before: date) ->
         _finish_expiries(events, increments)
 
 
+def first_unexpired_day(events: ParquetTable) -> date:
+    """The day before which raw events have been expired. Earlier days hold at most what has arrived since."""
+    return max(map(date.fromisoformat, events.folder.names("_expired_before")), default=date.min)
+
+
 def _per_day(numbers: dict[str, int]) -> Column:
     """A map literal from date to number."""
     entries = ", ".join(f"DATE '{day}', {number}" for day, number in numbers.items())

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchtide.functions.times import HOUR, epoch_seconds
+
 # The most rows that the broadcast filter can have, whatever the batch: 32 MB of data. It lets about 2% of
 # unrelated rows pass for a batch of ten million, and almost none for a small one.
 FILTER_WORDS = 2**21
@@ -13,11 +15,10 @@ FILTER_WORDS = 2**21
 _MASK = " | ".join(f"shiftleft(1L, CAST(shiftright(_hash, {shift}) & 63 AS INT))" for shift in (46, 52, 58))
 
 
-def days_of(events: DataFrame, margin_secs: int = 0) -> list[str]:
-    """The dates on which the events happened, and those within a margin of one."""
-    first, last = (f"unix_date(CAST(timestamp {sign} INTERVAL {margin_secs} SECONDS AS DATE))" for sign in "-+")
-    days = events.selectExpr(f"explode(sequence({first}, {last})) AS day").distinct()
-    return [day for (day,) in days.selectExpr("CAST(date_from_unix_date(day) AS STRING)").collect()]
+def hours_of(events: DataFrame, margin_secs: int = 0) -> list[int]:
+    """The hours, counted from 1970, in which the events happened, and those within a margin of one."""
+    first, last = (F.floor((epoch_seconds("timestamp") + margin) / HOUR) for margin in (-margin_secs, margin_secs))
+    return [hour for (hour,) in events.select(F.explode(F.sequence(first, last))).distinct().collect()]
 
 
 def possible_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

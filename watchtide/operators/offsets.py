@@ -1,9 +1,12 @@
 """Where the topic's consumer groups stand."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.functions.measures import sum_if
+from watchtide.functions.times import moment
 from watchtide.operators.skew import as_lookup, broadcast_if_few
 from watchtide.sources.scratch import materialize_measured
 
@@ -14,6 +17,12 @@ def committed_offsets(commits: DataFrame) -> DataFrame:
     return commits.groupBy("group_id", "topic_partition").agg(latest["next_offset"].alias("committed_offset"))
 
 
+def end_offsets(messages: DataFrame, time: datetime) -> DataFrame:
+    """Each partition's ``next_offset`` at a time: just after all that had arrived before, or else its first."""
+    after_arrived = F.max(F.when(F.col("appended_at") < moment(time), F.col("log_offset") + 1))
+    return messages.groupBy("topic_partition").agg(F.coalesce(after_arrived, F.min("log_offset")).alias("next_offset"))
+
+
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """For every group and topic partition, the messages yet to be read and the arrival of the oldest.
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from watchtide.functions.measures import distinct_count, is_interaction, is_view, percentage, sum_if, sums
 from watchtide.functions.times import HOUR, MINUTE, period_start
-from watchtide.operators.matching import compare_with_stored
 from watchtide.schema import ENGAGEMENT_COUNTS, HOURLY_KEY, KPI_KEY
 
 
@@ -68,24 +67,31 @@ def merge_hourly(increments: DataFrame) -> DataFrame:
     return increments.groupBy(*HOURLY_KEY).agg(*sums(*ENGAGEMENT_COUNTS), F.count("*").alias("merged_rows"))
 
 
-def first_seen_increments(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """What new events add to the hourly rollup of the stored ones.
+def hourly_members(events: DataFrame) -> DataFrame:
+    """The ``members`` of each event's hour, action and region."""
+    return members(with_hour(events), *HOURLY_KEY)
 
-    Every event counts, but a user or video only if no stored event of that hour, action and region has it.
+
+def first_seen_increments(compared: DataFrame) -> DataFrame:
+    """What new events add to the hourly rollup, from their members' ``copies`` and whether those are ``unseen``.
+
+    Every event counts, but a user or video only if no earlier event of that hour, action and region had it.
     """
-    arriving, known = (members(with_hour(rows), *HOURLY_KEY) for rows in (events, stored))
     is_user, unseen = F.col("is_user"), F.col("unseen")
-    return (
-        compare_with_stored(arriving, known)
-        .groupBy(*HOURLY_KEY)
-        .agg(
-            sum_if(is_user, "copies").alias("event_count"),
-            F.count_if(unseen & is_user).alias("unique_users"),
-            F.count_if(unseen & ~is_user).alias("unique_content"),
-        )
+    return compared.groupBy(*HOURLY_KEY).agg(
+        sum_if(is_user, "copies").alias("event_count"),
+        F.count_if(unseen & is_user).alias("unique_users"),
+        F.count_if(unseen & ~is_user).alias("unique_content"),
     )
 
 
+def both_grains(hourly: DataFrame, kpis: DataFrame) -> DataFrame:
+    """The hourly rollup and the one-minute KPIs as one table, with the ``grain`` of each row."""
+    shared = ("action", "region", *ENGAGEMENT_COUNTS)
+    hours = hourly.selectExpr("'hour' AS grain", "hour AS window_start", *shared)
+    return hours.union(kpis.selectExpr("'minute'", "window_start", *shared))
+
+
 def daily_engagement_history(increments: DataFrame, events: DataFrame) -> DataFrame:
     """The engagement rate per day and region, from raw events and the rollup of those no longer kept."""
     rolled_up = increments.selectExpr("CAST(hour AS DATE) AS event_date", "region", "action", "event_count")

@@ -1,10 +1,16 @@
 """Reports over a dataset's events that trade a bounded error for bounded memory."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtide.operators import estimates
-from watchtide.sources.dataset import user_events
+from watchtide.operators.dashboard import estimates_summary, refresh_dashboard
+from watchtide.operators.reports import first_day_in_reach
+from watchtide.plans.timeline import AS_OF
+from watchtide.sources.dataset import user_events, user_events_since
 from watchtide.sources.scratch import new_workspace
+from watchtide.sources.store import Store
 from watchtide.sources.table import ParquetTable
 
 
@@ -33,3 +39,10 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_platform_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users each two platforms share, and how many they reach together."""
     return estimates.platform_overlap(user_events(spark, data_dir))
+
+
+def approx_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Publish the seven dashboard reports with estimated distinct counts, and summarise what was written."""
+    store = Store(spark, new_workspace(spark, "store"))
+    refresh_dashboard(store, as_of, user_events_since(spark, data_dir, first_day_in_reach(as_of)), exact=False)
+    return estimates_summary(store)

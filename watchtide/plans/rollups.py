@@ -1,14 +1,20 @@
 """Building and updating rollups from a dataset."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtide.operators import cube, rollups
+from watchtide.functions.times import EPOCH, as_utc
+from watchtide.operators import corrections, cube, rollups
+from watchtide.operators.behaviour import burst_users
 from watchtide.operators.loading import insert_events, load_messages
+from watchtide.operators.maintenance import expire_days
+from watchtide.plans.timeline import AS_OF, RETENTION_DAYS, first_of_last
 from watchtide.schema import HOURLY_ENGAGEMENT, HOURLY_KEY
 from watchtide.sources.dataset import event_messages, hourly_increments, user_events
 from watchtide.sources.scratch import materialize, new_workspace
-from watchtide.sources.store import HOURLY_LAYOUT, Store
+from watchtide.sources.store import HOURLY_LAYOUT, HourlyRollup, Store
 
 
 def hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +54,38 @@ def hourly_engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select(*HOURLY_ENGAGEMENT, change.alias("change"))
 
 
+def rebuild_rollups(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """After an expiry and a load that bypassed the rollups, rebuild them from tomorrow on and then from the start."""
+    store, states = _store_with_rollups(spark, data_dir), []
+    expire_days(store.events, store.increments, before=first_of_last(RETENTION_DAYS, as_of))
+    load_messages(store, event_messages(spark, data_dir))
+    for from_day in (as_utc(as_of).date() + timedelta(days=1), EPOCH.date()):
+        rebuilt = F.col("window_start").cast("date") >= corrections.rebuild_rollups(store, from_day)
+        rows = rollups.both_grains(store.hourly.read(), store.kpis.read())
+        states.append(materialize(rows.select(F.lit(from_day).alias("from_day"), "*", rebuilt.alias("rebuilt"))))
+    return DataFrame.union(*states)
+
+
+def purge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge the accounts that are too fast for a person from a copy of the events, and show what each hour has left."""
+    store, events, key = _store_with_rollups(spark, data_dir), user_events(spark, data_dir), list(HOURLY_KEY)
+    corrections.purge_accounts(store, burst_users(events))
+
+    def per_hour(rows: DataFrame, name: str) -> DataFrame:
+        return rollups.with_hour(rows).groupBy(*key).agg(F.count("*").alias(name))
+
+    windows = store.kpis.read().withColumnRenamed("window_start", "timestamp")
+    left = ("kept_events", "unique_users", "unique_content", "kpi_windows")
+    return (
+        per_hour(events, "all_events")
+        .join(per_hour(store.events.read(), "kept_events"), key, "left")
+        .join(store.hourly.read(), key, "left")
+        .join(per_hour(windows, "kpi_windows"), key, "left")
+        .fillna(0)
+        .selectExpr(*key, "all_events - kept_events AS purged_events", *left)
+    )
+
+
 def daily_engagement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily engagement rate per region, from the old rollup and the raw events together."""
     return rollups.daily_engagement_history(hourly_increments(spark, data_dir), user_events(spark, data_dir))
@@ -56,3 +94,11 @@ def daily_engagement_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, users and videos for every combination of day, region, platform and action."""
     return cube.engagement_cube(user_events(spark, data_dir))
+
+
+def _store_with_rollups(spark: SparkSession, data_dir: str) -> Store:
+    """A copy of the stored events with both rollups, which later loads leave alone."""
+    store = Store(spark, new_workspace(spark, "store"), hourly_rollup=HourlyRollup.OFF)
+    insert_events(store, user_events(spark, data_dir))
+    corrections.rebuild_rollups(store)
+    return store

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from watchtide.functions.times import HOUR, MINUTE
 from watchtide.operators.dashboard import dashboard_summary
 from watchtide.operators.estimates import with_estimates
 from watchtide.operators.reports import action_counts
-from watchtide.operators.rollups import merge_hourly
-from watchtide.plans.timeline import HANDOVER_AT, INGEST_GROUP
+from watchtide.operators.rollups import both_grains, merge_hourly, with_window
+from watchtide.plans.timeline import HANDOVER_AT, INGEST_GROUP, JOINED_AT, NEW_GROUP
 from watchtide.schema import EVENT_FIELDS, POSITION
 from watchtide.sources.dataset import event_messages, event_topic, offset_commits, outbound_events, user_events
 from watchtide.sources.scratch import new_workspace
@@ -24,12 +25,12 @@ from watchtide.sources.store import HourlyRollup, Store
 from watchtide.sources.topics import FolderTopic
 from watchtide.streaming import publish
 from watchtide.streaming.batches import Run
-from watchtide.streaming.consumer_groups import group_progress, start_group_ingest
-from watchtide.streaming.ingest import start_ingest, start_live_dashboard
+from watchtide.streaming.consumer_groups import group_progress, recorded_commits, start_group_ingest, start_group_member
+from watchtide.streaming.ingest import run_ingest_with_kpis, start_ingest, start_live_dashboard
 from watchtide.streaming.kpis import lateness_report, start_kpis
 from watchtide.streaming.pairs import pair_table, start_pairs
 from watchtide.streaming.replay import Replay, even_cuts
-from watchtide.streaming.sessions import session_table, start_sessions
+from watchtide.streaming.sessions import USER_SESSIONS
 from watchtide.streaming.totals import CONTENT_COUNTERS, DAILY_REACH, HOURLY_SUMMARIES, INGEST_HEALTH, USER_LAST_SEEN
 from watchtide.streaming.trending import chart_table, start_trending_chart
 
@@ -64,6 +65,19 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.events.read()
 
 
+def stream_ingest_with_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ingest, the hourly rollup and the KPI windows together, and hold both rollups against the raw table."""
+    store = _new_store(spark, HourlyRollup.EXACT)
+    run_ingest_with_kpis(event_topic(spark, data_dir).stream(), store, Run(store.progress()))
+    key = ["grain", "window_start", "action", "region"]
+    hours, minutes = (
+        with_window(store.events.read(), secs).withColumn("grain", F.lit(grain))
+        for grain, secs in (("hour", HOUR), ("minute", MINUTE))
+    )
+    raw = hours.union(minutes).groupBy(*key).agg(F.count("*").alias("raw_events"))
+    return both_grains(store.hourly.read(), store.kpis.read()).join(raw, key, "left").fillna({"raw_events": 0})
+
+
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: fail between writing a batch and recording it, resume, and run once more.
 
@@ -93,11 +107,30 @@ def stream_resume_from_commits(
 ) -> DataFrame:
     """Take ingest over at a consumer group's committed offsets, and report its progress per partition."""
     store, commits = _new_store(spark), offset_commits(spark, data_dir)
-    messages, run = event_topic(spark, data_dir).stream(), Run(store.progress("ingest"))
-    start_group_ingest(messages, store, run, commits, group, start_time).awaitTermination()
+    topic, run = event_topic(spark, data_dir), Run(store.progress("ingest"))
+    start_group_ingest(topic, store, run, commits, group, start_time).awaitTermination()
     return group_progress(store, group)
 
 
+def stream_group_handover(spark: SparkSession, data_dir: str, group: str = NEW_GROUP) -> DataFrame:
+    """Let a new consumer group join the topic and a fresh instance take over from its commits, and account for both."""
+    store, topic, reports = _new_store(spark, keep_positions=True), event_topic(spark, data_dir), []
+    for instance, until in enumerate((HANDOVER_AT, None), 1):
+        run = Run(store.progress(f"instance-{instance}"))
+        start_group_member(topic, store, run, group, JOINED_AT, until).awaitTermination()
+        offsets = F.min("next_offset").alias("joined"), F.max("next_offset").alias(f"end_{instance}")
+        reports.append(materialize(recorded_commits(store).groupBy("topic_partition").agg(*offsets)))
+    stretches = reports[0].join(reports[1], ["topic_partition", "joined"]).selectExpr(
+        "stack(2, 1, topic_partition, joined, end_1, 2, topic_partition, end_1, end_2)"
+        " AS (instance, topic_partition, start_offset, committed_offset)"
+    )
+    written = store.events.read().selectExpr(*POSITION, "true AS accepted")
+    written = written.union(store.quarantine.read().selectExpr(*POSITION, "false"))
+    within = "log_offset >= start_offset AND log_offset < committed_offset"
+    counts = F.expr(f"count_if({within}) AS consumed"), F.expr(f"count_if({within} AND accepted) AS stored")
+    return stretches.join(written, "topic_partition", "left").groupBy(*stretches.columns).agg(*counts)
+
+
 def stream_engagement_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the topic's backlog into one-minute KPIs, and return the windows that have closed."""
     store = _new_store(spark)
@@ -145,7 +178,7 @@ def stream_trending_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, extended and joined as late events arrive."""
-    return session_table(_replay(data_dir, _new_store(spark), start_sessions)).read()
+    return USER_SESSIONS.read(_replay(data_dir, _new_store(spark), USER_SESSIONS.start))
 
 
 def stream_view_interaction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,27 +190,27 @@ def stream_content_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime counters per video, started from the stored events and carried on from the topic."""
     store = _new_store(spark)
     CONTENT_COUNTERS.add(store, user_events(spark, data_dir), "history")
-    return CONTENT_COUNTERS.table(_replay(data_dir, store, CONTENT_COUNTERS.start)).read()
+    return CONTENT_COUNTERS.read(_replay(data_dir, store, CONTENT_COUNTERS.start))
 
 
 def stream_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first and latest activity."""
-    return USER_LAST_SEEN.table(_replay(data_dir, _new_store(spark), USER_LAST_SEEN.start)).read().drop(*POSITION)
+    return USER_LAST_SEEN.read(_replay(data_dir, _new_store(spark), USER_LAST_SEEN.start)).drop(*POSITION)
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's volume, rejects and wrongly keyed messages per partition and hour."""
-    return INGEST_HEALTH.table(_replay(data_dir, _new_store(spark), INGEST_HEALTH.start)).read()
+    return INGEST_HEALTH.read(_replay(data_dir, _new_store(spark), INGEST_HEALTH.start))
 
 
 def approx_stream_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's estimated users and videos per action, from state that does not grow with the audience."""
-    return with_estimates(DAILY_REACH.table(_replay(data_dir, _new_store(spark), DAILY_REACH.start)).read())
+    return with_estimates(DAILY_REACH.read(_replay(data_dir, _new_store(spark), DAILY_REACH.start)))
 
 
 def approx_stream_hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly rollup with estimated distinct counts, at a cost that depends only on the batch."""
-    return with_estimates(HOURLY_SUMMARIES.table(_replay(data_dir, _new_store(spark), HOURLY_SUMMARIES.start)).read())
+    return with_estimates(HOURLY_SUMMARIES.read(_replay(data_dir, _new_store(spark), HOURLY_SUMMARIES.start)))
 
 
 def _new_store(spark: SparkSession, rollup: HourlyRollup = HourlyRollup.OFF, *, keep_positions: bool = False) -> Store:

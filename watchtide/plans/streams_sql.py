@@ -41,6 +41,23 @@ STREAM_ENGAGEMENT_KPIS = f"""{_OVER_THE_STREAM}
 SELECT * FROM ({rollups_sql.ENGAGEMENT_KPIS})
 WHERE window_end <= (SELECT max(timestamp) - INTERVAL 5 SECOND FROM user_events)"""
 
+STREAM_INGEST_WITH_KPIS = f"""{_OVER_THE_STREAM}
+SELECT *, event_count AS raw_events FROM ({rollups_sql.BOTH_GRAINS})
+WHERE grain = 'hour' OR window_start + INTERVAL 65 SECOND <= (SELECT max(timestamp) FROM user_events)"""
+
+STREAM_GROUP_HANDOVER = f"""
+WITH ends AS (
+    SELECT topic_partition, [
+        coalesce(max(log_offset + 1) FILTER (appended_at < TIMESTAMP '2024-01-31'), min(log_offset)),
+        coalesce(max(log_offset + 1) FILTER (NOT {_HANDED_OVER}), min(log_offset)),
+        max(log_offset + 1)] AS offsets
+    FROM event_messages GROUP BY topic_partition)
+SELECT instance, topic_partition, offsets[instance] AS start_offset, offsets[instance + 1] AS committed_offset,
+    count(*) FILTER (is_own) AS consumed, count(*) FILTER (is_own AND reject_reason IS NULL) AS stored
+FROM (SELECT *, log_offset >= offsets[instance] AND log_offset < offsets[instance + 1] AS is_own
+      FROM ({DECODED_MESSAGES}) JOIN ends USING (topic_partition), (VALUES (1), (2)) instances(instance))
+GROUP BY ALL"""
+
 STREAM_LATE_EVENTS = f"""{_OVER_THE_STREAM}
 SELECT window_start, action, region, count(*) AS raw_events, count(*) FILTER (dropped IS NOT TRUE) AS counted_events,
     count(*) FILTER (dropped) AS dropped_events

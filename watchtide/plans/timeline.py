@@ -17,6 +17,10 @@ HELD_OUT_DAYS = 7
 HANDOVER_AT = datetime(2024, 2, 2)
 INGEST_GROUP = "table_loader"
 
+# A consumer group that has no commits yet, and when it joins the topic.
+NEW_GROUP = "engagement_ingest"
+JOINED_AT = datetime(2024, 1, 31)
+
 
 def first_of_last(days: int, as_of: datetime = AS_OF) -> date:
     """The first of so many days that end with the day of ``as_of``."""

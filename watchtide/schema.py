@@ -28,6 +28,7 @@ OFFSET_COMMITS = {
 ENGAGEMENT_COUNTS = dict.fromkeys(("event_count", "unique_users", "unique_content"), "bigint")
 HOURLY_KEY = {"hour": "timestamp_ntz", "action": "string", "region": "string"}
 HOURLY_ENGAGEMENT = HOURLY_KEY | ENGAGEMENT_COUNTS
+HOURLY_MEMBERS = HOURLY_KEY | {"is_user": "boolean", "member": "string"}
 KPI_KEY = {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "action": "string", "region": "string"}
 ENGAGEMENT_KPIS = KPI_KEY | ENGAGEMENT_COUNTS
 

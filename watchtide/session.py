@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on these. They keep hot join keys and large streaming state out of trouble.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Results do not depend on these. They keep large streaming state and hot join keys out of trouble.
+OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+RECOMMENDED_SETTINGS = OFF_HEAP_STATE | {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 # On one machine inputs are small, and Spark's usual sizes would leave most cores without a task.
 LOCAL_SETTINGS = {

@@ -75,6 +75,10 @@ class Folder:
         """The same entries with their sizes in bytes."""
         return {name: status.getLen() for name, status in self._entries(relative).items()}
 
+    def total_size(self, relative: str) -> int:
+        """The bytes in a folder and all below it. A missing folder has none."""
+        return self._fs.getContentSummary(self._resolve(relative)).getLength() if self.exists(relative) else 0
+
     def move(self, source: str, target: str) -> None:
         """Rename an entry to a path that is free. Repeating a move that has been made does nothing."""
         origin, destination = self._resolve(source), self._resolve(target)

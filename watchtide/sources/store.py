@@ -1,14 +1,15 @@
 """The analytics store: the event table, its rollups and the quarantine, under one location."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from enum import Enum
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from watchtide import schema
+from watchtide.functions.times import HOUR, days_of_hours, epoch_seconds
 from watchtide.sources.files import Folder
 from watchtide.sources.table import Layout, ParquetTable, by_day
 
@@ -22,7 +23,8 @@ QUARANTINE_LAYOUT = Layout(schema.REJECTED_MESSAGES, tuple(schema.POSITION), by_
 class HourlyRollup(Enum):
     """What an insert of events does to ``hourly_engagement``.
 
-    ``EXACT`` keeps one row per key with true distinct counts, for which it scans the days that an insert touches.
+    ``EXACT`` keeps one row per key with true distinct counts, for which it keeps each hour's users and videos
+    in ``hourly_members`` and reads those of the hours that an insert touches.
     ``SUMMING`` reads nothing and appends each insert's own counts, which ``merge_hourly`` adds up; a user then
     counts again in every insert.
     """
@@ -67,6 +69,25 @@ class EventTable(ParquetTable):
         return rows
 
 
+class HourIndexedTable(ParquetTable):
+    """Rows in one folder per day of a time column, of which single hours can be read.
+
+    Parquet's statistics cannot skip by a time without a zone, so files are ordered by a number, ``epoch_hour``.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, columns: schema.Columns, time: str = "timestamp"):
+        super().__init__(spark, location, Layout({**columns, "epoch_hour": "bigint"}, ("epoch_hour",), by_day(time)))
+        self._time = time
+
+    def read_hours(self, epoch_hours: Sequence[int]) -> DataFrame:
+        """The rows of these hours, counted from 1970."""
+        wanted = f"epoch_hour IN ({', '.join(f'{hour}L' for hour in epoch_hours)})" if epoch_hours else "false"
+        return self.read(days_of_hours(epoch_hours)).where(wanted).drop("epoch_hour")
+
+    def _arranged(self, rows: DataFrame, spread: bool) -> DataFrameWriter:
+        return super()._arranged(rows.withColumn("epoch_hour", F.floor(epoch_seconds(self._time) / HOUR)), spread)
+
+
 class Store:
     """The tables under one location.
 
@@ -91,6 +112,7 @@ class Store:
         self.events = EventTable(spark, self.folder.path("user_events"), extra_columns)
         self.kpis = self.table("engagement_kpis", KPI_LAYOUT)
         self.hourly = self.table("hourly_engagement", HOURLY_LAYOUT)
+        self.members = HourIndexedTable(spark, self.folder.path("hourly_members"), schema.HOURLY_MEMBERS, "hour")
         self.increments = self.table("hourly_increments", HOURLY_LAYOUT)
         self.quarantine = self.table("rejected_events", QUARANTINE_LAYOUT)
 
@@ -103,9 +125,9 @@ class Store:
         """A table of the store. It comes into being with its first write."""
         return ParquetTable(self.spark, self.folder.path(name), layout)
 
-    def progress(self, job: str) -> str:
-        """The usual place for the checkpoint of a streaming job that writes to this store."""
-        return self.folder.path(f"progress/{job}")
+    def progress(self, job: str = "") -> str:
+        """The usual place for the checkpoint of a streaming job that writes to this store, or for those of all."""
+        return self.folder.path(f"progress/{job}".rstrip("/"))
 
     def create(self) -> None:
         """Create the main tables and their namespace where absent. Existing ones keep their rows."""

@@ -3,8 +3,8 @@
 Spark writes each change to a hidden staging folder. A note then records which files it adds and which it
 supersedes, and the files are moved. A change that stops before its note is written leaves the table as it
 was; one that stops later is completed by the next writer. The note of a change that has an id is kept, so
-a repetition, such as a replayed micro-batch, does nothing. Readers need none of this: any engine can read the
-folder as ordinary Parquet.
+a repetition, such as a replayed micro-batch, does nothing. Any engine can read the folder as ordinary Parquet;
+only while files are being moved does it take ``read`` to see each row once.
 
 Superseded files are deleted only if the running process wrote them. All others are kept under ``_retired``.
 """
@@ -14,6 +14,7 @@ import logging
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -71,9 +72,17 @@ class ParquetTable:
         self.layout = layout
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows stored now, in all or some partitions. Files that arrive later are not seen."""
+        """The rows stored now, in all or some partitions. Files that arrive later are not seen.
+
+        A change counts as made once it is noted, even if its files have not all been moved.
+        """
         folders = [""] if partitions is None else sorted({self._folder_of(value) for value in partitions})
-        return self.read_files([name for name in folders if self.folder.exists(name)])
+        notes = self._pending_notes().values()
+        stagings = (ParquetTable(self.spark, self.folder.path(note["staging"]), self.layout) for note in notes)
+        unmoved, stored = [staging._read_folders(folders) for staging in stagings], self._read_folders(folders)
+        if superseded := {file for note in notes for file in note["superseded"]}:
+            stored = self.read_files([file for file in self.files_behind(stored) if file not in superseded])
+        return reduce(DataFrame.union, unmoved, stored)
 
     def read_files(self, entries: Sequence[str]) -> DataFrame:
         """The rows in some of the table's files or folders."""
@@ -153,9 +162,19 @@ class ParquetTable:
 
     def recover(self) -> None:
         """Complete the changes that were interrupted while their files were being moved."""
-        for change_id in self.folder.names("_pending"):
+        for change_id, note in self._pending_notes().items():
             log.warning("completing the interrupted change %s to %s", change_id, self.folder.location)
-            self._publish(change_id, **json.loads(self.folder.read_text(f"_pending/{change_id}")))
+            self._publish(change_id, **note)
+
+    def retired_bytes(self) -> int:
+        """The size of the files that have left the table but are still kept under ``_retired``."""
+        return self.folder.total_size("_retired")
+
+    def _pending_notes(self) -> dict[str, dict]:
+        return {name: json.loads(self.folder.read_text(f"_pending/{name}")) for name in self.folder.names("_pending")}
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return self.read_files([name for name in folders if self.folder.exists(name)])
 
     def _folder_of(self, partition: str) -> str:
         return f"{self.layout.partitioning.name}={partition}"

@@ -3,6 +3,8 @@
 Both give messages in the shape of ``schema.MESSAGES`` and take rows of ``msg_key`` and ``msg_value``.
 """
 
+import json
+from collections.abc import Mapping
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -13,6 +15,10 @@ from watchtide.functions.times import from_instant
 from watchtide.schema import MESSAGES, ddl
 from watchtide.sources.table import Layout, ParquetTable
 
+# An offset for each partition, and the one that stands for a partition's beginning.
+Offsets = Mapping[int, int]
+EARLIEST = -2
+
 
 class Topic(Protocol):
     """A partitioned log of keyed text messages."""
@@ -20,8 +26,8 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def stream(self) -> DataFrame:
-        """The messages as a streaming DataFrame."""
+    def stream(self, starting: Offsets | None = None) -> DataFrame:
+        """The messages as a streaming DataFrame. With ``starting``, those at earlier offsets are not read."""
 
     def send(self, messages: DataFrame, change_id: str | None = None) -> None:
         """Deliver a batch of messages, returning once all are stored."""
@@ -39,14 +45,16 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(ddl(MESSAGES)).parquet(self.table.folder.location)
 
-    def stream(self) -> DataFrame:
-        folder = self.table.folder
-        reader = self.spark.readStream.schema(ddl(MESSAGES)).options(**self.stream_options)
-        if folder.is_file():
+    def stream(self, starting: Offsets | None = None) -> DataFrame:
+        location = self.table.folder.location
+        if self.table.folder.is_file():
             # The file source takes folders and patterns, so a single file is named by a pattern.
-            parent, slash, name = folder.location.rpartition("/")
-            return reader.parquet(f"{parent}{slash}{{{name}}}")
-        return reader.parquet(folder.location)
+            parent, slash, name = location.rpartition("/")
+            location = f"{parent}{slash}{{{name}}}"
+        messages = self.spark.readStream.schema(ddl(MESSAGES)).options(**self.stream_options).parquet(location)
+        # In this form the condition reaches Parquet, which skips what lies before the offsets.
+        due = [f"(topic_partition != {key} OR log_offset >= {offset})" for key, offset in (starting or {}).items()]
+        return messages.where(" AND ".join(due)) if due else messages
 
     def send(self, messages: DataFrame, change_id: str | None = None) -> None:
         # Offsets may have gaps, so every task numbers its own messages and nothing is shuffled.
@@ -73,8 +81,12 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.format("kafka").options(**self.read_options).load())
 
-    def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.stream_options).load())
+    def stream(self, starting: Offsets | None = None) -> DataFrame:
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.options_from(starting)).load())
+
+    def options_from(self, starting: Offsets | None) -> dict[str, str]:
+        """The source's options for a stream that starts at these offsets, which must cover all partitions."""
+        return self.stream_options | ({"startingOffsets": json.dumps({self.name: starting})} if starting else {})
 
     def send(self, messages: DataFrame, change_id: str | None = None) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.send_options).save()
@@ -98,17 +110,15 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str, *, from_beginning: bool = False) -> Topic:
+def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at ``kafka://host:port/name`` or in a folder.
 
     Options for Spark's source follow a question mark, as in ``?maxOffsetsPerTrigger=1000000``. A new job reads
-    a folder from its beginning, and Kafka from its end unless ``from_beginning`` is set.
+    a folder from its beginning, and Kafka from its end.
     """
     location, _, query = address.partition("?")
     options = dict(parse_qsl(query))
     parts = urlsplit(location)
     if parts.scheme == "kafka":
-        if from_beginning:
-            options.setdefault("startingOffsets", "earliest")
         return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), **options)
     return FolderTopic(spark, location, **options)

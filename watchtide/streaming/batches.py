@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -42,3 +42,13 @@ def for_each_batch(stream: DataFrame, run: Run, handle: BatchHandler) -> Streami
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", run.progress)
     return writer.trigger(**trigger).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            log.debug("still running: %s", [query.id for query in queries if query.isActive])
+    finally:
+        for query in queries:
+            query.stop()

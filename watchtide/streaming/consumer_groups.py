@@ -1,63 +1,74 @@
-"""Taking ingest over from a consumer group, at the offsets that the group has committed."""
+"""Ingest as a named consumer group, whose commits become the offsets at which the source starts.
+
+A batch's offsets are committed to the store after its events. An instance that resumes its own progress folder is
+exactly-once; a fresh one repeats the last batch if its predecessor failed between storing and committing it.
+"""
 
 from datetime import datetime
+from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtide.functions.measures import sums
 from watchtide.functions.times import moment, utc_now
 from watchtide.operators import codec
-from watchtide.operators.loading import load_decoded
-from watchtide.operators.offsets import committed_offsets
-from watchtide.operators.skew import broadcast_if_few
+from watchtide.operators.offsets import committed_offsets, end_offsets
 from watchtide.schema import OFFSET_COMMITS
-from watchtide.session import cached
-from watchtide.sources.scratch import materialize_measured
 from watchtide.sources.store import Store
 from watchtide.sources.table import Layout, ParquetTable, by_day
-from watchtide.streaming.batches import Run, for_each_batch
+from watchtide.sources.topics import EARLIEST, Offsets, Topic
+from watchtide.streaming.batches import Run
+from watchtide.streaming.ingest import start_ingest
 
 _TALLIES = ("skipped", "consumed", "stored")
 _LEDGER_COLUMNS = OFFSET_COMMITS | dict.fromkeys(("committed_offset", *_TALLIES), "bigint")
 
 
-def start_group_ingest(
-    messages: DataFrame, store: Store, run: Run, commits: DataFrame, group: str, start_time: datetime
+def start_group_member(
+    topic: Topic, store: Store, run: Run, group: str, joined_at: datetime | None = None, until: datetime | None = None
 ) -> StreamingQuery:
-    """Ingest a topic that is streamed from its beginning, leaving out what the group has read already.
+    """Ingest from the group's commits in the store.
 
-    In a partition without a commit the group starts at the end, that is with the messages that arrive from
-    ``start_time`` on. After each batch its new offsets are recorded in the store; see ``recorded_commits``.
+    A group without any joins at the end of the topic, as it is now or was at ``joined_at``. With ``until``, the
+    instance reads no further than where the topic ended at that time.
     """
-    offsets = committed_offsets(commits.where(F.col("group_id") == group)).drop("group_id")
-    offsets, size = materialize_measured(offsets, rows=F.count("*"))
-    starting = broadcast_if_few(offsets, size["rows"])
-    is_due = F.coalesce(
-        F.col("log_offset") >= F.col("committed_offset"), F.col("appended_at") >= moment(start_time)
-    )
-    marked = messages.join(starting, "topic_partition", "left").withColumn("is_due", is_due)
-    # Messages that are skipped are counted but not parsed.
-    decoded = codec.decode_messages(marked.withColumn("msg_value", F.when(is_due, F.col("msg_value"))))
+    if not _offsets_of(recorded_commits(store), group):
+        _record(store, group, end_offsets(topic.read(), joined_at or datetime.max))
+    starting = _offsets_of(recorded_commits(store), group)
+    messages = topic.stream(starting)
+    if until is not None:
+        ends = dict(end_offsets(topic.read(), until).collect())
+        messages = messages.where(F.col("log_offset") < _in_partition(ends))
+    return _ingest_and_commit(messages, store, run, group, starting)
+
 
-    def store_batch(batch: DataFrame, change_id: str) -> None:
-        with cached(batch):
-            load_decoded(store, batch.where("is_due"), change_id)
-            _ledger(store).append(_tally(batch, group), change_id)
+def start_group_ingest(
+    topic: Topic, store: Store, run: Run, commits: DataFrame, group: str, start_time: datetime
+) -> StreamingQuery:
+    """Take over from a group whose commits another system has kept, leaving out what it has read already.
 
-    return for_each_batch(codec.without_accepted_text(decoded), run, store_batch)
+    In a partition without a commit the group starts at the end, that is with the messages that arrive from
+    ``start_time`` on. The skipped messages are counted once, from their positions alone.
+    """
+    starting = _offsets_of(commits, group)
+    is_due = F.coalesce(F.col("log_offset") >= _in_partition(starting), F.col("appended_at") >= moment(start_time))
+    skipped = _per_partition(topic.read(), starting, F.count_if(~is_due).alias("skipped"))
+    _record(store, group, skipped, f"take-over-{sha256(group.encode()).hexdigest()}")
+    beginnings = {row["topic_partition"]: EARLIEST for row in group_progress(store, group).collect()}
+    return _ingest_and_commit(topic.stream(beginnings | starting).where(is_due), store, run, group, starting)
 
 
 def recorded_commits(store: Store) -> DataFrame:
     """The offsets that ingest has reached, in the shape of a table of commits."""
-    return _ledger(store).read().where(F.isnotnull("next_offset")).select(*OFFSET_COMMITS)
+    return ledger(store).read().where(F.isnotnull("next_offset")).select(*OFFSET_COMMITS)
 
 
 def group_progress(store: Store, group: str) -> DataFrame:
     """Per topic partition: where the group started, what it skipped, consumed and stored, and how far it got."""
     return (
-        _ledger(store)
+        ledger(store)
         .read()
         .where(F.col("group_id") == group)
         .groupBy("topic_partition", "committed_offset")
@@ -65,19 +76,36 @@ def group_progress(store: Store, group: str) -> DataFrame:
     )
 
 
-def _ledger(store: Store) -> ParquetTable:
+def ledger(store: Store) -> ParquetTable:
+    """The commits of all groups, each with the messages that it accounts for."""
     return store.table("consumer_progress", Layout(_LEDGER_COLUMNS, partitioning=by_day("committed_at")))
 
 
-def _tally(batch: DataFrame, group: str) -> DataFrame:
-    is_due = F.col("is_due")
-    return (
-        batch.groupBy("topic_partition", "committed_offset")
-        .agg(
-            F.count_if(~is_due).alias("skipped"),
-            F.count_if(is_due).alias("consumed"),
-            F.count_if(is_due & codec.is_accepted()).alias("stored"),
-            F.max(F.when(is_due, F.col("log_offset") + 1)).alias("next_offset"),
-        )
-        .withColumns({"group_id": F.lit(group), "committed_at": moment(utc_now())})
-    )
+def _ingest_and_commit(messages: DataFrame, store: Store, run: Run, group: str, starting: Offsets) -> StreamingQuery:
+    def commit(decoded: DataFrame, change_id: str) -> None:
+        consumed, stored = F.count("*").alias("consumed"), F.count_if(codec.is_accepted()).alias("stored")
+        reached = (F.max("log_offset") + 1).alias("next_offset")
+        _record(store, group, _per_partition(decoded, starting, consumed, stored, reached), change_id)
+
+    return start_ingest(messages, store, run, after_batch=commit)
+
+
+def _record(store: Store, group: str, rows: DataFrame, change_id: str | None = None) -> None:
+    blank = {"next_offset": F.lit(None), "committed_offset": F.lit(None), **dict.fromkeys(_TALLIES, F.lit(0))}
+    added = {name: value for name, value in blank.items() if name not in rows.columns}
+    added |= {"group_id": F.lit(group), "committed_at": moment(utc_now())}
+    ledger(store).append(rows.withColumns(added), change_id)
+
+
+def _offsets_of(commits: DataFrame, group: str) -> dict[int, int]:
+    return dict(committed_offsets(commits.where(F.col("group_id") == group)).drop("group_id").collect())
+
+
+def _per_partition(messages: DataFrame, starting: Offsets, *aggregates: Column) -> DataFrame:
+    return messages.groupBy("topic_partition").agg(*aggregates).withColumn("committed_offset", _in_partition(starting))
+
+
+def _in_partition(offsets: Offsets) -> Column:
+    """The offset for a row's partition, or null."""
+    entries = ", ".join(f"{partition}L, {offset}L" for partition, offset in offsets.items())
+    return F.expr(f"CAST(map({entries}) AS MAP<BIGINT, BIGINT>)[topic_partition]")

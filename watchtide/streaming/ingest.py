@@ -11,7 +11,8 @@ from watchtide.operators.dashboard import clock_table, refresh_dashboard
 from watchtide.operators.loading import load_decoded
 from watchtide.session import cached
 from watchtide.sources.store import Store
-from watchtide.streaming.batches import BatchHandler, Run, for_each_batch
+from watchtide.streaming.batches import BatchHandler, Run, await_all, for_each_batch
+from watchtide.streaming.kpis import start_kpis
 
 
 def start_ingest(
@@ -38,6 +39,18 @@ def start_ingest(
     return for_each_batch(codec.without_accepted_text(codec.decode_messages(messages)), run, store_batch)
 
 
+def run_ingest_with_kpis(messages: DataFrame, store: Store, run: Run, **kpi_options) -> None:
+    """Run ingest and the KPI windows as one application, until both have caught up or one of them fails.
+
+    They record their progress in ``ingest`` and ``kpis`` under the run's folder, and each resumes from its own.
+    """
+    ingest = start_ingest(messages, store, Run(f"{run.progress}/ingest", run.interval))
+    try:
+        await_all([ingest, start_kpis(messages, store, Run(f"{run.progress}/kpis", run.interval), **kpi_options)])
+    finally:
+        ingest.stop()
+
+
 def start_live_dashboard(messages: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Ingest a message stream and refresh the dashboard after every batch.
 

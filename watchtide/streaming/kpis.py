@@ -1,27 +1,33 @@
 """Event-time KPI windows over the stream, and what their lateness policy costs."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtide.functions.measures import sums
-from watchtide.functions.times import MINUTE, epoch_seconds, seconds_between
+from watchtide.functions.times import EPOCH, HOUR, MINUTE, epoch_seconds, seconds_between
 from watchtide.operators.codec import parse_events
 from watchtide.operators.rollups import count_members, members, with_window
 from watchtide.schema import KPI_KEY
+from watchtide.session import OFF_HEAP_STATE, set_defaults
 from watchtide.sources.store import Store
 from watchtide.streaming.batches import Run, for_each_batch
 
 DISORDER_SECS = 5
 
+_SECS_PER_WRITER = 3 * HOUR
+
 
-def with_watermark(events: DataFrame, delay_secs: int = DISORDER_SECS) -> DataFrame:
-    """Add ``event_time``, the zoned form of ``timestamp``, with a watermark that trails it by the delay.
+def with_watermark(events: DataFrame, delay_secs: int = DISORDER_SECS, window_secs: int = MINUTE) -> DataFrame:
+    """Add ``event_time``, which follows ``timestamp``, with a watermark that trails it by the delay.
 
-    Spark's watermark starts at 1970 and would drop anything older from the very first batch, so such times
-    are raised to that start in this column.
+    Spark's watermark starts at 1970 and would drop anything older from the very first batch. This column therefore
+    runs ahead of the true time by as many whole windows as put the year 1 after that start.
     """
-    event_time = F.timestamp_seconds(F.greatest(epoch_seconds("timestamp"), F.lit(0)))
+    shift = ((EPOCH - datetime.min) // timedelta(seconds=window_secs) + 1) * window_secs
+    event_time = F.timestamp_seconds(epoch_seconds("timestamp") + shift)
     return events.withColumn("event_time", event_time).withWatermark("event_time", f"{delay_secs} seconds")
 
 
@@ -32,7 +38,7 @@ def windowed_kpis(events: DataFrame, window_secs: int = MINUTE, delay_secs: int
     first aggregation keeps one small state row per window and user or video, and a second counts those rows
     as the watermark releases them.
     """
-    timed = members(with_watermark(with_window(events, window_secs), delay_secs), "event_time", *KPI_KEY)
+    timed = members(with_watermark(with_window(events, window_secs), delay_secs, window_secs), "event_time", *KPI_KEY)
     counted = timed.groupBy(F.window("event_time", f"{window_secs} seconds"), *KPI_KEY, "is_user", "member").count()
     return count_members(counted, "window", *KPI_KEY).drop("window")
 
@@ -59,9 +65,11 @@ def start_kpis(
             # A replayed batch still has to run, or Spark would lack its version of the open windows.
             closed.write.format("noop").mode("append").save()
         else:
-            # A stateful query runs without adaptive execution, so each day's few rows are gathered here.
-            store.kpis.append(closed.repartition(F.col("window_start").cast("date")), change_id, spread=False)
+            # A stateful query runs without adaptive execution, so the rows are dealt to writers here.
+            stretch = F.floor(epoch_seconds("window_start") / _SECS_PER_WRITER)
+            store.kpis.append(closed.repartition(stretch), change_id, spread=False)
 
+    set_defaults(store.spark, OFF_HEAP_STATE)
     return for_each_batch(windowed_kpis(events, window_secs, delay_secs), run, append_windows)
 
 

@@ -6,18 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from watchtide.functions.measures import is_interaction, is_view, known
 from watchtide.operators.behaviour import USER_AND_VIDEO, view_interaction_pairs
 from watchtide.operators.codec import parse_events
-from watchtide.operators.matching import days_of, possible_matches
+from watchtide.operators.matching import hours_of, possible_matches
 from watchtide.session import cached
-from watchtide.sources.store import Store
+from watchtide.sources.store import HourIndexedTable, Store
 from watchtide.sources.table import Layout, ParquetTable, by_day
 from watchtide.streaming.batches import Run, for_each_batch
 
 _KEY = dict.fromkeys(USER_AND_VIDEO, "string")
-_HISTORY_LAYOUT = Layout(
-    {**_KEY, "event_id": "string", "action": "string", "timestamp": "timestamp_ntz"},
-    USER_AND_VIDEO,
-    by_day("timestamp"),
-)
+_HISTORY = {**_KEY, "event_id": "string", "action": "string", "timestamp": "timestamp_ntz"}
 _PAIR_LAYOUT = Layout(
     {
         **_KEY,
@@ -37,23 +33,28 @@ def pair_table(store: Store) -> ParquetTable:
     return store.table("view_interaction_pairs", _PAIR_LAYOUT)
 
 
+def pairing_history(store: Store) -> HourIndexedTable:
+    """The views and interactions that later messages may still pair up with."""
+    return HourIndexedTable(store.spark, store.folder.path("pairing_history"), _HISTORY)
+
+
 def start_pairs(messages: DataFrame, store: Store, run: Run, within_secs: int = 300) -> StreamingQuery:
     """Append each pair once, in the batch that brings the later of its two messages.
 
     A stream-to-stream join would either drop late partners or hold every event in state for good. The events
-    go to a table by day instead, and a batch is joined with the days around it.
+    go to a table instead, and a batch is joined with the hours around it.
     """
-    history, pairs = store.table("pairing_history", _HISTORY_LAYOUT), pair_table(store)
+    history, pairs = pairing_history(store), pair_table(store)
 
     def update(events: DataFrame, change_id: str) -> None:
         if history.has_applied(change_id):
             return
         with cached(events):
-            if days := days_of(events, margin_secs=within_secs):
-                earlier = possible_matches(history.read(days), events, USER_AND_VIDEO)
+            if hours := hours_of(events, margin_secs=within_secs):
+                earlier = possible_matches(history.read_hours(hours), events, USER_AND_VIDEO)
                 # Pairs go first, so that a replay never finds its own events in the history.
                 pairs.append(view_interaction_pairs(events, earlier, within_secs), change_id)
                 history.append(events, change_id)
 
     relevant = parse_events(messages).where(known(*USER_AND_VIDEO) & (is_view() | is_interaction()))
-    return for_each_batch(relevant.select(*_HISTORY_LAYOUT.columns), run, update)
+    return for_each_batch(relevant.select(*_HISTORY), run, update)

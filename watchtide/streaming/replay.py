@@ -12,6 +12,7 @@ from watchtide.schema import MESSAGES
 from watchtide.sources.files import Folder
 from watchtide.sources.scratch import temporary_workspace
 from watchtide.sources.topics import FolderTopic
+from watchtide.streaming.batches import await_all
 
 # Messages compress well but are costly to parse. Small row groups let all cores share a delivery of few files.
 _ROWS_PER_GROUP = 50_000
@@ -41,13 +42,7 @@ class Replay:
         """After each delivery, start the jobs on the topic's stream and wait until they have caught up."""
         stream = self.topic.stream()
         for _ in self.deliveries():
-            queries = [start(stream) for start in jobs]
-            try:
-                for query in queries:
-                    query.awaitTermination()
-            finally:
-                for query in queries:
-                    query.stop()
+            await_all([start(stream) for start in jobs])
 
 
 def even_cuts(messages: DataFrame, deliveries: int) -> list[datetime]:

@@ -1,51 +1,20 @@
 """User sessions kept from the stream. An event of any age may extend a session or join two."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from functools import partial
 
 from watchtide.operators.codec import parse_events
-from watchtide.operators.matching import days_of
 from watchtide.operators.sessions import SESSION_GAP_SECS, SPAN_COUNTS, activity_spans, merge_spans
-from watchtide.session import cached
-from watchtide.sources.store import Store
-from watchtide.sources.table import Layout, ParquetTable, Partitioning
-from watchtide.streaming.batches import Run, for_each_batch
+from watchtide.sources.table import Layout, by_day
+from watchtide.streaming.totals import RunningTotals
 
-# A session's folder names its first and last day, so those near an event are found from names alone,
-# however long they have lasted.
-_LAYOUT = Layout(
-    {
-        "user_id": "string",
-        "session_start": "timestamp_ntz",
-        "session_end": "timestamp_ntz",
-        **dict.fromkeys(SPAN_COUNTS, "bigint"),
-    },
-    ("user_id", "session_start"),
-    Partitioning("days", "concat(CAST(session_start AS DATE), '_', CAST(session_end AS DATE))"),
-)
+_SPAN = {"user_id": "string", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz"}
+_LAYOUT = Layout(_SPAN | dict.fromkeys(SPAN_COUNTS, "bigint"), ("user_id", "session_start"), by_day("session_start"))
 
 
-def session_table(store: Store) -> ParquetTable:
-    """One row for each session, open ones included."""
-    return store.table("user_sessions", _LAYOUT)
+def user_sessions(gap_secs: int = SESSION_GAP_SECS) -> RunningTotals:
+    """One row for each session, open ones included. A batch adds its pieces of sessions, and reading joins them."""
+    pieces, joined = partial(activity_spans, gap_secs=gap_secs), partial(merge_spans, gap_secs=gap_secs)
+    return RunningTotals("user_sessions", _LAYOUT, parse_events, pieces, joined)
 
 
-def start_sessions(messages: DataFrame, store: Store, run: Run, gap_secs: int = SESSION_GAP_SECS) -> StreamingQuery:
-    """Keep the session table current, rewriting only the days that a batch comes within one gap of."""
-    table = session_table(store)
-
-    def update(events: DataFrame, change_id: str) -> None:
-        if table.has_applied(change_id):
-            return
-        with cached(events):
-            if days := days_of(events, margin_secs=gap_secs):
-                stored = table.read(span for span in table.partitions() if any(_holds(span, day) for day in days))
-                spans = stored.unionByName(activity_spans(events, gap_secs))
-                table.replace(stored, merge_spans(spans, gap_secs), change_id)
-
-    return for_each_batch(parse_events(messages).select("user_id", "action", "timestamp"), run, update)
-
-
-def _holds(span: str, day: str) -> bool:
-    first, last = span.split("_")
-    return first <= day <= last
+USER_SESSIONS = user_sessions()

@@ -1,7 +1,7 @@
 """Running totals over the stream, for which no event is ever too late.
 
-Their state is the published table itself. Each batch is reduced to one row per key, and those rows are folded
-into the partitions that they fall in. Nothing accumulates in the executors.
+Their state is a table, so nothing accumulates in the executors. Each batch is reduced to one row per key and
+appended, which costs the same however large the table is. Reading folds a key's rows into one.
 """
 
 from collections.abc import Callable
@@ -14,8 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from watchtide.functions.measures import known, per_action_counts, sums
 from watchtide.functions.times import HOUR, period_start
 from watchtide.operators import codec, estimates
+from watchtide.operators.maintenance import fold_small_files
 from watchtide.operators.reports import like_rate_pct
 from watchtide.schema import HOURLY_KEY, POSITION
+from watchtide.session import cached
 from watchtide.sources.store import Store
 from watchtide.sources.table import Layout, ParquetTable, by_day, by_hash
 from watchtide.streaming.batches import Run, for_each_batch
@@ -37,12 +39,27 @@ class RunningTotals:
     combine: Transform
 
     def table(self, store: Store) -> ParquetTable:
-        """The table that holds the totals."""
+        """The table that holds the totals, in parts."""
         return store.table(self.name, self.layout)
 
+    def read(self, store: Store) -> DataFrame:
+        """The totals as they stand, one row for each key."""
+        return self.combine(self.table(store).read()).select(*self.layout.columns)
+
     def add(self, store: Store, rows: DataFrame, change_id: str) -> None:
-        """Fold a batch of decoded rows, or a history to start from, into the totals, once for each id."""
-        self.table(store).merge(self.summarise(rows), self.combine, change_id)
+        """Add a batch of decoded rows, or a history to start from, to the totals, once for each id."""
+        table = self.table(store)
+        if not table.has_applied(change_id):
+            with cached(self.combine(self.summarise(rows))) as parts:
+                table.append(parts, change_id)
+                fold_small_files(table, table.partitions_of(parts), self.combine)
+
+    def fold(self, store: Store) -> None:
+        """Rewrite the table with one row for each key, which makes reading it cheapest."""
+        table = self.table(store)
+        table.recover()
+        if table.partitions():
+            table.overwrite(self.read(store))
 
     def start(self, messages: DataFrame, store: Store, run: Run) -> StreamingQuery:
         """Follow a message stream, updating the table after every batch."""

@@ -8,10 +8,10 @@ from watchtide.functions.measures import sums
 from watchtide.functions.times import HOUR, MINUTE, period_start
 from watchtide.operators.codec import parse_events
 from watchtide.operators.content import content_views
-from watchtide.operators.matching import days_of, possible_matches
+from watchtide.operators.matching import hours_of, possible_matches
 from watchtide.operators.ordered import top_per_group
 from watchtide.session import cached
-from watchtide.sources.store import Store
+from watchtide.sources.store import HourIndexedTable, Store
 from watchtide.sources.table import Layout, ParquetTable, by_day
 from watchtide.streaming.batches import Run, for_each_batch
 
@@ -19,7 +19,6 @@ WINDOW_SECS, STEP_SECS = HOUR, 15 * MINUTE
 
 _ENTRY = ("window_start", "window_end", "content_id")
 _VIEWS = {"content_id": "string", "views": "bigint"}
-_STEP_LAYOUT = Layout({"timestamp": "timestamp_ntz", **_VIEWS}, partitioning=by_day("timestamp"))
 _CHART_LAYOUT = Layout(
     {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "position": "int", **_VIEWS},
     ("window_start", "position"),
@@ -32,13 +31,18 @@ def chart_table(store: Store) -> ParquetTable:
     return store.table("trending_chart", _CHART_LAYOUT)
 
 
+def step_table(store: Store) -> HourIndexedTable:
+    """What each batch has added to the views of a video in a quarter hour."""
+    return HourIndexedTable(store.spark, store.folder.path("trending_views"), {"timestamp": "timestamp_ntz", **_VIEWS})
+
+
 def start_trending_chart(messages: DataFrame, store: Store, run: Run, k: int = 10) -> StreamingQuery:
     """Keep the chart current.
 
     Each batch appends its views per quarter hour and video. Counts only rise, so a window's new top videos are
     among its old ones and those that the batch has viewed, and only the latter are counted up again.
     """
-    steps, chart = store.table("trending_views", _STEP_LAYOUT), chart_table(store)
+    steps, chart = step_table(store), chart_table(store)
 
     def keep_top(candidates: DataFrame) -> DataFrame:
         latest = candidates.groupBy(*_ENTRY).agg(F.max("views").alias("views"))
@@ -49,7 +53,7 @@ def start_trending_chart(messages: DataFrame, store: Store, run: Run, k: int = 1
             return
         with cached(views.groupBy("timestamp", "content_id").agg(F.count("*").alias("views"))) as counts:
             steps.append(counts, change_id)
-            nearby, changed = steps.read(days_of(counts, margin_secs=WINDOW_SECS - STEP_SECS)), _in_windows(counts)
+            nearby, changed = steps.read_hours(hours_of(counts, WINDOW_SECS - STEP_SECS)), _in_windows(counts)
             # A stray match may lack views from days that were not read. It is then too low to change the chart.
             recounted = possible_matches(_in_windows(nearby), changed, _ENTRY).groupBy(*_ENTRY).agg(*sums("views"))
             chart.merge(recounted, keep_top, change_id)
