@@ -117,5 +117,5 @@ def _weeks_from(origin: datetime) -> Column:
 
 
 def _with_features(hours: DataFrame, origin: datetime) -> DataFrame:
-    trend = F.tanh(_weeks_from(origin) / TREND_WEEKS)
+    trend = TREND_WEEKS * F.tanh(_weeks_from(origin) / TREND_WEEKS)
     return hours.withColumn("features", F.array(trend, *map(F.expr, _INDICATORS)))

@@ -20,7 +20,7 @@ from watchtide.operators.rollups import both_grains, merge_hourly, with_window
 from watchtide.plans.timeline import HANDOVER_AT, INGEST_GROUP, JOINED_AT, NEW_GROUP
 from watchtide.schema import EVENT_FIELDS, POSITION
 from watchtide.sources.dataset import event_messages, event_topic, offset_commits, outbound_events, user_events
-from watchtide.sources.scratch import new_workspace
+from watchtide.sources.scratch import materialize, new_workspace
 from watchtide.sources.store import HourlyRollup, Store
 from watchtide.sources.topics import FolderTopic
 from watchtide.streaming import publish
@@ -178,7 +178,9 @@ def stream_trending_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, extended and joined as late events arrive."""
-    return USER_SESSIONS.read(_replay(data_dir, _new_store(spark), USER_SESSIONS.start))
+    store = _replay(data_dir, _new_store(spark), USER_SESSIONS.start)
+    USER_SESSIONS.fold(store)
+    return USER_SESSIONS.table(store).read()
 
 
 def stream_view_interaction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

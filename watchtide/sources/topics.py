@@ -72,6 +72,7 @@ class KafkaTopic:
 
     def __init__(self, spark: SparkSession, servers: str, name: str, **options: str):
         self.spark = spark
+        self.name = name
         client = {"kafka.bootstrap.servers": servers}
         client |= {key: value for key, value in options.items() if key.startswith("kafka.")}
         self.read_options = client | {"subscribe": name}
