@@ -16,16 +16,17 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import bag, plan_of, tuples
-from watchtide.llm import bpe
+from watchtide.llm import bpe, memo
 from watchtide.llm.arrays import offsets_of
 from watchtide.llm.merges import NO_TOKEN, SYMBOLS, Merges
 from watchtide.llm.queries import PIECE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from watchtide.llm.token_counts import count_tokens, load_counter
 from watchtide.llm.vocabulary import PLAIN_CHARACTERS, Vocabulary, load_vocabulary
 
-FRAGMENTS = [" ", "  ", "\n", "'", "'s", "'ll", "the", "A", "é", "\u0301", "Σ", "\u00a0", "▁", "7", "!", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "'", "'s", "'ll", "the", "A", "é", "\u0301", "Σ", "\u00a0", "▁", "7", "!"]
+FRAGMENTS += ["<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=6)
 
 
@@ -80,6 +81,12 @@ def test_every_character_of_the_fast_path_is_treated_as_in_the_library(path, lib
     assert_like_library(path, library, [f"{c} a{c}b {c}{c} 1{c}! {c}'s" for c in plain])
 
 
+def test_forgetting_remembered_words_changes_no_result(path, library, monkeypatch):
+    monkeypatch.setattr(memo, "MOST_KEY_BYTES", 3000)
+    for seed in range(8):
+        assert_like_library(path, library, [prose(seed % 3, 300), prose(seed, 40 * seed)])
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_verified_proposals_equal_merging_one_pair_at_a_time(seed):
     rng, tokens, pairs = random.Random(seed), [0, 1], []
