@@ -8,7 +8,7 @@ import pytest
 
 from tests.odd_data import TEXTS, write_dataset
 from tests.support import assert_matches_sql, assert_same_rows, event, frame, tuples
-from watchtide.operators import related
+from watchtide.operators import overlap, related
 from watchtide.operators.graph import connected_components, pagerank
 from watchtide.operators.ordered import with_greatest_before, with_overall_rank, with_previous
 from watchtide.operators.overlap import similar_pairs
@@ -45,12 +45,33 @@ def test_crawlers_of_a_large_catalogue_count_as_viewers_but_propose_no_pairs(spa
     assert tuples(related.similar_audiences(frame(spark, views_in(viewers)))) == [("v00000", "v00001", 7, 1.0)]
 
 
-def test_two_crawls_of_the_whole_catalogue_relate_every_video(spark):
+def test_videos_of_the_same_crawls_are_folded_without_changing_the_result(spark, tmp_path):
+    rng = random.Random(8)
+    videos = [f"v{number}" for number in range(300)] + TEXTS
+    rng.shuffle(videos)
+    crawls = [videos[first:end] for first, end in ((0, 120), (0, 150), (60, 150), (140, 230), (170, None), (200, None))]
+    alone = [[video] for video in videos for _ in range(rng.choice([0, 1, 8, 9, 10, 17, 18, 19, 30]))]
+    together = [rng.sample(videos[:70], 3) for _ in range(60)]
+    data_dir = write_dataset(tmp_path, user_events=views_in(crawls + alone + together))
+    events = user_events(spark, data_dir)
+    assert_matches_sql(related.co_viewed_content(events, largest_paired=8), videos_sql.CO_VIEWED_CONTENT, data_dir)
+    assert_matches_sql(related.content_clusters(events, largest_paired=8), videos_sql.CONTENT_CLUSTERS, data_dir)
+
+
+def test_two_crawls_of_the_whole_catalogue_relate_every_video_by_scanning_a_few(spark, monkeypatch):
+    scan_tiles, scanned = overlap._scan_tiles, []
+
+    def recording_scan(memberships, *others):
+        scanned.append(memberships.select("item").distinct().count())
+        return scan_tiles(memberships, *others)
+
+    monkeypatch.setattr(overlap, "_scan_tiles", recording_scan)
     videos = [f"v{number:04}" for number in range(3000)]
     events = frame(spark, views_in([videos, videos]))
     related_to_last = related.co_viewed_content(events).where("content_id = 'v2999'").orderBy("position")
     assert [row.related_id for row in related_to_last.collect()] == videos[:5]
     assert set(tuples(related.content_clusters(events).drop("content_id"))) == {("v0000", 3000)}
+    assert scanned == [6, 1]
 
 
 @pytest.mark.parametrize("threshold", [0.1, 0.3, 0.75, 1.0])

@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.functions.measures import jaccard, sums
-from watchtide.operators.ordered import cumulative_histogram
+from watchtide.operators.ordered import cumulative_histogram, top_per_group
 from watchtide.operators.skew import as_lookup
-from watchtide.operators.tile_scan import Chooser, tile_scanner
+from watchtide.operators.tile_scan import FOUND, Chooser, tile_scanner
 from watchtide.sources.scratch import materialize, materialize_measured
 
 # Groups up to this size are paired up directly; larger ones take the tiled path, with the same result.
 LARGEST_PAIRED_GROUP = 128
-MEMBERSHIPS_PER_BLOCK = 200_000
+MEMBERSHIPS_PER_TILE = 400_000
 
 # The part of a pair's required overlap that is left to its largest groups, which then propose no candidates.
 UNPROBED_SHARE = 0.7
@@ -62,7 +62,7 @@ def overlapping_pairs(
     sizes = item_sizes(memberships, min_shared)
     too_large = memberships.groupBy("group").count().where(F.col("count") > largest_paired)
     large_groups, large = materialize_measured(
-        too_large.withColumn("number", F.monotonically_increasing_id()), groups=F.count("*"), rows=F.sum("count")
+        too_large.withColumn("number", F.monotonically_increasing_id()), groups=F.count("*")
     )
     in_small = memberships.join(large_groups, "group", "anti") if large["groups"] else memberships
     pairs = pairs_in(_baskets(in_small)).groupBy("a", "b").agg(F.count("*").alias("shared"))
@@ -70,8 +70,9 @@ def overlapping_pairs(
         in_large = materialize(memberships.join(large_groups, "group").selectExpr("number AS group", "item"))
         pairs = _add_shared_groups(materialize(pairs), in_large)
         if large["groups"] >= min_shared:
+            found = _chosen_partners(in_large.join(sizes, "item"), min_shared, chooser).where("probe != partner")
+            scanned = found.selectExpr("least(probe, partner) AS a", "greatest(probe, partner) AS b", "shared")
             # A pair that both ways find has its full count from the first.
-            scanned = _scan_tiles(in_large.join(sizes, "item"), large["rows"], min_shared, chooser)
             pairs = pairs.unionByName(scanned).groupBy("a", "b").agg(F.max("shared").alias("shared"))
     return _with_similarity(_with_sizes(pairs.where(F.col("shared") >= min_shared), sizes))
 
@@ -151,17 +152,38 @@ def _add_shared_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     return pairs.unionByName(further).groupBy("a", "b").agg(*sums("shared"))
 
 
-def _scan_tiles(memberships: DataFrame, rows: int, min_shared: int, chooser: Chooser) -> DataFrame:
-    """Hash the items into blocks, and scan each two blocks that some group connects in a task of their own."""
+def _chosen_partners(memberships: DataFrame, min_shared: int, chooser: Chooser) -> DataFrame:
+    """Each item as a ``probe`` with its chosen partners, after folding the items that these groups cannot tell apart.
+
+    An item's ``profile`` is a 128-bit hash of its set of groups. Within a profile, the smallest items are the most
+    similar to any probe, so only they are partners. Items with the same profile and size rank all partners alike, so
+    one of them is scanned and the others take over its best. Crawls of a whole catalogue then cost linear time.
+    """
+    if chooser.enough is None:
+        return _scan_tiles(memberships.selectExpr("*", "explode(array(true, false)) AS is_probe"), min_shared, chooser)
+    profile = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low")))
+    items = memberships.groupBy("item", "size").agg(profile.alias("profile"), F.count("*").alias("groups"))
+    items = materialize(items.where(F.col("groups") >= min_shared))
+    probes = materialize(items.groupBy("profile", "size").agg(F.min("item").alias("probe")))
+    partners = top_per_group(items, ["profile"], ["size", "item"], chooser.enough)
+    roles = probes.selectExpr("probe AS item", "true AS is_probe").union(partners.selectExpr("item", "false"))
+    found = materialize(_scan_tiles(memberships.join(roles, "item"), min_shared, chooser))
+    best = top_per_group(found, ["probe"], [F.desc("similarity"), F.desc("shared"), "partner"], chooser.enough)
+    folded = items.join(probes, ["profile", "size"]).where("item != probe").join(as_lookup(best), "probe")
+    return found.union(folded.select("item", "partner", "shared", "similarity"))
+
+
+def _scan_tiles(memberships: DataFrame, min_shared: int, chooser: Chooser) -> DataFrame:
+    """Hash probes and partners into blocks, and scan each two blocks that some group connects as one tile."""
+    memberships, size = materialize_measured(memberships, rows=F.count("*"))
     cores = memberships.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(rows / MEMBERSHIPS_PER_BLOCK, math.sqrt(2 * cores)))
+    blocks = math.ceil(max(size["rows"] / MEMBERSHIPS_PER_TILE, math.sqrt(2 * cores)))
     blocked = memberships.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
-    reached = blocked.selectExpr("group", "block AS other_block").distinct()
-    tiles = blocked.join(reached, "group").selectExpr(
-        "group",
-        "item",
-        "size",
-        "stack(2, true, block, other_block, false, other_block, block) AS (is_probe, probes, partners)",
+    reached = blocked.selectExpr("group", "NOT is_probe AS is_probe", "block AS other_block").distinct()
+    tiles = blocked.join(reached, ["group", "is_probe"]).selectExpr(
+        *memberships.columns,
+        "if(is_probe, block, other_block) AS probes",
+        "if(is_probe, other_block, block) AS partners",
     )
     # A tile is little data but much work, so the number of tasks is not left to adaptive execution.
     tasks = min(blocks**2, 16 * cores)
@@ -169,7 +191,7 @@ def _scan_tiles(memberships: DataFrame, rows: int, min_shared: int, chooser: Cho
         tiles.withColumn("task", ((F.col("probes") * blocks + F.col("partners")) % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "probes", "partners")
-        .applyInArrow(tile_scanner(chooser, min_shared), "a string, b string, shared bigint")
+        .applyInArrow(tile_scanner(chooser, min_shared), FOUND)
     )
 
 

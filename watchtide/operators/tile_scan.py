@@ -1,11 +1,13 @@
 """The work of one task in ``overlap``: choosing partners within a tile of very large groups.
 
 A tile holds the memberships of one block of items, the probes, and of one block of possible partners. Each
-probe's overlaps are counted, narrowed down and dropped again, so the tile's pairs never exist all at once.
+probe's overlaps are counted, narrowed down and dropped again, so the tile's pairs never exist all at once. A probe
+may stand for other items, so it is a possible partner of its own.
 """
 
 import sys
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +20,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # From one probe's partners (ascending), shared groups and similarities, the indices of those to keep.
 Choose = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-# Makes the choice for a tile with the given number of items.
-Chooser = Callable[[int], Choose]
+FOUND = "probe string, partner string, shared bigint, similarity double"
+
+
+class Chooser(NamedTuple):
+    """Which partners matter. ``for_tile`` makes the choice for a tile with the given number of items.
+
+    If an item's best few partners are ``enough``, items that are alike are folded before the scan.
+    """
+
+    for_tile: Callable[[int], Choose]
+    enough: int | None = None
 
 
 def most_similar(k: int) -> Chooser:
-    """Keep each probe's best ``k`` partners: by similarity, then shared groups, then id."""
+    """Keep each probe's best ``k`` partners beside itself: by similarity, then shared groups, then id."""
+    enough = k + 1
 
     def choose(partners: np.ndarray, shared: np.ndarray, similarity: np.ndarray) -> np.ndarray:
-        if len(partners) <= k:
+        if len(partners) <= enough:
             return np.arange(len(partners))
-        contenders = np.flatnonzero(similarity >= np.partition(similarity, -k)[-k])
-        return contenders[np.lexsort((-shared[contenders], -similarity[contenders]))[:k]]
+        contenders = np.flatnonzero(similarity >= np.partition(similarity, -enough)[-enough])
+        return contenders[np.lexsort((-shared[contenders], -similarity[contenders]))[:enough]]
 
-    return lambda items: choose
+    return Chooser(lambda items: choose, enough)
 
 
 def everything() -> Chooser:
     """Keep all partners."""
-    return lambda items: lambda partners, shared, similarity: np.arange(len(partners))
+    return Chooser(lambda items: lambda partners, shared, similarity: np.arange(len(partners)))
 
 
 def connecting(min_similarity: float) -> Chooser:
@@ -58,11 +70,11 @@ def connecting(min_similarity: float) -> Chooser:
 
         return choose
 
-    return for_tile
+    return Chooser(for_tile, enough=1)
 
 
 def tile_scanner(chooser: Chooser, min_shared: int) -> Callable[[pa.Table], pa.Table]:
-    """A function from a tile's ``group``, ``item``, ``size`` and ``is_probe`` to ``a``, ``b`` and ``shared``."""
+    """A function from a tile's ``group``, ``item``, ``size`` and ``is_probe`` to rows of ``FOUND``."""
 
     def scan(tile: pa.Table) -> pa.Table:
         names = pc.unique(tile["item"]).sort()
@@ -71,16 +83,15 @@ def tile_scanner(chooser: Chooser, min_shared: int) -> Callable[[pa.Table], pa.T
         size = np.zeros(len(names), np.int64)
         size[item] = tile["size"].to_numpy()
         members = _values_by_key(group[~is_probe], item[~is_probe], 1)
-        choose = chooser(len(names))
+        choose = chooser.for_tile(len(names))
         found = [np.empty((3, 0), np.int64)]
         for probe, groups in _values_by_key(item[is_probe], group[is_probe], min_shared).items():
             partners, shared = _frequent(np.concatenate([members[key] for key in groups]), len(names), min_shared)
-            partners, shared = partners[partners != probe], shared[partners != probe]
             kept = choose(partners, shared, shared / (size[probe] + size[partners] - shared))
             found.append(np.stack([np.full(len(kept), probe), partners[kept], shared[kept]]))
         probes, partners, shared = np.concatenate(found, axis=1)
-        lesser, greater = np.minimum(probes, partners), np.maximum(probes, partners)
-        return pa.table({"a": names.take(lesser), "b": names.take(greater), "shared": shared})
+        ends = {"probe": names.take(probes), "partner": names.take(partners)}
+        return pa.table({**ends, "shared": shared, "similarity": shared / (size[probes] + size[partners] - shared)})
 
     return scan
 
