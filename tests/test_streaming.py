@@ -13,6 +13,7 @@ from tests.support import arrow_table, at, bag, data_files, duck, event, frame,
 from watchtide.functions.times import DAY, HOUR
 from watchtide.operators import maintenance
 from watchtide.operators.dashboard import clock_table, dashboard_summary
+from watchtide.operators.loading import insert_events
 from watchtide.operators.offsets import committed_offsets
 from watchtide.plans import streams
 from watchtide.schema import EVENT_FIELDS, EVENTS, MESSAGES, OFFSET_COMMITS, ddl
@@ -65,14 +66,26 @@ def test_a_run_that_finds_nothing_new_changes_nothing(store, deliver):
     assert data_files(store.folder.location) == files
 
 
-def test_retries_are_recognised_after_a_failure(store, deliver):
+@pytest.mark.parametrize(("target", "after"), [("*/user_events/event_date=*", 1), ("*/event_digests/_pending/*", 0)])
+def test_retries_are_recognised_after_a_failure(store, deliver, target, after):
     deliver(start_ingest, [event(0), event(0)], only_new=True)
-    with crash_on_move("*/user_events/event_date=*", after=1):
+    with crash_on_move(target, after):
         deliver(start_ingest, [event(0), event(1), event(DAY)], only_new=True)
     deliver(start_ingest, [event(DAY)], only_new=True)
     assert bag(store.events.read()) == bag([event(0), event(1), event(DAY)])
 
 
+def test_retries_of_events_from_other_loads_are_recognised_without_reading_events(spark, store, deliver, monkeypatch):
+    insert_events(store, frame(spark, [event(0)]))
+    deliver(start_ingest, only_new=True)
+    insert_events(store, frame(spark, [event(HOUR)]))
+    new = [event(0, duration_seconds=0), event(0, user="u", video="1c1")]
+    with monkeypatch.context() as patch:
+        patch.setattr(store.events, "read", None)
+        deliver(start_ingest, [event(0), event(HOUR), *new], only_new=True)
+    assert bag(store.events.read()) == bag([event(0), event(HOUR), *new])
+
+
 def test_closed_windows_drop_late_events_and_the_event_table_keeps_them(store, deliver):
     def windows():
         return sorted(tuples(store.kpis.read().select("window_start", "event_count", "unique_users")))

@@ -161,7 +161,7 @@ def purge(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of finished days, and fold the running totals."""
     store = _existing_store(spark, args.store)
-    tables = [*store.main_tables.values(), store.members, store.increments, store.quarantine]
+    tables = [*store.main_tables.values(), store.members, store.digests, store.increments, store.quarantine]
     tables += [table(store) for table in (pair_table, pairing_history, step_table, ledger)]
     for table in tables:
         maintenance.compact_days(table, args.before)

@@ -4,18 +4,20 @@ A ``change_id`` names a load. Loading again under the same id completes what an
 and repeats nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtide.functions.times import cut_to_seconds, days_of_hours, from_instant
+from watchtide.functions.times import HOUR, cut_to_seconds, days_of_hours, from_instant, period_start
 from watchtide.operators import codec
-from watchtide.operators.matching import compare_with_stored, hours_of
+from watchtide.operators.matching import compare_with_stored, hours_of, possible_matches
 from watchtide.operators.rollups import first_seen_increments, hourly_engagement, hourly_members, merge_hourly
 from watchtide.schema import EVENT_FIELDS, TEXT_FIELDS
 from watchtide.session import cached
 from watchtide.sources.json_lines import read_json_lines
 from watchtide.sources.store import HourlyRollup, Store
 
+_FIRST_DIGESTS = "stored-events"
+
 
 def conform_events(events: DataFrame) -> DataFrame:
     """Events from another table in the form in which decoding leaves them: no null texts, and whole seconds.
@@ -30,23 +32,35 @@ def conform_events(events: DataFrame) -> DataFrame:
 
 
 def insert_events(store: Store, events: DataFrame, change_id: str | None = None) -> None:
-    """Append events, repeats included, and keep the store's hourly rollup in step."""
-    # The events go last, so that a replay which looks for new ones still finds the same.
+    """Append events, repeats included, and keep the store's hourly rollup and its digests, if it has any, in step."""
+    # The table in which new events are looked up goes last, so that a replay still finds the same.
     if store.hourly_rollup is HourlyRollup.EXACT:
         _upsert_hourly(store, events, change_id)
     elif store.hourly_rollup is HourlyRollup.SUMMING:
         store.hourly.append(hourly_engagement(events), change_id)
     store.events.append(events, change_id)
+    if store.digests.has_applied(_FIRST_DIGESTS):
+        store.digests.append(_digests(events), change_id)
     store.sync_catalog()
 
 
+def keep_digests(store: Store) -> None:
+    """Make the store remember the SHA-256 of every event, stored or still to come, by its hour."""
+    if not store.digests.has_applied(_FIRST_DIGESTS):
+        store.digests.append(_digests(store.events.read()), _FIRST_DIGESTS)
+
+
 def insert_new_events(store: Store, events: DataFrame, change_id: str | None = None) -> None:
-    """Insert, once each, the events that equal no stored row in all nine fields."""
-    if store.events.has_applied(change_id):
-        return
-    compared = compare_with_stored(events.select(*EVENT_FIELDS), store.events.covering(days_of_hours(hours_of(events))))
-    with cached(compared.where("unseen").select(*EVENT_FIELDS)) as unseen:
-        insert_events(store, unseen, change_id)
+    """Insert, once each, the events that equal no stored row in all nine fields.
+
+    That scans the events' days, unless ``keep_digests`` was called for the store. Then only the digests of their hours
+    are read, and an event that has expired or been purged does not come back either.
+    """
+    indexed = store.digests.has_applied(_FIRST_DIGESTS)
+    known, find_unseen = (store.digests, _unseen_by_digest) if indexed else (store.events, _unseen_by_scan)
+    if not known.has_applied(change_id):
+        with cached(find_unseen(store, events.select(*EVENT_FIELDS))) as unseen:
+            insert_events(store, unseen, change_id)
 
 
 def load_messages(store: Store, messages: DataFrame, change_id: str | None = None, *, only_new: bool = False) -> None:
@@ -67,6 +81,25 @@ def load_decoded(store: Store, decoded: DataFrame, change_id: str | None = None,
     store.quarantine.append(codec.rejected(decoded), change_id)
 
 
+def _digest() -> Column:
+    fields = (F.col(name).cast(kind).alias(name) for name, kind in EVENT_FIELDS.items())
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256)).alias("digest")
+
+
+def _digests(events: DataFrame) -> DataFrame:
+    return events.select(period_start("timestamp", HOUR).alias("hour"), _digest()).distinct()
+
+
+def _unseen_by_digest(store: Store, events: DataFrame) -> DataFrame:
+    seen = possible_matches(store.digests.read_hours(hours_of(events)), events.select(_digest()), ["digest"])
+    return events.distinct().select("*", _digest()).join(seen, "digest", "anti").select(*EVENT_FIELDS)
+
+
+def _unseen_by_scan(store: Store, events: DataFrame) -> DataFrame:
+    stored = store.events.covering(days_of_hours(hours_of(events)))
+    return compare_with_stored(events, stored).where("unseen").select(*EVENT_FIELDS)
+
+
 def _upsert_hourly(store: Store, events: DataFrame, change_id: str | None) -> None:
     """Add events to the exact rollup. Only the members of their hours are read, and those outlive the raw events."""
     if store.members.has_applied(change_id) or not (hours := hours_of(events)):

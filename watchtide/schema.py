@@ -29,6 +29,7 @@ ENGAGEMENT_COUNTS = dict.fromkeys(("event_count", "unique_users", "unique_conten
 HOURLY_KEY = {"hour": "timestamp_ntz", "action": "string", "region": "string"}
 HOURLY_ENGAGEMENT = HOURLY_KEY | ENGAGEMENT_COUNTS
 HOURLY_MEMBERS = HOURLY_KEY | {"is_user": "boolean", "member": "string"}
+EVENT_DIGESTS = {"hour": "timestamp_ntz", "digest": "binary"}
 KPI_KEY = {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "action": "string", "region": "string"}
 ENGAGEMENT_KPIS = KPI_KEY | ENGAGEMENT_COUNTS
 

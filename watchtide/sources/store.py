@@ -113,6 +113,7 @@ class Store:
         self.kpis = self.table("engagement_kpis", KPI_LAYOUT)
         self.hourly = self.table("hourly_engagement", HOURLY_LAYOUT)
         self.members = HourIndexedTable(spark, self.folder.path("hourly_members"), schema.HOURLY_MEMBERS, "hour")
+        self.digests = HourIndexedTable(spark, self.folder.path("event_digests"), schema.EVENT_DIGESTS, "hour")
         self.increments = self.table("hourly_increments", HOURLY_LAYOUT)
         self.quarantine = self.table("rejected_events", QUARANTINE_LAYOUT)
 

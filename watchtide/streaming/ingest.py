@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchtide.operators import codec
 from watchtide.operators.dashboard import clock_table, refresh_dashboard
-from watchtide.operators.loading import load_decoded
+from watchtide.operators.loading import keep_digests, load_decoded
 from watchtide.session import cached
 from watchtide.sources.store import Store
 from watchtide.streaming.batches import BatchHandler, Run, await_all, for_each_batch
@@ -25,10 +25,12 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append the events of a message stream to the store, however late, and quarantine the other messages.
 
-    With ``only_new``, events that the table holds already are left out. They are looked up in the days on
-    which they happened, so a retry is recognised after any time and the job itself keeps no state.
+    With ``only_new``, events that the table holds already are left out. They are looked up among the digests of
+    the hours in which they happened, so a retry is recognised after any time and no batch reads the event table.
     ``after_batch`` gets the decoded messages once they are stored and before the batch counts as done.
     """
+    if only_new:
+        keep_digests(store)
 
     def store_batch(batch: DataFrame, change_id: str) -> None:
         with cached(batch) as decoded:
