@@ -78,12 +78,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         f"coalesce(if({numeric}, _quoted.{name}, {name}), '') AS {name}"
         for name, numeric in _STARTS_LIKE_NUMBER.items()
     ]
+    checked = f"{_WITH_QUOTED_NUMBERS} AS _quoted", f"{_WELL_FORMED} AS _well_formed"
+    final_fields = f"inline(array(struct({', '.join(texts)}, {_UTC_TIME} AS timestamp)))"
     # Generators of one row keep later filters from being pushed into a second evaluation of the parsers.
     return (
         _with_fields(messages, _WIRE_FIELDS)
-        .selectExpr("*", f"explode(array({_WITH_QUOTED_NUMBERS})) AS _quoted")
-        .selectExpr(*carried, *texts, "timestamp", "duration_seconds", f"{_WELL_FORMED} AS _well_formed")
-        .selectExpr("* EXCEPT (timestamp)", f"explode(array({_UTC_TIME})) AS timestamp")
+        .selectExpr(*carried, *EVENT_FIELDS, *checked)
+        .selectExpr(*carried, "duration_seconds", "_well_formed", final_fields)
         .selectExpr(
             *carried,
             *EVENT_FIELDS,
