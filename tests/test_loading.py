@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tests.failures import become_another_process, crash_on_move
+from tests.odd_data import write_dataset
 from tests.support import NOON, bag, data_files, event, frame, messages_frame, plan_of, tuples, wire_text
 from watchtide.functions.times import DAY
 from watchtide.operators import matching
@@ -12,6 +13,7 @@ from watchtide.operators.corrections import purge_accounts, rebuild_rollups
 from watchtide.operators.loading import conform_events, insert_events, load_event_files, load_messages
 from watchtide.operators.maintenance import compact_days, compaction_report, dedup_events, expire_days
 from watchtide.operators.rollups import engagement_kpis, hourly_engagement, merge_hourly
+from watchtide.plans import storage
 from watchtide.sources.store import HOURLY_LAYOUT, HourlyRollup, Store
 
 LAST_DAY = date(2024, 2, 1)
@@ -191,3 +193,13 @@ def test_compacting_after_an_interrupted_expiry_counts_nothing_twice(store, frag
     compact_days(fragmented, LAST_DAY)
     expire_days(fragmented, store.increments, LAST_DAY)
     assert sum(row.event_count for row in store.increments.read().collect()) + fragmented.read().count() == len(ROWS)
+
+
+def test_a_second_trial_setup_leaves_the_catalog_as_it_was(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "DEFAULT_NAMESPACE", "trial_setup")
+    Store(spark, str(tmp_path / "store"), "trial_setup").create()
+    namespaces = spark.catalog.listDatabases()
+    described = storage.create_analytics_store(spark, write_dataset(tmp_path, user_events=[event(), event()]))
+    counts = dict(tuples(described.select("table_name", "row_count")))
+    assert counts == {"user_events": 2, "engagement_kpis": 0, "hourly_engagement": 1}
+    assert spark.catalog.listDatabases() == namespaces

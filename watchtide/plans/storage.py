@@ -14,7 +14,7 @@ from watchtide.plans.timeline import AS_OF, RETENTION_DAYS, first_of_last
 from watchtide.schema import EVENTS, POSITION
 from watchtide.session import concurrently
 from watchtide.sources.dataset import event_messages, hourly_increments, user_events
-from watchtide.sources.scratch import new_workspace
+from watchtide.sources.scratch import materialize, new_workspace
 from watchtide.sources.store import DEFAULT_NAMESPACE, EventTable, HourlyRollup, Store
 
 
@@ -39,7 +39,8 @@ def create_analytics_store(spark: SparkSession, data_dir: str, location: str | N
     """Set up the namespace and its tables, insert the events, set up again, and describe each table.
 
     A store at a given location is always ``analytics``. One in a new workspace takes a name of its own if the
-    catalog has an ``analytics`` already, which belongs to another store.
+    catalog has an ``analytics`` already, which belongs to another store. Nobody would know that name, so such a
+    store is dropped again once it has been described.
     """
     taken = location is None and spark.catalog.databaseExists(DEFAULT_NAMESPACE)
     namespace = f"{DEFAULT_NAMESPACE}_{uuid4().hex[:8]}" if taken else DEFAULT_NAMESPACE
@@ -47,7 +48,11 @@ def create_analytics_store(spark: SparkSession, data_dir: str, location: str | N
     store.create()
     insert_events(store, user_events(spark, data_dir), change_id="initial-load")
     store.create()
-    return reduce(DataFrame.unionByName, (_describe(spark, namespace, name) for name in store.main_tables))
+    tables = reduce(DataFrame.unionByName, (_describe(spark, namespace, name) for name in store.main_tables))
+    if taken:
+        tables = materialize(tables)
+        spark.sql(f"DROP DATABASE `{namespace}` CASCADE")
+    return tables
 
 
 def events_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
