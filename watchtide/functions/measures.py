@@ -25,9 +25,16 @@ def known(*names: str) -> Column:
     return reduce(and_, (F.col(name) != "" for name in names))
 
 
-def per_action_counts(*actions: str) -> list[Column]:
+def event_count(condition: Column | None = None, *, weight: str | None = None) -> Column:
+    """The number of events, or of those that meet a condition. A row is one event unless it has a ``weight``."""
+    if condition is None:
+        return F.sum(weight) if weight else F.count("*")
+    return sum_if(condition, weight) if weight else F.count_if(condition)
+
+
+def per_action_counts(*actions: str, weight: str | None = None) -> list[Column]:
     """Aggregates named ``views``, ``likes`` and so on, for the given actions or else for all four."""
-    return [F.count_if(F.col("action") == action).alias(f"{action}s") for action in actions or ACTIONS]
+    return [event_count(F.col("action") == action, weight=weight).alias(f"{action}s") for action in actions or ACTIONS]
 
 
 def watch_seconds() -> Column:

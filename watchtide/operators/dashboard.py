@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from watchtide.functions.times import EPOCH, moment, on_day, within_last
 from watchtide.operators import reports
+from watchtide.operators.condensed import WEIGHT, CondensedEvents
 from watchtide.session import cached, concurrently
 from watchtide.sources.store import Store
 from watchtide.sources.table import Layout, ParquetTable
@@ -24,9 +25,10 @@ class Panel:
     measure: str
     distinct: str | None = None
 
-    def rows(self, events: DataFrame, as_of: datetime, exact: bool = True) -> DataFrame:
+    def rows(self, events: DataFrame, as_of: datetime, exact: bool = True, weight: str | None = None) -> DataFrame:
         """The report, with each row's ``position``."""
-        rows = self.report(events, as_of, exact=exact) if self.distinct else self.report(events, as_of)
+        report = partial(self.report, exact=exact) if self.distinct else self.report
+        rows = report(events, as_of, weight=weight)
         order = Window.orderBy(F.desc_nulls_last(self.ranked_by), rows.columns[0])
         return rows.withColumn("position", F.row_number().over(order))
 
@@ -44,6 +46,17 @@ PANELS = {
     )
 }
 
+# For each report, the grains of condensed events that answer it and, for a trailing one, the hours that it looks back.
+_CONDENSED_SOURCES = {
+    "action_mix": (["seconds"], 24),
+    "top_content": (["videos"], None),
+    "hourly_active_users": (["seconds", "hours"], 12),
+    "region_engagement": (["users"], None),
+    "minute_throughput": (["seconds", "minutes"], 1),
+    "platform_breakdown": (["users"], None),
+    "user_engagement_depth": (["users"], None),
+}
+
 
 def refresh_dashboard(store: Store, as_of: datetime, events: DataFrame | None = None, *, exact: bool = True) -> None:
     """Replace the report tables under ``dashboard/`` and, once all are written, record their clock.
@@ -54,8 +67,30 @@ def refresh_dashboard(store: Store, as_of: datetime, events: DataFrame | None =
     if events is None:
         events = store.events.covering_since(reports.first_day_in_reach(as_of))
     with cached(events.where(within_last(24, as_of) | on_day(as_of)).drop("event_id", "session_id")) as recent:
-        concurrently(store.spark, *(partial(_publish_panel, store, name, recent, as_of, exact) for name in PANELS))
-    clock_table(store).overwrite(store.spark.range(0, 1, numPartitions=1).select(moment(as_of).alias("as_of")))
+        _publish(store, as_of, lambda name: PANELS[name].rows(recent, as_of, exact))
+
+
+def refresh_dashboard_incrementally(store: Store, as_of: datetime) -> None:
+    """Publish what ``refresh_dashboard`` would, condensing only the event files that are new since the last call.
+
+    This is for the job that writes the events. The work grows with the active users and videos, not with their events.
+    Only the few heaviest viewers are looked up in the event files, which are ordered by user, to count their videos.
+    """
+    condensed = CondensedEvents(store)
+    store.events.recover()
+    recent = store.events.covering_since(reports.first_day_in_reach(as_of))
+    condensed.follow(recent)
+
+    def rows_of(name: str) -> DataFrame:
+        grains, hours = _CONDENSED_SOURCES[name]
+        since = as_of - timedelta(hours=hours) if hours else None
+        rows = PANELS[name].rows(condensed.read(grains, since), as_of, weight=WEIGHT)
+        if name != "user_engagement_depth":
+            return rows
+        heaviest = [user for (user,) in rows.select("user_id").collect()]
+        return PANELS[name].rows(recent.where(F.col("user_id").isin(heaviest)), as_of)
+
+    _publish(store, as_of, rows_of)
 
 
 def clock_table(store: Store) -> ParquetTable:
@@ -79,9 +114,13 @@ def estimates_summary(store: Store) -> DataFrame:
     return reduce(DataFrame.union, map(summary, PANELS, PANELS.values()))
 
 
-def _publish_panel(store: Store, name: str, events: DataFrame, as_of: datetime, exact: bool) -> None:
-    rows = PANELS[name].rows(events, as_of, exact)
-    store.table(f"dashboard/{name}", Layout(dict(rows.dtypes))).overwrite(rows)
+def _publish(store: Store, as_of: datetime, rows_of: Callable[[str], DataFrame]) -> None:
+    def publish_panel(name: str) -> None:
+        rows = rows_of(name)
+        store.table(f"dashboard/{name}", Layout(dict(rows.dtypes))).overwrite(rows)
+
+    concurrently(store.spark, *(partial(publish_panel, name) for name in PANELS))
+    clock_table(store).overwrite(store.spark.range(0, 1, numPartitions=1).select(moment(as_of).alias("as_of")))
 
 
 def _panel_summary(store: Store, name: str, measure: str, *others: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The dashboard's reports over the event table.
 
 ``as_of`` is the report's clock. "Today" is its calendar day, and a trailing period has no upper bound. Texts
-are compared exactly, ties are broken by the grouping key, and ``exact=False`` estimates distinct counts.
+are compared exactly, ties are broken by the grouping key, and ``exact=False`` estimates distinct counts. Where rows
+stand for several events each, ``weight`` names the column that says for how many.
 """
 
 from datetime import date, datetime, timedelta
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from watchtide.functions.measures import (
     distinct_count,
+    event_count,
     is_interaction,
     is_view,
     per_action_counts,
@@ -46,20 +48,20 @@ def control_totals(events: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def action_mix(events: DataFrame, as_of: datetime, hours: int = 24) -> DataFrame:
+def action_mix(events: DataFrame, as_of: datetime, hours: int = 24, *, weight: str | None = None) -> DataFrame:
     """Recent events per action, with each action's percentage of them."""
     return (
         events.where(within_last(hours, as_of))
         .groupBy("action")
-        .agg(F.count("*").alias("total_events"))
+        .agg(event_count(weight=weight).alias("total_events"))
         .withColumn("percentage", share_of_total("total_events"))
         .orderBy(F.desc("total_events"), "action")
     )
 
 
-def top_content(events: DataFrame, as_of: datetime, k: int = 10) -> DataFrame:
+def top_content(events: DataFrame, as_of: datetime, k: int = 10, *, weight: str | None = None) -> DataFrame:
     """Today's most viewed videos, with their other actions and like rate."""
-    return _content_today(events, as_of).orderBy(F.desc("views"), "content_id").limit(k)
+    return _content_today(events, as_of, weight).orderBy(F.desc("views"), "content_id").limit(k)
 
 
 def top_content_by_like_rate(events: DataFrame, as_of: datetime, k: int = 10) -> DataFrame:
@@ -72,12 +74,14 @@ def top_content_by_like_rate(events: DataFrame, as_of: datetime, k: int = 10) ->
     )
 
 
-def hourly_active_users(events: DataFrame, as_of: datetime, hours: int = 12, exact: bool = True) -> DataFrame:
+def hourly_active_users(
+    events: DataFrame, as_of: datetime, hours: int = 12, exact: bool = True, *, weight: str | None = None
+) -> DataFrame:
     """Users, events and events per user in each recent hour, the latest first."""
     return (
         events.where(within_last(hours, as_of))
         .groupBy(period_start("timestamp", HOUR).alias("hour"))
-        .agg(distinct_count("user_id", exact).alias("unique_users"), F.count("*").alias("total_events"))
+        .agg(distinct_count("user_id", exact).alias("unique_users"), event_count(weight=weight).alias("total_events"))
         .withColumn("events_per_user", round_even(F.try_divide("total_events", "unique_users")))
         .orderBy(F.desc("hour"))
     )
@@ -88,47 +92,61 @@ def hourly_unique_users(events: DataFrame, as_of: datetime, hours: int = 12, exa
     return hourly_active_users(events, as_of, hours, exact).select("hour", "unique_users")
 
 
-def region_engagement(events: DataFrame, as_of: datetime, exact: bool = True) -> DataFrame:
+def region_engagement(
+    events: DataFrame, as_of: datetime, exact: bool = True, *, weight: str | None = None
+) -> DataFrame:
     """Today's activity per region, ranked by likes, shares and comments per hundred views."""
+    interactions, views = (event_count(kind, weight=weight) for kind in (is_interaction(), is_view()))
     return (
         events.where(on_day(as_of))
         .groupBy("region")
         .agg(
-            F.count("*").alias("total_events"),
+            event_count(weight=weight).alias("total_events"),
             distinct_count("user_id", exact).alias("unique_users"),
-            *per_action_counts(VIEW, LIKE, SHARE),
-            percentage(F.count_if(is_interaction()), F.count_if(is_view())).alias("engagement_rate_pct"),
+            *per_action_counts(VIEW, LIKE, SHARE, weight=weight),
+            percentage(interactions, views).alias("engagement_rate_pct"),
         )
         .orderBy(F.desc_nulls_last("engagement_rate_pct"), "region")
     )
 
 
 def minute_throughput(
-    events: DataFrame, as_of: datetime, hours: int = 1, k: int = 60, exact: bool = True
+    events: DataFrame, as_of: datetime, hours: int = 1, k: int = 60, exact: bool = True, *, weight: str | None = None
 ) -> DataFrame:
     """Events and users in the latest minutes that have any."""
     return (
         events.where(within_last(hours, as_of))
         .groupBy(period_start("timestamp", MINUTE).alias("minute"))
-        .agg(F.count("*").alias("events_per_minute"), distinct_count("user_id", exact).alias("active_users"))
+        .agg(
+            event_count(weight=weight).alias("events_per_minute"),
+            distinct_count("user_id", exact).alias("active_users"),
+        )
         .orderBy(F.desc("minute"))
         .limit(k)
     )
 
 
-def platform_breakdown(events: DataFrame, as_of: datetime, exact: bool = True) -> DataFrame:
+def platform_breakdown(
+    events: DataFrame, as_of: datetime, exact: bool = True, *, weight: str | None = None
+) -> DataFrame:
     """Today's events, users and share of traffic per platform."""
     return (
         events.where(on_day(as_of))
         .groupBy("platform")
-        .agg(F.count("*").alias("total_events"), distinct_count("user_id", exact).alias("unique_users"))
+        .agg(event_count(weight=weight).alias("total_events"), distinct_count("user_id", exact).alias("unique_users"))
         .withColumn("share_pct", share_of_total("total_events"))
         .orderBy(F.desc("total_events"), "platform")
     )
 
 
 def user_engagement_depth(
-    events: DataFrame, as_of: datetime, more_than: int = 3, k: int = 20, exact: bool = True
+    events: DataFrame,
+    as_of: datetime,
+    more_than: int = 3,
+    k: int = 20,
+    exact: bool = True,
+    *,
+    weight: str | None = None,
 ) -> DataFrame:
     """Today's heaviest viewers, with their breadth of content and mean viewing time.
 
@@ -138,10 +156,10 @@ def user_engagement_depth(
         events.where(on_day(as_of) & is_view() & F.isnotnull("duration_seconds"))
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("total_actions"),
+            event_count(weight=weight).alias("total_actions"),
             distinct_count("content_id", exact).alias("unique_content_viewed"),
-            *per_action_counts(VIEW, LIKE),
-            round_even(F.avg("duration_seconds"), 0).alias("avg_view_duration_secs"),
+            *per_action_counts(VIEW, LIKE, weight=weight),
+            round_even(F.sum("duration_seconds") / event_count(weight=weight), 0).alias("avg_view_duration_secs"),
         )
         .where(F.col("total_actions") > more_than)
         .orderBy(F.desc("total_actions"), "user_id")
@@ -149,6 +167,6 @@ def user_engagement_depth(
     )
 
 
-def _content_today(events: DataFrame, as_of: datetime) -> DataFrame:
-    counts = events.where(on_day(as_of)).groupBy("content_id").agg(*per_action_counts())
+def _content_today(events: DataFrame, as_of: datetime, weight: str | None = None) -> DataFrame:
+    counts = events.where(on_day(as_of)).groupBy("content_id").agg(*per_action_counts(weight=weight))
     return counts.withColumn("like_rate_pct", like_rate_pct())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtide.operators import codec
-from watchtide.operators.dashboard import clock_table, refresh_dashboard
+from watchtide.operators.dashboard import clock_table, refresh_dashboard_incrementally
 from watchtide.operators.loading import keep_digests, load_decoded
 from watchtide.session import cached
 from watchtide.sources.store import Store
@@ -61,7 +61,7 @@ def start_live_dashboard(messages: DataFrame, store: Store, run: Run) -> Streami
 
     def refresh(decoded: DataFrame, change_id: str) -> None:
         if as_of := _latest_arrival(store, decoded):
-            refresh_dashboard(store, as_of.replace(microsecond=0))
+            refresh_dashboard_incrementally(store, as_of.replace(microsecond=0))
 
     return start_ingest(messages, store, run, after_batch=refresh)
 
