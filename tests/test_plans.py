@@ -7,6 +7,7 @@ from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.odd_data import write_dataset
 from tests.support import assert_matches_sql, plan_of
@@ -25,18 +26,36 @@ ORDERED |= {streams.publish_ingest_report, videos.confident_like_rate_ranking}
 MAY_BE_NULL = ("wire_timestamp", "strongest_signal", "measure", "estimate", "events_per_user")
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    assert not re.findall("Cartesian|NestedLoop|EvalPython", plan_of(rows))
+
+
+@pytest.fixture(scope="module")
+def guarded_writes():
+    """Many results are read back from a table, so the plan of whatever is written on the way is checked too."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
 @pytest.fixture(scope="module")
 def datasets(odd_dir, tmp_path_factory) -> dict[str, str]:
     return {"odd": odd_dir, "empty": write_dataset(tmp_path_factory.mktemp("empty"))}
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, datasets):
+def checks(request, spark, datasets, guarded_writes):
     """The selected cases, started side by side, since one plan alone leaves most cores idle on so few rows."""
 
     def check(plan, dataset: str) -> None:
         result = plan(spark, datasets[dataset])
-        assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+        assert_scalable(result)
         if sql := SQL_OF_PLAN[plan]:
             assert_matches_sql(result, sql, datasets[dataset], ordered=plan in ORDERED)
         elif dataset == "odd":
