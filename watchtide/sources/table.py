@@ -88,8 +88,8 @@ class ParquetTable:
         """The rows in some of the table's files or folders."""
         columns = self.layout.columns
         if not entries:
-            nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            # Constant columns would be folded out of join conditions, which leaves nested loops.
+            return self.spark.range(0).selectExpr(f"inline(array(CAST(NULL AS struct<{ddl(columns)}>)))")
         reader = self.spark.read.schema(ddl(columns))
         if self.layout.partitioning:
             reader = reader.option("basePath", self.folder.location)
