@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from watchtide.llm.arrays import as_lists, from_lists, owners
 from watchtide.llm.components import spanning_links, with_lowest_id
-from watchtide.llm.tasks import Batches, batch_function, map_batches, sum_over_tasks
-from watchtide.sources.scratch import materialize, materialize_measured
+from watchtide.llm.tasks import Batches, batch_function, map_batches, settle, sum_over_tasks
+from watchtide.sources.scratch import materialize_measured
 
 BLOCK_ROWS, TILE_ROWS, FAN_OUT = 4096, 256, 16
 
@@ -39,25 +39,26 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, grid_di
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or holds a null or a number
     that is not finite. Vectors of different lengths do not link. Rows link whatever their ids are, so a repeated
-    row links with its copy, and a row without an id is kept only if its whole group has none. Other columns are
-    ignored, and an empty table gives no rows.
+    row links with its copy, and a row without an id is kept only if its whole group has none. Copies are compared
+    once and find their result by a 128-bit hash. Other columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError(f"min_cosine lies from -1 to 1, not at {min_cosine}")
     rows = vectors.select("vec_id", "label", "embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = rows.where(F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0))
-    distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    points, longest = materialize_measured(
-        distinct.withColumn("node", F.monotonically_increasing_id()), size=F.max(F.size("embedding"))
-    )
-    grid = _Grid(_principal_axes(points, longest["size"] or 1, grid_dims), min_cosine)
+    usable = F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0)
+    digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")))
+    copies = rows.where(usable).groupBy("label", "embedding")
+    distinct = copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    points = settle(distinct.withColumns({"node": F.monotonically_increasing_id(), "digest": digest}))
+    (longest,) = points.agg(F.max(F.size("embedding"))).first()
+    grid = _Grid(_principal_axes(points, longest or 1, grid_dims), min_cosine)
     blocks = _sorted_blocks(points, grid)
-    found = materialize(_join_blocks(_near_block_pairs(blocks, grid), blocks, grid))
+    found = settle(_join_blocks(_near_block_pairs(blocks, grid), blocks, grid))
     links = found.where("root < node").selectExpr("root AS a", "node AS b")
     neighbours = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
-    groups = with_lowest_id(points.select("node", "id"), links).join(neighbours, "node", "left")
-    return rows.join(points.join(groups.drop("id"), "node"), ["label", "embedding"], "left").selectExpr(
+    groups = with_lowest_id(points.select("node", "id", "copies", "digest"), links).join(neighbours, "node", "left")
+    return rows.select("vec_id", F.when(usable, digest).alias("digest")).join(groups, "digest", "left").selectExpr(
         "vec_id",
         "coalesce(copies - 1, 0) + coalesce(neighbours, 0) AS n_links",
         "coalesce(lowest_id, vec_id) AS component_id",
@@ -139,12 +140,12 @@ def _sorted_blocks(points: DataFrame, grid: _Grid) -> DataFrame:
 
     block_rows, cell = BLOCK_ROWS, batch_function(points.sparkSession, cells, "array<int>")("embedding")
     family = F.xxhash64("label", F.size("embedding"))
-    placed = materialize(points.select(family.alias("family"), cell.alias("cell"), "node", "copies", "embedding"))
+    placed = points.select(family.alias("family"), cell.alias("cell"), "node", "copies", "embedding")
     order = ["family", "cell", "node"]
     members = f"array<struct<node: bigint, copies: bigint, embedding: {dict(points.dtypes)['embedding']}>>"
     schema = f"family bigint, low array<double>, high array<double>, members {members}"
     blocks = map_batches(placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("cell"), cut, schema)
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return settle(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def _near_block_pairs(blocks: DataFrame, grid: _Grid) -> DataFrame:
