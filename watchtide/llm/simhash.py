@@ -7,7 +7,8 @@ candidates meet, the budgets prune the candidates, and only the rest get the ful
 """
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import accumulate, count
 from typing import NamedTuple
 
@@ -121,17 +122,10 @@ def _chains(fixed: int, max_distance: int) -> Iterator[_Chain]:
 
 def _buckets(nodes: DataFrame, max_distance: int) -> tuple[DataFrame, list[_Chain]]:
     """Each ``node`` in its ``bucket`` for every ``chain``, and those chains. Crowded buckets are split."""
-    chains, levels = [], []
-    pending, parents = nodes.select("node", F.lit(-1).alias("parent")), {-1: 0}
-    while parents:
-        added = [(parent, chain) for parent, fixed in parents.items() for chain in _chains(fixed, max_distance)]
-        keys = {
-            "parent": [parent for parent, _ in added],
-            "chain": np.arange(len(added)) + len(chains),
-            "key": np.array([chain.key for _, chain in added], np.uint64).view(np.int64),
-        }
-        chains += [chain for _, chain in added]
-        members = pending.join(F.broadcast(nodes.sparkSession.createDataFrame(pa.table(keys))), "parent")
+    chains, levels = list(_chains(0, max_distance)), []
+    first_keys = F.lit(_keys(chains).tolist()).cast("array<bigint>")
+    members = nodes.select("node", F.posexplode(first_keys).alias("chain", "key"))
+    while True:
         members = members.selectExpr("xxhash64(chain, node & key) AS bucket", "chain", "key", "node")
         splittable = members.where(64 - F.bit_count("key") > 2 * max_distance)
         crowded, seen = materialize_measured(
@@ -139,12 +133,21 @@ def _buckets(nodes: DataFrame, max_distance: int) -> tuple[DataFrame, list[_Chai
             rows=F.count("*"),
             chains=F.collect_set("chain"),
         )
+        if not seen["rows"]:
+            return reduce(DataFrame.union, levels, members).drop("key"), chains
         crowded = broadcast_if_few(crowded, seen["rows"])
-        levels.append(members.join(crowded, ["bucket", "chain"], "anti").drop("key"))
+        levels.append(members.join(crowded, ["bucket", "chain"], "anti"))
         pending = members.join(crowded, ["bucket", "chain"], "semi").selectExpr("node", "chain AS parent")
-        parents = {number: chains[number].key for number in sorted(seen["chains"])}
-    *_, members = accumulate(levels, DataFrame.union)
-    return members, chains
+        finer = [(n, chain) for n in sorted(seen["chains"]) for chain in _chains(chains[n].key, max_distance)]
+        parents, added = zip(*finer, strict=True)
+        keys = pa.table({"parent": parents, "chain": np.arange(len(added)) + len(chains), "key": _keys(added)})
+        members = pending.join(broadcast_if_few(nodes.sparkSession.createDataFrame(keys), len(keys)), "parent")
+        chains += added
+
+
+def _keys(chains: Sequence[_Chain]) -> np.ndarray:
+    """The chains' keys as Spark's signed numbers."""
+    return np.array([chain.key for chain in chains], np.uint64).view(np.int64)
 
 
 def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
