@@ -1,18 +1,52 @@
 """The corpus queries on whole and on empty tables, and the pipeline from end to end."""
 
+import re
 from collections import Counter
 from functools import partial
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, tuples
 from watchtide.llm import bpe, queries, queries_sql
 from watchtide.session import concurrently
 
+JOBS = [
+    corpus_pipeline.run,
+    queries.best_fit_packing,
+    queries.simhash_near_duplicates,
+    queries.embedding_near_duplicates,
+    queries.token_counts,
+    queries.url_verdicts,
+    queries.substring_dedup,
+    queries.bpe_round_trip,
+    queries.language_model_scores,
+    queries.quality_verdicts,
+    queries.line_dedup,
+]
+
+
+@pytest.fixture
+def plans_of(spark, data_root, monkeypatch):
+    """Runs jobs on the smallest corpus, and gives the plans of their results and of all that they write on the way."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        written.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def run(jobs: list) -> str:
+        results = concurrently(spark, *(partial(job, spark, str(data_root / "sf0.001")) for job in jobs))
+        assert written
+        return "\n".join([*written, *map(plan_of, results)])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    return run
+
 
 @pytest.mark.parametrize(
     ("query", "sql"),
@@ -30,21 +64,16 @@ def test_a_query_agrees_with_its_sql(spark, medium_dir, query, sql):
 def test_empty_tables_give_no_rows(spark, medium_dir, tmp_path):
     for table in ("documents.parquet", "embeddings.parquet", "pages.parquet"):
         pq.write_table(pq.read_schema(f"{medium_dir}/{table}").empty_table(), tmp_path / table)
-    jobs = [
-        corpus_pipeline.run,
-        queries.best_fit_packing,
-        queries.simhash_near_duplicates,
-        queries.embedding_near_duplicates,
-        queries.token_counts,
-        queries.url_verdicts,
-        queries.substring_dedup,
-        queries.bpe_round_trip,
-        queries.language_model_scores,
-        queries.quality_verdicts,
-        queries.line_dedup,
-    ]
-    results = concurrently(spark, *(partial(lambda job: job(spark, str(tmp_path)).collect(), job) for job in jobs))
-    assert results == [[]] * len(jobs)
+    results = concurrently(spark, *(partial(lambda job: job(spark, str(tmp_path)).collect(), job) for job in JOBS))
+    assert results == [[]] * len(JOBS)
+
+
+def test_no_step_of_any_job_pairs_rows_without_a_key(plans_of):
+    assert not re.findall("Cartesian|NestedLoop", plans_of(JOBS))
+
+
+def test_url_and_quality_verdicts_stay_in_the_jvm(plans_of):
+    assert not re.findall("Python|Arrow|Pandas|RDD", plans_of([queries.url_verdicts, queries.quality_verdicts]))
 
 
 def test_the_decisions_of_every_stage_reach_the_packed_tokens(spark, tmp_path):
