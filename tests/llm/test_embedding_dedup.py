@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import lowest_ids, with_clashing_columns
 from tests.support import bag
@@ -58,8 +59,10 @@ def test_blocks_larger_than_a_tile_equal_brute_force():
     assert sorted(found.T.tolist()) == np.argwhere(np.triu(units @ units.T >= 0.93, 1)).tolist()
 
 
-def test_distant_blocks_are_never_paired(spark):
+@pytest.mark.parametrize("blocks_of_tasks", [[40], [3, 0, 20, 1, 16]])
+def test_distant_blocks_are_never_paired(spark, blocks_of_tasks):
+    ids = [task << 33 | place for task, count in enumerate(blocks_of_tasks) for place in range(count)]
     line = [[i * 0.3] for i in range(40)]
-    blocks = spark.createDataFrame(pa.table({"family": [0] * 40, "low": line, "high": line, "block": range(40)}))
+    blocks = spark.createDataFrame(pa.table({"family": [0] * 40, "low": line, "high": line, "block": ids}))
     pairs = embedding_dedup._near_block_pairs(blocks, embedding_dedup._Grid(np.eye(1), 0.93))
-    assert bag(pairs) == Counter((a, b) for a in range(40) for b in range(a, min(a + 2, 40)))
+    assert bag(pairs) == Counter((ids[a], ids[b]) for a in range(40) for b in range(a, min(a + 2, 40)))

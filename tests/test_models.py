@@ -252,12 +252,19 @@ def test_embeddings_put_videos_of_one_genre_together(spark):
     genres = learned.index.drop("alone").str[0].to_numpy()
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-5)
     assert learned.contexts["alone"] == 0
-    centre = vectors.mean(axis=0)
-    assert learned.embedding["alone"] == pytest.approx(centre / np.linalg.norm(centre), abs=1e-5)
+    by_itself = table(content_embeddings(frame(spark, rows[:1])))
+    assert list(learned.embedding["alone"]) == list(by_itself.embedding[0])
     nearest = (vectors @ vectors.T - 2 * np.eye(len(vectors))).argmax(axis=1)
     assert (genres[nearest] == genres).mean() >= 0.95
 
 
+def test_videos_without_company_do_not_look_related(spark):
+    rows = [event(0, f"loner{n}", f"video{n}") for n in range(30)]
+    vectors = np.array(table(content_embeddings(frame(spark, rows))).embedding.tolist())
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx([1] * 30, abs=1e-5)
+    assert np.triu(vectors @ vectors.T, 1).max() < 0.7
+
+
 def test_embeddings_tell_which_video_is_watched_next_in_a_later_week(spark, medium_dir):
     learned = content_embeddings(user_events(spark, medium_dir).where(EARLIER)).where("contexts > 0")
     vectors = {row.content_id: np.array(row.embedding) for row in learned.collect()}

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.failures import become_another_process, crash_on_move
 from tests.support import bag, data_files, event, frame, tuples
@@ -41,6 +42,22 @@ def test_reads_by_event_time_find_rows_stored_under_another_day(spark, store):
         assert {str(row.event_date) for row in rows.collect()} == {"2020-01-01", "2024-02-01"}
 
 
+def test_dated_rows_are_computed_once_and_their_other_dates_are_found(spark, store):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: computed.add(1) or True, "boolean").asNondeterministic()
+    misdated = event(9 * DAY, event_date=date(2020, 1, 1))
+    store.events.append(frame(spark, [*ROWS, misdated]).where(counted()))
+    assert computed.value == len(ROWS) + 1
+    assert bag(store.events.covering(["2024-02-08"])) == bag([misdated])
+
+
+def test_other_dates_are_known_as_soon_as_an_interrupted_change_is_visible(spark, store):
+    misdated = event(event_date=date(2020, 1, 1))
+    with crash_on_move("*/event_date=*"):
+        store.events.append(frame(spark, [misdated]))
+    assert bag(store.events.covering(["2024-01-30"])) == bag([misdated])
+
+
 def test_a_table_that_was_never_written_is_empty(store):
     assert store.events.read().dtypes == list(EVENTS.items())
     assert store.events.read().count() == 0

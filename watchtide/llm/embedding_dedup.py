@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.llm.arrays import as_lists, from_lists, owners
@@ -29,6 +29,9 @@ BLOCK_ROWS, TILE_ROWS, FAN_OUT = 4096, 256, 16
 # Added to epsilon, so that rounding never makes a box seem too far away.
 _SLACK = 1e-6
 
+# Spark's increasing ids hold a row's place within its task in so many low bits, and the task above them.
+_PLACE_BITS = 33
+
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, grid_dims: int = 8) -> DataFrame:
     """One row for each row of ``vectors``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -150,15 +153,17 @@ def _sorted_blocks(points: DataFrame, grid: _Grid) -> DataFrame:
 
 def _near_block_pairs(blocks: DataFrame, grid: _Grid) -> DataFrame:
     """The ``block_a`` and ``block_b`` that may hold a link, found by splitting ever shorter intervals of blocks."""
-    number = F.row_number().over(Window.partitionBy("family").orderBy("block")) - 1
-    boxes, last = materialize_measured(blocks.drop("members").withColumn("number", number), number=F.max("number"))
+    task, place = F.shiftright("block", _PLACE_BITS), F.col("block") % 2**_PLACE_BITS
+    boxes, last = materialize_measured(blocks.drop("members"), task=F.max(task), place=F.max(place))
+    tasks, places = ((last[name] or 0) + 1 for name in ("task", "place"))
+    boxes = boxes.withColumn("number", task * places + place)
     dims = range(grid.axes.shape[1])
     gaps = (F.expr(f"pow(greatest(0D, low_a[{d}] - high_b[{d}], low_b[{d}] - high_a[{d}]), 2)") for d in dims)
     near = sum(gaps) <= grid.epsilon**2
     widths = [1]
-    while widths[-1] * FAN_OUT <= (last["number"] or 0):
+    while widths[-1] * FAN_OUT < tasks * places:
         widths.append(widths[-1] * FAN_OUT)
-    pairs = boxes.where("number = 0").selectExpr("family", "0L AS parent_a", "0L AS parent_b")
+    pairs = boxes.select("family").distinct().selectExpr("family", "0L AS parent_a", "0L AS parent_b")
     for width in reversed(widths):
         intervals = boxes.groupBy("family", F.expr(f"number DIV {width}").alias("part")).agg(
             F.array(*(F.min(F.col("low")[d]) for d in dims)).alias("low"),

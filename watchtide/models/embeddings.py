@@ -20,7 +20,8 @@ def content_embeddings(
 
     Like skip-gram models, this factorizes the mutual information between videos that are watched within a few
     steps of each other (Levy and Goldberg, 2014). It does so by alternating least squares, which keeps the
-    vectors spread over the cluster. A video that was never watched beside another gets the mean direction.
+    vectors spread over the cluster. A video that was never watched beside another has no evidence of being like any
+    other, so it gets a direction of its own that follows from its id and the ``seed``.
     """
     visits = content_views(events).where(known("user_id")).groupBy("user_id", "event_date", "content_id")
     pairs = materialize(nearby_videos(visits.agg(F.min("timestamp").alias("timestamp")), reach))
@@ -29,9 +30,9 @@ def content_embeddings(
     videos, corpus = materialize_measured(
         with_overall_rank(materialize(contexts), "contexts", "content_id"), contexts=F.sum("contexts")
     )
+    unrelated = _hashed_direction("content_id", dimensions, seed)
     if not corpus["contexts"]:
-        diagonal = F.array_repeat(F.lit(dimensions**-0.5).cast("float"), dimensions)
-        return videos.select("content_id", diagonal.alias("embedding"), "contexts")
+        return videos.select("content_id", unrelated.alias("embedding"), "contexts")
 
     lift = F.col("count") / F.col("contexts") * corpus["contexts"] / F.col("other_contexts")
     ratings = (
@@ -44,12 +45,16 @@ def content_embeddings(
     factorization = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, regParam=0.3, seed=seed)
     factors = factorization.setNumBlocks(blocks).fit(materialize(ratings)).itemFactors
     vectors = materialize(factors.select(F.col("id").alias("rank"), _unit_length("features").alias("embedding")))
-    centre = vectors.agg(F.array(*(F.avg(F.col("embedding")[axis]) for axis in range(dimensions))).alias("mean"))
-    embedding = F.coalesce("embedding", centre.select(_unit_length("mean")).scalar())
+    embedding = F.coalesce("embedding", unrelated)
     return videos.join(vectors, "rank", "left").select("content_id", embedding.alias("embedding"), "contexts")
 
 
-def _unit_length(vector: str) -> Column:
+def _hashed_direction(key: str, dimensions: int, seed: int) -> Column:
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    return _unit_length(F.transform(axes, lambda axis: F.xxhash64(F.lit(seed), key, axis).cast("double")))
+
+
+def _unit_length(vector: str | Column) -> Column:
     def scaled(squares: Column) -> Column:
         return F.transform(vector, lambda value: F.when(squares > 0, value / F.sqrt(squares)).otherwise(0))
 

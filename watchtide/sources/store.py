@@ -5,7 +5,7 @@ from datetime import date
 from enum import Enum
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from watchtide import schema
@@ -19,6 +19,8 @@ HOURLY_LAYOUT = Layout(schema.HOURLY_ENGAGEMENT, ("hour", "action", "region"), b
 KPI_LAYOUT = Layout(schema.ENGAGEMENT_KPIS, ("window_start", "action", "region"), by_day("window_start"))
 QUARANTINE_LAYOUT = Layout(schema.REJECTED_MESSAGES, tuple(schema.POSITION), by_day("appended_at"))
 
+_DEFAULT_DATE = "CAST(timestamp AS DATE)"
+
 
 class HourlyRollup(Enum):
     """What an insert of events does to ``hourly_engagement``.
@@ -46,12 +48,6 @@ class EventTable(ParquetTable):
         layout = Layout(columns, ("user_id", "timestamp"), by_day("event_date", "event_date"))
         super().__init__(spark, location, layout)
 
-    def append(self, rows: DataFrame, change_id: str | None = None, *, spread: bool = True) -> None:
-        super().append(self._dated(rows), change_id, spread=spread)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        super().overwrite(self._dated(rows))
-
     def covering(self, days: Iterable[str]) -> DataFrame:
         """The rows of every folder that can hold an event that happened on, or is stored under, these days."""
         return self.read([*days, *self.folder.names("_other_dates")])
@@ -60,13 +56,16 @@ class EventTable(ParquetTable):
         """Like ``covering``, for one day and all that follow it."""
         return self.covering(day for day in self.partitions() if day >= first_day.isoformat())
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        default_date = F.col("timestamp").cast("date")
-        if "event_date" not in rows.columns:
-            return rows.withColumn("event_date", default_date)
-        for day in self.partitions_of(rows.where(F.col("event_date") != default_date)):
+    def _arranged(self, rows: DataFrame, spread: bool) -> DataFrame:
+        dated = rows if "event_date" in rows.columns else rows.withColumn("event_date", F.expr(_DEFAULT_DATE))
+        return super()._arranged(dated, spread)
+
+    def _stage(self, arranged: DataFrame, location: str) -> None:
+        """The folders with rows of other dates are seen in the write itself, and noted before the rows are visible."""
+        seen, other_dates = Observation(), F.collect_set(F.nullif("event_date", F.expr(_DEFAULT_DATE)))
+        super()._stage(arranged.observe(seen, other_dates.cast("array<string>").alias("days")), location)
+        for day in seen.get["days"]:
             self.folder.create(f"_other_dates/{day}")
-        return rows
 
 
 class HourIndexedTable(ParquetTable):
@@ -84,7 +83,7 @@ class HourIndexedTable(ParquetTable):
         wanted = f"epoch_hour IN ({', '.join(f'{hour}L' for hour in epoch_hours)})" if epoch_hours else "false"
         return self.read(days_of_hours(epoch_hours)).where(wanted).drop("epoch_hour")
 
-    def _arranged(self, rows: DataFrame, spread: bool) -> DataFrameWriter:
+    def _arranged(self, rows: DataFrame, spread: bool) -> DataFrame:
         return super()._arranged(rows.withColumn("epoch_hour", F.floor(epoch_seconds(self._time) / HOUR)), spread)
 
 

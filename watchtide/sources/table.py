@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtide.schema import Columns, ddl
@@ -179,24 +179,27 @@ class ParquetTable:
     def _folder_of(self, partition: str) -> str:
         return f"{self.layout.partitioning.name}={partition}"
 
-    def _arranged(self, rows: DataFrame, spread: bool) -> DataFrameWriter:
-        """A writer for rows in the table's layout."""
+    def _arranged(self, rows: DataFrame, spread: bool) -> DataFrame:
+        """Rows with the table's columns and their folder, in the tasks that are to write them."""
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.layout.columns.items()))
         partitioning = self.layout.partitioning
-        folders = [partitioning.name] if partitioning else []
-        if partitioning:
-            rows = rows.withColumn(partitioning.name, F.expr(partitioning.expression))
-        if partitioning and spread:
-            # Small partitions are gathered into one file each, and adaptive execution splits the large ones.
-            rows = rows.hint("rebalance", *folders)
+        if not partitioning:
+            return rows
+        rows = rows.withColumn(partitioning.name, F.expr(partitioning.expression))
+        # Small partitions are gathered into one file each, and adaptive execution splits the large ones.
+        return rows.hint("rebalance", partitioning.name) if spread else rows
+
+    def _stage(self, arranged: DataFrame, location: str) -> None:
+        """Write arranged rows as ordered files, at a location that readers do not see."""
+        folders = [self.layout.partitioning.name] if self.layout.partitioning else []
         if self.layout.order:
-            rows = rows.sortWithinPartitions(*folders, *self.layout.order)
-        return rows.write.partitionBy(*folders).option("mapreduce.output.basename", own_name("part"))
+            arranged = arranged.sortWithinPartitions(*folders, *self.layout.order)
+        arranged.write.partitionBy(*folders).option("mapreduce.output.basename", own_name("part")).parquet(location)
 
-    def _apply(self, writer: DataFrameWriter, superseded: list[str], change_id: str | None) -> None:
+    def _apply(self, arranged: DataFrame, superseded: list[str], change_id: str | None) -> None:
         attempt = fresh_name("change")
         staging, change_id = f"_staging/{attempt}", change_id or attempt
-        writer.parquet(self.folder.path(staging))
+        self._stage(arranged, self.folder.path(staging))
         if not all(map_paths(self.folder.exists, superseded)):
             self.folder.remove_own(staging)
             raise RuntimeError(f"another writer has replaced the same files of {self.folder.location}")
