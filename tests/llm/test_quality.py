@@ -41,3 +41,13 @@ def test_rows_are_dropped_for_their_own_texts_whatever_their_ids(spark):
     junk = [(1, " | ".join(words_of(prose(1, 40)))), (2, "\n".join(f"menu\nmenu\n{i}" for i in range(10)))]
     kept = drop_low_quality(documents(spark, [*odd_rows(), *junk, (None, None)])).select("doc_id", "text")
     assert bag(kept) == Counter(row for row in odd_rows() if not measures(*row)[-1])
+
+
+def test_a_copy_on_a_rejected_host_does_not_take_the_other_copies_with_it(spark):
+    good = [(i, prose(i, 25), f"good{i % 5}") for i in range(100)]
+    spam = [(i, "short", "spam") for i in range(100, 150)]
+    copies = [(doc_id, prose(200, 25), host) for doc_id in (200, None) for host in ("spam", "good0", None)]
+    docs = documents(spark, [*good, *spam, *copies])
+    expected = [row for row in good + copies if row[2] != "spam"]
+    assert bag(judge_documents(docs).where("kept").select("doc_id")) == Counter(row[:1] for row in expected)
+    assert bag(drop_low_quality(docs).select("doc_id", "text", "source")) == Counter(expected)

@@ -46,10 +46,11 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host:
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged."""
-    verdicts = _judged(docs, rules, host)
+    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged. Copies on different hosts are judged apart."""
+    on_its_host = F.xxhash64("version", "host")
+    verdicts = _judged(docs, rules, host).withColumn("version", on_its_host)
     rejected, size = materialize_measured(verdicts.where("NOT kept").select("doc_id", "version"), rows=F.count("*"))
-    rows = with_version(wrapped(docs))
+    rows = with_version(wrapped(docs)).withColumn("host", F.col("others")[host]).withColumn("version", on_its_host)
     kept = rows.join(broadcast_if_few(rejected, size["rows"]), same_document(rows, rejected), "anti")
     return unwrapped(kept, docs.columns)
 
