@@ -1,6 +1,8 @@
 """Loading and maintaining the store. The broken messages in this module are made up for the tests."""
 
 from datetime import date
+from functools import partial
+from threading import Barrier
 
 import pytest
 
@@ -14,7 +16,9 @@ from watchtide.operators.loading import conform_events, insert_events, load_even
 from watchtide.operators.maintenance import compact_days, compaction_report, dedup_events, expire_days
 from watchtide.operators.rollups import engagement_kpis, hourly_engagement, merge_hourly
 from watchtide.plans import storage
-from watchtide.sources.store import HOURLY_LAYOUT, HourlyRollup, Store
+from watchtide.session import concurrently
+from watchtide.sources.scratch import new_workspace
+from watchtide.sources.store import HOURLY_LAYOUT, HourlyRollup, NamespaceTakenError, Store
 
 LAST_DAY = date(2024, 2, 1)
 BATCHES = [[event(day * DAY + n, f"u{n % 2}", f"c{n}", duration_seconds=n) for day in range(3)] for n in range(3)]
@@ -203,3 +207,20 @@ def test_a_second_trial_setup_leaves_the_catalog_as_it_was(spark, tmp_path, monk
     counts = dict(tuples(described.select("table_name", "row_count")))
     assert counts == {"user_events": 2, "engagement_kpis": 0, "hourly_engagement": 1}
     assert spark.catalog.listDatabases() == namespaces
+
+
+def test_trial_setups_that_start_together_both_finish_and_only_one_gets_the_namespace(spark, tmp_path, monkeypatch):
+    both_ready, data_dir = Barrier(2, timeout=60), write_dataset(tmp_path, user_events=[event()])
+
+    def workspace_when_both_are_ready(*arguments) -> str:
+        both_ready.wait()
+        return new_workspace(*arguments)
+
+    monkeypatch.setattr(storage, "DEFAULT_NAMESPACE", "raced_for")
+    monkeypatch.setattr(storage, "new_workspace", workspace_when_both_are_ready)
+    set_up = partial(storage.create_analytics_store, spark, data_dir)
+    for described in concurrently(spark, set_up, set_up):
+        assert dict(tuples(described.select("table_name", "row_count")))["user_events"] == 1
+    assert [namespace.name for namespace in spark.catalog.listDatabases("raced_for*")] == ["raced_for"]
+    with pytest.raises(NamespaceTakenError):
+        set_up(str(tmp_path / "elsewhere"))

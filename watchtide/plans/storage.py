@@ -15,7 +15,7 @@ from watchtide.schema import EVENTS, POSITION
 from watchtide.session import concurrently
 from watchtide.sources.dataset import event_messages, hourly_increments, user_events
 from watchtide.sources.scratch import materialize, new_workspace
-from watchtide.sources.store import DEFAULT_NAMESPACE, EventTable, HourlyRollup, Store
+from watchtide.sources.store import DEFAULT_NAMESPACE, EventTable, HourlyRollup, NamespaceTakenError, Store
 
 
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +42,19 @@ def create_analytics_store(spark: SparkSession, data_dir: str, location: str | N
     catalog has an ``analytics`` already, which belongs to another store. Nobody would know that name, so such a
     store is dropped again once it has been described.
     """
-    taken = location is None and spark.catalog.databaseExists(DEFAULT_NAMESPACE)
-    namespace = f"{DEFAULT_NAMESPACE}_{uuid4().hex[:8]}" if taken else DEFAULT_NAMESPACE
-    store = Store(spark, location or new_workspace(spark, "store"), namespace)
-    store.create()
+    store = Store(spark, location or new_workspace(spark, "store"), DEFAULT_NAMESPACE)
+    try:
+        store.create()
+    except NamespaceTakenError:
+        if location:
+            raise
+        store = Store(spark, store.folder.location, f"{DEFAULT_NAMESPACE}_{uuid4().hex[:8]}")
+        store.create()
+    namespace = store.namespace
     insert_events(store, user_events(spark, data_dir), change_id="initial-load")
     store.create()
     tables = reduce(DataFrame.unionByName, (_describe(spark, namespace, name) for name in store.main_tables))
-    if taken:
+    if namespace != DEFAULT_NAMESPACE:
         tables = materialize(tables)
         spark.sql(f"DROP DATABASE `{namespace}` CASCADE")
     return tables

@@ -22,6 +22,10 @@ QUARANTINE_LAYOUT = Layout(schema.REJECTED_MESSAGES, tuple(schema.POSITION), by_
 _DEFAULT_DATE = "CAST(timestamp AS DATE)"
 
 
+class NamespaceTakenError(ValueError):
+    """The catalog already has the namespace, for a store at another location."""
+
+
 class HourlyRollup(Enum):
     """What an insert of events does to ``hourly_engagement``.
 
@@ -139,7 +143,7 @@ class Store:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(location)}")
         found = Folder(self.spark, unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)).uri()
         if found != location:
-            raise ValueError(f"the namespace {self.namespace} belongs to the store at {found}")
+            raise NamespaceTakenError(f"the namespace {self.namespace} belongs to the store at {found}")
         for name, table in self.main_tables.items():
             self.spark.sql(_create_table_statement(f"`{self.namespace}`.{name}", table))
         self.sync_catalog()
