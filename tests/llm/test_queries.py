@@ -12,8 +12,9 @@ from pyspark.sql import DataFrameWriter
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, plan_of, tuples
-from watchtide.llm import bpe, queries, queries_sql
-from watchtide.session import concurrently
+from watchtide.llm import bpe, line_dedup, queries, queries_sql
+from watchtide.operators import skew
+from watchtide.session import concurrently, defaults
 
 JOBS = [
     corpus_pipeline.run,
@@ -76,7 +77,19 @@ def test_url_and_quality_verdicts_stay_in_the_jvm(plans_of):
     assert not re.findall("Python|Arrow|Pandas|RDD", plans_of([queries.url_verdicts, queries.quality_verdicts]))
 
 
-def test_the_decisions_of_every_stage_reach_the_packed_tokens(spark, tmp_path):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_way_of_joining(request, spark, monkeypatch):
+    """Runs a test as for a small corpus, and again as for one that exceeds every bound on a broadcast."""
+    settings = {}
+    if request.param == "shuffled":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+        monkeypatch.setattr(line_dedup, "MAX_BROADCAST_KEYS", -1)
+        settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
+    with defaults(spark, settings):
+        yield
+
+
+def test_the_decisions_of_every_stage_reach_the_packed_tokens(spark, tmp_path, either_way_of_joining):
     footer, passage, long_text = "the same footer on every page", prose(11, 60), prose(12, 3000)
     planted = {
         1: (f"{prose(21, 30)} {passage}\n{footer}",) * 2,
