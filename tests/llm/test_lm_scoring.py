@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import documents, lowered, odd_rows, prose, words_of
 from tests.support import assert_same_rows
 from watchtide.llm import lm_scoring
-from watchtide.llm.maxent import OUTCOMES, MaxEntModel
+from watchtide.llm.maxent import MaxEntModel
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -47,17 +47,31 @@ def test_word_order_is_learned_from_the_training_documents_only(spark):
     assert result[foreign].n_known == 1
 
 
+@pytest.mark.parametrize("common_share", [lm_scoring.COMMON_SHARE, 1e-3])
+def test_infrequent_words_that_end_alike_predict_each_other(spark, monkeypatch, common_share):
+    monkeypatch.setattr(lm_scoring, "COMMON_SHARE", common_share)
+    rng, frequent = random.Random(0), [f"filler{n}" for n in range(1100)] * 2
+    pairs = [f"{n}asking {n}replying" for n in range(20)]
+    rows = [(i, " ".join(rng.sample(frequent + pairs, len(frequent + pairs)))) for i in range(60)]
+    matched, crossed = [i for i in range(60, 200) if is_held_out(i)][:2]
+    rows += [(matched, " ".join(pairs)), (crossed, " ".join(f"{n}asking {(n + 7) % 20}replying" for n in range(20)))]
+    result = {row.doc_id: row for row in lm_scoring.score_documents(documents(spark, rows)).collect()}
+    assert result[matched].base_score == pytest.approx(result[crossed].base_score)
+    assert result[matched].score > result[crossed].score + len(pairs) * math.log10(2)
+
+
 def test_a_corpus_without_training_documents_gets_finite_scores(spark):
     (row,) = lm_scoring.score_documents(documents(spark, [(None, "a b")])).collect()
     assert row[:6] == (None, True, 3, 0, 0, pytest.approx(0))
     assert -10 < row.score < 0
 
 
-def test_the_chances_after_a_context_add_up_to_one():
+@pytest.mark.parametrize("outcomes", [3, 1024, 40_000])
+def test_the_chances_after_a_context_add_up_to_one(outcomes):
     rng = np.random.default_rng(0)
-    model = MaxEntModel.untrained(rng.random(OUTCOMES), hash_bits=8)
-    model.learn(np.array([0, 20_000]), rng.zipf(1.5, 20_000) % OUTCOMES)
-    texts = np.array([[1, 2, 1, outcome] for outcome in range(OUTCOMES)])
+    model = MaxEntModel.untrained(rng.random(outcomes), hash_bits=8)
+    model.learn(np.array([0, 20_000]), rng.zipf(1.5, 20_000) % outcomes)
+    texts = np.array([[1, 2, 1, outcome] for outcome in range(outcomes)])
     logs = model.log10_chances(np.arange(0, texts.size + 1, 4), texts.ravel())
     assert model.weights.any()
     assert (10 ** logs[3::4]).sum() == pytest.approx(1, rel=1e-5)

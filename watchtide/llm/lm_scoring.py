@@ -1,42 +1,58 @@
 """Scoring documents with a maximum-entropy language model that is trained on the corpus itself.
 
-Each of the most frequent words is an outcome of the model. Every other word shares an outcome with those that end
-alike, and takes a part of its chance by its smoothed count, so the vocabulary is complete and grows with the corpus.
-Each ending leaves room for unseen words. Words are told apart by 64-bit hashes.
+Every word of the training texts is an outcome of the model, as a target and as context, so the vocabulary is complete
+and grows with the corpus. Outcomes are numbered by ending and then by falling count, which puts words that behave alike
+in one class. Only words that no training text holds share an outcome, one for each ending. Words are told apart by
+64-bit hashes.
 
 Training goes over all training texts in several passes, each of which takes a share of them. In a pass every task
 makes gradient updates to its own copy of the weights, and the copies are then averaged (McDonald et al., 2010).
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtide.llm.arrays import as_binary, as_lists, as_structs, from_binary, offsets_of, totals
-from watchtide.llm.maxent import OUTCOMES, MaxEntModel
-from watchtide.llm.tasks import Batches, batch_function, map_batches, settle, sum_over_tasks
+from watchtide.llm.arrays import (
+    as_binary,
+    as_lists,
+    as_structs,
+    from_binary,
+    from_lists,
+    offsets_of,
+    owners,
+    ranges,
+    totals,
+)
+from watchtide.llm.maxent import MaxEntModel
+from watchtide.llm.tasks import Batches, batch_function, map_batches, settle
 from watchtide.llm.words import Words, hash_strings
 
 SMOOTHING = 0.1
 ENDINGS = 256
 
-# The counts of words with more than this part of all tokens are broadcast, so they are fewer than its inverse.
+# Words with more than this part of all tokens are broadcast, so they are fewer than its inverse. The rest are joined.
 COMMON_SHARE = 2**-21
 
-_OWN_OUTCOMES = OUTCOMES - ENDINGS
+# A run of words is numbered in slices, by so many leading bits of their hashes, so that no task gets all of it.
+_RUN, _SLICE_BITS = ["ending", "count"], 6
 
+# Changes to the weights travel in blocks of rows, so that no process holds a second table of them.
+_BLOCKS, _ROWS_PER_BLOCK = "first bigint, progress binary", 1024
 
-def score_documents(docs: DataFrame, folds: int = 10, passes: int = 3, hash_bits: int = 14) -> DataFrame:
+
+def score_documents(docs: DataFrame, folds: int = 10, passes: int = 3, hash_bits: int | None = None) -> DataFrame:
     """One row for each row of ``docs``, with the log10 probability of its text under two models.
 
     A text's tokens are its words, with A to Z in lower case, and one end token. A document is ``held_out`` of
     training if the CRC-32 of its id is divisible by ``folds``. ``n_known`` of its ``n_tokens`` were seen among the
     ``train_tokens``. ``base_score`` is that of the smoothed unigram model and ``score`` that of the maximum-entropy
-    model, which has ``2 ** hash_bits`` rows of weights for each feature and level.
+    model, which has ``2 ** hash_bits`` rows of weights for each feature. By default they grow with the corpus.
 
     A null or empty text is the end token alone, and texts of any length are scored whole. A row without an id is
     held out, and a repeated row is learned again. Equally frequent words are ranked by their hashes. Other columns
@@ -46,20 +62,25 @@ def score_documents(docs: DataFrame, folds: int = 10, passes: int = 3, hash_bits
     rows = docs.select("doc_id", F.coalesce(fold == 0, F.lit(True)).alias("held_out"), "text")
     counts = settle(_word_counts(rows.where("NOT held_out")))
     lexicon = _Lexicon.of(counts)
-    encoded = settle(_encoded(rows, lexicon))
-    model = _train(encoded.where("NOT held_out"), MaxEntModel.untrained(lexicon.masses, hash_bits), passes)
-    scored = encoded.withColumn("outcome_logs", _outcome_logs(encoded, model, lexicon.masses))
-    return scored.join(_rare_word_sums(encoded, counts), "row", "left").selectExpr(
+    encoded = settle(_with_rare_outcomes(settle(_encoded(rows, lexicon)), _rare_outcomes(counts, lexicon)))
+    hash_bits = _hash_bits(lexicon.tokens) if hash_bits is None else hash_bits
+    model = _train(encoded.where("NOT held_out"), lexicon, hash_bits, passes)
+    return encoded.withColumn("sums", _sums(encoded, model, lexicon.size)).selectExpr(
         "doc_id",
         "held_out",
-        "n_tokens",
-        "n_common + coalesce(n_rare_known, 0) AS n_known",
+        "sums.n_tokens",
+        "sums.n_known",
         f"{lexicon.tokens}L AS train_tokens",
-        f"common_logs + coalesce(rare_logs, 0) - n_tokens * log10({lexicon.smoothed_total}D) AS base_score",
-        "common_logs + coalesce(rare_logs, 0) + outcome_logs AS score",
+        f"sums.mass_logs - sums.n_tokens * log10({lexicon.smoothed_total}D) AS base_score",
+        "sums.score",
     )
 
 
+def _hash_bits(tokens: int) -> int:
+    """The weight table grows as a vocabulary does, with about the square root of the tokens (Heaps' law)."""
+    return max(16, round(math.log2(tokens + 1) / 2) + 4)
+
+
 class _Tokens:
     """The tokens of a batch: ``sequence`` indexes the distinct ``words`` and ``endings``. The end token is empty."""
 
@@ -75,36 +96,47 @@ class _Tokens:
 
 
 class _Lexicon(NamedTuple):
-    """The common words in ascending order with their counts and outcomes, and the totals over all words."""
+    """The common words in ascending order with their outcomes, and the ``runs`` and totals of all words.
+
+    The ``size`` words of a run have one ``ending`` and ``count``, and their outcomes follow on from its ``first``.
+    """
 
     words: np.ndarray
-    counts: np.ndarray
     outcomes: np.ndarray
-    masses: np.ndarray
+    runs: pa.Table
+    size: int
     tokens: int
     smoothed_total: float
 
     @classmethod
     def of(cls, counts: DataFrame) -> "_Lexicon":
-        masses, tokens, distinct = np.zeros(OUTCOMES), 0, 0
-        masses[_OWN_OUTCOMES:] = SMOOTHING
-        for ending, total, size in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
-            masses[_OWN_OUTCOMES + ending] += total + SMOOTHING * size
-            tokens, distinct = tokens + total, distinct + size
-        common = counts.where(F.col("count") > tokens * COMMON_SHARE).toArrow().sort_by("word")
-        words, endings, frequency = (common[name].to_numpy() for name in ("word", "ending", "count"))
-        outcomes, leading = _OWN_OUTCOMES + endings, np.argsort(-frequency, kind="stable")[:_OWN_OUTCOMES]
-        masses[: len(leading)] = frequency[leading] + SMOOTHING
-        np.subtract.at(masses, outcomes[leading], frequency[leading] + SMOOTHING)
-        outcomes[leading] = np.arange(len(leading))
-        return cls(words, frequency, outcomes, masses, tokens, tokens + SMOOTHING * (distinct + 1))
-
-    def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """The outcome of each distinct word, and its count if it is common or else 0."""
+        order = [("ending", "ascending"), ("count", "descending")]
+        runs = counts.groupBy(_RUN).agg(F.count("*").alias("size")).toArrow().sort_by(order)
+        frequency, sizes = runs["count"].to_numpy(), runs["size"].to_numpy()
+        size, tokens, firsts = int(sizes.sum()), int(frequency @ sizes), offsets_of(sizes)[:-1]
+        common, is_common = counts.where(F.col("count") > tokens * COMMON_SHARE), frequency > tokens * COMMON_SHARE
+        words = common.toArrow().sort_by([*order, ("word", "ascending")])["word"].to_numpy()
+        outcomes = ranges(firsts[is_common], sizes[is_common])[np.argsort(words)]
+        runs = runs.append_column("first", pa.array(firsts))
+        return cls(np.sort(words), outcomes, runs, size, tokens, tokens + SMOOTHING * (size + 1))
+
+    def look_up(self, tokens: _Tokens) -> np.ndarray:
+        """The outcome of each distinct word if it is common, or else that of the unseen words with its ending."""
         _, found, places = np.intersect1d(tokens.words, self.words, assume_unique=True, return_indices=True)
-        outcomes, counts = _OWN_OUTCOMES + tokens.endings, np.zeros(len(tokens.words), np.int64)
-        outcomes[found], counts[found] = self.outcomes[places], self.counts[places]
-        return outcomes, counts
+        outcomes = self.size + tokens.endings.astype(_outcome_type(self.size))
+        outcomes[found] = self.outcomes[places]
+        return outcomes
+
+    def unigram_model(self, hash_bits: int) -> MaxEntModel:
+        """The untrained model over all words and, after them, the endings of unseen ones."""
+        masses = np.append(self.runs["count"].to_numpy(), np.zeros(ENDINGS)) + SMOOTHING
+        repeats = np.append(self.runs["size"].to_numpy(), np.ones(ENDINGS, np.int64))
+        endings = np.append(self.runs["ending"].to_numpy(), np.arange(ENDINGS, dtype=np.int16))
+        return MaxEntModel.untrained(masses, hash_bits, repeats, endings)
+
+
+def _outcome_type(vocabulary: int) -> np.dtype:
+    return np.min_scalar_type(vocabulary + ENDINGS)
 
 
 def _word_counts(training: DataFrame) -> DataFrame:
@@ -118,60 +150,100 @@ def _word_counts(training: DataFrame) -> DataFrame:
     return partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
 
 
+def _rare_outcomes(counts: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    """The ``outcome`` of each ``word`` that is not common."""
+    rare = counts.where(F.col("count") <= lexicon.tokens * COMMON_SHARE)
+    rare = rare.withColumn("slice", F.shiftright("word", 64 - _SLICE_BITS))
+    runs = F.broadcast(counts.sparkSession.createDataFrame(lexicon.runs).drop("size"))
+    slices = rare.groupBy(*_RUN, "slice").agg(F.count("*").alias("size")).join(runs, _RUN)
+    earlier = F.sum("size").over(Window.partitionBy(_RUN).orderBy("slice")) - F.col("size")
+    place = F.row_number().over(Window.partitionBy(*_RUN, "slice").orderBy("word")) - 1
+    placed = rare.withColumn("place", place).join(slices.withColumn("earlier", earlier), [*_RUN, "slice"])
+    return placed.selectExpr("word", "first + earlier + place AS outcome")
+
+
 def _encoded(rows: DataFrame, lexicon: _Lexicon) -> DataFrame:
-    """Each ``row`` with its ``outcomes``, the sums over its common words, and the ``rare`` words still to look up."""
+    """Each ``row`` with its ``outcomes``, in which the ``rare`` words still to look up count as unseen."""
     shared = rows.sparkSession.sparkContext.broadcast(lexicon)
 
     def encode(texts: pa.Array) -> pa.Array:
         tokens = _Tokens(texts)
-        outcomes, counts = shared.value.look_up(tokens)
-        rare, logs = (counts == 0)[tokens.sequence], np.where(counts > 0, np.log10(counts + SMOOTHING), 0)
+        outcomes = shared.value.look_up(tokens)[tokens.sequence]
+        rare = outcomes >= shared.value.size
         return as_structs(
-            n_tokens=np.diff(tokens.offsets),
-            n_common=totals(tokens.offsets, ~rare),
-            common_logs=np.add.reduceat(logs[tokens.sequence], tokens.offsets[:-1]),
-            outcomes=as_binary(tokens.offsets, outcomes[tokens.sequence]),
+            outcomes=as_binary(tokens.offsets, outcomes),
             rare=as_lists(offsets_of(rare)[tokens.offsets], tokens.words[tokens.sequence[rare]]),
         )
 
-    schema = "n_tokens bigint, n_common bigint, common_logs double, outcomes binary, rare array<bigint>"
+    schema = "outcomes binary, rare array<bigint>"
     parts = rows.withColumn("parts", batch_function(rows.sparkSession, encode, schema)("text"))
     return parts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "parts.*")
 
 
-def _unpacked(outcomes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    offsets, data = from_binary(outcomes)
-    return offsets // 2, data.view(np.int16)
+def _with_rare_outcomes(encoded: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each row with the outcomes ``found`` for its rare words, and their ``places`` among those words."""
+    known = encoded.select("row", F.posexplode("rare").alias("place", "word")).join(outcomes, "word")
+    known = known.groupBy("row").agg(F.collect_list(F.struct("place", "outcome")).alias("known"))
+    joined = encoded.join(known, "row", "left")
+    return joined.selectExpr("doc_id", "held_out", "outcomes", "known.place AS places", "known.outcome AS found")
+
+
+def _unpacked(vocabulary: int, packed: pa.Array, places: pa.Array, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and outcomes of a batch's tokens, with those of the rare words filled in."""
+    (offsets, data), (place_offsets, places), kind = from_binary(packed), from_lists(places), _outcome_type(vocabulary)
+    offsets, outcomes = offsets // kind.itemsize, data.view(kind).astype(np.int64)
+    rare = np.flatnonzero(outcomes >= vocabulary)
+    outcomes[rare[np.searchsorted(rare, offsets)[owners(place_offsets)] + places]] = from_lists(found)[1]
+    return offsets, outcomes
+
 
+def _train(training: DataFrame, lexicon: _Lexicon, hash_bits: int, passes: int) -> MaxEntModel:
+    """Each task sends a whole table of weights, so a pass has no more tasks than can run at once."""
+    context, model, vocabulary = training.sparkSession.sparkContext, lexicon.unigram_model(hash_bits), lexicon.size
 
-def _train(training: DataFrame, model: MaxEntModel, passes: int) -> MaxEntModel:
-    def learn(batches: Batches) -> np.ndarray:
+    def learn(batches: Batches) -> Batches:
         own = start.value.copy()
         for batch in batches:
-            own.learn(*_unpacked(batch["outcomes"]))
-        return own.progress_since(start.value)
+            own.learn(*_unpacked(vocabulary, *batch.columns))
+        for first in range(0, len(own.weights), _ROWS_PER_BLOCK):
+            yield _block(first, own.progress_since(start.value, slice(first, first + _ROWS_PER_BLOCK)))
 
     for share in range(passes):
-        start = training.sparkSession.sparkContext.broadcast(model)
-        texts = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == share).select("outcomes")
-        model = model.advanced(sum_over_tasks(texts, learn, model.progress_since(model)))
-        start.unpersist()
+        start, tasks = context.broadcast(model), context.defaultParallelism
+        texts = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == share)
+        blocks = map_batches(texts.select("outcomes", "places", "found").coalesce(tasks), learn, _BLOCKS)
+        sums = settle(map_batches(blocks.repartition(tasks, "first"), _summed_blocks, _BLOCKS))
+        for first, progress in sums.toLocalIterator():
+            model.advance(np.frombuffer(progress, np.float32), slice(first, first + _ROWS_PER_BLOCK))
+        start.destroy()
     return model
 
 
-def _outcome_logs(encoded: DataFrame, model: MaxEntModel, masses: np.ndarray) -> Column:
-    """Over a text's tokens, the sum of log10 of the outcome's chance divided by the smoothed counts of its words."""
-    trained, log_masses = encoded.sparkSession.sparkContext.broadcast(model), np.log10(np.maximum(masses, SMOOTHING))
+def _block(first: int, progress: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"first": [first], "progress": [progress.tobytes()]})
 
-    def score(packed: pa.Array) -> pa.Array:
-        offsets, outcomes = _unpacked(packed)
-        logs = trained.value.log10_chances(offsets, outcomes) - log_masses[outcomes]
-        return pa.array(np.add.reduceat(logs, offsets[:-1]))
 
-    return batch_function(encoded.sparkSession, score, "double")("outcomes")
+def _summed_blocks(batches: Batches) -> Batches:
+    sums = {}
+    for batch in batches:
+        for first, progress in zip(*batch.to_pydict().values(), strict=True):
+            sums[first] = sums.get(first, 0) + np.frombuffer(progress, np.float32)
+    for first, progress in sums.items():
+        yield _block(first, progress)
 
 
-def _rare_word_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    logs = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
-    return rare.groupBy("row").agg(F.count("count").alias("n_rare_known"), F.sum(logs).alias("rare_logs"))
+def _sums(encoded: DataFrame, model: MaxEntModel, vocabulary: int) -> Column:
+    """A text's numbers of tokens and of known ones, and the sums of log10 of their smoothed counts and chances."""
+    trained = encoded.sparkSession.sparkContext.broadcast(model)
+
+    def score(*columns: pa.Array) -> pa.Array:
+        (offsets, outcomes), classes = _unpacked(vocabulary, *columns), trained.value.classes
+        return as_structs(
+            n_tokens=np.diff(offsets),
+            n_known=totals(offsets, outcomes < vocabulary),
+            mass_logs=np.add.reduceat(np.log10(classes.masses)[classes.run_of(outcomes)], offsets[:-1]),
+            score=np.add.reduceat(trained.value.log10_chances(offsets, outcomes), offsets[:-1]),
+        )
+
+    schema = "n_tokens bigint, n_known bigint, mass_logs double, score double"
+    return batch_function(encoded.sparkSession, score, schema)("outcomes", "places", "found")

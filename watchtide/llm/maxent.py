@@ -1,9 +1,10 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
-The model predicts one of ``OUTCOMES`` in two decisions: a class, then a member of the class. For each decision,
-every feature of the context is hashed to a row of weights, which is added to the logarithms of the outcomes'
-frequencies. With all weights at zero it is therefore the unigram model. The decisions of a batch that are made in the
-same situation share one softmax.
+The model reaches an outcome by a chain of decisions: a frequency class, a class within that, and so on until one
+outcome is left. Levels are added as needed, so there may be any number of outcomes. For each decision, every feature of
+the context is hashed to a row of weights, which is added to the logarithms of the classes' frequencies. With all
+weights at zero it is therefore the unigram model. The decisions of a batch that are made in the same situation share
+one softmax.
 """
 
 from collections.abc import Iterator
@@ -12,29 +13,65 @@ from typing import NamedTuple
 
 import numpy as np
 
-from watchtide.llm.arrays import owners
+from watchtide.llm.arrays import mix, offsets_of, owners
 
 BRANCHES = 32
-OUTCOMES = BRANCHES * BRANCHES
 
-# A situation is a number with the outcome before the last in its top bits, then the last, then the row of priors.
-_NODE_BITS, _OUTCOME_BITS = 6, 11
-_NODE = 2**_NODE_BITS - 1
-_LAST = 2**_OUTCOME_BITS - 1 << _NODE_BITS
-_BEFORE_LAST = _LAST << _OUTCOME_BITS
-
-# The bits of a situation that each feature sees: a bigram, a trigram and a skip-gram.
-FEATURES = np.array([[_NODE | _LAST], [_NODE | _LAST | _BEFORE_LAST], [_NODE | _BEFORE_LAST]], np.uint32)
+# The last feature sees only the kind of the outcome before, which still tells something where that outcome is rare.
+FEATURES = BIGRAM, TRIGRAM, SKIP_GRAM, BACK_OFF = range(4)
 
 _SITUATIONS_PER_STEP = 1024
 _PRIOR_PRECISION = 4.0
-_HASH_MULTIPLIER = np.uint32(2654435761)
+_WHOLE_ROW = np.dtype((np.void, 4 * BRANCHES))
+
+
+class _Classes(NamedTuple):
+    """Nested ranges of outcomes. They are worked out when needed from the runs of outcomes of one mass and kind."""
+
+    offsets: np.ndarray
+    masses: np.ndarray
+    kinds: np.ndarray
+
+    def run_of(self, outcomes: np.ndarray) -> np.ndarray:
+        """The number of each outcome's run."""
+        return np.searchsorted(self.offsets, outcomes, "right") - 1
+
+    def levels(self, distinct: np.ndarray, which: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """From the top: the hashes and priors of the classes met, and the undecided positions with their choices.
+
+        ``which`` indexes the ascending ``distinct`` outcomes. A choice is a cell of the priors, whose rows are classes.
+        """
+        positions, firsts, ends = np.arange(len(which)), self.offsets[:1], self.offsets[-1:]
+        while len(positions):
+            edges, priors = self._divided(firsts[:, None], ends[:, None])
+            node, branch = np.divmod(np.searchsorted(edges.ravel(), distinct, "right") - 1, BRANCHES + 1)
+            yield mix(mix(firsts) + ends.view(np.uint64)), priors, positions, (node * BRANCHES + branch)[which]
+            firsts, ends = edges[node, branch], edges[node, branch + 1]
+            undecided = ends - firsts > 1
+            firsts, ends, distinct = np.unique(firsts[undecided]), np.unique(ends[undecided]), distinct[undecided]
+            going_on = undecided[which]
+            positions, which = positions[going_on], offsets_of(undecided)[which[going_on]]
+
+    def _divided(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The edges and priors of each class's parts, of about equal mass. Only a class too small has empty ones."""
+        before, steps = np.append(0, np.cumsum(self.masses * np.diff(self.offsets))), np.arange(BRANCHES + 1)
+        edges, priors = np.empty((len(firsts), BRANCHES + 1), np.int64), np.empty((len(firsts), BRANCHES), np.float32)
+        for start in range(0, len(firsts), _SITUATIONS_PER_STEP):
+            some = slice(start, start + _SITUATIONS_PER_STEP)
+            first, end = firsts[some], ends[some]
+            low, high = np.interp([first, end], self.offsets, before)
+            even = np.interp(low + (high - low) * steps[1:-1] / BRANCHES, before, self.offsets).astype(np.int64)
+            slack = np.maximum(np.minimum(even - steps[1:-1], end - BRANCHES), first)
+            edges[some] = np.minimum(np.maximum.accumulate(np.hstack([first, slack, end]), axis=1) + steps, end)
+            shares = np.diff(np.interp(edges[some], self.offsets, before)) / (high - low)
+            priors[some] = np.log(np.maximum(shares, 1e-300))
+        return edges, priors
 
 
 class _Minibatch(NamedTuple):
-    """Distinct situations with their rows of priors and weights, and the decisions made in each, in that order."""
+    """Distinct situations with their priors and rows of weights, and the decisions made in each, in that order."""
 
-    node: np.ndarray
+    priors: np.ndarray
     rows: np.ndarray
     decisions: np.ndarray
     positions: np.ndarray
@@ -43,21 +80,21 @@ class _Minibatch(NamedTuple):
 
 @dataclass(frozen=True)
 class MaxEntModel:
-    """``priors`` has a row for the choice of class and one for each class. ``seen`` counts each row's updates."""
+    """``weights`` has ``2 ** hash_bits`` rows for each feature. ``seen`` counts each row's updates."""
 
-    priors: np.ndarray
+    classes: _Classes
     weights: np.ndarray
     seen: np.ndarray
     hash_bits: int
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, hash_bits: int) -> "MaxEntModel":
-        """The model that gives each outcome a chance in proportion to its mass."""
-        members = masses.reshape(BRANCHES, BRANCHES)
-        priors = np.log(np.maximum(np.vstack([members.sum(axis=1), members]), 1e-300))
-        rows = 2 * len(FEATURES) << hash_bits
-        priors = (priors - priors.max(axis=1, keepdims=True)).astype(np.float32)
-        return cls(priors, np.zeros((rows, BRANCHES), np.float32), np.zeros(rows), hash_bits)
+    def untrained(
+        cls, masses: np.ndarray, hash_bits: int, repeats: np.ndarray | int = 1, kinds: np.ndarray | int = 0
+    ) -> "MaxEntModel":
+        """The model whose chances follow the masses. Each mass and kind is that of ``repeats`` outcomes in a row."""
+        classes = _Classes(offsets_of(np.full(len(masses), repeats)), masses, np.full(len(masses), kinds))
+        rows = len(FEATURES) << hash_bits
+        return cls(classes, np.zeros((rows, BRANCHES), np.float32), np.zeros(rows), hash_bits)
 
     def log10_chances(self, offsets: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """The logarithm of each outcome's chance after those before it in its text."""
@@ -73,7 +110,6 @@ class MaxEntModel:
         A row's step shrinks with its evidence so far, and with its uses in the minibatch by enough that it cannot
         overshoot: a softmax bends by at most a half for each feature.
         """
-        paired_weights, paired_columns = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
         for batch in self._minibatches(offsets, outcomes):
             gradient, total = self._odds(batch)
             gradient *= (-batch.decisions / total).astype(np.float32)[:, None]
@@ -81,57 +117,73 @@ class MaxEntModel:
             for rows in batch.rows:
                 before = self.seen[rows]
                 np.add.at(self.seen, rows, batch.decisions.astype(np.float64))
-                bend = _PRIOR_PRECISION + before / BRANCHES + (self.seen[rows] - before) * len(FEATURES) / 2
-                # Two weights at a time, as one complex number, halve the cost of the scattered addition.
-                change = (gradient * (1 / bend).astype(np.float32)[:, None]).view(np.complex64)
-                cells = rows[:, None] * len(paired_columns) + paired_columns
-                np.add.at(paired_weights, cells.ravel(), change.ravel())
+                uses = self.seen[rows] - before
+                bend = _PRIOR_PRECISION + before / BRANCHES + uses * len(FEATURES) / 2
+                _add_rows(self.weights, rows, gradient * (1 / bend).astype(np.float32)[:, None], uses > batch.decisions)
 
     def copy(self) -> "MaxEntModel":
         """A model that can learn without changing this one."""
         return replace(self, weights=self.weights.copy(), seen=self.seen.copy())
 
-    def progress_since(self, start: "MaxEntModel") -> np.ndarray:
+    def progress_since(self, start: "MaxEntModel", rows: slice) -> np.ndarray:
         """For each row: its change times its updates, its updates, and 1 if it had any. These add up over copies."""
-        updates = (self.seen - start.seen).astype(np.float32)[:, None]
-        return np.hstack([(self.weights - start.weights) * updates, updates, updates > 0])
+        updates = (self.seen[rows] - start.seen[rows]).astype(np.float32)[:, None]
+        return np.hstack([(self.weights[rows] - start.weights[rows]) * updates, updates, updates > 0])
 
-    def advanced(self, progress: np.ndarray) -> "MaxEntModel":
-        """The mean of the copies whose progress has been summed, each row weighted by its updates."""
+    def advance(self, progress: np.ndarray, rows: slice) -> None:
+        """Move rows to the mean of the copies whose progress has been summed, each weighted by its updates."""
+        progress = progress.reshape(-1, BRANCHES + 2)
         changes, updates, copies = progress[:, :BRANCHES], progress[:, BRANCHES], progress[:, BRANCHES + 1]
-        weights = self.weights + changes / np.maximum(updates, 1)[:, None]
-        return replace(self, weights=weights, seen=self.seen + updates / np.maximum(copies, 1))
+        self.weights[rows] += changes / np.maximum(updates, 1)[:, None]
+        self.seen[rows] += updates / np.maximum(copies, 1)
 
     def _minibatches(self, offsets: np.ndarray, outcomes: np.ndarray) -> Iterator[_Minibatch]:
-        """The choices of classes, then those of members. Sorting by a hash both groups and shuffles situations."""
-        group, member = np.divmod(outcomes.astype(np.uint32), BRANCHES)
-        history = _history(offsets, outcomes)
-        regions = np.arange(2 * len(FEATURES)).reshape(2, -1, 1) << self.hash_bits
-        for region, situations, targets in zip(regions, (history, history + group + 1), (group, member), strict=True):
-            keyed = (situations * _HASH_MULTIPLIER).astype(np.uint64) << 32 | np.arange(len(outcomes), dtype=np.uint64)
+        """The decisions, level by level. Sorting by a hash both groups and shuffles situations."""
+        present, which = np.unique(outcomes, return_inverse=True)
+        contexts = _contexts(offsets, outcomes, self.classes.kinds[self.classes.run_of(present)][which])
+        regions = np.array(FEATURES)[:, None] << self.hash_bits
+        for hashes, priors, positions, choices in self.classes.levels(present, which):
+            situations = contexts[TRIGRAM, positions] + hashes[choices // BRANCHES]
+            keyed = situations << 32 | np.arange(len(positions), dtype=np.uint64)
             keyed.sort()
-            order = (keyed & 0xFFFFFFFF).view(np.int64)
-            edges = np.flatnonzero(np.diff((keyed >> 32).view(np.int64), prepend=-1, append=-1))
+            keyed &= 0xFFFFFFFF
+            order = keyed.view(np.int64)
+            edges = np.flatnonzero(np.concatenate([[True], np.diff(situations[order]) != 0, [True]]))
             for start in range(0, len(edges) - 1, _SITUATIONS_PER_STEP):
                 own = edges[start : start + _SITUATIONS_PER_STEP + 1]
-                distinct, positions = situations[order[own[:-1]]], order[own[0] : own[-1]]
-                rows = region + ((distinct & FEATURES) * _HASH_MULTIPLIER >> 32 - self.hash_bits)
-                cells = owners(own) * BRANCHES + targets[positions]
-                yield _Minibatch(distinct & _NODE, rows, np.diff(own), positions, cells)
+                distinct, members = order[own[:-1]], order[own[0] : own[-1]]
+                node = choices[distinct] // BRANCHES
+                features = mix(contexts.take(positions[distinct], axis=1) + hashes[node])
+                rows = regions + (features >> 64 - self.hash_bits).view(np.int64)
+                cells = owners(own) * BRANCHES + choices[members] % BRANCHES
+                yield _Minibatch(priors.take(node, axis=0), rows, np.diff(own), positions[members], cells)
 
     def _odds(self, batch: _Minibatch) -> tuple[np.ndarray, np.ndarray]:
         """The softmax before its division, and the divisors."""
-        odds = self.priors.take(batch.node, axis=0)
+        odds = batch.priors.copy()
         for rows in batch.rows:
             odds += self.weights.take(rows, axis=0)
         np.exp(odds, out=odds)
         return odds, np.einsum("ij->i", odds)
 
 
-def _history(offsets: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """The situation in which each outcome's class is chosen. Before a text's start stands ``OUTCOMES``."""
-    last = np.roll(outcomes.astype(np.uint32), 1)
-    last[offsets[:-1]] = OUTCOMES
+def _add_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray, repeated: np.ndarray) -> None:
+    """Only ``repeated`` rows need the slow scattered addition. Two weights as one complex number halve its cost."""
+    cells = rows[repeated, None] * (BRANCHES // 2) + np.arange(BRANCHES // 2)
+    np.add.at(weights.view(np.complex64).ravel(), cells.ravel(), changes[repeated].view(np.complex64).ravel())
+    changes[repeated] = 0
+    changes += weights.take(rows, axis=0)
+    weights.view(_WHOLE_ROW).put(rows, changes.view(_WHOLE_ROW))
+
+
+def _contexts(offsets: np.ndarray, outcomes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """For each feature, a number for what it sees before each position. Before a text's start stands -1."""
+    last = np.roll(outcomes.astype(np.int64), 1)
+    last[offsets[:-1]] = -1
     before_last = np.roll(last, 1)
-    before_last[offsets[:-1]] = OUTCOMES
-    return (before_last << _OUTCOME_BITS | last) << _NODE_BITS
+    before_last[offsets[:-1]] = -1
+    contexts = np.empty((len(FEATURES), len(outcomes)), np.uint64)
+    contexts[BIGRAM], contexts[SKIP_GRAM] = mix(last), mix(before_last)
+    contexts[TRIGRAM] = mix(contexts[SKIP_GRAM]) + contexts[BIGRAM]
+    contexts[BACK_OFF] = mix(np.where(last < 0, last, np.roll(kinds, 1)))
+    return contexts
