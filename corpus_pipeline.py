@@ -39,7 +39,7 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the long passages and paragraphs that an earlier document holds. Every row stays."""
+    """Cut the paragraphs and long passages that an earlier document holds. Every row stays."""
     return drop_repeated_passages(docs)
 
 

@@ -24,7 +24,7 @@ def words_left(rows: list[tuple]) -> dict[int, list[str]]:
             if first_holder.setdefault(tuple(words[place : place + 50]), doc_id) < doc_id:
                 removed[doc_id].update(range(place, place + 50))
         for line in map(words_of, lowered(text).split("\n")):
-            if len(line) >= 50:
+            if len(line) >= 5:
                 shingles = {tuple(line[i : i + 5]) for i in range(len(line) - 4)}
                 found.append((doc_id, range(start, start + len(line)), shingles))
             start += len(line)
@@ -42,7 +42,8 @@ def test_repeats_are_cut_and_all_else_stays(spark):
         (2, f" Before  {passage.replace('e', 'E')}\tafter. ", " Before after. "),
         (3, f"Only {short} words.", None),
         (4, f"Title\n{edited(paragraph, 45)}\nFooter", "Title\nFooter"),
-        (5, "Split " + passage.replace(" ", "\n", 3) + " up", "Split\nup"),
+        (5, "Split " + passage.replace(" ", "\n", 3) + " up", "Split"),
+        (5, "Split " + passage.replace(" ", "\n", 25) + " up", "Split\nup"),
         (6, passage, ""),
         (6, passage, ""),
         (6, prose(6, 80), None),
@@ -58,6 +59,19 @@ def test_repeats_are_cut_and_all_else_stays(spark):
     assert bag(result.select("doc_id", "text", "n_chars")) == Counter(expected)
 
 
+def test_copies_of_short_paragraphs_are_cut(spark):
+    medium, brief, least, no_shingle = prose(1, 30), prose(2, 8), prose(3, 5), prose(4, 4)
+    cases = [
+        (1, f"{medium}\n{brief}\n{least}\n{least}\n{no_shingle}", None),
+        (2, f"Title\n{edited(medium, 29)}\nFooter", "Title\nFooter"),
+        (3, f"Title\n{brief} more", "Title"),
+        (4, f"{least}\n{no_shingle}", no_shingle),
+        (5, edited(medium, 15), None),
+    ]
+    result = dedup_substrings(documents(spark, [case[:2] for case in cases])).collect()
+    assert {row.doc_id: row.text for row in result} == {i: old if new is None else new for i, old, new in cases}
+
+
 def test_large_groups_of_near_copies_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(paragraphs, "TILE_SHINGLES", 1500)
     rng, texts = random.Random(0), [prose(seed, 120) for seed in range(1, 4)]

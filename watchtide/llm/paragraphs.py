@@ -63,11 +63,11 @@ class Banding(NamedTuple):
 
 
 class Paragraphs:
-    """The paragraphs of at least ``min_words`` in a batch of texts."""
+    """The paragraphs in a batch of texts that are long enough to have a shingle."""
 
-    def __init__(self, words: Words, hashes: np.ndarray, min_words: int, shingle: int):
+    def __init__(self, words: Words, hashes: np.ndarray, shingle: int):
         lines = words.line_offsets()
-        long_enough = np.diff(lines) >= min_words
+        long_enough = np.diff(lines) >= shingle
         firsts, self._sizes = lines[:-1][long_enough], np.diff(lines)[long_enough]
         self._text, self._text_offsets = words.text_of(firsts), np.searchsorted(firsts, words.offsets)
         self._starts = firsts - words.offsets[self._text]
@@ -97,9 +97,14 @@ class Paragraphs:
         return as_lists(np.searchsorted(chosen, self._text_offsets), found)
 
 
-def collisions(sketches: DataFrame) -> DataFrame:
+def distinct_paragraphs(sketches: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``buckets``, its first ``doc_id``, and whether a later document has ``copied`` it."""
+    copied = F.max("doc_id") > F.min("doc_id")
+    return settle(sketches.groupBy("node", "buckets").agg(F.min("doc_id").alias("doc_id"), copied.alias("copied")))
+
+
+def collisions(distinct: DataFrame) -> DataFrame:
     """The ``bucket``, ``node`` and first ``doc_id`` of the distinct paragraphs that are not alone in a bucket."""
-    distinct = settle(sketches.groupBy("node", "buckets").agg(F.min("doc_id").alias("doc_id")))
     members = distinct.select(F.explode("buckets").alias("bucket"), "node", "doc_id")
     shared = settle(members.groupBy("bucket").count().where("count > 1").drop("count"))
     return settle(members.join(shared, "bucket", "semi"))
@@ -131,6 +136,12 @@ def first_similar_documents(members: DataFrame, shingles: DataFrame, similarity:
     return with_lowest_id(viable.select("node", "id"), links).drop("id")
 
 
+def with_exact_copies(firsts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Add the ``node`` and ``lowest_id`` of copied paragraphs, which are one node and so need not collide with any."""
+    both = firsts.unionByName(distinct.where("copied").selectExpr("node", "doc_id AS lowest_id"))
+    return as_lookup(both.groupBy("node").agg(F.min("lowest_id").alias("lowest_id")))
+
+
 def _with_enough_in_common(paragraphs: DataFrame, similarity: float) -> DataFrame:
     """The paragraphs whose ``shared`` part, found in any of the others, could make them similar to one.
 

@@ -69,7 +69,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the long passages and paragraphs that an earlier one holds."""
+    """Each document without the paragraphs and long passages that an earlier one holds."""
     return dedup_substrings(read_table(spark, sf_dir))
 
 

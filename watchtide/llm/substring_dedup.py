@@ -23,10 +23,10 @@ _SPANS = "array<struct<start: bigint, size: bigint>>"
 
 @dataclass(frozen=True)
 class Repeats:
-    """What counts as a repeat: ``min_words`` equal words in a row, or a paragraph as long that is similar enough.
+    """What counts as a repeat: ``min_words`` equal words in a row, or a paragraph that is similar enough.
 
     ``similarity`` is the Jaccard similarity of the sets of runs of ``shingle`` words, and ``recall`` the least
-    chance with which the bands find a pair that just reaches it.
+    chance with which the bands find a pair that just reaches it. Every paragraph that has such a run is compared.
     """
 
     min_words: int = 50
@@ -78,13 +78,15 @@ def _repeated_spans(rows: DataFrame, repeats: Repeats) -> DataFrame:
     """The ``doc_id``, ``version``, ``start`` and ``size`` of the spans to cut. They may overlap."""
     sketches = settle(_sketches(rows, repeats))
     located = sketches.select("doc_id", "version", F.inline("paragraphs"))
-    colliding = paragraphs.collisions(located)
+    distinct = paragraphs.distinct_paragraphs(located)
+    colliding = paragraphs.collisions(distinct)
     anchors = passages.shared_anchors(sketches.select("doc_id", F.explode("anchors").alias("anchor")))
     wanted = colliding.selectExpr("doc_id", "node AS key").union(anchors.select("doc_id", "anchor"))
     wanted = settle(wanted.groupBy("doc_id").agg(F.collect_set("key").alias("wanted")))
     details = settle(_details(rows.join(wanted, "doc_id"), repeats))
     shingles = details.select("doc_id", F.inline("paragraphs"))
     firsts = paragraphs.first_similar_documents(colliding, shingles, repeats.similarity)
+    firsts = paragraphs.with_exact_copies(firsts, distinct)
     similar = located.join(firsts, "node").where("lowest_id < doc_id").select("doc_id", "version", "start", "size")
     runs = details.select("doc_id", "version", F.inline("runs"))
     return similar.union(passages.repeated_spans(runs, repeats.min_words))
@@ -93,7 +95,7 @@ def _repeated_spans(rows: DataFrame, repeats: Repeats) -> DataFrame:
 def _units(texts: pa.Array, repeats: Repeats) -> tuple[paragraphs.Paragraphs, passages.Runs]:
     words = Words(texts)
     hashes = words.hashes()
-    found = paragraphs.Paragraphs(words, hashes, repeats.min_words, repeats.shingle)
+    found = paragraphs.Paragraphs(words, hashes, repeats.shingle)
     return found, passages.Runs(words, hashes, repeats.min_words)
 
 
