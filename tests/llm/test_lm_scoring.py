@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -10,7 +11,7 @@ import pytest
 
 from tests.llm.corpus import documents, lowered, odd_rows, prose, words_of
 from tests.support import assert_same_rows
-from watchtide.llm import lm_scoring
+from watchtide.llm import lm_scoring, maxent
 from watchtide.llm.maxent import MaxEntModel
 
 
@@ -75,3 +76,37 @@ def test_the_chances_after_a_context_add_up_to_one(outcomes):
     logs = model.log10_chances(np.arange(0, texts.size + 1, 4), texts.ravel())
     assert model.weights.any()
     assert (10 ** logs[3::4]).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_the_memory_for_learning_does_not_grow_with_the_text():
+    def peak(tokens: int) -> int:
+        model, outcomes = MaxEntModel.untrained(np.ones(20), hash_bits=8), np.arange(tokens) % 20
+        tracemalloc.start()
+        try:
+            model.learn(np.array([0, tokens]), outcomes)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(2_000_000) < 1.5 * peak(500_000)
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 7])
+def test_stretches_lose_neither_tokens_nor_context(monkeypatch, stretch):
+    rng = np.random.default_rng(0)
+    offsets, outcomes = np.array([0, 1, 7, 13, 14, 15, 200]), rng.integers(30, size=200)
+    model = MaxEntModel.untrained(rng.random(30), hash_bits=8, kinds=np.arange(30) % 4)
+    with monkeypatch.context() as patch:
+        patch.setattr(maxent, "_TOKENS_PER_STRETCH", stretch)
+        model.learn(offsets, outcomes)
+        in_stretches = model.log10_chances(offsets, outcomes)
+    assert model.seen.sum() == len(outcomes) * len(maxent.FEATURES)
+    assert in_stretches == pytest.approx(model.log10_chances(offsets, outcomes))
+
+
+def test_a_task_learns_without_changing_the_broadcast_model(spark):
+    shared = spark.sparkContext.broadcast(MaxEntModel.untrained(np.ones(20), hash_bits=8))
+    own = lm_scoring._own_copy(shared)
+    own.learn(np.array([0, 100]), np.arange(100) % 20)
+    assert own.weights.any()
+    assert not lm_scoring._own_copy(shared).weights.any()

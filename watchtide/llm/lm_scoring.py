@@ -10,11 +10,13 @@ makes gradient updates to its own copy of the weights, and the copies are then a
 """
 
 import math
+from copy import deepcopy
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -198,36 +200,51 @@ def _unpacked(vocabulary: int, packed: pa.Array, places: pa.Array, found: pa.Arr
 
 
 def _train(training: DataFrame, lexicon: _Lexicon, hash_bits: int, passes: int) -> MaxEntModel:
-    """Each task sends a whole table of weights, so a pass has no more tasks than can run at once."""
+    """Each task sends a whole table of weights, so a pass has no more tasks than can run at once.
+
+    A task holds one table only: those that learn have their own, and those that add up compare with the start.
+    """
     context, model, vocabulary = training.sparkSession.sparkContext, lexicon.unigram_model(hash_bits), lexicon.size
 
     def learn(batches: Batches) -> Batches:
-        own = start.value.copy()
+        pa.default_memory_pool().release_unused()
+        own = _own_copy(start)
+        seen = own.seen.copy()
         for batch in batches:
             own.learn(*_unpacked(vocabulary, *batch.columns))
         for first in range(0, len(own.weights), _ROWS_PER_BLOCK):
-            yield _block(first, own.progress_since(start.value, slice(first, first + _ROWS_PER_BLOCK)))
+            yield _block(first, own.updated_since(seen, slice(first, first + _ROWS_PER_BLOCK)))
+
+    def add_up(batches: Batches) -> Batches:
+        return _summed_progress(batches, start.value)
 
     for share in range(passes):
         start, tasks = context.broadcast(model), context.defaultParallelism
         texts = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == share)
         blocks = map_batches(texts.select("outcomes", "places", "found").coalesce(tasks), learn, _BLOCKS)
-        sums = settle(map_batches(blocks.repartition(tasks, "first"), _summed_blocks, _BLOCKS))
+        sums = settle(map_batches(blocks.repartition(tasks, "first"), add_up, _BLOCKS))
         for first, progress in sums.toLocalIterator():
             model.advance(np.frombuffer(progress, np.float32), slice(first, first + _ROWS_PER_BLOCK))
         start.destroy()
     return model
 
 
+def _own_copy(shared: Broadcast) -> MaxEntModel:
+    """A broadcast model that a task may change. Asking for its ``value`` would keep a second one in the worker."""
+    path = getattr(shared, "_path", None)
+    return shared.load_from_path(path) if path else deepcopy(shared.value)
+
+
 def _block(first: int, progress: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"first": [first], "progress": [progress.tobytes()]})
 
 
-def _summed_blocks(batches: Batches) -> Batches:
+def _summed_progress(batches: Batches, start: MaxEntModel) -> Batches:
     sums = {}
     for batch in batches:
-        for first, progress in zip(*batch.to_pydict().values(), strict=True):
-            sums[first] = sums.get(first, 0) + np.frombuffer(progress, np.float32)
+        for first, updated in zip(*batch.to_pydict().values(), strict=True):
+            progress = start.progress_to(np.frombuffer(updated, np.float32), slice(first, first + _ROWS_PER_BLOCK))
+            sums[first] = sums.get(first, 0) + progress
     for first, progress in sums.items():
         yield _block(first, progress)
 

@@ -8,7 +8,7 @@ one softmax.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,10 @@ BRANCHES = 32
 
 # The last feature sees only the kind of the outcome before, which still tells something where that outcome is rare.
 FEATURES = BIGRAM, TRIGRAM, SKIP_GRAM, BACK_OFF = range(4)
+_CONTEXT_LENGTH = 2
+
+# A token takes about 200 bytes while it is worked on, so texts are gone through in stretches.
+_TOKENS_PER_STRETCH = 2**18
 
 _SITUATIONS_PER_STEP = 1024
 _PRIOR_PRECISION = 4.0
@@ -96,6 +100,10 @@ class MaxEntModel:
         rows = len(FEATURES) << hash_bits
         return cls(classes, np.zeros((rows, BRANCHES), np.float32), np.zeros(rows), hash_bits)
 
+    def __setstate__(self, state: dict) -> None:
+        """Move unpickled weights to NumPy's own memory, whose huge pages make scattered rows faster to reach."""
+        vars(self).update(state, weights=state["weights"].copy())
+
     def log10_chances(self, offsets: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """The logarithm of each outcome's chance after those before it in its text."""
         chances = np.ones(len(outcomes))
@@ -121,14 +129,15 @@ class MaxEntModel:
                 bend = _PRIOR_PRECISION + before / BRANCHES + uses * len(FEATURES) / 2
                 _add_rows(self.weights, rows, gradient * (1 / bend).astype(np.float32)[:, None], uses > batch.decisions)
 
-    def copy(self) -> "MaxEntModel":
-        """A model that can learn without changing this one."""
-        return replace(self, weights=self.weights.copy(), seen=self.seen.copy())
+    def updated_since(self, seen: np.ndarray, rows: slice) -> np.ndarray:
+        """For each row: its weights and its updates beyond those ``seen`` earlier, or zeros if it had none."""
+        updates = (self.seen[rows] - seen[rows]).astype(np.float32)[:, None]
+        return np.hstack([np.where(updates > 0, self.weights[rows], 0), updates])
 
-    def progress_since(self, start: "MaxEntModel", rows: slice) -> np.ndarray:
-        """For each row: its change times its updates, its updates, and 1 if it had any. These add up over copies."""
-        updates = (self.seen[rows] - start.seen[rows]).astype(np.float32)[:, None]
-        return np.hstack([(self.weights[rows] - start.weights[rows]) * updates, updates, updates > 0])
+    def progress_to(self, updated: np.ndarray, rows: slice) -> np.ndarray:
+        """For each row of a copy: its change times its updates, its updates, and 1 if it had any. These add up."""
+        weights, updates = np.hsplit(updated.reshape(-1, BRANCHES + 1), [BRANCHES])
+        return np.hstack([np.where(updates > 0, (weights - self.weights[rows]) * updates, 0), updates, updates > 0])
 
     def advance(self, progress: np.ndarray, rows: slice) -> None:
         """Move rows to the mean of the copies whose progress has been summed, each weighted by its updates."""
@@ -138,11 +147,19 @@ class MaxEntModel:
         self.seen[rows] += updates / np.maximum(copies, 1)
 
     def _minibatches(self, offsets: np.ndarray, outcomes: np.ndarray) -> Iterator[_Minibatch]:
-        """The decisions, level by level. Sorting by a hash both groups and shuffles situations."""
+        """The decisions, stretch by stretch. A stretch that begins within a text still sees the outcomes before it."""
+        for first in range(0, len(outcomes), _TOKENS_PER_STRETCH):
+            yield from self._stretch(offsets, outcomes[: first + _TOKENS_PER_STRETCH], first)
+
+    def _stretch(self, offsets: np.ndarray, outcomes: np.ndarray, first: int) -> Iterator[_Minibatch]:
+        """The decisions from a position on, level by level. Sorting by a hash both groups and shuffles situations."""
+        lead = min(first, _CONTEXT_LENGTH)
+        offsets = np.unique(offsets.clip(first - lead, len(outcomes))) - (first - lead)
+        outcomes = outcomes[first - lead :]
         present, which = np.unique(outcomes, return_inverse=True)
         contexts = _contexts(offsets, outcomes, self.classes.kinds[self.classes.run_of(present)][which])
-        regions = np.array(FEATURES)[:, None] << self.hash_bits
-        for hashes, priors, positions, choices in self.classes.levels(present, which):
+        contexts, regions = np.ascontiguousarray(contexts[:, lead:]), np.array(FEATURES)[:, None] << self.hash_bits
+        for hashes, priors, positions, choices in self.classes.levels(present, which[lead:]):
             situations = contexts[TRIGRAM, positions] + hashes[choices // BRANCHES]
             keyed = situations << 32 | np.arange(len(positions), dtype=np.uint64)
             keyed.sort()
@@ -156,7 +173,7 @@ class MaxEntModel:
                 features = mix(contexts.take(positions[distinct], axis=1) + hashes[node])
                 rows = regions + (features >> 64 - self.hash_bits).view(np.int64)
                 cells = owners(own) * BRANCHES + choices[members] % BRANCHES
-                yield _Minibatch(priors.take(node, axis=0), rows, np.diff(own), positions[members], cells)
+                yield _Minibatch(priors.take(node, axis=0), rows, np.diff(own), first + positions[members], cells)
 
     def _odds(self, batch: _Minibatch) -> tuple[np.ndarray, np.ndarray]:
         """The softmax before its division, and the divisors."""
