@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -92,6 +93,21 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(result: DataFrame) -> list[tuple[int, int]]:
+    """Compute a result, and return the partitions and rows of each of its shuffles."""
+
+    def below(node) -> Iterator[tuple[int, int]]:
+        if node.nodeName() == "Exchange":
+            yield node.numPartitions(), node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for child in range(node.children().size()):
+            yield from below(node.children().apply(child))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def duck(data_dir: str):
     """A DuckDB connection that has a dataset's tables as views."""
     connection = duckdb.connect()

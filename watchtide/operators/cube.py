@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.operators.rollups import members
+from watchtide.operators.skew import spread_by
 
 DAY, REGION, PLATFORM, ACTION = DIMENSIONS = ("event_date", "region", "platform", "action")
 LEVELS = range(2 ** len(DIMENSIONS))
@@ -32,11 +33,10 @@ def engagement_cube(events: DataFrame) -> DataFrame:
     A dimension that is left out is null, and adds 8, 4, 2 or 1 to ``level``, in that order.
     """
     marks = {_level(order[:kept]): _is_first(order, kept) for order in _SORT_ORDERS for kept in range(len(order) + 1)}
+    counted = members(events, *DIMENSIONS).groupBy(*DIMENSIONS, "is_user", "member").count()
+    # A task holds its rows once for each sort order, so their number must not grow with the table.
     cells = (
-        members(events, *DIMENSIONS)
-        .groupBy(*DIMENSIONS, "is_user", "member")
-        .count()
-        .withColumn("member_hash", F.xxhash64("member"))
+        spread_by(counted.withColumn("member_hash", F.xxhash64("member")), ["member_hash"], 2 * events.count())
         .selectExpr(*DIMENSIONS, "is_user", "count", *(f"{marks[level]} AS first_{level}" for level in LEVELS))
         .groupBy(*DIMENSIONS, "is_user")
         .agg(F.sum("count").alias("count"), *(F.expr(f"count_if(first_{level}) AS n_{level}") for level in LEVELS))

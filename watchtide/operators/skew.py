@@ -4,12 +4,14 @@ Adaptive execution splits such a key only if both sides come straight from a shu
 relies on the join's partitioning. Plain code often breaks one of these conditions without showing it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
+ROWS_PER_TASK = 500_000
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
@@ -22,6 +24,15 @@ def as_lookup(grouped: DataFrame) -> DataFrame:
     return grouped.hint("rebalance")
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Rows partitioned by their keys, over enough tasks for steps that hold up to ``count`` rows in all.
+
+    Adaptive execution sizes a task by the compressed bytes that it reads, however often it sorts or multiplies them.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / ROWS_PER_TASK))
+    return rows.repartition(tasks, *keys)
+
+
 def count_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct rows with their ``copies``, spread by all columns even after a join on one of them."""
     return rows.groupBy(F.struct(*columns).alias("row")).agg(F.count("*").alias("copies")).select("row.*", "copies")
