@@ -24,7 +24,7 @@ def content_embeddings(
     other, so it gets a direction of its own that follows from its id and the ``seed``.
     """
     visits = content_views(events).where(known("user_id")).groupBy("user_id", "event_date", "content_id")
-    pairs = materialize(nearby_videos(visits.agg(F.min("timestamp").alias("timestamp")), reach))
+    pairs = materialize(nearby_videos(materialize(visits.agg(F.min("timestamp").alias("timestamp"))), reach))
     every_video = events.where(known("content_id")).selectExpr("content_id", "0L AS contexts")
     contexts = every_video.union(pairs.select("content_id", "count")).groupBy("content_id").agg(*sums("contexts"))
     videos, corpus = materialize_measured(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from watchtide.functions.times import epoch_seconds
 from watchtide.operators.ordered import SLOT_SECS, grouped_by, slot_of
+from watchtide.operators.skew import spread_by
 
 
 def nearby_videos(visits: DataFrame, reach: int) -> DataFrame:
@@ -12,11 +13,13 @@ def nearby_videos(visits: DataFrame, reach: int) -> DataFrame:
 
     ``visits`` has distinct rows of ``user_id``, ``content_id`` and ``timestamp``. Each is paired with a fixed number
     of its user's later ones, so the work grows in line with the input. A user's visits are sorted in slots of ten
-    minutes, and only those near the edges of a slot meet the other slots'.
+    minutes, and only those near the edges of a slot meet the other slots'. The visits are read twice, first to count
+    them, so that the pairs made by one task do not grow with the table.
     """
     order, steps = ("timestamp", "content_id"), range(1, reach + 1)
     in_slot, across_slots = grouped_by("user_id", "slot").orderBy(*order), grouped_by("user_id").orderBy(*order)
-    slotted = visits.withColumn("slot", slot_of(epoch_seconds("timestamp"), SLOT_SECS)).withColumns(
+    slot, most_pairs = slot_of(epoch_seconds("timestamp"), SLOT_SECS), reach * visits.count()
+    slotted = spread_by(visits.withColumn("slot", slot), ["user_id", "slot"], most_pairs).withColumns(
         {
             "following": F.array(*(F.lead("content_id", step).over(in_slot) for step in steps)),
             "at_edge": F.isnull(F.lag("slot", reach).over(in_slot)) | F.isnull(F.lead("slot", reach).over(in_slot)),
@@ -26,10 +29,10 @@ def nearby_videos(visits: DataFrame, reach: int) -> DataFrame:
     in_later_slots = F.array(*(F.when(visit["slot"] > F.col("slot"), visit["content_id"]) for visit in later))
     return (
         slotted.select("content_id", "following")
-        .union(slotted.where("at_edge").select("content_id", in_later_slots))
+        .union(spread_by(slotted.where("at_edge"), ["user_id"], most_pairs).select("content_id", in_later_slots))
         .selectExpr("content_id AS earlier", "explode(following) AS later")
         .where("later != earlier")
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (content_id, neighbour)")
-        .groupBy("content_id", "neighbour")
+        .groupBy(F.least("earlier", "later").alias("one"), F.greatest("earlier", "later").alias("other"))
         .count()
+        .selectExpr("stack(2, one, other, other, one) AS (content_id, neighbour)", "count")
     )
