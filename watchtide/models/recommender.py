@@ -1,5 +1,6 @@
 """Recommending videos that a user has not come across yet."""
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from watchtide.functions.measures import known
 from watchtide.models.sequences import nearby_videos
 from watchtide.operators.ordered import top_per_group, with_overall_rank
-from watchtide.operators.skew import as_lookup
+from watchtide.operators.skew import spread_by
 from watchtide.sources.scratch import materialize
 
 # Added to a video's audience and taken off each count, so that a handful of users cannot make a neighbour look certain.
@@ -55,16 +56,15 @@ class Recommender:
         def best_unseen(scored: DataFrame) -> DataFrame:
             return top_per_group(scored.join(history, keys, "anti"), ["user_id"], [F.desc("score"), "content_id"], k)
 
-        def best_of(related: DataFrame) -> DataFrame:
-            return best_unseen(related.groupBy("user_id", "neighbour").agg(F.max("affinity")).toDF(*keys, "score"))
-
-        closest = top_per_group(self.neighbours, ["content_id"], [F.desc("affinity"), "neighbour"], 2 * k)
-        draft = best_of(history.join(as_lookup(closest), "content_id"))
-        bars = materialize(draft.where(F.col("position") == k).selectExpr("user_id", "score AS bar"))
+        closest = materialize(self._closest(2 * k))
+        sources = materialize(history.join(closest, "content_id").select(*keys, "best"))
+        bars = materialize(_bars(history, sources, closest, k))
         bar = F.coalesce("bar", F.lit(_LEAST_AFFINITY))
-        reaching = history.join(bars, "user_id", "left").withColumn("band", F.explode(F.sequence(F.lit(0), _band(bar))))
+        bands = F.explode(F.sequence(_band(F.col("best")), _band(bar)))
+        reaching = sources.join(bars, "user_id", "left").where(F.col("best") >= bar).withColumn("band", bands)
         related = reaching.join(self.neighbours.withColumn("band", _band(F.col("affinity"))), ["content_id", "band"])
-        personal = materialize(best_of(related.where(F.col("affinity") >= bar)).drop("position"))
+        candidates = related.where(F.col("affinity") >= bar).groupBy("user_id", "neighbour").agg(F.max("affinity"))
+        personal = materialize(best_unseen(candidates.toDF(*keys, "score")).drop("position"))
         scored = personal.unionByName(self._popular_for_short_lists(history, personal, k))
         lists = best_unseen(scored.groupBy(*keys).agg(F.max("score").alias("score")))
         return lists.select("user_id", "position", "content_id", "score")
@@ -80,6 +80,14 @@ class Recommender:
         spark = SparkSession.active()
         return cls(spark.read.parquet(f"{location}/neighbours"), spark.read.parquet(f"{location}/popularity"))
 
+    def _closest(self, count: int) -> DataFrame:
+        """Each video's ``best`` affinity, and the ``hashes`` and ``affinities`` of its closest neighbours."""
+        closest = top_per_group(self.neighbours, ["content_id"], [F.desc("affinity"), "neighbour"], count)
+        lists = closest.groupBy("content_id").agg(F.expr("collect_list((hash(neighbour) AS hash, affinity)) AS list"))
+        return lists.selectExpr(
+            "content_id", "array_max(list.affinity) AS best", "list.hash AS hashes", "list.affinity AS affinities"
+        )
+
     def _popular_for_short_lists(self, history: DataFrame, personal: DataFrame, k: int) -> DataFrame:
         """Popular videos, scored below any personal one, for the users whose lists are not full.
 
@@ -98,6 +106,25 @@ class Recommender:
         )
 
 
+def _bars(history: DataFrame, sources: DataFrame, closest: DataFrame, k: int) -> DataFrame:
+    """A score that ``k`` unseen videos reach, for each user whose draft holds that many.
+
+    The draft comes from the user's videos with the best affinities, whose neighbours are shuffled once, as lists.
+    A video left out of it, or two that share a hash, can only lower a bar, which changes no recommendation.
+    """
+    strongest = top_per_group(sources, ["user_id"], [F.desc("best"), "content_id"], 5 * k)
+    offered = strongest.join(closest, "content_id").select("user_id", "hashes", "affinities")
+    seen = history.select("user_id", F.array(F.hash("content_id")), F.array(F.lit(math.inf)))
+    unseen = (
+        spread_by(offered.union(seen), ["user_id"], k * history.count())
+        .selectExpr("user_id", "inline(arrays_zip(hashes, affinities)) AS (hash, affinity)")
+        .groupBy("user_id", "hash")
+        .agg(F.max("affinity").alias("bar"))
+        .where(F.col("bar") < math.inf)
+    )
+    return top_per_group(unseen, ["user_id"], [F.desc("bar")], k).where(F.col("position") == k).select("user_id", "bar")
+
+
 def _band(affinity: Column) -> Column:
     """How often 1 can be halved before it falls below an affinity."""
     return F.floor(-F.log2(affinity))
