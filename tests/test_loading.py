@@ -1,5 +1,6 @@
 """Loading and maintaining the store. The broken messages in this module are made up for the tests."""
 
+import re
 from datetime import date
 from functools import partial
 from threading import Barrier
@@ -158,6 +159,16 @@ def test_a_large_day_of_identical_rows_is_spread_over_its_files(spark, store):
     assert bag(table.read()) == bag(ROWS[:1] * 1200)
 
 
+def test_no_task_of_a_compaction_sorts_more_than_one_file(spark, store):
+    table, rows = store.events, [event(-day * DAY) for day in range(20)]
+    for _ in range(2):
+        table.append(frame(spark, rows))
+    compact_days(table, LAST_DAY)
+    tasks = [int(re.search(r"part-(\d+)-", file.name)[1]) for file in files_of(table, "")]
+    assert sorted(tasks) == list(range(20))
+    assert bag(table.read()) == bag(rows * 2)
+
+
 def test_compaction_leaves_files_that_are_large_enough(spark, fragmented):
     fragmented.append(frame(spark, [event(n, f"u{n}") for n in range(5000)]))
     size, large = max((size, file) for file, size in fragmented.files("2024-01-30").items())

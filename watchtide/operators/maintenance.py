@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def compact_days(table: ParquetTable, before: date, target_bytes: int = TARGET_F
     """Merge the small files of the days before a date into few sorted ones, and return the days changed.
 
     Files of half the target size or more stay as they are, so a few late events do not cause a whole day to be
-    written again. A large day is spread over as many tasks as it gets files.
+    written again. Every new file has a task of its own, so no task sorts more rows than fill the target size.
     """
     table.recover()
     # The rows of an interrupted expiry may be in the rollup already, and must stay in the files that it noted.
@@ -58,7 +59,9 @@ def compact_days(table: ParquetTable, before: date, target_bytes: int = TARGET_F
         day = F.expr(table.layout.partitioning.expression)
         # A row's place in its old file spreads even identical rows, and stays the same if a task is retried.
         file_number = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), _per_day(wanted)[day])
-        table.replace(stored, stored.repartition(sum(wanted.values()), day, file_number), spread=False)
+        first_tasks = dict(zip(wanted, accumulate(wanted.values(), initial=0), strict=False))
+        task = (_per_day(first_tasks)[day] + file_number).cast("int")
+        table.replace(stored, stored.repartitionById(sum(wanted.values()), task), spread=False)
     return list(wanted)
 
 
