@@ -1,6 +1,7 @@
 """The unigram scores against direct counts, and the maximum-entropy model on held-out text."""
 
 import math
+import pickle
 import random
 import tracemalloc
 import zlib
@@ -110,3 +111,48 @@ def test_a_task_learns_without_changing_the_broadcast_model(spark):
     own.learn(np.array([0, 100]), np.arange(100) % 20)
     assert own.weights.any()
     assert not lm_scoring._own_copy(shared).weights.any()
+
+
+def test_the_classes_are_not_divided_again_for_every_stretch(monkeypatch):
+    divided, divide = [], maxent._Classes._divided
+
+    def counting(classes, firsts, ends):
+        divided.append(len(firsts))
+        return divide(classes, firsts, ends)
+
+    monkeypatch.setattr(maxent._Classes, "_divided", counting)
+    monkeypatch.setattr(maxent, "_TOKENS_PER_STRETCH", 32**3)
+    model, outcomes = MaxEntModel.untrained(np.ones(32**3), hash_bits=8), np.tile(np.arange(32**3), 3)
+    model.learn(np.array([0, len(outcomes)]), outcomes)
+    model.log10_chances(np.array([0, len(outcomes)]), outcomes)
+    assert sum(divided) == 1 + 32 + 32**2
+
+
+def test_a_model_reaches_a_task_with_aligned_weights_and_native_data_types():
+    model = MaxEntModel.untrained(np.ones(20), hash_bits=16)
+    model.learn(np.array([0, 100]), np.arange(100) % 20)
+    received = pickle.loads(pickle.dumps(model))
+    assert np.array_equal(received.weights, model.weights)
+    assert np.array_equal(received.seen, model.seen)
+    assert received.seen.dtype is np.dtype(np.float64)
+    assert model.weights.ctypes.data % 64 == received.weights.ctypes.data % 64 == 0
+
+
+@pytest.mark.parametrize("kept_levels, block", [(0, 1024), (2, 3072), (9, 2**20)])
+def test_neither_kept_levels_nor_blocks_change_what_is_learned(monkeypatch, kept_levels, block):
+    masses, repeats = np.array([9000.1, 40.1, 2.1, 1.1, 700.1, 1.1, 0.1]), np.array([9, 50, 3, 60_000, 7, 45, 256])
+    rng, offsets = np.random.default_rng(0), np.array([0, 1, 5000, 30_000])
+    outcomes = rng.zipf(1.1, 30_000) % repeats.sum()
+
+    def learned() -> np.ndarray:
+        model = MaxEntModel.untrained(masses, 8, repeats, np.arange(len(masses)))
+        logs = np.log10(masses.repeat(repeats)[outcomes])
+        assert model.log10_masses(outcomes) == pytest.approx(logs)
+        assert model.log10_chances(offsets, outcomes) == pytest.approx(logs - math.log10(masses @ repeats))
+        model.learn(offsets, outcomes)
+        return model.log10_chances(offsets, outcomes)
+
+    expected = learned()
+    monkeypatch.setattr(maxent, "_KEPT_LEVELS", kept_levels)
+    monkeypatch.setattr(maxent, "_SITUATIONS_PER_BLOCK", block)
+    assert np.array_equal(learned(), expected)

@@ -124,9 +124,11 @@ class _Lexicon(NamedTuple):
 
     def look_up(self, tokens: _Tokens) -> np.ndarray:
         """The outcome of each distinct word if it is common, or else that of the unseen words with its ending."""
-        _, found, places = np.intersect1d(tokens.words, self.words, assume_unique=True, return_indices=True)
-        outcomes = self.size + tokens.endings.astype(_outcome_type(self.size))
-        outcomes[found] = self.outcomes[places]
+        order, outcomes = np.argsort(tokens.words), self.size + tokens.endings.astype(_outcome_type(self.size))
+        places = np.searchsorted(self.words, tokens.words[order])
+        order, places = order[places < len(self.words)], places[places < len(self.words)]
+        found = np.flatnonzero(self.words[places] == tokens.words[order])
+        outcomes[order[found]] = self.outcomes[places[found]]
         return outcomes
 
     def unigram_model(self, hash_bits: int) -> MaxEntModel:
@@ -254,11 +256,11 @@ def _sums(encoded: DataFrame, model: MaxEntModel, vocabulary: int) -> Column:
     trained = encoded.sparkSession.sparkContext.broadcast(model)
 
     def score(*columns: pa.Array) -> pa.Array:
-        (offsets, outcomes), classes = _unpacked(vocabulary, *columns), trained.value.classes
+        offsets, outcomes = _unpacked(vocabulary, *columns)
         return as_structs(
             n_tokens=np.diff(offsets),
             n_known=totals(offsets, outcomes < vocabulary),
-            mass_logs=np.add.reduceat(np.log10(classes.masses)[classes.run_of(outcomes)], offsets[:-1]),
+            mass_logs=np.add.reduceat(trained.value.log10_masses(outcomes), offsets[:-1]),
             score=np.add.reduceat(trained.value.log10_chances(offsets, outcomes), offsets[:-1]),
         )
 

@@ -3,17 +3,17 @@
 The model reaches an outcome by a chain of decisions: a frequency class, a class within that, and so on until one
 outcome is left. Levels are added as needed, so there may be any number of outcomes. For each decision, every feature of
 the context is hashed to a row of weights, which is added to the logarithms of the classes' frequencies. With all
-weights at zero it is therefore the unigram model. The decisions of a batch that are made in the same situation share
-one softmax.
+weights at zero it is therefore the unigram model. While it learns, the decisions that are made in the same situation
+share one softmax.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from watchtide.llm.arrays import mix, offsets_of, owners
+from watchtide.llm.arrays import mix, offsets_of, ranges
 
 BRANCHES = 32
 
@@ -27,6 +27,21 @@ _TOKENS_PER_STRETCH = 2**18
 _SITUATIONS_PER_STEP = 1024
 _PRIOR_PRECISION = 4.0
 _WHOLE_ROW = np.dtype((np.void, 4 * BRANCHES))
+_PAIRS_OF_ROWS = np.tile(np.arange(BRANCHES // 2), len(FEATURES) * _SITUATIONS_PER_STEP)
+
+# Several steps are prepared at once: enough to spread the cost of a NumPy call, few enough to stay in the cache.
+_SITUATIONS_PER_BLOCK = 8 * _SITUATIONS_PER_STEP
+
+# Every stretch meets most classes of the upper levels, so these are kept. They take 14 MB at most.
+_KEPT_LEVELS = 4
+
+
+class _Level(NamedTuple):
+    """Classes of one depth in ascending order: the edges and priors of each one's parts, and its hash."""
+
+    edges: np.ndarray
+    priors: np.ndarray
+    hashes: np.ndarray
 
 
 class _Classes(NamedTuple):
@@ -35,50 +50,78 @@ class _Classes(NamedTuple):
     offsets: np.ndarray
     masses: np.ndarray
     kinds: np.ndarray
+    kept: list[_Level]
 
     def run_of(self, outcomes: np.ndarray) -> np.ndarray:
         """The number of each outcome's run."""
         return np.searchsorted(self.offsets, outcomes, "right") - 1
 
-    def levels(self, distinct: np.ndarray, which: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """From the top: the hashes and priors of the classes met, and the undecided positions with their choices.
+    def levels(self, distinct: np.ndarray) -> Iterator[tuple[_Level, np.ndarray, np.ndarray]]:
+        """From the top: a level, the places of the ascending ``distinct`` outcomes that reach it, and their choices.
 
-        ``which`` indexes the ascending ``distinct`` outcomes. A choice is a cell of the priors, whose rows are classes.
+        A choice is a cell of the priors, whose rows are classes.
+        """
+        places, firsts, ends, depth = np.arange(len(distinct)), self.offsets[:1], self.offsets[-1:], 0
+        while len(places):
+            level = self._whole_level(depth) if depth < _KEPT_LEVELS else self._divided(firsts, ends)
+            edges = level.edges.ravel()
+            edge = np.searchsorted(edges, distinct[places], "right") - 1
+            yield level, places, edge - edge // (BRANCHES + 1)
+            undecided = np.flatnonzero(edges[edge + 1] - edges[edge] > 1)
+            places, edge = places[undecided], edge[undecided]
+            edge = edge[_run_offsets(edge)[:-1]]
+            firsts, ends, depth = edges[edge], edges[edge + 1], depth + 1
+
+    def _whole_level(self, depth: int) -> _Level:
+        if not self.kept:
+            self.kept.append(self._divided(self.offsets[:1], self.offsets[-1:]))
+        if depth == len(self.kept):
+            firsts, ends = self.kept[-1].edges[:, :-1], self.kept[-1].edges[:, 1:]
+            self.kept.append(self._divided(firsts[ends - firsts > 1], ends[ends - firsts > 1]))
+        return self.kept[depth]
+
+    def _divided(self, firsts: np.ndarray, ends: np.ndarray) -> _Level:
+        """Classes in parts of about equal mass. Only a class too small has empty ones.
+
+        Most classes are a few outcomes of one run. Each of those is a part, and all are equally likely.
         """
-        positions, firsts, ends = np.arange(len(which)), self.offsets[:1], self.offsets[-1:]
-        while len(positions):
-            edges, priors = self._divided(firsts[:, None], ends[:, None])
-            node, branch = np.divmod(np.searchsorted(edges.ravel(), distinct, "right") - 1, BRANCHES + 1)
-            yield mix(mix(firsts) + ends.view(np.uint64)), priors, positions, (node * BRANCHES + branch)[which]
-            firsts, ends = edges[node, branch], edges[node, branch + 1]
-            undecided = ends - firsts > 1
-            firsts, ends, distinct = np.unique(firsts[undecided]), np.unique(ends[undecided]), distinct[undecided]
-            going_on = undecided[which]
-            positions, which = positions[going_on], offsets_of(undecided)[which[going_on]]
-
-    def _divided(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The edges and priors of each class's parts, of about equal mass. Only a class too small has empty ones."""
         before, steps = np.append(0, np.cumsum(self.masses * np.diff(self.offsets))), np.arange(BRANCHES + 1)
-        edges, priors = np.empty((len(firsts), BRANCHES + 1), np.int64), np.empty((len(firsts), BRANCHES), np.float32)
-        for start in range(0, len(firsts), _SITUATIONS_PER_STEP):
-            some = slice(start, start + _SITUATIONS_PER_STEP)
-            first, end = firsts[some], ends[some]
-            low, high = np.interp([first, end], self.offsets, before)
-            even = np.interp(low + (high - low) * steps[1:-1] / BRANCHES, before, self.offsets).astype(np.int64)
+        plain, sizes = np.minimum(steps, steps[1:, None]), ends - firsts
+        edges = plain.take(sizes - 1, axis=0, mode="clip")
+        edges += firsts[:, None]
+        priors = _log_shares(plain).take(sizes - 1, axis=0, mode="clip")
+        others = np.flatnonzero((sizes > BRANCHES) | (ends > self.offsets[self.run_of(firsts) + 1]))
+        offsets = self.offsets.astype(np.float64)
+        for start in range(0, len(others), _SITUATIONS_PER_STEP):
+            some = others[start : start + _SITUATIONS_PER_STEP]
+            first, end = firsts[some, None], ends[some, None]
+            low, high = np.interp([first, end], offsets, before)
+            even = np.interp(low + (high - low) * steps[1:-1] / BRANCHES, before, offsets).astype(np.int64)
             slack = np.maximum(np.minimum(even - steps[1:-1], end - BRANCHES), first)
             edges[some] = np.minimum(np.maximum.accumulate(np.hstack([first, slack, end]), axis=1) + steps, end)
-            shares = np.diff(np.interp(edges[some], self.offsets, before)) / (high - low)
-            priors[some] = np.log(np.maximum(shares, 1e-300))
-        return edges, priors
+            priors[some] = _log_shares(np.interp(edges[some], offsets, before))
+        return _Level(edges, priors, mix(mix(firsts) + ends.view(np.uint64)))
+
+
+class _Stretch(NamedTuple):
+    """Tokens in the order of their outcomes, with their ``positions``, counted from ``first``, and ``contexts``.
+
+    ``offsets`` divides them among the ``distinct`` outcomes.
+    """
+
+    first: int
+    positions: np.ndarray
+    contexts: np.ndarray
+    offsets: np.ndarray
+    distinct: np.ndarray
 
 
 class _Minibatch(NamedTuple):
-    """Distinct situations with their priors and rows of weights, and the decisions made in each, in that order."""
+    """Distinct situations with their classes and rows of weights, and the decisions made in each, in that order."""
 
-    priors: np.ndarray
+    nodes: np.ndarray
     rows: np.ndarray
     decisions: np.ndarray
-    positions: np.ndarray
     cells: np.ndarray
 
 
@@ -96,21 +139,41 @@ class MaxEntModel:
         cls, masses: np.ndarray, hash_bits: int, repeats: np.ndarray | int = 1, kinds: np.ndarray | int = 0
     ) -> "MaxEntModel":
         """The model whose chances follow the masses. Each mass and kind is that of ``repeats`` outcomes in a row."""
-        classes = _Classes(offsets_of(np.full(len(masses), repeats)), masses, np.full(len(masses), kinds))
+        classes = _Classes(offsets_of(np.full(len(masses), repeats)), masses, np.full(len(masses), kinds), [])
         rows = len(FEATURES) << hash_bits
-        return cls(classes, np.zeros((rows, BRANCHES), np.float32), np.zeros(rows), hash_bits)
+        return cls(classes, _zero_rows(rows), np.zeros(rows), hash_bits)
 
     def __setstate__(self, state: dict) -> None:
-        """Move unpickled weights to NumPy's own memory, whose huge pages make scattered rows faster to reach."""
-        vars(self).update(state, weights=state["weights"].copy())
+        """Move unpickled arrays to NumPy's own memory, whose huge pages make scattered rows faster to reach.
+
+        They get NumPy's own data types too: with an unpickled copy of one, ``np.add.at`` is many times slower.
+        """
+        vars(self).update(state, weights=_zero_rows(len(state["weights"])), seen=state["seen"].view(np.float64).copy())
+        self.weights[:] = state["weights"]
+
+    def log10_masses(self, outcomes: np.ndarray) -> np.ndarray:
+        """The logarithm of each outcome's mass. Sorted outcomes find their runs faster."""
+        logs, of_run = np.empty(len(outcomes)), np.log10(self.classes.masses)
+        for first in range(0, len(outcomes), _TOKENS_PER_STRETCH):
+            positions, offsets, distinct = _by_outcome(outcomes[first : first + _TOKENS_PER_STRETCH])
+            logs[first:][positions] = of_run[self.classes.run_of(distinct)].repeat(np.diff(offsets))
+        return logs
 
     def log10_chances(self, offsets: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-        """The logarithm of each outcome's chance after those before it in its text."""
-        chances = np.ones(len(outcomes))
-        for batch in self._minibatches(offsets, outcomes):
-            odds, total = self._odds(batch)
-            chances[batch.positions] *= odds.ravel()[batch.cells] / np.repeat(total, batch.decisions)
-        return np.log10(chances)
+        """The logarithm of each outcome's chance after those before it in its text.
+
+        Tokens are taken in the order of their outcomes, so those that need the rows of one class come together.
+        """
+        chances = np.empty(len(outcomes))
+        for stretch in self._stretches(offsets, outcomes):
+            products = np.ones(len(stretch.positions))
+            for level, tokens, choices in self._decisions(stretch):
+                for start in range(0, len(tokens), _SITUATIONS_PER_BLOCK):
+                    some = slice(start, start + _SITUATIONS_PER_BLOCK)
+                    contexts = stretch.contexts.take(tokens[some], axis=0)
+                    products[tokens[some]] *= self._chances(level, contexts, choices[some])
+            chances[stretch.first :][stretch.positions] = products
+        return np.log10(chances, out=chances)
 
     def learn(self, offsets: np.ndarray, outcomes: np.ndarray) -> None:
         """Take a gradient step on the log-likelihood for each minibatch of these texts' outcomes.
@@ -118,16 +181,9 @@ class MaxEntModel:
         A row's step shrinks with its evidence so far, and with its uses in the minibatch by enough that it cannot
         overshoot: a softmax bends by at most a half for each feature.
         """
-        for batch in self._minibatches(offsets, outcomes):
-            gradient, total = self._odds(batch)
-            gradient *= (-batch.decisions / total).astype(np.float32)[:, None]
-            np.add.at(gradient.ravel(), batch.cells, np.float32(1))
-            for rows in batch.rows:
-                before = self.seen[rows]
-                np.add.at(self.seen, rows, batch.decisions.astype(np.float64))
-                uses = self.seen[rows] - before
-                bend = _PRIOR_PRECISION + before / BRANCHES + uses * len(FEATURES) / 2
-                _add_rows(self.weights, rows, gradient * (1 / bend).astype(np.float32)[:, None], uses > batch.decisions)
+        for level, block in self._blocks(offsets, outcomes):
+            for batch, (steps, repeated) in zip(block, [self._count_uses(batch) for batch in block], strict=True):
+                self._step(level, batch, steps, repeated)
 
     def updated_since(self, seen: np.ndarray, rows: slice) -> np.ndarray:
         """For each row: its weights and its updates beyond those ``seen`` earlier, or zeros if it had none."""
@@ -146,61 +202,161 @@ class MaxEntModel:
         self.weights[rows] += changes / np.maximum(updates, 1)[:, None]
         self.seen[rows] += updates / np.maximum(copies, 1)
 
-    def _minibatches(self, offsets: np.ndarray, outcomes: np.ndarray) -> Iterator[_Minibatch]:
-        """The decisions, stretch by stretch. A stretch that begins within a text still sees the outcomes before it."""
+    def _stretches(self, offsets: np.ndarray, outcomes: np.ndarray) -> Iterator[_Stretch]:
         for first in range(0, len(outcomes), _TOKENS_PER_STRETCH):
-            yield from self._stretch(offsets, outcomes[: first + _TOKENS_PER_STRETCH], first)
+            yield self._stretch(offsets, outcomes[: first + _TOKENS_PER_STRETCH], first)
 
-    def _stretch(self, offsets: np.ndarray, outcomes: np.ndarray, first: int) -> Iterator[_Minibatch]:
-        """The decisions from a position on, level by level. Sorting by a hash both groups and shuffles situations."""
+    def _stretch(self, offsets: np.ndarray, outcomes: np.ndarray, first: int) -> _Stretch:
+        """The tokens from a position on. If that lies within a text, they still see the outcomes before it."""
         lead = min(first, _CONTEXT_LENGTH)
-        offsets = np.unique(offsets.clip(first - lead, len(outcomes))) - (first - lead)
-        outcomes = outcomes[first - lead :]
-        present, which = np.unique(outcomes, return_inverse=True)
-        contexts = _contexts(offsets, outcomes, self.classes.kinds[self.classes.run_of(present)][which])
-        contexts, regions = np.ascontiguousarray(contexts[:, lead:]), np.array(FEATURES)[:, None] << self.hash_bits
-        for hashes, priors, positions, choices in self.classes.levels(present, which[lead:]):
-            situations = contexts[TRIGRAM, positions] + hashes[choices // BRANCHES]
-            keyed = situations << 32 | np.arange(len(positions), dtype=np.uint64)
-            keyed.sort()
-            keyed &= 0xFFFFFFFF
-            order = keyed.view(np.int64)
-            edges = np.flatnonzero(np.concatenate([[True], np.diff(situations[order]) != 0, [True]]))
-            for start in range(0, len(edges) - 1, _SITUATIONS_PER_STEP):
-                own = edges[start : start + _SITUATIONS_PER_STEP + 1]
-                distinct, members = order[own[:-1]], order[own[0] : own[-1]]
-                node = choices[distinct] // BRANCHES
-                features = mix(contexts.take(positions[distinct], axis=1) + hashes[node])
-                rows = regions + (features >> 64 - self.hash_bits).view(np.int64)
-                cells = owners(own) * BRANCHES + choices[members] % BRANCHES
-                yield _Minibatch(priors.take(node, axis=0), rows, np.diff(own), first + positions[members], cells)
-
-    def _odds(self, batch: _Minibatch) -> tuple[np.ndarray, np.ndarray]:
-        """The softmax before its division, and the divisors."""
-        odds = batch.priors.copy()
-        for rows in batch.rows:
-            odds += self.weights.take(rows, axis=0)
-        np.exp(odds, out=odds)
-        return odds, np.einsum("ij->i", odds)
-
-
-def _add_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray, repeated: np.ndarray) -> None:
-    """Only ``repeated`` rows need the slow scattered addition. Two weights as one complex number halve its cost."""
-    cells = rows[repeated, None] * (BRANCHES // 2) + np.arange(BRANCHES // 2)
-    np.add.at(weights.view(np.complex64).ravel(), cells.ravel(), changes[repeated].view(np.complex64).ravel())
-    changes[repeated] = 0
-    changes += weights.take(rows, axis=0)
-    weights.view(_WHOLE_ROW).put(rows, changes.view(_WHOLE_ROW))
-
-
-def _contexts(offsets: np.ndarray, outcomes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-    """For each feature, a number for what it sees before each position. Before a text's start stands -1."""
-    last = np.roll(outcomes.astype(np.int64), 1)
-    last[offsets[:-1]] = -1
+        starts = offsets[(offsets >= first - lead) & (offsets < len(outcomes))] - (first - lead)
+        positions, groups, distinct = _by_outcome(outcomes[first:])
+        runs = np.empty(lead + len(positions), np.int64)
+        runs[:lead] = self.classes.run_of(outcomes[first - lead : first])
+        runs[lead:][positions] = self.classes.run_of(distinct).repeat(np.diff(groups))
+        contexts = _contexts(starts, outcomes[first - lead :], self.classes.kinds.take(runs))
+        return _Stretch(first, positions, contexts[lead:].take(positions, axis=0), groups, distinct)
+
+    def _decisions(self, stretch: _Stretch) -> Iterator[tuple[_Level, np.ndarray, np.ndarray]]:
+        """From the top: a level, the places in the stretch of the tokens that reach it, and their choices."""
+        counts = np.diff(stretch.offsets)
+        for level, places, choices in self.classes.levels(stretch.distinct):
+            yield level, ranges(stretch.offsets[places], counts[places]), choices.repeat(counts[places])
+
+    def _blocks(self, offsets: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple[_Level, list[_Minibatch]]]:
+        """The minibatches of each stretch, level by level. Sorting by a hash both groups and shuffles situations."""
+        for stretch in self._stretches(offsets, outcomes):
+            for level, tokens, choices in self._decisions(stretch):
+                order, edges = _by_situation(stretch, tokens, level.hashes.take(choices // BRANCHES))
+                tokens, choices = tokens.take(order.take(edges[:-1])), choices.take(order)
+                for start in range(0, len(tokens), _SITUATIONS_PER_BLOCK):
+                    own = edges[start : start + _SITUATIONS_PER_BLOCK + 1]
+                    contexts = stretch.contexts.take(tokens[start : start + _SITUATIONS_PER_BLOCK], axis=0)
+                    yield level, list(self._minibatches(level, contexts, own - own[0], choices[own[0] : own[-1]]))
+
+    def _minibatches(
+        self, level: _Level, contexts: np.ndarray, offsets: np.ndarray, choices: np.ndarray
+    ) -> Iterator[_Minibatch]:
+        """The minibatches of a block of situations, among which ``offsets`` divides the choices."""
+        nodes, decisions = choices.take(offsets[:-1]) // BRANCHES, np.diff(offsets).astype(np.float64)
+        rows, situations = self._rows(contexts, level.hashes.take(nodes)), np.bincount(offsets[1:])[:-1].cumsum()
+        cells = choices + (situations - choices // BRANCHES) * BRANCHES
+        for start in range(0, len(nodes), _SITUATIONS_PER_STEP):
+            some = slice(start, min(start + _SITUATIONS_PER_STEP, len(nodes)))
+            chosen = cells[offsets[start] : offsets[some.stop]] - start * BRANCHES
+            yield _Minibatch(nodes[some], rows[:, some].copy(), decisions[some], chosen)
+
+    def _count_uses(self, batch: _Minibatch) -> tuple[np.ndarray, np.ndarray]:
+        """Add a minibatch to ``seen``. Returns the step size for each of its rows, and the places of repeated ones."""
+        rows, decisions = batch.rows.ravel(), np.concatenate([batch.decisions] * len(FEATURES))
+        before = self.seen.take(rows)
+        np.add.at(self.seen, rows, decisions)
+        uses = self.seen.take(rows) - before
+        bend = _PRIOR_PRECISION + before * (1 / BRANCHES) + uses * (len(FEATURES) / 2)
+        return (1 / bend).astype(np.float32).reshape(batch.rows.shape), (uses > decisions).nonzero()[0]
+
+    def _step(self, level: _Level, batch: _Minibatch, steps: np.ndarray, repeated: np.ndarray) -> None:
+        """Rows are read once and written back whole. Only ``repeated`` ones need the slow scattered addition."""
+        weights = self.weights.take(batch.rows, axis=0)
+        odds, total = _odds(level.priors.take(batch.nodes, axis=0), weights)
+        gradient = _scaled(odds, (-batch.decisions / total).astype(np.float32))
+        np.add.at(gradient.ravel(), batch.cells, np.float32(1))
+        scattered = _scaled(gradient.take(repeated, axis=0, mode="wrap"), steps.take(repeated))
+        steps.put(repeated, 0)
+        weights += _scaled(gradient, steps)
+        self.weights.view(_WHOLE_ROW).put(batch.rows, weights.view(_WHOLE_ROW))
+        _add_rows(self.weights, batch.rows.take(repeated), scattered)
+
+    def _rows(self, contexts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """For each feature, the row of weights of each context in the class with its hash."""
+        features = mix(np.add(contexts.T, hashes, order="C"))
+        features >>= 64 - self.hash_bits
+        features += np.array(FEATURES, np.uint64)[:, None] << self.hash_bits
+        return features.view(np.int64)
+
+    def _chances(self, level: _Level, contexts: np.ndarray, choices: np.ndarray) -> np.ndarray:
+        """The chance of each choice within its class, in its context."""
+        nodes, chances = choices // BRANCHES, np.empty(len(choices))
+        rows = self._rows(contexts, level.hashes.take(nodes))
+        cells = choices + (np.arange(len(nodes)) - nodes) * BRANCHES
+        for start in range(0, len(nodes), _SITUATIONS_PER_STEP):
+            some = slice(start, start + _SITUATIONS_PER_STEP)
+            weights = (self.weights.take(own, axis=0) for own in rows[:, some])
+            odds, total = _odds(level.priors.take(nodes[some], axis=0), weights)
+            chances[some] = odds.take(cells[some] - start * BRANCHES) / total
+        return chances
+
+
+def _odds(priors: np.ndarray, weights: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The softmax before its division, which overwrites the priors, and the divisors."""
+    for rows in weights:
+        priors += rows
+    odds = np.exp(priors, out=priors)
+    return odds, np.einsum("ij->i", odds)
+
+
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each row times its factor. Rows this short make broadcasting slower than repeating."""
+    scaled = factors.repeat(BRANCHES).reshape(*factors.shape, BRANCHES)
+    scaled *= rows
+    return scaled
+
+
+def _add_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """Add to rows that may repeat. Two weights as one complex number halve the cost."""
+    cells = (rows * (BRANCHES // 2)).repeat(BRANCHES // 2)
+    cells += _PAIRS_OF_ROWS[: len(cells)]
+    np.add.at(weights.view(np.complex64).ravel(), cells, changes.view(np.complex64).ravel())
+
+
+def _log_shares(cumulative: np.ndarray) -> np.ndarray:
+    """The logarithm of each part's share in its class, from the mass before each of the class's edges."""
+    shares = np.diff(cumulative) / (cumulative[:, -1:] - cumulative[:, :1])
+    return np.log(np.maximum(shares, 1e-300)).astype(np.float32)
+
+
+def _zero_rows(rows: int) -> np.ndarray:
+    """Weights that start at a multiple of a row's size, so that a row lies in two cache lines and not in three."""
+    memory = np.zeros((rows + 1) * _WHOLE_ROW.itemsize, np.uint8)
+    return np.ndarray((rows, BRANCHES), np.float32, memory, -memory.ctypes.data % _WHOLE_ROW.itemsize)
+
+
+def _by_outcome(outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of a stretch in the order of their outcomes, the offsets of equal ones, and the distinct ones."""
+    ordered, positions = _sorted(outcomes.astype(np.int64, copy=False), np.arange(len(outcomes)))
+    offsets = _run_offsets(ordered)
+    return positions, offsets, ordered[offsets[:-1]]
+
+
+def _by_situation(stretch: _Stretch, tokens: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of tokens by a hash of their context and class, then by position, and the offsets of equal ones."""
+    situations, positions = stretch.contexts[:, TRIGRAM][tokens] + hashes, stretch.positions.take(tokens)
+    places = np.empty(len(stretch.positions), np.int32)
+    places[positions] = np.arange(len(tokens), dtype=np.int32)
+    order = places.take(_sorted(situations.view(np.int64) & 0xFFFFFFFF, positions)[1]).astype(np.int64)
+    return order, _run_offsets(situations.take(order))
+
+
+def _sorted(keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and their positions in a stretch, in ascending order. As one number they sort faster than by ``argsort``."""
+    bits = _TOKENS_PER_STRETCH.bit_length()
+    pairs = keys << bits | positions
+    pairs.sort()
+    return pairs >> bits, pairs & (1 << bits) - 1
+
+
+def _run_offsets(values: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values."""
+    is_edge = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_edge[1:-1])
+    return np.flatnonzero(is_edge)
+
+
+def _contexts(starts: np.ndarray, outcomes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """For each position, a number for what each feature sees before it. Before a text's start stands -1."""
+    last, kind, nothing = mix(np.roll(outcomes, 1)), mix(np.roll(kinds, 1)), mix(np.array([-1]))
+    last[starts] = kind[starts] = nothing
     before_last = np.roll(last, 1)
-    before_last[offsets[:-1]] = -1
-    contexts = np.empty((len(FEATURES), len(outcomes)), np.uint64)
-    contexts[BIGRAM], contexts[SKIP_GRAM] = mix(last), mix(before_last)
-    contexts[TRIGRAM] = mix(contexts[SKIP_GRAM]) + contexts[BIGRAM]
-    contexts[BACK_OFF] = mix(np.where(last < 0, last, np.roll(kinds, 1)))
-    return contexts
+    before_last[starts] = nothing
+    seen = {BIGRAM: last, TRIGRAM: mix(before_last) + last, SKIP_GRAM: before_last, BACK_OFF: kind}
+    return np.stack([seen[feature] for feature in FEATURES], axis=1)
