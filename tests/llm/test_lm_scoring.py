@@ -8,11 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, lowered, odd_rows, prose, words_of
 from tests.support import assert_same_rows
 from watchtide.llm import lm_scoring, maxent
+from watchtide.llm.arrays import leading_hash_bits, mix
 from watchtide.llm.maxent import MaxEntModel
 
 
@@ -156,3 +158,68 @@ def test_neither_kept_levels_nor_blocks_change_what_is_learned(monkeypatch, kept
     monkeypatch.setattr(maxent, "_KEPT_LEVELS", kept_levels)
     monkeypatch.setattr(maxent, "_SITUATIONS_PER_BLOCK", block)
     assert np.array_equal(learned(), expected)
+
+
+@pytest.mark.parametrize("held, expected", [(2**20, [[1, 2, 3, 3]]), (4, [[1, 2, 2, 2], [1, 1]])])
+def test_a_task_adds_up_the_counts_of_its_batches_as_far_as_it_holds_them(monkeypatch, held, expected):
+    monkeypatch.setattr(lm_scoring, "_HELD_COUNTS", held)
+    batches = (pa.record_batch({"text": [text]}) for text in ["a b a", "B c", "a"])
+    assert [sorted(batch["count"].to_pylist()) for batch in lm_scoring._partial_counts(batches)] == expected
+
+
+def test_scoring_reads_half_rows_for_small_classes():
+    model = MaxEntModel.untrained(np.ones(16), hash_bits=8)
+    model.weights[:, 16:] = np.nan
+    assert model.log10_chances(np.array([0, 16]), np.arange(16)) == pytest.approx([-math.log10(16)] * 16)
+
+
+def test_a_step_allocates_less_than_one_copy_of_its_rows(monkeypatch):
+    peaks, step = [], MaxEntModel._step
+
+    def measured(*arguments):
+        tracemalloc.start()
+        try:
+            step(*arguments)
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(MaxEntModel, "_step", measured)
+    model = MaxEntModel.untrained(np.ones(30_000), hash_bits=16, kinds=np.arange(30_000))
+    model.learn(np.array([0, 5000]), np.random.default_rng(0).integers(30_000, size=5000))
+    assert max(peaks) < len(maxent.FEATURES) * maxent._SITUATIONS_PER_STEP * model.weights[0].nbytes
+
+
+@pytest.mark.parametrize("hash_bits", [4, 12])
+def test_learning_equals_plain_gradient_steps(hash_bits):
+    rng = np.random.default_rng(0)
+    offsets, outcomes = np.array([0, 1, 700, 6000]), rng.zipf(1.2, 6000) % 3000
+    model = MaxEntModel.untrained(rng.random(3000), hash_bits, kinds=np.arange(3000) % 7)
+    weights, seen = np.zeros(model.weights.shape), np.zeros(len(model.seen))
+    for level, block in model._blocks(offsets, outcomes):
+        for nodes, rows, decisions, cells in block:
+            odds = np.exp(level.priors[nodes] + weights[rows].sum(axis=0))
+            chosen = np.bincount(cells, minlength=odds.size).reshape(odds.shape)
+            gradient = chosen - decisions[:, None] * odds / odds.sum(axis=1, keepdims=True)
+            uses = np.bincount(rows.ravel(), np.tile(decisions, len(rows)), len(seen))
+            np.add.at(weights, rows, gradient / (4 + seen / 32 + 2 * uses)[rows, None])
+            seen += uses
+    model.learn(offsets, outcomes)
+    assert np.array_equal(model.seen, seen)
+    assert np.allclose(model.weights, weights, rtol=0, atol=1e-5)
+
+
+def test_situations_whose_hashes_agree_in_the_sorted_half_stay_apart():
+    situations, tokens = np.array([7, 5, 5, 5 + 2**32, 7], np.uint64), np.arange(5)
+    contexts = situations[:, None].repeat(len(maxent.FEATURES), axis=1)
+    stretch = maxent._Stretch(0, contexts, tokens, np.arange(6), tokens)
+    level = maxent._Level(np.empty(0), np.empty(0), np.zeros(1, np.uint64))
+    positions, choices, offsets = maxent._by_situation(stretch, level, situations, tokens, tokens)
+    assert positions.tolist() == choices.tolist() == [1, 2, 3, 0, 4]
+    assert offsets.tolist() == [0, 2, 3, 5]
+
+
+@pytest.mark.parametrize("bits", [0, 1, 17, 31])
+def test_rows_are_chosen_by_the_leading_bits_of_the_whole_hash(bits):
+    values = np.random.default_rng(0).integers(2**64, size=1000, dtype=np.uint64)
+    assert np.array_equal(leading_hash_bits(values.copy(), bits), mix(values) >> 64 - bits)

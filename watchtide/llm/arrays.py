@@ -78,11 +78,21 @@ def python_values(strings: pa.Array) -> list:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble whole numbers into unsigned 64-bit hashes, one to one."""
-    mixed = values.astype(np.uint64) + _GOLDEN
+    mixed = _multiplied(values.astype(np.uint64))
+    mixed ^= mixed >> 31
+    return mixed
+
+
+def leading_hash_bits(values: np.ndarray, bits: int) -> np.ndarray:
+    """Overwrite unsigned 64-bit numbers with up to 31 leading bits of ``mix``, which its last step leaves alone."""
+    return np.right_shift(_multiplied(values), 64 - bits, out=values)
+
+
+def _multiplied(mixed: np.ndarray) -> np.ndarray:
+    mixed += _GOLDEN
     for shift, multiplier in ((30, _FIRST_MULTIPLIER), (27, _SECOND_MULTIPLIER)):
         mixed ^= mixed >> shift
         mixed *= multiplier
-    mixed ^= mixed >> 31
     return mixed
 
 

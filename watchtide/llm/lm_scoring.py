@@ -41,6 +41,9 @@ ENDINGS = 256
 # Words with more than this part of all tokens are broadcast, so they are fewer than its inverse. The rest are joined.
 COMMON_SHARE = 2**-21
 
+# A task hands its counts over once it holds so many. Adding them up takes about 70 MB.
+_HELD_COUNTS = 2**20
+
 # A run of words is numbered in slices, by so many leading bits of their hashes, so that no task gets all of it.
 _RUN, _SLICE_BITS = ["ending", "count"], 6
 
@@ -64,7 +67,8 @@ def score_documents(docs: DataFrame, folds: int = 10, passes: int = 3, hash_bits
     rows = docs.select("doc_id", F.coalesce(fold == 0, F.lit(True)).alias("held_out"), "text")
     counts = settle(_word_counts(rows.where("NOT held_out")))
     lexicon = _Lexicon.of(counts)
-    encoded = settle(_with_rare_outcomes(settle(_encoded(rows, lexicon)), _rare_outcomes(counts, lexicon)))
+    encoded = settle(_encoded(rows, lexicon))
+    encoded = settle(_with_rare_outcomes(encoded, _rare_outcomes(counts, lexicon), lexicon.size))
     hash_bits = _hash_bits(lexicon.tokens) if hash_bits is None else hash_bits
     model = _train(encoded.where("NOT held_out"), lexicon, hash_bits, passes)
     return encoded.withColumn("sums", _sums(encoded, model, lexicon.size)).selectExpr(
@@ -144,16 +148,32 @@ def _outcome_type(vocabulary: int) -> np.dtype:
 
 
 def _word_counts(training: DataFrame) -> DataFrame:
-    def count(batches: Batches) -> Batches:
-        for batch in batches:
-            tokens = _Tokens(batch["text"])
-            counts = np.bincount(tokens.sequence, minlength=len(tokens.words))
-            yield pa.record_batch({"word": tokens.words, "ending": tokens.endings, "count": counts})
-
-    partial = map_batches(training.select("text"), count, "word bigint, ending smallint, count bigint")
+    partial = map_batches(training.select("text"), _partial_counts, "word bigint, ending smallint, count bigint")
     return partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
 
 
+def _partial_counts(batches: Batches) -> Batches:
+    """Batches share many of their words, so the counts of several are added up before each word becomes a row."""
+    held, size = [], 0
+    for batch in batches:
+        tokens = _Tokens(batch["text"])
+        held.append((tokens.words, tokens.endings, np.bincount(tokens.sequence, minlength=len(tokens.words))))
+        size += len(tokens.words)
+        if size >= _HELD_COUNTS:
+            yield _added_up(held)
+            held, size = [], 0
+    if held:
+        yield _added_up(held)
+
+
+def _added_up(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    words, endings, counts = map(np.concatenate, zip(*held, strict=True))
+    order = np.argsort(words)
+    words, endings, counts = words.take(order), endings.take(order), counts.take(order)
+    firsts = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (endings[1:] != endings[:-1])))
+    return pa.record_batch({"word": words[firsts], "ending": endings[firsts], "count": np.add.reduceat(counts, firsts)})
+
+
 def _rare_outcomes(counts: DataFrame, lexicon: _Lexicon) -> DataFrame:
     """The ``outcome`` of each ``word`` that is not common."""
     rare = counts.where(F.col("count") <= lexicon.tokens * COMMON_SHARE)
@@ -184,20 +204,22 @@ def _encoded(rows: DataFrame, lexicon: _Lexicon) -> DataFrame:
     return parts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "parts.*")
 
 
-def _with_rare_outcomes(encoded: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each row with the outcomes ``found`` for its rare words, and their ``places`` among those words."""
+def _with_rare_outcomes(encoded: DataFrame, outcomes: DataFrame, vocabulary: int) -> DataFrame:
+    """Each row with the outcomes ``found`` for its rare words.
+
+    An outcome and its place among those words make one number, which is cheaper to gather and store than a pair.
+    """
     known = encoded.select("row", F.posexplode("rare").alias("place", "word")).join(outcomes, "word")
-    known = known.groupBy("row").agg(F.collect_list(F.struct("place", "outcome")).alias("known"))
-    joined = encoded.join(known, "row", "left")
-    return joined.selectExpr("doc_id", "held_out", "outcomes", "known.place AS places", "known.outcome AS found")
+    known = known.groupBy("row").agg(F.expr(f"collect_list(place * {vocabulary}L + outcome)").alias("found"))
+    return encoded.join(known, "row", "left").select("doc_id", "held_out", "outcomes", "found")
 
 
-def _unpacked(vocabulary: int, packed: pa.Array, places: pa.Array, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(vocabulary: int, packed: pa.Array, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and outcomes of a batch's tokens, with those of the rare words filled in."""
-    (offsets, data), (place_offsets, places), kind = from_binary(packed), from_lists(places), _outcome_type(vocabulary)
+    (offsets, data), (found_offsets, found), kind = from_binary(packed), from_lists(found), _outcome_type(vocabulary)
     offsets, outcomes = offsets // kind.itemsize, data.view(kind).astype(np.int64)
-    rare = np.flatnonzero(outcomes >= vocabulary)
-    outcomes[rare[np.searchsorted(rare, offsets)[owners(place_offsets)] + places]] = from_lists(found)[1]
+    rare, (places, found) = np.flatnonzero(outcomes >= vocabulary), np.divmod(found, vocabulary)
+    outcomes[rare[np.searchsorted(rare, offsets)[owners(found_offsets)] + places]] = found
     return offsets, outcomes
 
 
@@ -223,7 +245,7 @@ def _train(training: DataFrame, lexicon: _Lexicon, hash_bits: int, passes: int)
     for share in range(passes):
         start, tasks = context.broadcast(model), context.defaultParallelism
         texts = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == share)
-        blocks = map_batches(texts.select("outcomes", "places", "found").coalesce(tasks), learn, _BLOCKS)
+        blocks = map_batches(texts.select("outcomes", "found").coalesce(tasks), learn, _BLOCKS)
         sums = settle(map_batches(blocks.repartition(tasks, "first"), add_up, _BLOCKS))
         for first, progress in sums.toLocalIterator():
             model.advance(np.frombuffer(progress, np.float32), slice(first, first + _ROWS_PER_BLOCK))
@@ -265,4 +287,4 @@ def _sums(encoded: DataFrame, model: MaxEntModel, vocabulary: int) -> Column:
         )
 
     schema = "n_tokens bigint, n_known bigint, mass_logs double, score double"
-    return batch_function(encoded.sparkSession, score, schema)("outcomes", "places", "found")
+    return batch_function(encoded.sparkSession, score, schema)("outcomes", "found")

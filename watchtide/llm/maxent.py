@@ -7,15 +7,16 @@ weights at zero it is therefore the unigram model. While it learns, the decision
 share one softmax.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from watchtide.llm.arrays import mix, offsets_of, ranges
+from watchtide.llm.arrays import leading_hash_bits, mix, offsets_of, ranges
 
 BRANCHES = 32
+_BRANCH_BITS = (BRANCHES - 1).bit_length()
 
 # The last feature sees only the kind of the outcome before, which still tells something where that outcome is rare.
 FEATURES = BIGRAM, TRIGRAM, SKIP_GRAM, BACK_OFF = range(4)
@@ -65,12 +66,12 @@ class _Classes(NamedTuple):
         while len(places):
             level = self._whole_level(depth) if depth < _KEPT_LEVELS else self._divided(firsts, ends)
             edges = level.edges.ravel()
-            edge = np.searchsorted(edges, distinct[places], "right") - 1
+            edge = _last_edges(edges, distinct.take(places))
             yield level, places, edge - edge // (BRANCHES + 1)
-            undecided = np.flatnonzero(edges[edge + 1] - edges[edge] > 1)
-            places, edge = places[undecided], edge[undecided]
-            edge = edge[_run_offsets(edge)[:-1]]
-            firsts, ends, depth = edges[edge], edges[edge + 1], depth + 1
+            undecided = np.flatnonzero(edges[1:].take(edge) - edges.take(edge) > 1)
+            places, edge = places.take(undecided), edge.take(undecided)
+            edge = edge.take(_run_offsets(edge)[:-1])
+            firsts, ends, depth = edges.take(edge), edges[1:].take(edge), depth + 1
 
     def _whole_level(self, depth: int) -> _Level:
         if not self.kept:
@@ -104,17 +105,23 @@ class _Classes(NamedTuple):
 
 
 class _Stretch(NamedTuple):
-    """Tokens in the order of their outcomes, with their ``positions``, counted from ``first``, and ``contexts``.
+    """The ``contexts`` of the tokens from ``first`` on, and their ``positions`` in the order of their outcomes.
 
-    ``offsets`` divides them among the ``distinct`` outcomes.
+    ``offsets`` divides the positions among the ``distinct`` outcomes.
     """
 
     first: int
-    positions: np.ndarray
     contexts: np.ndarray
+    positions: np.ndarray
     offsets: np.ndarray
     distinct: np.ndarray
 
+    def spread(self, places: np.ndarray, choices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places among the positions of the tokens of some distinct outcomes, each with its outcome's choice."""
+        starts = self.offsets.take(places)
+        counts = self.offsets[1:].take(places) - starts
+        return ranges(starts, counts), choices.repeat(counts)
+
 
 class _Minibatch(NamedTuple):
     """Distinct situations with their classes and rows of weights, and the decisions made in each, in that order."""
@@ -125,6 +132,14 @@ class _Minibatch(NamedTuple):
     cells: np.ndarray
 
 
+class _Repeated(NamedTuple):
+    """The rows of weights that several situations of a minibatch use, with their places in it and their step sizes."""
+
+    places: np.ndarray
+    rows: np.ndarray
+    steps: np.ndarray
+
+
 @dataclass(frozen=True)
 class MaxEntModel:
     """``weights`` has ``2 ** hash_bits`` rows for each feature. ``seen`` counts each row's updates."""
@@ -164,14 +179,14 @@ class MaxEntModel:
 
         Tokens are taken in the order of their outcomes, so those that need the rows of one class come together.
         """
-        chances = np.empty(len(outcomes))
+        chances, scratch = np.empty(len(outcomes)), _scratch()
         for stretch in self._stretches(offsets, outcomes):
-            products = np.ones(len(stretch.positions))
-            for level, tokens, choices in self._decisions(stretch):
+            products, contexts = np.ones(len(stretch.positions)), stretch.contexts.take(stretch.positions, axis=0)
+            for level, width, tokens, choices in self._decisions_by_width(stretch):
                 for start in range(0, len(tokens), _SITUATIONS_PER_BLOCK):
                     some = slice(start, start + _SITUATIONS_PER_BLOCK)
-                    contexts = stretch.contexts.take(tokens[some], axis=0)
-                    products[tokens[some]] *= self._chances(level, contexts, choices[some])
+                    own = self._chances(level, contexts.take(tokens[some], axis=0), choices[some], scratch, width)
+                    products[tokens[some]] = products.take(tokens[some]) * own
             chances[stretch.first :][stretch.positions] = products
         return np.log10(chances, out=chances)
 
@@ -181,9 +196,10 @@ class MaxEntModel:
         A row's step shrinks with its evidence so far, and with its uses in the minibatch by enough that it cannot
         overshoot: a softmax bends by at most a half for each feature.
         """
+        scratch = _scratch()
         for level, block in self._blocks(offsets, outcomes):
             for batch, (steps, repeated) in zip(block, [self._count_uses(batch) for batch in block], strict=True):
-                self._step(level, batch, steps, repeated)
+                self._step(level, batch, steps, repeated, scratch)
 
     def updated_since(self, seen: np.ndarray, rows: slice) -> np.ndarray:
         """For each row: its weights and its updates beyond those ``seen`` earlier, or zeros if it had none."""
@@ -211,93 +227,131 @@ class MaxEntModel:
         lead = min(first, _CONTEXT_LENGTH)
         starts = offsets[(offsets >= first - lead) & (offsets < len(outcomes))] - (first - lead)
         positions, groups, distinct = _by_outcome(outcomes[first:])
-        runs = np.empty(lead + len(positions), np.int64)
-        runs[:lead] = self.classes.run_of(outcomes[first - lead : first])
-        runs[lead:][positions] = self.classes.run_of(distinct).repeat(np.diff(groups))
-        contexts = _contexts(starts, outcomes[first - lead :], self.classes.kinds.take(runs))
-        return _Stretch(first, positions, contexts[lead:].take(positions, axis=0), groups, distinct)
+        kinds = np.empty(lead + len(positions), self.classes.kinds.dtype)
+        kinds[:lead] = self.classes.kinds.take(self.classes.run_of(outcomes[first - lead : first]))
+        kinds[lead:][positions] = self.classes.kinds.take(self.classes.run_of(distinct)).repeat(np.diff(groups))
+        return _Stretch(first, _contexts(starts, outcomes[first - lead :], kinds)[lead:], positions, groups, distinct)
 
     def _decisions(self, stretch: _Stretch) -> Iterator[tuple[_Level, np.ndarray, np.ndarray]]:
         """From the top: a level, the places in the stretch of the tokens that reach it, and their choices."""
-        counts = np.diff(stretch.offsets)
         for level, places, choices in self.classes.levels(stretch.distinct):
-            yield level, ranges(stretch.offsets[places], counts[places]), choices.repeat(counts[places])
+            yield level, *stretch.spread(places, choices)
+
+    def _decisions_by_width(self, stretch: _Stretch) -> Iterator[tuple[_Level, int, np.ndarray, np.ndarray]]:
+        """The decisions with the number of weights they need of a row. Small classes leave its second half empty."""
+        for level, places, choices in self.classes.levels(stretch.distinct):
+            is_small = (level.edges[:, BRANCHES // 2] == level.edges[:, -1]).take(choices >> _BRANCH_BITS)
+            for width, some in (BRANCHES // 2, np.flatnonzero(is_small)), (BRANCHES, np.flatnonzero(~is_small)):
+                yield level, width, *stretch.spread(places.take(some), choices.take(some))
 
     def _blocks(self, offsets: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple[_Level, list[_Minibatch]]]:
         """The minibatches of each stretch, level by level. Sorting by a hash both groups and shuffles situations."""
         for stretch in self._stretches(offsets, outcomes):
+            trigrams = stretch.contexts[:, TRIGRAM].take(stretch.positions)
             for level, tokens, choices in self._decisions(stretch):
-                order, edges = _by_situation(stretch, tokens, level.hashes.take(choices // BRANCHES))
-                tokens, choices = tokens.take(order.take(edges[:-1])), choices.take(order)
-                for start in range(0, len(tokens), _SITUATIONS_PER_BLOCK):
+                situations = trigrams.take(tokens)
+                situations += level.hashes.take(choices >> _BRANCH_BITS)
+                positions, choices, edges = _by_situation(stretch, level, situations, tokens, choices)
+                for start in range(0, len(edges) - 1, _SITUATIONS_PER_BLOCK):
                     own = edges[start : start + _SITUATIONS_PER_BLOCK + 1]
-                    contexts = stretch.contexts.take(tokens[start : start + _SITUATIONS_PER_BLOCK], axis=0)
+                    contexts = stretch.contexts.take(positions.take(own[:-1]), axis=0)
                     yield level, list(self._minibatches(level, contexts, own - own[0], choices[own[0] : own[-1]]))
 
     def _minibatches(
         self, level: _Level, contexts: np.ndarray, offsets: np.ndarray, choices: np.ndarray
     ) -> Iterator[_Minibatch]:
         """The minibatches of a block of situations, among which ``offsets`` divides the choices."""
-        nodes, decisions = choices.take(offsets[:-1]) // BRANCHES, np.diff(offsets).astype(np.float64)
-        rows, situations = self._rows(contexts, level.hashes.take(nodes)), np.bincount(offsets[1:])[:-1].cumsum()
-        cells = choices + (situations - choices // BRANCHES) * BRANCHES
+        nodes, decisions = choices.take(offsets[:-1]) >> _BRANCH_BITS, np.diff(offsets).astype(np.float64)
+        rows, cells = self._rows(contexts, level.hashes.take(nodes)), np.zeros(len(choices), np.int64)
+        cells[offsets[1:-1]] = BRANCHES
+        cells = cells.cumsum() + (choices & BRANCHES - 1)
         for start in range(0, len(nodes), _SITUATIONS_PER_STEP):
             some = slice(start, min(start + _SITUATIONS_PER_STEP, len(nodes)))
             chosen = cells[offsets[start] : offsets[some.stop]] - start * BRANCHES
             yield _Minibatch(nodes[some], rows[:, some].copy(), decisions[some], chosen)
 
-    def _count_uses(self, batch: _Minibatch) -> tuple[np.ndarray, np.ndarray]:
-        """Add a minibatch to ``seen``. Returns the step size for each of its rows, and the places of repeated ones."""
+    def _count_uses(self, batch: _Minibatch) -> tuple[np.ndarray, _Repeated]:
+        """Add a minibatch to ``seen``. Returns the step size for each of its rows, or 0 for the repeated ones."""
         rows, decisions = batch.rows.ravel(), np.concatenate([batch.decisions] * len(FEATURES))
-        before = self.seen.take(rows)
+        bend = self.seen.take(rows, mode="clip")
         np.add.at(self.seen, rows, decisions)
-        uses = self.seen.take(rows) - before
-        bend = _PRIOR_PRECISION + before * (1 / BRANCHES) + uses * (len(FEATURES) / 2)
-        return (1 / bend).astype(np.float32).reshape(batch.rows.shape), (uses > decisions).nonzero()[0]
-
-    def _step(self, level: _Level, batch: _Minibatch, steps: np.ndarray, repeated: np.ndarray) -> None:
-        """Rows are read once and written back whole. Only ``repeated`` ones need the slow scattered addition."""
-        weights = self.weights.take(batch.rows, axis=0)
-        odds, total = _odds(level.priors.take(batch.nodes, axis=0), weights)
-        gradient = _scaled(odds, (-batch.decisions / total).astype(np.float32))
-        np.add.at(gradient.ravel(), batch.cells, np.float32(1))
-        scattered = _scaled(gradient.take(repeated, axis=0, mode="wrap"), steps.take(repeated))
-        steps.put(repeated, 0)
-        weights += _scaled(gradient, steps)
-        self.weights.view(_WHOLE_ROW).put(batch.rows, weights.view(_WHOLE_ROW))
-        _add_rows(self.weights, batch.rows.take(repeated), scattered)
+        uses = self.seen.take(rows, mode="clip")
+        uses -= bend
+        places = (uses > decisions).nonzero()[0]
+        bend *= 1 / BRANCHES
+        bend += _PRIOR_PRECISION
+        uses *= len(FEATURES) / 2
+        bend += uses
+        steps = np.reciprocal(bend, out=bend).astype(np.float32)
+        repeated = _Repeated(places, rows.take(places), steps.take(places))
+        steps[places] = 0
+        return steps.reshape(batch.rows.shape), repeated
+
+    def _step(
+        self, level: _Level, batch: _Minibatch, steps: np.ndarray, repeated: _Repeated, scratch: np.ndarray
+    ) -> None:
+        """Rows are written back whole. Only ``repeated`` ones need the slow scattered addition.
+
+        Reading a row again costs less than the room for its copy in the cache, where those read last still are.
+        """
+        gradient, total = self._odds(level, batch.nodes, batch.rows, scratch)
+        cells, weights = gradient.ravel(), scratch[1, : len(gradient)]
+        cells *= (-batch.decisions / total).astype(np.float32).repeat(BRANCHES)
+        np.add.at(cells, batch.cells, np.float32(1))
+        table, changed = self.weights.view(_WHOLE_ROW).ravel(), weights.view(_WHOLE_ROW).ravel()
+        for feature in reversed(FEATURES):
+            rows = batch.rows[feature]
+            self.weights.take(rows, 0, weights, "clip")
+            weights += _scaled(gradient, steps[feature])
+            table[rows] = changed
+        changes = _scaled(gradient.take(repeated.places, axis=0, mode="wrap"), repeated.steps)
+        _add_rows(self.weights, repeated.rows, changes)
 
     def _rows(self, contexts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """For each feature, the row of weights of each context in the class with its hash."""
-        features = mix(np.add(contexts.T, hashes, order="C"))
-        features >>= 64 - self.hash_bits
+        features = leading_hash_bits(np.add(contexts.T, hashes, order="C"), self.hash_bits)
         features += np.array(FEATURES, np.uint64)[:, None] << self.hash_bits
         return features.view(np.int64)
 
-    def _chances(self, level: _Level, contexts: np.ndarray, choices: np.ndarray) -> np.ndarray:
-        """The chance of each choice within its class, in its context."""
-        nodes, chances = choices // BRANCHES, np.empty(len(choices))
-        rows = self._rows(contexts, level.hashes.take(nodes))
-        cells = choices + (np.arange(len(nodes)) - nodes) * BRANCHES
+    def _chances(
+        self, level: _Level, contexts: np.ndarray, choices: np.ndarray, scratch: np.ndarray, width: int
+    ) -> np.ndarray:
+        """The chance of each choice within its class of at most ``width`` parts, in its context."""
+        nodes, branches = choices >> _BRANCH_BITS, choices & BRANCHES - 1
+        rows, chances = self._rows(contexts, level.hashes.take(nodes)), np.empty(len(choices), np.float32)
+        if width < BRANCHES:
+            nodes, rows = nodes * (BRANCHES // width), rows * (BRANCHES // width)
+        scratch, first_cells = scratch.reshape(2, -1, width), np.arange(0, _SITUATIONS_PER_STEP * width, width)
         for start in range(0, len(nodes), _SITUATIONS_PER_STEP):
             some = slice(start, start + _SITUATIONS_PER_STEP)
-            weights = (self.weights.take(own, axis=0) for own in rows[:, some])
-            odds, total = _odds(level.priors.take(nodes[some], axis=0), weights)
-            chances[some] = odds.take(cells[some] - start * BRANCHES) / total
+            odds, total = self._odds(level, nodes[some], rows[:, some], scratch)
+            np.divide(odds.take(branches[some] + first_cells[: len(odds)]), total, out=chances[some])
         return chances
 
+    def _odds(
+        self, level: _Level, nodes: np.ndarray, rows: np.ndarray, scratch: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The softmax before its division, in the first table of ``scratch``, and the divisors.
 
-def _odds(priors: np.ndarray, weights: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The softmax before its division, which overwrites the priors, and the divisors."""
-    for rows in weights:
-        priors += rows
-    odds = np.exp(priors, out=priors)
-    return odds, np.einsum("ij->i", odds)
+        Priors and weights are numbered in rows as wide as that table. No number is out of range, but unless it is
+        told to clip, ``take`` fills its output by way of a copy.
+        """
+        odds, weights = scratch[0, : len(nodes)], scratch[1, : len(nodes)]
+        priors, table = level.priors.reshape(-1, odds.shape[1]), self.weights.reshape(-1, odds.shape[1])
+        priors.take(nodes, 0, odds, "clip")
+        for feature in FEATURES:
+            odds += table.take(rows[feature], 0, weights, "clip")
+        return odds, np.einsum("ij->i", np.exp(odds, out=odds))
+
+
+def _scratch() -> np.ndarray:
+    """Two tables with a row for each situation of a step. All steps work in them, so they stay in the cache."""
+    return _zero_rows(2 * _SITUATIONS_PER_STEP).reshape(2, -1, BRANCHES)
 
 
 def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """Each row times its factor. Rows this short make broadcasting slower than repeating."""
-    scaled = factors.repeat(BRANCHES).reshape(*factors.shape, BRANCHES)
+    scaled = factors.repeat(BRANCHES).reshape(rows.shape)
     scaled *= rows
     return scaled
 
@@ -328,35 +382,61 @@ def _by_outcome(outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return positions, offsets, ordered[offsets[:-1]]
 
 
-def _by_situation(stretch: _Stretch, tokens: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of tokens by a hash of their context and class, then by position, and the offsets of equal ones."""
-    situations, positions = stretch.contexts[:, TRIGRAM][tokens] + hashes, stretch.positions.take(tokens)
-    places = np.empty(len(stretch.positions), np.int32)
-    places[positions] = np.arange(len(tokens), dtype=np.int32)
-    order = places.take(_sorted(situations.view(np.int64) & 0xFFFFFFFF, positions)[1]).astype(np.int64)
-    return order, _run_offsets(situations.take(order))
+def _by_situation(
+    stretch: _Stretch, level: _Level, situations: np.ndarray, tokens: np.ndarray, choices: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions and choices of tokens by half the hash of their situations, and the offsets of equal situations.
+
+    Only neighbours with equal halves have to be compared in full.
+    """
+    positions, choice_at = stretch.positions.take(tokens), np.empty(len(stretch.positions), np.int32)
+    choice_at[positions] = choices.astype(np.int32)
+    halves, positions = _sorted(situations.view(np.int64) & 0xFFFFFFFF, positions)
+    choices, is_edge = choice_at.take(positions).astype(np.int64), _run_edges(halves)
+    neighbours = np.flatnonzero(~is_edge) - [[0], [1]]
+    whole = stretch.contexts[:, TRIGRAM][positions.take(neighbours)]
+    whole += level.hashes.take(choices.take(neighbours) >> _BRANCH_BITS)
+    is_edge[neighbours[0]] = whole[0] != whole[1]
+    return positions, choices, np.flatnonzero(is_edge)
 
 
 def _sorted(keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys and their positions in a stretch, in ascending order. As one number they sort faster than by ``argsort``."""
     bits = _TOKENS_PER_STRETCH.bit_length()
-    pairs = keys << bits | positions
+    pairs = keys << bits
+    pairs |= positions
     pairs.sort()
-    return pairs >> bits, pairs & (1 << bits) - 1
+    return pairs >> bits, np.bitwise_and(pairs, (1 << bits) - 1, out=pairs)
 
 
-def _run_offsets(values: np.ndarray) -> np.ndarray:
-    """The offsets of the runs of equal values."""
+def _last_edges(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The number of the last edge up to each value between them. Both ascend, so few edges are looked up instead."""
+    if len(values) <= 4 * len(edges):
+        return np.searchsorted(edges, values, "right") - 1
+    return np.arange(len(edges) - 1).repeat(np.diff(np.searchsorted(values, edges)))
+
+
+def _run_edges(values: np.ndarray) -> np.ndarray:
+    """Whether a run of equal values starts or ends at each offset."""
     is_edge = np.ones(len(values) + 1, bool)
     np.not_equal(values[1:], values[:-1], out=is_edge[1:-1])
-    return np.flatnonzero(is_edge)
+    return is_edge
+
+
+def _run_offsets(values: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values."""
+    return np.flatnonzero(_run_edges(values))
 
 
 def _contexts(starts: np.ndarray, outcomes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """For each position, a number for what each feature sees before it. Before a text's start stands -1."""
-    last, kind, nothing = mix(np.roll(outcomes, 1)), mix(np.roll(kinds, 1)), mix(np.array([-1]))
-    last[starts] = kind[starts] = nothing
-    before_last = np.roll(last, 1)
-    before_last[starts] = nothing
-    seen = {BIGRAM: last, TRIGRAM: mix(before_last) + last, SKIP_GRAM: before_last, BACK_OFF: kind}
-    return np.stack([seen[feature] for feature in FEATURES], axis=1)
+    last, kind = np.roll(outcomes, 1).astype(np.int64, copy=False), np.roll(kinds, 1).astype(np.int64)
+    last[starts] = kind[starts] = -1
+    before_last, contexts = np.roll(last, 1), np.empty((len(last), len(FEATURES)), np.uint64)
+    before_last[starts] = -1
+    for start in range(0, len(last), _SITUATIONS_PER_BLOCK):
+        some = slice(start, start + _SITUATIONS_PER_BLOCK)
+        seen = {BIGRAM: mix(last[some]), SKIP_GRAM: mix(before_last[some]), BACK_OFF: mix(kind[some])}
+        seen[TRIGRAM] = mix(seen[SKIP_GRAM]) + seen[BIGRAM]
+        np.stack([seen[feature] for feature in FEATURES], axis=1, out=contexts[some])
+    return contexts
